@@ -1,42 +1,57 @@
 """Expressions over event aliases and funnel stages.
 
-A set of event kinds is held as a bit mask with one bit per entry of ``KINDS``, so that
-"what did this consumer do in this month" is a fixed-width ``bit_or`` aggregate.
+Staging gives each event an ``is_<stage>`` column per funnel stage, which the functions here that
+take no alias read. A set of event kinds is held as a bit mask with one bit per entry of ``KINDS``,
+so that "what did this consumer do in this month" is a fixed-width ``bit_or`` aggregate.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortflow.rules import EMAIL, ENGAGEMENT, KINDS, MODELS, OTHER, STAGE_LABELS, STAGES, RuleSet
 
-_BITS = {kind: 1 << position for position, kind in enumerate(KINDS)}
 
+def clean_alias(raw_alias: Column, rules: RuleSet = MODELS) -> Column:
+    """The alias as ``rules`` spell it. White space is never trimmed."""
+    alias = F.replace(raw_alias, F.lit("-"), F.lit("_")) if rules.unify_hyphens else raw_alias
+    return F.lower(alias) if rules.fold_case else alias
 
-def _lookup(value: Column, table: Mapping[str, int]) -> Column:
-    (first_key, first_result), *others = table.items()
-    choice = F.when(value == first_key, first_result)
-    for key, result in others:
-        choice = choice.when(value == key, result)
-    return choice
 
+def stage_tests(rules: RuleSet = MODELS) -> dict[str, Column]:
+    """The ``is_<stage>`` columns, for a frame that has ``raw_alias`` and the cleaned ``event_alias``.
 
-def clean_alias(alias: Column, rules: RuleSet = MODELS) -> Column:
-    """The alias as ``rules`` spell it. White space is never trimmed."""
-    if rules.unify_hyphens:
-        alias = F.replace(alias, F.lit("-"), F.lit("_"))
-    return F.lower(alias) if rules.fold_case else alias
+    Where a stage has few spellings they are listed and looked for in the raw column. A filter on
+    that reaches the Parquet scan, which one on the cleaned text doesn't.
+    """
+
+    def test(stage: str) -> str:
+        if rules.fold_case:
+            return f"event_alias = '{stage}'"
+        choices = ("_-" if letter == "_" and rules.unify_hyphens else letter for letter in stage)
+        return "raw_alias IN ({})".format(", ".join(repr("".join(letters)) for letters in product(*choices)))
 
+    return {f"is_{stage}": F.expr(test(stage)) for stage in STAGES}
 
-def event_category(alias: Column) -> Column:
-    """``communication``, ``engagement`` or ``unknown`` for a cleaned alias; null is unknown."""
-    return F.when(alias == EMAIL, "communication").when(alias.isin(*ENGAGEMENT), "engagement").otherwise("unknown")
 
+def is_kind(*kinds: str) -> Column:
+    """Whether a staged event is of one of ``kinds``. An event without an alias never is."""
+    if OTHER not in kinds:
+        return F.expr(" OR ".join(f"is_{stage}" for stage in STAGES if stage in kinds))
+    return F.expr(" AND ".join(["raw_alias IS NOT NULL", *(f"NOT is_{stage}" for stage in STAGES if stage not in kinds)]))
+
+
+def event_category() -> Column:
+    """``communication``, ``engagement`` or ``unknown``; an event without an alias is unknown."""
+    return F.when(is_kind(EMAIL), "communication").when(is_kind(*ENGAGEMENT), "engagement").otherwise("unknown")
 
-def stage_number(alias: Column) -> Column:
-    """The funnel stage, 1 to 6, of a cleaned alias; null outside the funnel."""
-    return _lookup(alias, {stage: number for number, stage in enumerate(STAGES, start=1)})
+
+def stage_number() -> Column:
+    """A staged event's funnel stage, 1 to 6; null outside the funnel."""
+    cases = (f"WHEN is_{stage} THEN {number}" for number, stage in enumerate(STAGES, start=1))
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def stage_label(number: Column, labels: Sequence[str] = STAGE_LABELS) -> Column:
@@ -44,23 +59,22 @@ def stage_label(number: Column, labels: Sequence[str] = STAGE_LABELS) -> Column:
     return F.lit(list(labels))[number]
 
 
-def highest_stage(flags: Sequence[Column]) -> Column:
-    """The position, from 1, of the last 0/1 flag that is set; 0 if none is."""
-    return F.greatest(F.lit(0), *(flag * number for number, flag in enumerate(flags, start=1)))
+def highest_stage(flags: Sequence[str]) -> Column:
+    """The position, from 1, of the last of the named 0/1 columns that is set; 0 if none is."""
+    return F.greatest(F.lit(0), *(F.col(name) * number for number, name in enumerate(flags, start=1)))
 
 
-def is_of_kind(alias: Column, kinds: Sequence[str]) -> Column:
-    """Whether a cleaned alias is of one of ``kinds``; null for a null alias."""
-    if OTHER not in kinds:
-        return alias.isin(*kinds)
-    return alias.isNotNull() & ~alias.isin(*(stage for stage in STAGES if stage not in kinds))
+def mask_of(*kinds: str) -> int:
+    """The mask that holds exactly ``kinds``."""
+    return sum(1 << KINDS.index(kind) for kind in set(kinds))
 
 
-def kind_mask(alias: Column) -> Column:
-    """The mask that holds only the kind of a cleaned alias; null for a null alias."""
-    return _lookup(alias, {stage: _BITS[stage] for stage in STAGES}).when(alias.isNotNull(), _BITS[OTHER])
+def kind_mask() -> Column:
+    """The mask that holds only a staged event's own kind; null without an alias."""
+    cases = (f"WHEN is_{stage} THEN {mask_of(stage)}" for stage in STAGES)
+    return F.expr(f"CASE {' '.join(cases)} WHEN raw_alias IS NOT NULL THEN {mask_of(OTHER)} END")
 
 
 def holds(mask: Column, *kinds: str) -> Column:
     """Whether the mask holds at least one of ``kinds``."""
-    return mask.bitwiseAND(sum(_BITS[kind] for kind in set(kinds))) != 0
+    return mask.bitwiseAND(mask_of(*kinds)) != 0

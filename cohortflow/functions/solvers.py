@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_ITERATIONS = 500
+# On a flat stretch Newton's step is huge; limiting it keeps the exponentials finite.
+_MAX_STEP = 5.0
 
 Loss = Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]
 
@@ -31,6 +33,7 @@ def _minimise_with_ridge(loss: Loss, penalised: np.ndarray) -> np.ndarray:
         # Twice the gain that the step promises; below the value's own precision it is the last.
         if gradient @ step <= 1e-16 * max(value, 1.0):
             return point - step
+        step *= min(1.0, _MAX_STEP / np.abs(step).max())
         while objective(point - step)[0] > value + 1e-12 * abs(value):
             step /= 2
         point = point - step
@@ -58,9 +61,10 @@ def fit_logistic(features: np.ndarray, cases: np.ndarray, hits: np.ndarray) -> t
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         scores = design @ weights
-        expected = cases * sigmoid(scores)
-        curvature = (design.T * (expected * sigmoid(-scores))) @ design
-        return summed_log_loss(scores, cases, hits), design.T @ (expected - hits), curvature
+        chance, against = sigmoid(scores), sigmoid(-scores)
+        # Expected minus observed hits, in a form that keeps its precision as a chance nears 1.
+        surplus = (cases - hits) * chance - hits * against
+        return summed_log_loss(scores, cases, hits), design.T @ surplus, (design.T * cases * chance * against) @ design
 
     weights = _minimise_with_ridge(loss, np.r_[0.0, np.ones(features.shape[1])])
     return weights[0], weights[1:]

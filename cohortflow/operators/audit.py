@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.functions.aliases import is_kind
 from cohortflow.functions.rates import is_true, percent, total
 from cohortflow.operators.attribution import consumer_holdings
 from cohortflow.operators.checks import orphan_rows
@@ -49,10 +50,6 @@ def _is_hyphenated() -> Column:
     return F.col("raw_alias").contains("-")
 
 
-def _is_engagement() -> Column:
-    return F.col("event_alias").isin(*ENGAGEMENT)
-
-
 def multi_mortgage_consumers(applicants: DataFrame) -> DataFrame:
     """How many consumers hold several mortgages, and so have their events counted more than once."""
     return _audit(consumer_holdings(applicants), F.count("*"), {"multi_mortgage_consumer": F.count_if("several")})
@@ -61,7 +58,7 @@ def multi_mortgage_consumers(applicants: DataFrame) -> DataFrame:
 def source_audit(book: Book, tally: DataFrame) -> DataFrame:
     """One row per known issue: how many mortgages, events or consumers have it, out of how many."""
     event_issues = {
-        "engagement_no_mortgage": total(F.when(_is_engagement(), F.col("no_mortgage"))),
+        "engagement_no_mortgage": total(F.when(is_kind(*ENGAGEMENT), F.col("no_mortgage"))),
         "hyphenated_alias": total(F.when(_is_hyphenated(), F.col("event_count"))),
     }
     mortgages = mortgage_issues(book.mortgages, book.applicants)
@@ -76,9 +73,10 @@ def source_audit(book: Book, tally: DataFrame) -> DataFrame:
 
 def engagement_without_mortgage(tally: DataFrame) -> DataFrame:
     """Per engagement alias, the events that name no mortgage and their share of the whole log."""
+    engagement = is_kind(*ENGAGEMENT)
     # All other aliases fall into one null group, so the windows below see at most six rows.
-    groups = tally.groupBy(F.when(_is_engagement(), F.col("event_alias")).alias("event_alias")).agg(
-        F.sum(F.when(_is_engagement(), F.col("no_mortgage"))).alias("unattached"), F.sum("event_count").alias("events")
+    groups = tally.groupBy(F.when(engagement, F.col("event_alias")).alias("event_alias")).agg(
+        F.sum(F.when(engagement, F.col("no_mortgage"))).alias("unattached"), F.sum("event_count").alias("events")
     )
     overall = Window.partitionBy()
     shares = groups.select(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.functions.aliases import is_kind
 from cohortflow.functions.dates import month_start
 from cohortflow.functions.rates import flag
 from cohortflow.rules import EMAIL, SWITCHED
@@ -20,13 +21,14 @@ def is_switched() -> Column:
 
 def mortgage_emails(events: DataFrame) -> DataFrame:
     """The dated emails that name a mortgage, whoever they went to."""
-    return events.where(F.col("event_alias") == EMAIL).where("mortgage_id IS NOT NULL AND event_date IS NOT NULL")
+    return events.where(F.expr("mortgage_id IS NOT NULL AND event_time IS NOT NULL") & is_kind(EMAIL))
 
 
 def first_emails(events: DataFrame) -> DataFrame:
     """``first_email_date`` and ``cohort_month`` per mortgage id that an email names, known or not."""
-    earliest = mortgage_emails(events).groupBy("mortgage_id").agg(F.min("event_date").alias("first_email_date"))
-    return earliest.withColumn("cohort_month", month_start("first_email_date"))
+    day = F.min("event_time").cast("date")
+    by_mortgage = mortgage_emails(events).groupBy("mortgage_id")
+    return by_mortgage.agg(day.alias("first_email_date"), month_start(day).alias("cohort_month"))
 
 
 def assign_cohorts(mortgages: DataFrame, emails: DataFrame, how: str = "left") -> DataFrame:

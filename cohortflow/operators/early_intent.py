@@ -30,7 +30,7 @@ _EXPIRY_BANDS = ((0, 3), (4, 6), (7, 12))
 def candidates(book: Book) -> DataFrame:
     """The emailed mortgages with no intent by day 27: their activity so far, and the ``label`` to predict."""
     emails = first_emails(book.events)
-    days = engagement_counts(book.events.where("event_date IS NOT NULL"), "event_date")
+    days = engagement_counts(book.events.where("event_time IS NOT NULL"), "event_date")
     day = F.datediff("event_date", "first_email_date")
     observed = day.between(0, LAST_OBSERVED_DAY)
     activity = (

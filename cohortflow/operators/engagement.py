@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.aliases import highest_stage, holds, kind_mask, stage_label
+from cohortflow.functions.aliases import highest_stage, holds, is_kind, kind_mask, stage_label
 from cohortflow.functions.dates import month_number, month_start
 from cohortflow.functions.rates import flag
 from cohortflow.operators.attribution import complete_links, route_facts
@@ -30,13 +30,12 @@ def consumer_months(events: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
     However many events a consumer has, this leaves one row per calendar month.
     """
-    alias = F.col("event_alias")
     return (
         consumer_actions(events, *kinds)
         .groupBy("consumer_id", month_start("event_date").alias("event_month"))
         .agg(
-            F.bit_or(kind_mask(alias)).alias("kinds"),
-            F.min(F.when(alias == INTENT, F.col("event_date"))).alias("first_intent_date"),
+            F.bit_or(kind_mask()).alias("kinds"),
+            F.min(F.when(is_kind(INTENT), F.col("event_date"))).alias("first_intent_date"),
         )
     )
 
@@ -93,7 +92,7 @@ def reached_stages(stages: Sequence[str] = STAGES) -> dict[str, Column]:
 
 def with_highest_stage(flagged: DataFrame, labels: Sequence[str] = STAGE_CODES) -> DataFrame:
     """Add the number and label of the highest stage whose ``reached_`` flag is set."""
-    numbered = flagged.withColumn("funnel_stage_reached", highest_stage([F.col(name) for name in STAGE_FLAGS]))
+    numbered = flagged.withColumn("funnel_stage_reached", highest_stage(STAGE_FLAGS))
     return numbered.withColumn("funnel_stage_label", stage_label(F.col("funnel_stage_reached"), labels))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.aliases import stage_label
+from cohortflow.functions.aliases import stage_label, stage_number
 from cohortflow.functions.dates import in_window, month_number
 from cohortflow.functions.rates import percent, total
 from cohortflow.operators.attribution import complete_links, holders
@@ -14,7 +14,7 @@ from cohortflow.operators.engagement import STAGE_FLAGS
 from cohortflow.operators.ordering import as_of_join
 from cohortflow.operators.reshape import stack, union_all
 from cohortflow.operators.staging import Book, consumer_actions
-from cohortflow.rules import ENGAGEMENT, STAGE_CODES
+from cohortflow.rules import ENGAGEMENT, STAGE_CODES, STAGES
 from cohortflow.sources.scratch import materialize
 
 
@@ -109,22 +109,26 @@ def ordered_funnel(book: Book) -> DataFrame:
     coming stage. Events are never copied to mortgages, so the work stays linear even for a consumer
     with very many of both.
     """
-    links = complete_links(book.applicants)
     emails = mortgage_emails(book.events).groupBy("mortgage_id").agg(F.min("event_time").alias("first_email_time"))
-    emailed = book.mortgages.select("mortgage_id").join(emails, "mortgage_id")
-    timely = in_window(month_number(F.to_date("first_email_time"), F.to_date("event_time")))
-
-    steps = [materialize(emailed.withColumn("reached_at", F.col("first_email_time")))]
-    for alias in ENGAGEMENT:
-        times = consumer_actions(book.events, alias).select("consumer_id", "event_time").distinct()
-        waiting = materialize(holders(steps[-1], links).distinct())
-        following = as_of_join(waiting, times, "consumer_id", "reached_at", "event_time", forward=True)
-        advanced = following.where(timely).groupBy("mortgage_id", "first_email_time")
-        steps.append(materialize(advanced.agg(F.min("event_time").alias("reached_at"))))
+    emailed = materialize(book.mortgages.select("mortgage_id").join(emails, "mortgage_id"))
+    actions = consumer_actions(book.events, *ENGAGEMENT)
+    times = materialize(actions.select("consumer_id", "event_time", stage_number().alias("stage")), partition_by="stage")
+    timely = in_window(month_number("first_email_time", "event_time"))
+
+    links = complete_links(book.applicants)
+    reached = emailed.withColumns({"ordered_stage": F.lit(1), "reached_at": F.col("first_email_time")})
+    steps = [reached]
+    for stage in range(2, len(STAGES) + 1):
+        waiting = materialize(holders(reached, links))
+        steps.append(waiting.drop("consumer_id"))
         links = waiting.select("mortgage_id", "consumer_id")
+        coming = times.where(F.col("stage") == stage).drop("stage")
+        reached = (
+            as_of_join(waiting, coming, "consumer_id", "reached_at", "event_time", forward=True)
+            .where(timely)
+            .groupBy("mortgage_id", "first_email_time")
+            .agg(F.lit(stage).alias("ordered_stage"), F.min("event_time").alias("reached_at"))
+        )
 
-    return (
-        union_all(steps)
-        .groupBy("mortgage_id", "first_email_time")
-        .agg(F.count("*").cast("int").alias("ordered_stage"), F.max("reached_at").alias("reached_at"))
-    )
+    furthest = (F.max(name).alias(name) for name in ("ordered_stage", "reached_at"))
+    return union_all([*steps, reached]).groupBy("mortgage_id", "first_email_time").agg(*furthest)

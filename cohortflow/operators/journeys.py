@@ -5,13 +5,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.aliases import stage_number
+from cohortflow.functions.aliases import is_kind, stage_label, stage_number
 from cohortflow.functions.rates import is_true, percent
 from cohortflow.operators.attribution import complete_links, holders
 from cohortflow.operators.cohorts import is_switched
 from cohortflow.operators.ordering import MAX, as_of_join, fold_earlier
 from cohortflow.operators.staging import Book, consumer_actions
-from cohortflow.rules import CLICK, EMAIL, ENGAGEMENT, INTENT, REVIEW, STAGES
+from cohortflow.rules import CLICK, EMAIL, ENGAGEMENT, INTENT, REVIEW, STAGE_CODES, STAGES
 
 # The names under which the five engagement aliases are counted.
 ACTION_COUNTS = ("clicks", "logins", "content_reads", "reviews", "intents")
@@ -25,16 +25,15 @@ def _action_counts() -> list[Column]:
     return [F.count("*").alias("event_count"), *by_stage]
 
 
-def _once(events: DataFrame, *columns: str) -> DataFrame:
-    """One row per event with its consumer and ``stage``, which shuffles lighter than the alias."""
-    stage = stage_number(F.col("event_alias")).alias("stage")
-    return events.select("event_id", "consumer_id", stage, *columns).distinct()
+def _numbered(events: DataFrame, *columns: str) -> DataFrame:
+    """Events with their consumer and their ``stage`` as a number, which shuffles lighter than the alias."""
+    return events.select("event_id", "consumer_id", stage_number().alias("stage"), *columns)
 
 
 def engagement_counts(events: DataFrame, *by: str) -> DataFrame:
     """Per consumer and ``by``, the distinct engagement events, dated or not, in all and by alias."""
-    engagement = events.where(F.col("consumer_id").isNotNull() & F.col("event_alias").isin(*ENGAGEMENT))
-    return _once(engagement, *by).groupBy("consumer_id", *by).agg(*_action_counts())
+    engagement = events.where(F.col("consumer_id").isNotNull() & is_kind(*ENGAGEMENT))
+    return _numbered(engagement, *by).distinct().groupBy("consumer_id", *by).agg(*_action_counts())
 
 
 def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -44,7 +43,8 @@ def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     window then sees at most one row per slot of the calendar, however busy the consumer is.
     """
     slots = (
-        _once(consumer_actions(events, *ENGAGEMENT), "event_time")
+        _numbered(consumer_actions(events, *ENGAGEMENT), "event_time")
+        .distinct()
         .groupBy("consumer_id", F.window("event_time", f"{gap_minutes} minutes").start.alias("slot"))
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), *_action_counts())
     )
@@ -61,26 +61,37 @@ def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def sent_emails(events: DataFrame) -> DataFrame:
-    """Each dated email to a known consumer, once."""
+    """The dated emails to a known consumer."""
     columns = ("event_id AS email_event_id", "consumer_id", "mortgage_id", "event_time AS sent_time")
-    return consumer_actions(events, EMAIL).selectExpr(*columns).distinct()
+    return consumer_actions(events, EMAIL).selectExpr(*columns)
 
 
 def click_times(events: DataFrame) -> DataFrame:
-    """The distinct times at which each consumer clicked an email."""
-    return consumer_actions(events, CLICK).selectExpr("consumer_id", "event_time AS click_time").distinct()
+    """The times at which consumers clicked an email."""
+    return consumer_actions(events, CLICK).selectExpr("consumer_id", "event_time AS click_time")
 
 
 def last_email_attribution(events: DataFrame) -> DataFrame:
     """Each engagement event with the mortgage that its consumer had last been emailed about."""
-    actions = consumer_actions(events, *ENGAGEMENT).select("event_id", "consumer_id", "event_alias", "event_time")
-    emails = sent_emails(events).where("mortgage_id IS NOT NULL")
-    credited = as_of_join(actions.distinct(), emails, "consumer_id", "event_time", "sent_time")
-    return credited.withColumn("days_since_email", F.datediff("event_time", "sent_time")).drop("sent_time")
+    is_email = F.col("stage") == 1
+    email = F.when(is_email & F.col("mortgage_id").isNotNull(), F.struct("event_time", "event_id", "mortgage_id"))
+    timeline = _numbered(consumer_actions(events, *STAGES), "event_time", "mortgage_id")
+    # Emails are stage 1, so they come before the actions of the same instant.
+    order = ["event_time", "stage", "event_id"]
+    credited = fold_earlier(timeline, "consumer_id", order, {"email": (MAX, email)}, distinct=True)
+    return credited.where(~is_email).select(
+        "event_id",
+        "consumer_id",
+        stage_label(F.col("stage"), STAGE_CODES).alias("event_alias"),
+        "event_time",
+        F.col("email.event_id").alias("email_event_id"),
+        "email.mortgage_id",
+        F.datediff("event_time", "email.event_time").alias("days_since_email"),
+    )
 
 
 def email_responses(emails: DataFrame, clicks: DataFrame) -> DataFrame:
-    """``sent_emails`` with the recipient's next click, if it came in less than four weeks."""
+    """Each of ``sent_emails``, once, with the recipient's next click, if it came in less than four weeks."""
     wait = F.col("click_time") - F.col("sent_time")
     in_time = wait < F.make_dt_interval(hours=F.lit(RESPONSE_HOURS))
     return as_of_join(emails, clicks, "consumer_id", "sent_time", "click_time", forward=True).select(
@@ -92,8 +103,8 @@ def email_responses(emails: DataFrame, clicks: DataFrame) -> DataFrame:
 
 def review_to_intent(book: Book) -> DataFrame:
     """Engaged consumers by how review and intent relate in their history, with each group's switch rate."""
-    alias, time = F.col("event_alias"), F.col("event_time")
-    review, intent = F.min(F.when(alias == REVIEW, time)), F.max(F.when(alias == INTENT, time))
+    time = F.col("event_time")
+    review, intent = F.min(F.when(is_kind(REVIEW), time)), F.max(F.when(is_kind(INTENT), time))
     journey = (
         F.when(intent >= review, "review_then_intent")
         .when(intent < review, "intent_before_review")
@@ -128,9 +139,9 @@ def path_steps(events: DataFrame) -> DataFrame:
         "previous": (MAX, F.struct("event_time", "event_id", "stage")),
         "furthest": (MAX, F.col("stage")),
     }
-    path = _once(consumer_actions(events, *STAGES), "event_time")
+    path = _numbered(consumer_actions(events, *STAGES), "event_time")
     return (
-        fold_earlier(path, "consumer_id", ["event_time", "event_id"], before)
+        fold_earlier(path, "consumer_id", ["event_time", "event_id"], before, distinct=True)
         .where(F.zeroifnull("furthest") < len(STAGES))
         .groupBy(F.zeroifnull("previous.stage").alias("previous"), "stage")
         .agg(F.count("*").alias("steps"))

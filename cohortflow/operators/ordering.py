@@ -34,27 +34,31 @@ def _earlier_rows(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 
 def number_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add ``_block``, which rises with ``order`` within a heavy key and is null for other keys."""
+    """Add whether the row's key is ``_heavy``, and a ``_block`` that rises with ``order`` if so, else is 0."""
     position = F.struct(*order)
     cuts = probe(rows.select(key, *order)).groupBy(key).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+    heavy = F.col("_cuts").isNotNull()
     # The probe's size bounds the cuts, and through them the number of blocks.
     blocks = rows.join(F.broadcast(cuts), key, "left").withColumns(
-        {"_position": position, "_block": F.when(F.col("_cuts").isNotNull(), 0)}
+        {"_heavy": heavy, "_position": F.when(heavy, position), "_block": F.lit(0)}
     )
     # A binary search for the number of cuts at or before the row, one halving per projection.
     for power in reversed(range(probe_size(rows.sparkSession).bit_length())):
         step = 1 << power
         advance = f"if(get(_cuts, _block + {step - 1}) <= _position, {step}, 0)"
         blocks = blocks.withColumn("_block", F.expr(f"_block + {advance}"))
-    return blocks.drop("_cuts", "_position")
+    # Exploding the one value stops Catalyst from inlining the steps into joins and filters on the
+    # block, which would double the expression with every step.
+    return blocks.select(*rows.columns, "_heavy", F.explode(F.array("_block")).alias("_block"))
 
 
 def fold_earlier(
-    rows: DataFrame, key: str, order: Sequence[str], folds: Mapping[str, tuple[Fold, Column]]
+    rows: DataFrame, key: str, order: Sequence[str], folds: Mapping[str, tuple[Fold, Column]], distinct: bool = False
 ) -> DataFrame:
     """Add, under each name in ``folds``, an aggregate over the rows of the same key that come earlier.
 
-    It is null on a key's first row. The ``order`` columns ascend.
+    It is null on a key's first row. The ``order`` columns ascend. With ``distinct``, copies of a row
+    count and are returned once.
     """
 
     def within(*partition: str) -> dict[str, Column]:
@@ -62,11 +66,14 @@ def fold_earlier(
         return {name: fold.aggregate(value).over(earlier) for name, (fold, value) in folds.items()}
 
     if too_small_to_split(rows):
-        return rows.withColumns(within(key))
+        return (rows.distinct() if distinct else rows).withColumns(within(key))
 
     blocks = number_blocks(rows, key, order)
+    kept = blocks.distinct() if distinct else blocks
+    # Copies can't change a maximum or minimum, so those summaries needn't wait for them to be dropped.
+    summarised = kept if any(fold is SUM for fold, _ in folds.values()) else blocks
     summaries = (
-        blocks.where(F.col("_block").isNotNull())
+        summarised.where("_heavy")
         .groupBy(key, "_block")
         .agg(*(fold.aggregate(value).alias(name) for name, (fold, value) in folds.items()))
     )
@@ -78,7 +85,7 @@ def fold_earlier(
     )
     combined = [fold.combine(name, f"_inherited_{name}").alias(name) for name, (fold, _) in folds.items()]
     return (
-        blocks.withColumns(within(key, "_block"))
+        kept.withColumns(within(key, "_block"))
         .join(F.broadcast(inherited), [key, "_block"], "left")
         .select(*rows.columns, *combined)
     )
@@ -94,7 +101,7 @@ def row_numbers(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
 def as_of_join(
     left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, forward: bool = False
 ) -> DataFrame:
-    """Give each left row the columns of the latest right row of its key at or before its time.
+    """Give each distinct left row the columns of the latest right row of its key at or before its time.
 
     With ``forward`` it is the earliest at or after. Among right rows of equal time, the one whose
     other columns sort last wins, or first with ``forward``. Without a match the columns are null.
@@ -117,5 +124,5 @@ def as_of_join(
         on_timeline(usable, right_time, False, key, F.struct(*brought).alias("_offer")), allowMissingColumns=True
     )
     nearest = {"_match": (MIN if forward else MAX, F.col("_offer"))}
-    matched = fold_earlier(timeline, key, ["_moment", "_is_left", "_tie"], nearest)
+    matched = fold_earlier(timeline, key, ["_moment", "_is_left", "_tie"], nearest, distinct=True)
     return matched.where("_is_left").select(*left.columns, "_match.*")

@@ -10,6 +10,7 @@ from cohortflow.functions.dates import month_start
 from cohortflow.functions.rates import percent
 from cohortflow.operators.ordering import row_numbers
 from cohortflow.operators.reshape import fill_periods, stack, union_all
+from cohortflow.operators.staging import classify_aliases
 from cohortflow.rules import REPORT, STAGES
 
 
@@ -102,15 +103,12 @@ def event_tally(raw_events: DataFrame, by_month: bool = False) -> DataFrame:
     Aliases are cleaned after counting, once per spelling rather than once per event.
     """
     month = [month_start(F.col("event_created_date").cast("date")).alias("event_month")] if by_month else []
-    return (
-        raw_events.groupBy(F.col("event_alias").alias("raw_alias"), *month)
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(F.isnull("event_mortgage_id")).alias("no_mortgage"),
-            F.min("event_id").alias("first_event_id"),
-        )
-        .withColumn("event_alias", clean_alias(F.col("raw_alias")))
+    counts = raw_events.groupBy(F.col("event_alias").alias("raw_alias"), *month).agg(
+        F.count("*").alias("event_count"),
+        F.count_if(F.isnull("event_mortgage_id")).alias("no_mortgage"),
+        F.min("event_id").alias("first_event_id"),
     )
+    return classify_aliases(counts)
 
 
 def alias_spellings(tally: DataFrame) -> DataFrame:
@@ -123,10 +121,9 @@ def alias_spellings(tally: DataFrame) -> DataFrame:
 def event_volume(tally: DataFrame) -> DataFrame:
     """Events per alias, positioned with the funnel stages first and the others by first appearance."""
     counts = (
-        tally.where("event_alias IS NOT NULL")
-        .groupBy("event_alias")
+        tally.where("raw_alias IS NOT NULL")
+        .groupBy("event_alias", F.coalesce(stage_number(), F.lit(len(STAGES) + 1)).alias("stage"))
         .agg(F.sum("event_count").alias("event_count"), F.min("first_event_id").alias("first_event_id"))
-        .withColumn("stage", stage_number(F.col("event_alias")).otherwise(len(STAGES) + 1))
     )
     numbered = row_numbers(counts, [], ["stage", "first_event_id", "event_alias"], "sort_position")
     return numbered.select("event_alias", "event_count", F.col("sort_position").cast("int"))
@@ -135,7 +132,7 @@ def event_volume(tally: DataFrame) -> DataFrame:
 def monthly_event_volume(monthly_tally: DataFrame) -> DataFrame:
     """Events per calendar month and alias, with zeros filled in."""
     counts = (
-        monthly_tally.where("event_alias IS NOT NULL AND event_month IS NOT NULL")
+        monthly_tally.where("raw_alias IS NOT NULL AND event_month IS NOT NULL")
         .groupBy("event_month", "event_alias")
         .agg(F.sum("event_count").alias("event_count"))
     )
@@ -145,7 +142,7 @@ def monthly_event_volume(monthly_tally: DataFrame) -> DataFrame:
 def null_rate_by_alias(tally: DataFrame) -> DataFrame:
     """Per alias, how many events name no mortgage; highest percentage first."""
     return (
-        tally.where("event_alias IS NOT NULL")
+        tally.where("raw_alias IS NOT NULL")
         .groupBy("event_alias")
         .agg(F.sum("no_mortgage").alias("null_count"), F.sum("event_count").alias("event_count"))
         .withColumn("null_pct", percent("null_count", "event_count"))

@@ -5,37 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.aliases import clean_alias, holds, kind_mask
+from cohortflow.functions.aliases import holds, kind_mask
 from cohortflow.functions.dates import in_window, month_number, month_start
 from cohortflow.functions.rates import percent, rounded_percent
 from cohortflow.operators.attribution import complete_links, consumer_holdings, route_facts
 from cohortflow.operators.cohorts import assign_cohorts, first_emails
 from cohortflow.operators.engagement import consumer_months
 from cohortflow.operators.reshape import stack
-from cohortflow.operators.staging import Book, consumer_actions, stage
-from cohortflow.rules import EMAIL, INTENT, RAW, RULE_SETS, RuleSet
-from cohortflow.sources.extracts import Sources
+from cohortflow.operators.staging import Book, classify_aliases, consumer_actions
+from cohortflow.rules import EMAIL, INTENT, RULE_SETS, RuleSet
 
 FOUR_WEEKS = 28
 
 
-def compare_rule_sets(sources: Sources, rule_sets: Sequence[RuleSet] = RULE_SETS) -> DataFrame:
+def compare_rule_sets(book: Book, rule_sets: Sequence[RuleSet] = RULE_SETS) -> DataFrame:
     """Cohort size, engaged mortgages and mortgages with intent, per rule set and cohort month.
 
     Each rule set gets columns of its own in one shared join, so comparing four costs the scans and
     shuffles of one.
     """
-    book = stage(sources, RAW)
-    spellings = [clean_alias(F.col("event_alias"), rules) for rules in rule_sets]
-    events = book.events.where("event_date IS NOT NULL AND event_alias IS NOT NULL").select(
-        "consumer_id",
-        "mortgage_id",
-        month_start("event_date").alias("event_month"),
-        *(kind_mask(alias).alias(f"kinds_{n}") for n, alias in enumerate(spellings)),
-    )
+    events = book.events.where("event_time IS NOT NULL AND raw_alias IS NOT NULL")
+    events = events.withColumn("event_month", month_start("event_date"))
 
     cohorts, masks, flags, results = [], [], [], []
     for n, rules in enumerate(rule_sets):
+        events = classify_aliases(events, rules).withColumn(f"kinds_{n}", kind_mask())
         kinds = F.col(f"kinds_{n}")
         cohorts.append(F.min(F.when(holds(kinds, EMAIL), F.col("event_month"))).alias(f"cohort_{n}"))
         masks.append(F.bit_or(kinds).alias(f"kinds_{n}"))

@@ -60,8 +60,10 @@ def heavy_consumers(events: DataFrame, applicants: DataFrame, share: float = 0.0
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(consumer_id, {tracked})").alias("sketch"), F.count("*").alias("events"))
     )
+    # Grouping by a constant gives no row, rather than an undefined sketch, when there are no events.
     heavy = (
-        partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("events").alias("events"))
+        partial.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("events").alias("events"))
         .selectExpr("events", f"inline(approx_top_k_estimate(sketch, {listed})) AS (consumer_id, estimated_events)")
         .where(F.col("estimated_events") >= 0.75 * share * F.col("events"))
         .drop("events")

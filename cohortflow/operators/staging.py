@@ -5,11 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.aliases import clean_alias, event_category, is_of_kind
+from cohortflow.functions.aliases import clean_alias, event_category, is_kind, stage_tests
 from cohortflow.functions.rates import is_true
 from cohortflow.rules import EMAIL, MODELS, OPEN, RuleSet
 from cohortflow.sources.extracts import Sources
 
+_PUBLISHED_EVENT_COLUMNS = ("event_id", "consumer_id", "mortgage_id", "event_date", "event_alias")
+
 
 class Book(NamedTuple):
     """The three staged tables, and the rules under which their events are read."""
@@ -22,49 +24,46 @@ class Book(NamedTuple):
 
 def stage_mortgages(raw: DataFrame) -> DataFrame:
     """Rename the columns and flag open mortgages that carry a closed date."""
-    open_yet_closed = (F.col("mortgage_state") == OPEN) & F.col("mortgage_closed_date").isNotNull()
-    return raw.select(
+    return raw.selectExpr(
         "mortgage_id",
-        F.col("firm_alias").alias("lender"),
+        "firm_alias AS lender",
         "mortgage_type",
         "mortgage_state",
-        F.col("mortgage_expiry_date").cast("date").alias("expiry_date"),
-        F.col("mortgage_closed_date").cast("date").alias("closed_date"),
-        is_true(open_yet_closed).alias("dq_open_with_closed_date"),
+        "date(mortgage_expiry_date) AS expiry_date",
+        "date(mortgage_closed_date) AS closed_date",
+        f"mortgage_state <=> '{OPEN}' AND mortgage_closed_date IS NOT NULL AS dq_open_with_closed_date",
     )
 
 
 def stage_applicants(raw: DataFrame) -> DataFrame:
     """Rename the two links of the bridge. Null links, orphans and repeated pairs all stay."""
-    return raw.select(
-        "applicant_id",
-        F.col("applicant_mortgage_id").alias("mortgage_id"),
-        F.col("applicant_consumer_id").alias("consumer_id"),
-    )
+    return raw.selectExpr("applicant_id", "applicant_mortgage_id AS mortgage_id", "applicant_consumer_id AS consumer_id")
+
+
+def classify_aliases(rows: DataFrame, rules: RuleSet = MODELS) -> DataFrame:
+    """Derive ``event_alias`` and one ``is_<stage>`` test per funnel stage from ``raw_alias``."""
+    return rows.withColumn("event_alias", clean_alias(F.col("raw_alias"), rules)).withColumns(stage_tests(rules))
 
 
-def stage_timed_events(raw: DataFrame, rules: RuleSet = MODELS) -> DataFrame:
-    """The staged events plus ``event_time``, for analyses that need the time of day."""
-    renamed = raw.select(
+def stage_events(raw: DataFrame, rules: RuleSet = MODELS) -> DataFrame:
+    """The events as all operators read them: renamed, with a day beside the time, and classified."""
+    renamed = raw.selectExpr(
         "event_id",
-        F.col("event_consumer_id").alias("consumer_id"),
-        F.col("event_mortgage_id").alias("mortgage_id"),
-        F.col("event_created_date").cast("timestamp_ntz").alias("event_time"),
-        F.col("event_created_date").cast("date").alias("event_date"),
-        clean_alias(F.col("event_alias"), rules).alias("event_alias"),
-    )
-    alias = F.col("event_alias")
-    return renamed.withColumns(
-        {
-            "event_category": event_category(alias),
-            "dq_engagement_no_mortgage": is_true((alias != EMAIL) & F.col("mortgage_id").isNull()),
-        }
+        "event_consumer_id AS consumer_id",
+        "event_mortgage_id AS mortgage_id",
+        "CAST(event_created_date AS timestamp_ntz) AS event_time",
+        "date(event_created_date) AS event_date",
+        "event_alias AS raw_alias",
     )
+    return classify_aliases(renamed, rules)
 
 
-def stage_events(raw: DataFrame, rules: RuleSet = MODELS) -> DataFrame:
-    """Clean and categorise aliases, and flag events other than emails that name no mortgage."""
-    return stage_timed_events(raw, rules).drop("event_time")
+def published_events(events: DataFrame) -> DataFrame:
+    """Staged events as analysts see them: categorised, and flagged if not an email and without a mortgage."""
+    unattached = is_true(~is_kind(EMAIL) & F.isnull("mortgage_id"))
+    return events.select(
+        *_PUBLISHED_EVENT_COLUMNS, event_category().alias("event_category"), unattached.alias("dq_engagement_no_mortgage")
+    )
 
 
 def stage(sources: Sources, rules: RuleSet = MODELS) -> Book:
@@ -72,12 +71,11 @@ def stage(sources: Sources, rules: RuleSet = MODELS) -> Book:
     return Book(
         stage_mortgages(sources.mortgages),
         stage_applicants(sources.applicants),
-        stage_timed_events(sources.consumer_events, rules),
+        stage_events(sources.consumer_events, rules),
         rules,
     )
 
 
 def consumer_actions(events: DataFrame, *kinds: str) -> DataFrame:
     """The staged events of the given kinds that have both a consumer and a date."""
-    known = F.col("consumer_id").isNotNull() & F.col("event_date").isNotNull()
-    return events.where(known & is_of_kind(F.col("event_alias"), kinds))
+    return events.where(F.expr("consumer_id IS NOT NULL AND event_time IS NOT NULL") & is_kind(*kinds))

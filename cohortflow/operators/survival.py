@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.functions.aliases import is_kind
 from cohortflow.functions.rates import flag
 from cohortflow.functions.solvers import fit_cox
 from cohortflow.operators.attribution import complete_links, route_facts
@@ -48,11 +49,10 @@ def _signal_spells(book: Book, as_of: date) -> DataFrame:
 
     The pattern has a bit for each engagement alias, set from the day after its first event.
     """
-    alias, day = F.col("event_alias"), F.col("event_date")
     by_consumer = (
         consumer_actions(book.events, *ENGAGEMENT)
         .groupBy("consumer_id")
-        .agg(*(F.min(F.when(alias == name, day)).alias(name) for name in ENGAGEMENT))
+        .agg(*(F.min(F.when(is_kind(name), F.col("event_date"))).alias(name) for name in ENGAGEMENT))
     )
     routed = route_facts(by_consumer, complete_links(book.applicants))
     first_days = routed.groupBy("mortgage_id").agg(*(F.min(name).alias(name) for name in ENGAGEMENT))

@@ -11,7 +11,7 @@ from cohortflow.operators.reshape import first_per_key, union_all
 from cohortflow.operators.staging import stage
 from cohortflow.plans.layers import publish_layers
 from cohortflow.plans.quality import DECLARED_TESTS
-from cohortflow.sources.csv_lines import LOADED, parse_lines, read_delivery
+from cohortflow.sources.csv_lines import LINE_COLUMNS, LOADED, parse_lines, read_delivery
 from cohortflow.sources.extracts import Sources
 from cohortflow.sources.schemas import SOURCE_SCHEMAS
 from cohortflow.sources.scratch import materialize
@@ -19,8 +19,6 @@ from cohortflow.sources.tables import Warehouse
 
 SUPERSEDED = "superseded"
 
-_QUARANTINE = ("line_id", "source_name", "line_text", "status")
-
 
 def _records(parsed: DataFrame, source: str) -> DataFrame:
     own = parsed.where((F.col("status") == LOADED) & (F.col("source_name") == source))
@@ -39,7 +37,7 @@ def load_csv_extracts(spark: SparkSession, data_dir: str, output: str | None = N
     parsed = materialize(parse_lines(read_delivery(spark, data_dir)))
     tables = {source: partial(_records, parsed, source) for source in SOURCE_SCHEMAS}
     rejected = parsed.where(F.col("status") != LOADED)
-    Warehouse(spark, output).publish_all({**tables, "quarantine": lambda: rejected.select(*_QUARANTINE)})
+    Warehouse(spark, output).publish_all({**tables, "quarantine": lambda: rejected.select(*LINE_COLUMNS)})
     return parsed.drop("line_text")
 
 
@@ -56,7 +54,7 @@ def csv_to_marts(
     loaded = warehouse.publish_all({source: partial(_first_records, parsed, source) for source in SOURCE_SCHEMAS})
 
     kept = union_all(table.select("line_id") for table in loaded.values())
-    set_aside = parsed.select(*_QUARANTINE).join(kept, "line_id", "left_anti")
+    set_aside = parsed.select(*LINE_COLUMNS).join(kept, "line_id", "left_anti")
     warehouse.publish("quarantine", set_aside.replace(LOADED, SUPERSEDED, "status"))
 
     relations = publish_layers(stage(Sources(**loaded)), warehouse, database)

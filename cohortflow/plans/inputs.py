@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators.profiling import event_tally
-from cohortflow.operators.staging import Book, stage, stage_applicants, stage_mortgages, stage_timed_events
+from cohortflow.operators.staging import Book, stage, stage_applicants, stage_events, stage_mortgages
 from cohortflow.rules import MODELS, RuleSet
 from cohortflow.sources.extracts import read_sources, read_table
 
@@ -24,8 +24,8 @@ def read_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_events(spark: SparkSession, data_dir: str, rules: RuleSet = MODELS) -> DataFrame:
-    """The staged events with their time of day."""
-    return stage_timed_events(read_table(spark, data_dir, "consumer_events"), rules)
+    """The staged events."""
+    return stage_events(read_table(spark, data_dir, "consumer_events"), rules)
 
 
 def read_event_tally(spark: SparkSession, data_dir: str, by_month: bool = False) -> DataFrame:

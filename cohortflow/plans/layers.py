@@ -13,9 +13,9 @@ from cohortflow.operators.engagement import (
 )
 from cohortflow.operators.marts import cohort_engagement, cohort_summary
 from cohortflow.operators.reshape import union_all
-from cohortflow.operators.staging import Book, stage, stage_events
+from cohortflow.operators.staging import Book, published_events, stage
 from cohortflow.plans.inputs import read_applicants, read_book, read_events, read_mortgages
-from cohortflow.sources.extracts import read_sources, read_table
+from cohortflow.sources.extracts import read_sources
 from cohortflow.sources.scratch import materialize
 from cohortflow.sources.tables import Builders, Warehouse
 
@@ -30,7 +30,7 @@ def layer_builders(book: Book) -> Builders:
     return {
         "stg_mortgages": lambda: book.mortgages,
         "stg_applicants": lambda: book.applicants,
-        "stg_events": lambda: book.events.drop("event_time"),
+        "stg_events": lambda: published_events(book.events),
         "int_mortgage_cohorts": lambda: assign_cohorts(book.mortgages, emails),
         "int_engagement_spine": lambda: engagement_spine(facts),
         "int_engagement_funnel": lambda: engagement_funnel(facts),
@@ -79,7 +79,7 @@ def stg_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log with one spelling per alias, a category, and a flag for actions without a mortgage."""
-    return stage_events(read_table(spark, data_dir, "consumer_events"))
+    return published_events(read_events(spark, data_dir))
 
 
 def int_mortgage_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from cohortflow.operators.cohorts import emailed_mortgages
 from cohortflow.operators.engagement import engaged_cohort
 from cohortflow.plans.inputs import read_book, read_events, read_mortgages
 from cohortflow.rules import AS_OF, REPORT
-from cohortflow.sources.extracts import read_sources
 
 
 def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ def unreached_book_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort size, engagement and intent side by side under each of the four rule sets."""
-    return sensitivity.compare_rule_sets(read_sources(spark, data_dir))
+    return sensitivity.compare_rule_sets(read_book(spark, data_dir))
 
 
 def engagement_rate_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

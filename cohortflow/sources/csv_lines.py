@@ -20,6 +20,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortflow.operators.reshape import union_all
 from cohortflow.sources import files
@@ -28,6 +29,7 @@ from cohortflow.sources.schemas import SOURCE_SCHEMAS
 from cohortflow.sources.scratch import materialize
 
 LOADED = "loaded"
+LINE_COLUMNS = ("line_id", "source_name", "line_text", "status")
 
 # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -40,68 +42,69 @@ _FORMATS = {
     "timestamp_ntz": rf"{_DAY}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?",
 }
 
-# The source and the type of every column that a line can hold.
-_COLUMNS = {
-    field.name: (source, field.dataType.simpleString()) for source, schema in SOURCE_SCHEMAS.items() for field in schema
-}
+
+def _trimmed(line: Column) -> Column:
+    """The line less one final carriage return."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def split_record(line: Column) -> Column:
-    """The unquoted fields of a line, less one final carriage return; null if its quotes are wrong."""
+def split_record(record: Column) -> Column:
+    """The unquoted fields of a record; null if its quotes are wrong."""
 
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_RECORD), F.transform(quoted, unquote))
+    quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), unquote)
+    return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_RECORD), quoted)
 
 
 def _typed(text: Column, kind: str) -> Column:
     return text if kind == "string" else F.when(text.rlike(rf"\A{_FORMATS[kind]}\z"), text.try_cast(kind))
 
 
-def _unreadable(*kinds: str) -> Column:
-    names = (name for name, (_, kind) in _COLUMNS.items() if kind in kinds)
-    return F.expr(" OR ".join(f"(text_{name} IS NOT NULL AND {name} IS NULL)" for name in names))
+def _parse_source(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Status and typed columns of lines that all belong to one source and are already split into ``fields``."""
+    kinds = {field.name: field.dataType.simpleString() for field in schema}
+    fields, declared = F.col("fields"), F.lit(schema.names)
+    header = F.col("header") if "header" in lines.columns else declared
 
+    def text(name: str) -> Column:
+        return F.nullif(F.get(fields, F.array_position(header, name).cast("int") - 1), F.lit(""))
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its ``status`` and, if it loaded, the typed columns of its own table.
+    def unreadable(*types: str) -> Column:
+        lost = [f"(text_{name} IS NOT NULL AND {name} IS NULL)" for name in kinds if kinds[name] in types]
+        return F.expr(" OR ".join(lost) or "false")
 
-    ``lines`` has ``line_id``, ``source_name`` and ``line_text``. Fields are in the declared order,
-    unless it also has a ``header`` column that lists their names.
-    """
-    source, line, fields, header = map(F.col, ("source_name", "line_text", "fields", "header"))
-    declared = F.coalesce(*(F.when(source == name, F.lit(schema.names)) for name, schema in SOURCE_SCHEMAS.items()))
-    if "header" in lines.columns:
-        lacks_column = header.isNull() | (F.size(F.array_except(declared, header)) > 0)
-    else:
-        lines, lacks_column = lines.withColumn("header", declared), F.lit(False)
-
-    texts = {
-        f"text_{name}": F.expr(
-            f"if(source_name = '{owner}', nullif(get(fields, int(array_position(header, '{name}')) - 1), ''), NULL)"
-        )
-        for name, (owner, _) in _COLUMNS.items()
-    }
-    values = {name: _typed(F.col(f"text_{name}"), kind) for name, (_, kind) in _COLUMNS.items()}
-    key = F.coalesce(*(schema.names[0] for schema in SOURCE_SCHEMAS.values()))
     status = (
-        F.when(declared.isNull(), "unknown_source")
-        .when(line.isNull() | line.isin("", "\r"), "blank")
+        F.when(F.expr("record IS NULL OR record = ''"), "blank")
         .when(fields.isNull(), "bad_quotes")
-        .when(lacks_column, "bad_header")
+        .when(header.isNull() | (F.size(F.array_except(declared, header)) > 0), "bad_header")
         .when(F.size(fields) != F.size(header), "bad_field_count")
         .when(fields == header, "header")
-        .when(key.isNull() | _unreadable("bigint"), "bad_id")
-        .when(_unreadable("date", "timestamp_ntz"), "bad_date")
+        .when(F.isnull(schema.names[0]) | unreadable("bigint"), "bad_id")
+        .when(unreadable("date", "timestamp_ntz"), "bad_date")
         .otherwise(LOADED)
     )
-    judged = lines.withColumn("fields", split_record(line)).withColumns(texts).withColumns(values)
-    if_loaded = (f"if(status = '{LOADED}', {name}, NULL) AS {name}" for name in _COLUMNS)
-    return judged.withColumn("status", status).selectExpr("line_id", "source_name", "line_text", "status", *if_loaded)
+    return (
+        lines.withColumns({f"text_{name}": text(name) for name in kinds})
+        .withColumns({name: _typed(F.col(f"text_{name}"), kind) for name, kind in kinds.items()})
+        .withColumn("status", status)
+        .selectExpr(*LINE_COLUMNS, *(f"if(status = '{LOADED}', {name}, NULL) AS {name}" for name in kinds))
+    )
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its ``status`` and, if it loaded, the typed columns of its own table.
+
+    ``lines`` has ``line_id``, ``source_name`` and ``line_text``. Fields are in the declared order,
+    unless it also has a ``header`` column that lists their names.
+    """
+    source = F.col("source_name")
+    split = lines.withColumn("record", _trimmed(F.col("line_text"))).withColumn("fields", split_record(F.col("record")))
+    known = (_parse_source(split.where(source == name), schema) for name, schema in SOURCE_SCHEMAS.items())
+    unknown = lines.where(source.isNull() | ~source.isin(*SOURCE_SCHEMAS)).withColumn("status", F.lit("unknown_source"))
+    return union_all([*known, unknown.select(*LINE_COLUMNS)], fill_missing=True)
 
 
 def read_csv_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
@@ -129,7 +132,7 @@ def read_csv_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame
     lines_before = F.sum("lines").over(Window.orderBy("file", "split")) - F.col("lines")
     layout = materialize(
         splits.select("file", "split", (lines_before + 1 - F.col("first_place")).alias("shift")).join(
-            headers.select("file", split_record(F.col("line_text")).alias("header")), "file", "left"
+            headers.select("file", split_record(_trimmed(F.col("line_text"))).alias("header")), "file", "left"
         )
     )
     line_id = (F.col("place") + F.col("shift")).alias("line_id")

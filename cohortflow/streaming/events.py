@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.functions.aliases import clean_alias, event_category
+from cohortflow.functions.aliases import event_category
 from cohortflow.operators.cohorts import first_emails
 from cohortflow.operators.journeys import RESPONSE_HOURS, click_times, email_responses, sent_emails
 from cohortflow.operators.skew import salted_join
-from cohortflow.operators.staging import stage_events, stage_timed_events
+from cohortflow.operators.staging import consumer_actions, published_events, stage_events
+from cohortflow.rules import CLICK, EMAIL
 from cohortflow.sources.scratch import materialize
 from cohortflow.sources.tables import Warehouse
 from cohortflow.streaming.runner import CATCH_UP, Pace, read_stream, run
@@ -27,7 +28,8 @@ def stream_stage_events(
     """
     warehouse = Warehouse(spark, output)
     path = f"{warehouse.root}/staged_events"
-    staged = stage_events(read_stream(spark, data_dir, "consumer_events", pace).dropDuplicates(["event_id"]))
+    unique = read_stream(spark, data_dir, "consumer_events", pace).dropDuplicates(["event_id"])
+    staged = published_events(stage_events(unique))
     run(staged.writeStream.format("parquet").option("path", path), warehouse, "staged_events", pace)
     return spark.read.schema(staged.schema).parquet(path)
 
@@ -36,18 +38,14 @@ def stream_daily_event_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily counts of events and of their quality issues current, per category."""
-    raw_alias = F.col("event_alias")
     counts = (
-        read_stream(spark, data_dir, "consumer_events", pace)
-        .groupBy(
-            F.col("event_created_date").cast("date").alias("event_date"),
-            event_category(clean_alias(raw_alias)).alias("event_category"),
-        )
+        stage_events(read_stream(spark, data_dir, "consumer_events", pace))
+        .groupBy("event_date", event_category().alias("event_category"))
         .agg(
             F.count("*").alias("event_count"),
-            F.count_if(raw_alias.contains("-")).alias("hyphenated"),
-            F.count_if(F.isnull("event_consumer_id")).alias("no_consumer"),
-            F.count_if(F.isnull("event_mortgage_id")).alias("no_mortgage"),
+            F.count_if(F.col("raw_alias").contains("-")).alias("hyphenated"),
+            F.count_if(F.isnull("consumer_id")).alias("no_consumer"),
+            F.count_if(F.isnull("mortgage_id")).alias("no_mortgage"),
         )
     )
     warehouse = Warehouse(spark, output)
@@ -100,12 +98,12 @@ def stream_email_response(
     clicks = warehouse.table("email_clicks")
 
     def match(events: DataFrame, batch: int) -> None:
-        new_emails, new_clicks = sent_emails(events), click_times(events)
+        new_emails, new_clicks = materialize(sent_emails(events)), materialize(click_times(events).distinct())
         clicks.append(new_clicks, batch)
         reopened = _near(responses.read().select(*new_emails.columns), "sent_time", new_clicks, "click_time")
-        due = materialize(reopened.unionByName(new_emails).distinct())
+        due = materialize(reopened).unionByName(new_emails)
         responses.upsert(email_responses(due, _near(clicks.read(), "click_time", due, "sent_time")), "email_event_id")
 
-    events = stage_timed_events(read_stream(spark, data_dir, "consumer_events", pace))
+    events = consumer_actions(stage_events(read_stream(spark, data_dir, "consumer_events", pace)), EMAIL, CLICK)
     run(events.writeStream.foreachBatch(match), warehouse, "email_responses", pace)
     return responses.read()

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.aliases import holds, kind_mask
+from cohortflow.functions.aliases import holds, mask_of
 from cohortflow.functions.dates import month_number
 from cohortflow.operators import engagement
 from cohortflow.operators.attribution import complete_links, route_facts
 from cohortflow.operators.cohorts import first_emails
 from cohortflow.operators.follow_up import intent_alerts, open_links
 from cohortflow.operators.marts import lender_book
-from cohortflow.operators.staging import consumer_actions, stage_events, stage_mortgages, stage_timed_events
+from cohortflow.operators.staging import consumer_actions, stage_events, stage_mortgages
 from cohortflow.plans.incremental import merge_mortgages, open_mortgage_table
 from cohortflow.plans.inputs import read_applicants, read_mortgages
 from cohortflow.rules import EMAIL, ENGAGEMENT, INTENT
@@ -26,7 +26,7 @@ _PROGRESS = "mortgage_id long, cohort_month date, " + ", ".join(f"{name} int" fo
 def _mortgage_months(events: DataFrame, links: DataFrame) -> DataFrame:
     """Per mortgage id and calendar month, masks of its holders' engagement and of an email that names it."""
     engaged = route_facts(engagement.consumer_months(events, ENGAGEMENT), links)
-    emailed = first_emails(events).select("mortgage_id", "cohort_month", kind_mask(F.lit(EMAIL)))
+    emailed = first_emails(events).select("mortgage_id", "cohort_month", F.lit(mask_of(EMAIL)))
     return engaged.select("mortgage_id", "event_month", "kinds").union(emailed)
 
 
@@ -61,13 +61,13 @@ def stream_funnel_progress(
     links = complete_links(read_applicants(spark, data_dir))
 
     def advance(events: DataFrame, _: int) -> None:
-        arrived = materialize(known.join(_mortgage_months(events, links).distinct(), "mortgage_id"))
+        arrived = materialize(known.join(_mortgage_months(stage_events(events), links).distinct(), "mortgage_id"))
         earlier = activity.read().join(arrived.select("mortgage_id").distinct(), "mortgage_id")
         months = earlier.unionByName(arrived).groupBy("mortgage_id", "event_month")
         merged = activity.upsert(months.agg(F.bit_or("kinds").alias("kinds")), "mortgage_id", "event_month")
         progress.upsert(_progress(merged), "mortgage_id")
 
-    events = stage_events(read_stream(spark, data_dir, "consumer_events", pace))
+    events = read_stream(spark, data_dir, "consumer_events", pace)
     run(events.writeStream.foreachBatch(advance), warehouse, "funnel_progress", pace)
     return progress.read()
 
@@ -87,7 +87,7 @@ def stream_intent_alerts(
     def alert(new_intents: DataFrame, batch: int) -> None:
         alerts.append(intent_alerts(materialize(new_intents), links), batch)
 
-    events = stage_timed_events(read_stream(spark, data_dir, "consumer_events", pace))
+    events = stage_events(read_stream(spark, data_dir, "consumer_events", pace))
     intents = consumer_actions(events, INTENT).select("event_id", "consumer_id", "event_time")
     run(intents.dropDuplicates(["event_id"]).writeStream.foreachBatch(alert), warehouse, "intent_alerts", pace)
     return alerts.read()

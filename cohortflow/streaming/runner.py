@@ -11,8 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from cohortflow.sources.schemas import SCHEMAS
 from cohortflow.sources.tables import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that grows with the data belongs on disk. Checkpoints then upload only each batch's changes,
+# and not counting the rows in the state saves a read before every write.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _STARTING = Lock()
 
 
@@ -41,15 +48,16 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started inside keep their state in RocksDB, unless the session chose a store."""
+    """Give streams started inside those of the state settings that the session hasn't made itself."""
     with _STARTING:
-        chosen = spark.conf.get(_STATE_STORE, None)
-        spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
         try:
             yield
         finally:
-            if chosen is None:
-                spark.conf.unset(_STATE_STORE)
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def run(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace) -> None:
