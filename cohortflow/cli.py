@@ -29,8 +29,8 @@ def _parser(queries: dict[str, Query]) -> argparse.ArgumentParser:
     for name, query in queries.items():
         command = commands.add_parser(name, help=_summary(query).replace("%", "%%"), description=inspect.getdoc(query))
         command.add_argument("data_dir", help="folder that holds the extracts")
-        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
-        command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"], help="format for --save")
+        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
+        command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"], help="for --save")
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
         for parameter in inspect.signature(query).parameters:
             if parameter in _OPTIONS:

@@ -40,7 +40,8 @@ def is_kind(*kinds: str) -> Column:
     """Whether a staged event is of one of ``kinds``. An event without an alias never is."""
     if OTHER not in kinds:
         return F.expr(" OR ".join(f"is_{stage}" for stage in STAGES if stage in kinds))
-    return F.expr(" AND ".join(["raw_alias IS NOT NULL", *(f"NOT is_{stage}" for stage in STAGES if stage not in kinds)]))
+    exclusions = (f"NOT is_{stage}" for stage in STAGES if stage not in kinds)
+    return F.expr(" AND ".join(["raw_alias IS NOT NULL", *exclusions]))
 
 
 def event_category() -> Column:

@@ -7,8 +7,7 @@ from cohortflow.functions.dates import month_start
 from cohortflow.operators.attribution import complete_links, route_facts
 from cohortflow.operators.cohorts import mortgage_emails
 from cohortflow.operators.reshape import first_per_key, last_per_key, union_all
-from cohortflow.operators.skew import salted_join
-from cohortflow.operators.staging import Book, consumer_actions
+from cohortflow.operators.staging import consumer_actions
 from cohortflow.rules import STAGES
 
 
@@ -59,23 +58,11 @@ def cohort_changes(cohorts: DataFrame, old: str, new: str) -> DataFrame:
     )
 
 
-def affected_mortgages(updated: DataFrame, new_events: DataFrame, applicants: DataFrame) -> DataFrame:
-    """The ids of the mortgages that were updated, were named by a new email, or whose holders acted."""
-    actors = consumer_actions(new_events, *STAGES).select("consumer_id").distinct()
-    causes = [updated, mortgage_emails(new_events), route_facts(actors, complete_links(applicants))]
-    return union_all(cause.select("mortgage_id") for cause in causes).distinct()
-
-
-def narrow_book(book: Book, mortgage_ids: DataFrame) -> Book:
-    """The book with only the given mortgages and their links.
-
-    The events stay whole: they are reduced before they meet either table, which moves less data
-    than picking out single events would.
-    """
-    return book._replace(
-        mortgages=book.mortgages.join(mortgage_ids, "mortgage_id", "left_semi"),
-        applicants=salted_join(book.applicants, mortgage_ids, "mortgage_id", "left_semi"),
-    )
+def affected_mortgages(updated: DataFrame, events: DataFrame, applicants: DataFrame) -> DataFrame:
+    """The ids, with repeats, of the mortgages that were updated, were emailed about, or whose holders acted."""
+    actors = consumer_actions(events, *STAGES).select("consumer_id").distinct()
+    causes = [updated, mortgage_emails(events), route_facts(actors, complete_links(applicants))]
+    return union_all(cause.select("mortgage_id") for cause in causes)
 
 
 def state_versions(observations: DataFrame) -> DataFrame:

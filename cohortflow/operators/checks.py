@@ -42,14 +42,17 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column:
 
 
 def early_engagement(book: Book) -> DataFrame:
-    """Each engagement event dated before the first email of a mortgage that its consumer holds."""
+    """Each engagement event dated before the first email of a mortgage that its consumer holds.
+
+    Repeats are dropped on both sides before they meet, so copies never multiply.
+    """
     starts = emailed_mortgages(book.mortgages, book.events).select("mortgage_id", "first_email_date")
-    events = consumer_actions(book.events, *book.rules.engagement)
+    actions = consumer_actions(book.events, *book.rules.engagement)
+    events = actions.select("event_id", "consumer_id", "event_alias", "event_date").distinct()
     return (
-        route_events(events, complete_links(book.applicants), starts)
+        route_events(events, complete_links(book.applicants).distinct(), starts)
         .where("event_date < first_email_date")
-        .select("mortgage_id", "event_id", "consumer_id", "event_alias", "event_date", "first_email_date")
-        .distinct()
+        .select("mortgage_id", *events.columns, "first_email_date")
         .withColumn("days_early", F.datediff("first_email_date", "event_date"))
     )
 

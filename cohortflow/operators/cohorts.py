@@ -31,6 +31,12 @@ def first_emails(events: DataFrame) -> DataFrame:
     return by_mortgage.agg(day.alias("first_email_date"), month_start(day).alias("cohort_month"))
 
 
+def earliest_of(emails: DataFrame, more_emails: DataFrame) -> DataFrame:
+    """Combine the ``first_emails`` of two parts of the log."""
+    earliest = (F.min(name).alias(name) for name in ("first_email_date", "cohort_month"))
+    return emails.unionByName(more_emails).groupBy("mortgage_id").agg(*earliest)
+
+
 def assign_cohorts(mortgages: DataFrame, emails: DataFrame, how: str = "left") -> DataFrame:
     """Attach ``first_emails`` to staged mortgages; ``inner`` keeps only those that were emailed."""
     return mortgages.drop("dq_open_with_closed_date").join(emails, "mortgage_id", how)

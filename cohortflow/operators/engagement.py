@@ -1,6 +1,6 @@
 """What each mortgage's holders did in its first three months.
 
-``mortgage_activity`` does the one expensive join of the library. Monthly engagement, funnel
+``join_activity`` does the one expensive join of the library. Monthly engagement, funnel
 stages and milestones are all projections of its result.
 """
 
@@ -50,20 +50,28 @@ def _window_kinds() -> Column:
     return reduce(lambda left, right: left.bitwiseOR(right), map(F.zeroifnull, MONTH_KINDS))
 
 
-def mortgage_activity(book: Book, kinds: Sequence[str], emailed_only: bool = True) -> DataFrame:
+def join_activity(
+    mortgages: DataFrame, applicants: DataFrame, emails: DataFrame, months: DataFrame, emailed_only: bool = True
+) -> DataFrame:
     """Mortgages with their cohort, one mask per month of the window, and ``first_intent_date``.
 
-    Only events of the given ``kinds`` are read. A mask is null where there were none.
+    The event log enters only through its two summaries, ``first_emails`` and ``consumer_months``.
+    A mask is null where nothing was seen.
     """
     how = "inner" if emailed_only else "left"
-    emails = first_emails(book.events)
-    routed = route_facts(consumer_months(book.events, kinds), complete_links(book.applicants), emails, how)
     activity = (
-        routed.withColumn("month_number", month_number("first_email_date", "event_month"))
+        route_facts(months, complete_links(applicants), emails, how)
+        .withColumn("month_number", month_number("first_email_date", "event_month"))
         .groupBy("mortgage_id")
         .agg(*kinds_by_month(), F.min("first_intent_date").alias("first_intent_date"))
     )
-    return assign_cohorts(book.mortgages, emails, how).join(activity, "mortgage_id", "left")
+    return assign_cohorts(mortgages, emails, how).join(activity, "mortgage_id", "left")
+
+
+def mortgage_activity(book: Book, kinds: Sequence[str], emailed_only: bool = True) -> DataFrame:
+    """``join_activity`` for a book, reading only the events of the given ``kinds``."""
+    emails, months = first_emails(book.events), consumer_months(book.events, kinds)
+    return join_activity(book.mortgages, book.applicants, emails, months, emailed_only)
 
 
 def engaged_by_month(kinds: Sequence[str], names: Sequence[str] = MONTH_FLAGS) -> dict[str, Column]:
@@ -112,10 +120,15 @@ def engaged_cohort(book: Book) -> DataFrame:
     return with_engagement(mortgage_activity(book, (*book.rules.engagement, INTENT)), book.rules)
 
 
+def with_facts(activity: DataFrame, rules: RuleSet) -> DataFrame:
+    """Replace the masks of an activity over all stages by engagement flags, funnel and milestones."""
+    flagged = with_engagement(activity, rules).withColumns(reached_stages())
+    return with_milestones(with_highest_stage(flagged)).drop(*MONTH_KINDS)
+
+
 def mortgage_facts(book: Book) -> DataFrame:
-    """Everything the layers say about each emailed mortgage: engagement, funnel and milestones."""
-    engaged = with_engagement(mortgage_activity(book, (*STAGES, *book.rules.engagement)), book.rules)
-    return with_milestones(with_highest_stage(engaged.withColumns(reached_stages()))).drop(*MONTH_KINDS)
+    """Everything the layers say about each emailed mortgage."""
+    return with_facts(mortgage_activity(book, (*STAGES, *book.rules.engagement)), book.rules)
 
 
 def engagement_spine(facts: DataFrame) -> DataFrame:

@@ -111,8 +111,8 @@ def ordered_funnel(book: Book) -> DataFrame:
     """
     emails = mortgage_emails(book.events).groupBy("mortgage_id").agg(F.min("event_time").alias("first_email_time"))
     emailed = materialize(book.mortgages.select("mortgage_id").join(emails, "mortgage_id"))
-    actions = consumer_actions(book.events, *ENGAGEMENT)
-    times = materialize(actions.select("consumer_id", "event_time", stage_number().alias("stage")), partition_by="stage")
+    actions = consumer_actions(book.events, *ENGAGEMENT).withColumn("stage", stage_number())
+    times = materialize(actions.select("consumer_id", "event_time", "stage"), partition_by="stage")
     timely = in_window(month_number("first_email_time", "event_time"))
 
     links = complete_links(book.applicants)

@@ -34,19 +34,23 @@ def too_small_to_split(rows: DataFrame) -> bool:
     return int(str(estimate)) < _min_part_rows(rows.sparkSession) * _BYTES_PER_PART_ROW
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def probe_size(spark: SparkSession) -> int:
     """The most rows a probe holds: a few per shuffle partition, and never more than 65,535."""
-    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions * _PROBE_ROWS_PER_PARTITION - 1, _MAX_PROBE_ROWS)
+    return min(_shuffle_partitions(spark) * _PROBE_ROWS_PER_PARTITION - 1, _MAX_PROBE_ROWS)
 
 
 def probe(rows: DataFrame) -> DataFrame:
     """A repeatable, evenly drawn set of at most ``probe_size`` rows; each stands for one part."""
     spark = rows.sparkSession
+    # One task gathers the draw, so it is thinned to no more than one shuffle partition's share.
+    one_in = max(_min_part_rows(spark), _shuffle_partitions(spark))
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
-    drawn = rows.where(draw <= (2**63 - 1) // _min_part_rows(spark))
-    return drawn.orderBy(draw, *rows.columns).limit(probe_size(spark))
+    return rows.where(draw <= (2**63 - 1) // one_in).orderBy(draw, *rows.columns).limit(probe_size(spark))
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -10,8 +10,6 @@ from cohortflow.functions.rates import is_true
 from cohortflow.rules import EMAIL, MODELS, OPEN, RuleSet
 from cohortflow.sources.extracts import Sources
 
-_PUBLISHED_EVENT_COLUMNS = ("event_id", "consumer_id", "mortgage_id", "event_date", "event_alias")
-
 
 class Book(NamedTuple):
     """The three staged tables, and the rules under which their events are read."""
@@ -37,7 +35,11 @@ def stage_mortgages(raw: DataFrame) -> DataFrame:
 
 def stage_applicants(raw: DataFrame) -> DataFrame:
     """Rename the two links of the bridge. Null links, orphans and repeated pairs all stay."""
-    return raw.selectExpr("applicant_id", "applicant_mortgage_id AS mortgage_id", "applicant_consumer_id AS consumer_id")
+    return raw.selectExpr(
+        "applicant_id",
+        "applicant_mortgage_id AS mortgage_id",
+        "applicant_consumer_id AS consumer_id",
+    )
 
 
 def classify_aliases(rows: DataFrame, rules: RuleSet = MODELS) -> DataFrame:
@@ -62,7 +64,13 @@ def published_events(events: DataFrame) -> DataFrame:
     """Staged events as analysts see them: categorised, and flagged if not an email and without a mortgage."""
     unattached = is_true(~is_kind(EMAIL) & F.isnull("mortgage_id"))
     return events.select(
-        *_PUBLISHED_EVENT_COLUMNS, event_category().alias("event_category"), unattached.alias("dq_engagement_no_mortgage")
+        "event_id",
+        "consumer_id",
+        "mortgage_id",
+        "event_date",
+        "event_alias",
+        event_category().alias("event_category"),
+        unattached.alias("dq_engagement_no_mortgage"),
     )
 
 

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators import changes
 from cohortflow.operators.checks import multiple_cohorts
-from cohortflow.operators.cohorts import first_emails, mortgage_cohorts
-from cohortflow.operators.engagement import mortgage_detail, mortgage_facts
+from cohortflow.operators.cohorts import earliest_of, first_emails, mortgage_cohorts
+from cohortflow.operators.engagement import consumer_months, join_activity, mortgage_detail, with_facts
 from cohortflow.operators.marts import LENDER_COHORT, cohort_engagement
 from cohortflow.operators.reshape import matching, union_all
-from cohortflow.operators.staging import stage, stage_events
-from cohortflow.plans.inputs import read_events, read_mortgages
-from cohortflow.sources.extracts import Sources, read_sources, read_table
+from cohortflow.operators.skew import salted_join
+from cohortflow.operators.staging import Book, stage_events, stage_mortgages
+from cohortflow.plans.inputs import read_book, read_events, read_mortgages
+from cohortflow.rules import MODELS, STAGES
+from cohortflow.sources.extracts import read_table
 from cohortflow.sources.scratch import materialize
 from cohortflow.sources.tables import Table, Warehouse
 
@@ -104,29 +106,52 @@ def _restate_groups(warehouse: Warehouse, rebuilt: DataFrame) -> DataFrame:
     detail.upsert(rebuilt, "mortgage_id")
     restated = cohort_engagement(matching(detail.read(), stale, LENDER_COHORT))
     refreshed = mart.replace(matching(mart.read(), stale, LENDER_COHORT, "left_anti").unionByName(restated))
-    pending.replace(stale.limit(0))
+    pending.clear()
     return refreshed
 
 
+def _detail(mortgages: DataFrame, applicants: DataFrame, emails: DataFrame, months: DataFrame) -> DataFrame:
+    return mortgage_detail(with_facts(join_activity(mortgages, applicants, emails, months), MODELS))
+
+
+def _start_marts(warehouse: Warehouse, book: Book) -> None:
+    """Build both marts from the full extract, and keep the two summaries of its event log."""
+    summaries = warehouse.publish_all(
+        {
+            "initial_first_emails": lambda: first_emails(book.events),
+            "initial_consumer_months": lambda: consumer_months(book.events, STAGES),
+        }
+    )
+    detail = warehouse.publish("mart_mortgage_detail", _detail(book.mortgages, book.applicants, *summaries.values()))
+    warehouse.publish("mart_cohort_engagement", cohort_engagement(detail))
+
+
 def refresh_cohort_engagement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the detail and lender marts up to date, restating the past cohorts that late data changes.
 
-    The result equals a full rebuild, but only the mortgages that later extracts touch are rewritten.
+    The result equals a full rebuild. Yet only the mortgages that the new extracts touch are rewritten,
+    and from stored summaries rather than from the event log. Like the stale groups, those mortgages
+    are recorded first and cleared last.
     """
-    warehouse, sources = Warehouse(spark, output), read_sources(spark, data_dir)
-    if not warehouse.table("mart_cohort_engagement").exists():
-        detail = warehouse.publish("mart_mortgage_detail", mortgage_detail(mortgage_facts(stage(sources))))
-        warehouse.publish("mart_cohort_engagement", cohort_engagement(detail))
-
-    new_events = _events_since_full_extract(warehouse, data_dir)
-    mortgages = upsert_mortgages(spark, data_dir, warehouse.root)
-    book = stage(Sources(mortgages, sources.applicants, sources.consumer_events.unionByName(new_events)))
-    updated = mortgages.where("last_extract_date IS NOT NULL")
-    affected = materialize(changes.affected_mortgages(updated, stage_events(new_events), book.applicants))
-    rebuilt = materialize(mortgage_detail(mortgage_facts(changes.narrow_book(book, affected))))
-
-    figures = ("total_mortgages", "engagement_rate_m1_to_m3", "intent_rate", "switch_rate")
-    return _restate_groups(warehouse, rebuilt).select(*LENDER_COHORT, *figures)
+    warehouse, book = Warehouse(spark, output), read_book(spark, data_dir)
+    pending = warehouse.table("stale_mortgages", "mortgage_id long")
+    if not pending.exists():
+        _start_marts(warehouse, book)
+
+    delivered = stage_events(read_table(spark, data_dir, "event_updates"))
+    touched = changes.affected_mortgages(read_table(spark, data_dir, "mortgage_updates"), delivered, book.applicants)
+    stale = pending.replace(touched.unionByName(pending.read()).distinct())
+
+    later = stage_events(_events_since_full_extract(warehouse, data_dir))
+    rebuilt = _detail(
+        stage_mortgages(upsert_mortgages(spark, data_dir, warehouse.root)).join(stale, "mortgage_id"),
+        materialize(salted_join(book.applicants, stale, "mortgage_id")),
+        earliest_of(warehouse.read("initial_first_emails"), first_emails(later)),
+        warehouse.read("initial_consumer_months").unionByName(consumer_months(later, STAGES)),
+    )
+    mart = _restate_groups(warehouse, materialize(rebuilt))
+    pending.clear()
+    return mart.select(*LENDER_COHORT, "total_mortgages", "engagement_rate_m1_to_m3", "intent_rate", "switch_rate")
 
 
 def mortgage_state_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

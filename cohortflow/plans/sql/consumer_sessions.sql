@@ -1,5 +1,7 @@
 WITH marked AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY consumer_id ORDER BY event_time) + INTERVAL 30 MINUTE AS opens
+    SELECT *,
+           event_time > lag(event_time) OVER (PARTITION BY consumer_id ORDER BY event_time) + INTERVAL 30 MINUTE
+               AS opens
     FROM event_log WHERE stage_number > 1 AND consumer_id IS NOT NULL AND event_time IS NOT NULL
 )
 SELECT consumer_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS event_count,

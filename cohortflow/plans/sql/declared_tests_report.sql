@@ -4,16 +4,20 @@ tested (table_name, column_name, checks, cells) AS (
     SELECT 'stg_mortgages', 'mortgage_id', ['unique', 'not_null'], list(mortgage_id::VARCHAR) FROM book
     UNION ALL SELECT 'stg_mortgages', 'mortgage_state', ['accepted_values'], list(mortgage_state) FROM book
     UNION ALL SELECT 'stg_applicants', 'applicant_id', ['unique', 'not_null'], list(applicant_id::VARCHAR) FROM bridge
-    UNION ALL SELECT 'stg_applicants', 'mortgage_id', ['not_null', 'relationships'], list(mortgage_id::VARCHAR) FROM bridge
+    UNION ALL SELECT 'stg_applicants', 'mortgage_id', ['not_null', 'relationships'], list(mortgage_id::VARCHAR)
+              FROM bridge
     UNION ALL SELECT 'stg_applicants', 'consumer_id', ['not_null'], list(consumer_id::VARCHAR) FROM bridge
     UNION ALL SELECT 'stg_events', 'event_id', ['unique', 'not_null'], list(event_id::VARCHAR) FROM event_rows
     UNION ALL SELECT 'stg_events', 'event_alias', ['not_null'], list(event_alias) FROM event_rows
     UNION ALL SELECT 'mart_cohort_engagement', 'lender', ['not_null'], list(lender) FROM lender_mart
-    UNION ALL SELECT 'mart_cohort_engagement', 'cohort_month', ['not_null'], list(cohort_month::VARCHAR) FROM lender_mart
+    UNION ALL SELECT 'mart_cohort_engagement', 'cohort_month', ['not_null'], list(cohort_month::VARCHAR)
+              FROM lender_mart
     UNION ALL SELECT 'mart_cohort_engagement', 'total_mortgages', ['not_null'], list(size::VARCHAR) FROM lender_mart
-    UNION ALL SELECT 'mart_cohort_summary', 'cohort_month', ['unique', 'not_null'], list(cohort_month::VARCHAR) FROM month_mart
+    UNION ALL SELECT 'mart_cohort_summary', 'cohort_month', ['unique', 'not_null'], list(cohort_month::VARCHAR)
+              FROM month_mart
     UNION ALL SELECT 'mart_cohort_summary', 'total_mortgages', ['not_null'], list(size::VARCHAR) FROM month_mart
-    UNION ALL SELECT 'mart_mortgage_detail', 'mortgage_id', ['unique', 'not_null'], list(mortgage_id::VARCHAR) FROM cohort
+    UNION ALL SELECT 'mart_mortgage_detail', 'mortgage_id', ['unique', 'not_null'], list(mortgage_id::VARCHAR)
+              FROM cohort
     UNION ALL SELECT 'mart_mortgage_detail', 'lender', ['not_null'], list(lender) FROM cohort
     UNION ALL SELECT 'mart_mortgage_detail', 'cohort_month', ['not_null'], list(cohort_month::VARCHAR) FROM cohort
     UNION ALL SELECT 'mart_mortgage_detail', 'mortgage_state', ['accepted_values'], list(mortgage_state) FROM cohort

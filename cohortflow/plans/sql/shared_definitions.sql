@@ -50,7 +50,7 @@ numbered_events AS (
            event_date - first_email_date AS day_number
     FROM held_events JOIN first_emails USING (mortgage_id)
 ),
--- Lists of the stages seen in months 1 to 3, of the months with engagement, and of those with engagement short of intent.
+-- For months 1 to 3: the stages seen, the months with engagement, and those with engagement short of intent.
 windows AS (
     SELECT mortgage_id, list(stage_number) AS seen,
            list(month_number) FILTER (stage_number > 1) AS active,

@@ -5,5 +5,6 @@ WITH groups AS (
 )
 SELECT ever_intent::INT AS had_intent, if(ever_intent, 'Showed intent', 'No intent signal') AS intent_label,
        switched, mortgage_count, 100 * switched / mortgage_count AS switch_rate,
-       (SELECT odds FROM groups WHERE ever_intent) / (SELECT nullif(odds, 0) FROM groups WHERE NOT ever_intent) AS odds_ratio
+       (SELECT odds FROM groups WHERE ever_intent) / (SELECT nullif(odds, 0) FROM groups WHERE NOT ever_intent)
+           AS odds_ratio
 FROM groups

@@ -1,5 +1,6 @@
 WITH ends AS (
-    SELECT lender, (if(mortgage_state = 'open', DATE '2026-06-12', closed_date) - first_email_date)::INT AS follow_up_days,
+    SELECT lender,
+           (if(mortgage_state = 'open', DATE '2026-06-12', closed_date) - first_email_date)::INT AS follow_up_days,
            count(*) FILTER (did_switch) AS switched, count(*) FILTER (NOT did_switch) AS censored
     FROM cohort WHERE follow_up_days >= 0 GROUP BY ALL
 )

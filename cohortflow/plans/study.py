@@ -65,14 +65,13 @@ def _headline(results: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def signal_study_run(spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
-    """Run the whole study, publish each of its tables, and return the headline figures from them.
+def publish_study(sources: Sources, warehouse: Warehouse, as_of: date = AS_OF) -> DataFrame:
+    """Publish every table of the study, and return the headline figures as read from them.
 
     The signal base, the event tally and the column profile are written first. Nearly everything
     else is a small aggregate of those three.
     """
-    sources = read_sources(spark, data_dir, verify=True)
-    book, warehouse = stage(sources), Warehouse(spark, output)
+    book = stage(sources)
     base, tally, profile = warehouse.publish_all(
         {
             "signal_base": lambda: signals.signal_base(book, as_of, with_timing=True),
@@ -85,6 +84,11 @@ def signal_study_run(spark: SparkSession, data_dir: str, output: str | None = No
     return _headline(results)
 
 
+def signal_study_run(spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
+    """Run the whole study, from profiles to regression; publish its tables and return the headline figures."""
+    return publish_study(read_sources(spark, data_dir, verify=True), Warehouse(spark, output), as_of)
+
+
 def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.funnel_signals(read_book(spark, data_dir))
 

@@ -3,37 +3,39 @@
 from contextlib import closing
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as Hadoop takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob, if any does."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     matches = system.globStatus(location)
     return matches[-1].getPath().toString() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that it appears whole or not at all; refuse if it is already there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())

@@ -1,10 +1,14 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortflow.sources.files import resolve
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,12 +26,31 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/cohortflow/{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
 
 
+def _write_to_new_folder(rows: DataFrame, partition_by: str | None = None) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path), path
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage by writing them to the shared folder.
 
     Unlike a checkpoint, the written table keeps column pruning and tells later joins its true size.
+    The folder made here is removed when the application ends.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored, path = _write_to_new_folder(rows, partition_by)
+    system, folder = resolve(rows.sparkSession, path)
+    system.deleteOnExit(folder)
+    return stored
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, but the folder made here goes when the block ends. For jobs that run for good."""
+    stored, path = _write_to_new_folder(rows)
+    try:
+        yield stored
+    finally:
+        system, folder = resolve(rows.sparkSession, path)
+        system.delete(folder, True)

@@ -53,11 +53,11 @@ class Table:
     def read(self) -> DataFrame:
         """The rows of the current version."""
         version = self._current()
-        if version.schema is None:
-            if self.columns is None:
-                raise FileNotFoundError(f"no table has been written to {self.path}")
-            return self.spark.createDataFrame([], self.columns).limit(0)
-        schema = StructType.fromJson(version.schema)
+        schema = StructType.fromJson(version.schema) if version.schema else self.columns
+        if schema is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        if not version.folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         if not version.key or len(version.folders) == 1:
             return self._scan(schema, *version.folders)
         base, *patches = (self._scan(schema, folder) for folder in version.folders)
@@ -81,6 +81,10 @@ class Table:
         """Insert or replace rows, one per ``key``, writing only them; return them as stored."""
         return self._commit(rows, self._extensible(key))
 
+    def clear(self) -> None:
+        """Make the table empty."""
+        self._announce(self._current()._replace(folders=()))
+
     def folders(self) -> list[str]:
         """The Parquet folders of the current version. The others under ``data/`` are history."""
         return [self._folder(name) for name in self._current().folders]
@@ -101,13 +105,16 @@ class Table:
     def _commit(self, rows: DataFrame, kept: _Version) -> DataFrame:
         if kept.folders and rows.schema.simpleString() != StructType.fromJson(kept.schema).simpleString():
             raise ValueError(f"{rows.schema.simpleString()} is not the schema of {self.path}")
-        number = kept.number + 1
-        folder = f"{number}-{uuid4().hex}"
+        folder = f"{kept.number + 1}-{uuid4().hex}"
         rows.write.parquet(self._folder(folder))
-        version = kept._replace(number=number, schema=rows.schema.jsonValue(), folders=[*kept.folders, folder])
-        files.create_text(self.spark, f"{self.path}/versions/{number:012d}.json", json.dumps(version._asdict()))
+        self._announce(kept._replace(schema=rows.schema.jsonValue(), folders=[*kept.folders, folder]))
         return self._scan(rows.schema, folder)
 
+    def _announce(self, changed: _Version) -> None:
+        """Make a changed copy of the current version the next one."""
+        version = changed._replace(number=changed.number + 1)
+        files.create_text(self.spark, f"{self.path}/versions/{version.number:012d}.json", json.dumps(version._asdict()))
+
     def _folder(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 

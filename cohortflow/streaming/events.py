@@ -9,9 +9,9 @@ from cohortflow.operators.journeys import RESPONSE_HOURS, click_times, email_res
 from cohortflow.operators.skew import salted_join
 from cohortflow.operators.staging import consumer_actions, published_events, stage_events
 from cohortflow.rules import CLICK, EMAIL
-from cohortflow.sources.scratch import materialize
+from cohortflow.sources.scratch import materialized
 from cohortflow.sources.tables import Warehouse
-from cohortflow.streaming.runner import CATCH_UP, Pace, read_stream, run
+from cohortflow.streaming.runner import CATCH_UP, Pace, read_stream, run, without_repeats
 
 _RESPONSES = (
     "email_event_id long, consumer_id long, mortgage_id long, sent_time timestamp_ntz, "
@@ -24,11 +24,11 @@ def stream_stage_events(
 ) -> DataFrame:
     """Stage the event log continuously into a table that holds each event once.
 
-    The state holds only event ids. The table is Spark's own exactly-once file sink, read as Parquet.
+    The table is Spark's own exactly-once file sink, read as Parquet.
     """
     warehouse = Warehouse(spark, output)
     path = f"{warehouse.root}/staged_events"
-    unique = read_stream(spark, data_dir, "consumer_events", pace).dropDuplicates(["event_id"])
+    unique = without_repeats(read_stream(spark, data_dir, "consumer_events", pace), "event_id")
     staged = published_events(stage_events(unique))
     run(staged.writeStream.format("parquet").option("path", path), warehouse, "staged_events", pace)
     return spark.read.schema(staged.schema).parquet(path)
@@ -98,12 +98,14 @@ def stream_email_response(
     clicks = warehouse.table("email_clicks")
 
     def match(events: DataFrame, batch: int) -> None:
-        new_emails, new_clicks = materialize(sent_emails(events)), materialize(click_times(events).distinct())
-        clicks.append(new_clicks, batch)
-        reopened = _near(responses.read().select(*new_emails.columns), "sent_time", new_clicks, "click_time")
-        due = materialize(reopened).unionByName(new_emails)
-        responses.upsert(email_responses(due, _near(clicks.read(), "click_time", due, "sent_time")), "email_event_id")
-
-    events = consumer_actions(stage_events(read_stream(spark, data_dir, "consumer_events", pace)), EMAIL, CLICK)
+        with materialized(consumer_actions(stage_events(events), EMAIL, CLICK)) as arrived:
+            new_emails, new_clicks = sent_emails(arrived), click_times(arrived)
+            clicks.append(new_clicks.distinct(), batch)
+            reopened = _near(responses.read().select(*new_emails.columns), "sent_time", new_clicks, "click_time")
+            with materialized(reopened.unionByName(new_emails)) as due:
+                answers = _near(clicks.read(), "click_time", due, "sent_time")
+                responses.upsert(email_responses(due, answers), "email_event_id")
+
+    events = read_stream(spark, data_dir, "consumer_events", pace)
     run(events.writeStream.foreachBatch(match), warehouse, "email_responses", pace)
     return responses.read()

@@ -15,19 +15,24 @@ from cohortflow.plans.incremental import merge_mortgages, open_mortgage_table
 from cohortflow.plans.inputs import read_applicants, read_mortgages
 from cohortflow.rules import EMAIL, ENGAGEMENT, INTENT
 from cohortflow.sources.extracts import read_table
-from cohortflow.sources.scratch import materialize
+from cohortflow.sources.scratch import materialize, materialized
 from cohortflow.sources.tables import Warehouse
-from cohortflow.streaming.runner import CATCH_UP, Pace, read_stream, run
+from cohortflow.streaming.runner import CATCH_UP, Pace, read_stream, run, without_repeats
 
 _PROGRESS_FIGURES = (*engagement.MONTH_FLAGS, "funnel_stage_reached")
 _PROGRESS = "mortgage_id long, cohort_month date, " + ", ".join(f"{name} int" for name in _PROGRESS_FIGURES)
 
 
+def _merge_months(left: DataFrame, right: DataFrame) -> DataFrame:
+    months = left.unionByName(right, allowMissingColumns=True).groupBy("mortgage_id", "event_month")
+    return months.agg(F.bit_or("kinds").alias("kinds"))
+
+
 def _mortgage_months(events: DataFrame, links: DataFrame) -> DataFrame:
-    """Per mortgage id and calendar month, masks of its holders' engagement and of an email that names it."""
+    """Per mortgage id and calendar month, the mask of its holders' engagement and of an email that names it."""
     engaged = route_facts(engagement.consumer_months(events, ENGAGEMENT), links)
-    emailed = first_emails(events).select("mortgage_id", "cohort_month", F.lit(mask_of(EMAIL)))
-    return engaged.select("mortgage_id", "event_month", "kinds").union(emailed)
+    emailed = first_emails(events).withColumns({"event_month": F.col("cohort_month"), "kinds": F.lit(mask_of(EMAIL))})
+    return _merge_months(engaged, emailed)
 
 
 def _progress(months: DataFrame) -> DataFrame:
@@ -61,10 +66,9 @@ def stream_funnel_progress(
     links = complete_links(read_applicants(spark, data_dir))
 
     def advance(events: DataFrame, _: int) -> None:
-        arrived = materialize(known.join(_mortgage_months(stage_events(events), links).distinct(), "mortgage_id"))
-        earlier = activity.read().join(arrived.select("mortgage_id").distinct(), "mortgage_id")
-        months = earlier.unionByName(arrived).groupBy("mortgage_id", "event_month")
-        merged = activity.upsert(months.agg(F.bit_or("kinds").alias("kinds")), "mortgage_id", "event_month")
+        with materialized(known.join(_mortgage_months(stage_events(events), links), "mortgage_id")) as arrived:
+            earlier = activity.read().join(arrived.select("mortgage_id").distinct(), "mortgage_id")
+            merged = activity.upsert(_merge_months(earlier, arrived), "mortgage_id", "event_month")
         progress.upsert(_progress(merged), "mortgage_id")
 
     events = read_stream(spark, data_dir, "consumer_events", pace)
@@ -85,11 +89,12 @@ def stream_intent_alerts(
     )
 
     def alert(new_intents: DataFrame, batch: int) -> None:
-        alerts.append(intent_alerts(materialize(new_intents), links), batch)
+        with materialized(new_intents) as stored:
+            alerts.append(intent_alerts(stored, links), batch)
 
     events = stage_events(read_stream(spark, data_dir, "consumer_events", pace))
     intents = consumer_actions(events, INTENT).select("event_id", "consumer_id", "event_time")
-    run(intents.dropDuplicates(["event_id"]).writeStream.foreachBatch(alert), warehouse, "intent_alerts", pace)
+    run(without_repeats(intents, "event_id").writeStream.foreachBatch(alert), warehouse, "intent_alerts", pace)
     return alerts.read()
 
 

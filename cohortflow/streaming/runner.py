@@ -5,6 +5,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -46,6 +48,21 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def without_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each ``key``, however far apart its copies arrive. The state holds only keys.
+
+    Spark's streaming deduplication shuffles every copy to its key's task, so copies are first thinned
+    out where they are read. A row resent millions of times then can't swamp one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Give streams started inside those of the state settings that the session hasn't made itself."""

@@ -105,11 +105,12 @@ _BROKEN_LINES = [
     *(("applicants", text) for text in (None, "", "\r", " ", "1,2", "1,2,3,", '1,"2,3', '1,2"",3', '"1"2,3,4')),
     *(("applicants", text) for text in (",2,3", '"",2,3', "-1,2,3", "1, 2,3", "1,2,3\r\r", "1,2,3\n", "1,\u0663,3")),
     *(("applicants", f"{'9' * digits},,") for digits in (18, 19)),
-    *(("mortgages", f"7,a,b,c,{text},") for text in ("2025-02-29", "2024-02-29", "2025-1-01", "0000-01-01", "1500-01-01")),
+    *(("mortgages", f"7,a,b,c,{year}-02-29,") for year in ("2025", "2024", "24", "0000", "1504")),
+    ("mortgages", "7,a,b,c,2025-1-01,"),
     ("mortgages", "8,a,b,c,2025-01-01 00:00:00,"),
     ("mortgages", "x,a,b,c,never,"),
     ("mortgages", '9,"' + 'long ""quoted"", ' * 5000 + '",,"""",,'),
-    *(("consumer_events", f"5,1,1,a,2025-01-01{time}") for time in ("", " 24:00:00", " 23:59:60", "T10:00:00", " 10:00")),
+    *(("consumer_events", f"5,1,1,a,2025-01-01{at}") for at in ("", " 24:00:00", " 23:59:60", "T10:00:00", " 10:00")),
 ]
 
 
@@ -149,11 +150,13 @@ def awkward_book(seed: int = 7, size: int = 500) -> Rows:
             actions.append((consumer, None, spelled(alias), time))
     actions += [stray_event(some_id()) for _ in range(size // 2)]
     actions += [stray_event(shared_login) for _ in range(size)]
-    actions += [(shared_login, crowded_mortgage, draw.choice(STAGES[:3]), moment("2025-03-01")) for _ in range(size // 3)]
+    burst = moment("2025-03-01")
+    actions += [(shared_login, crowded_mortgage, draw.choice(STAGES[:3]), burst) for _ in range(size // 3)]
     draw.shuffle(actions)
     actions[0] = (landlord, None, "logged_in", _ODD_TIMES[3])
 
-    links += [(some_id(), landlord) for _ in range(size // 5)] + [(crowded_mortgage, some_id()) for _ in range(size // 5)]
+    links += [(some_id(), landlord) for _ in range(size // 5)]
+    links += [(crowded_mortgage, some_id()) for _ in range(size // 5)]
     links += [(9000 + step // 2, 9000 + (step + 1) // 2) for step in range(120)] + draw.sample(links, 30)
     draw.shuffle(links)
 
@@ -168,7 +171,7 @@ def awkward_book(seed: int = 7, size: int = 500) -> Rows:
             for mortgage_id in draw.sample(range(size - 100, size + 30), 60)
         ],
         "event_updates": [
-            (event_id, some_id(), some_id(), spelled(draw.choice([STAGES[0], draw.choice(STAGES)])), some_time(), extract)
+            (event_id, some_id(), some_id(), spelled(draw.choice(STAGES[:1] * 5 + STAGES)), some_time(), extract)
             for extract in EXTRACT_DATES
             for event_id in draw.sample(range(len(events) - 50, len(events) + 250), 120)
         ],

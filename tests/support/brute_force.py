@@ -124,7 +124,7 @@ def approx_milestone_quantiles(rows: list[tuple], tables: Tables) -> None:
 
 
 def approx_heavy_consumers(rows: list[tuple], tables: Tables) -> None:
-    events = dict(tables.rows("SELECT consumer_id, count(*) FROM event_rows WHERE consumer_id IS NOT NULL GROUP BY ALL"))
+    events = Counter(row[0] for row in tables.rows("SELECT consumer_id FROM event_rows WHERE consumer_id IS NOT NULL"))
     held = dict(tables.rows("SELECT consumer_id, count(*) FROM pairs GROUP BY ALL"))
     margin, listed = sum(events.values()) * 0.0005, [row[0] for row in rows]
     assert len(set(listed)) == len(listed)

@@ -27,9 +27,9 @@ def fixed_layout(spark):
     return session
 
 
-def lopsided(spark):
+def lopsided(spark, rows=ROWS):
     """A third of the rows have key 0, and another third a null key."""
-    return spark.range(ROWS).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    return spark.range(rows).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
 
 
 def largest_share(rows):
@@ -80,12 +80,12 @@ def test_the_block_search_stays_compilable_on_a_large_cluster(spark, capsys):
     session.conf.set(MIN_PART_ROWS, "5")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "50000")
-    folded = fold_earlier(lopsided(session), "key", ["id"], {"previous": (MAX, F.col("id"))})
+    folded = fold_earlier(lopsided(session, 30 * ROWS), "key", ["id"], {"previous": (MAX, F.col("id"))})
     session.conf.set("spark.sql.shuffle.partitions", "8")
     folded.explain("codegen")
     # The JVM only interprets methods of over 8,000 bytes.
     assert all(0 < int(size) < 8000 for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out))
-    assert folded.where("key = 0 AND previous = id - 3").count() == ROWS // 3 - 1
+    assert folded.where("key = 0 AND previous = id - 3").count() == 10 * ROWS - 1
 
 
 def test_a_running_sum_can_count_copies_once(strained):
@@ -108,7 +108,8 @@ def test_as_of_join_finds_the_nearest_row(forward, strained):
     draw, start = random.Random(1), moment("2025-03-30")
 
     def side(size):
-        return [(draw.choice([0, 0, 0, 1, 2, None]), start + timedelta(minutes=draw.randrange(200)), n) for n in range(size)]
+        keys = draw.choices([0, 0, 0, 1, 2, None], k=size)
+        return [(key, start + timedelta(minutes=draw.randrange(200)), number) for number, key in enumerate(keys)]
 
     left, right = side(500), side(60)
     expected = []

@@ -51,7 +51,10 @@ def test_a_refresh_that_stopped_halfway_is_completed_by_the_next_one(spark, tmp_
     book = {
         **worked_example(),
         # Mortgage 2 is alone in its group, and changes lender twice.
-        "mortgage_updates": [(2, lender, "fixed", "switched", None, None, day) for lender, day in zip("xy", EXTRACT_DATES)],
+        "mortgage_updates": [
+            (2, "east", "fixed", "open", None, None, EXTRACT_DATES[0]),
+            (2, "west", "fixed", "switched", None, None, EXTRACT_DATES[1]),
+        ],
         "event_updates": [
             (100, None, 4, "email-sent", moment("2024-11-30"), EXTRACT_DATES[0]),
             (101, 12, None, "logged_in", moment("2025-02-02"), EXTRACT_DATES[1]),

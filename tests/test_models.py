@@ -93,7 +93,8 @@ def segments_settle_from_few_starting_points_on_any_partitioning(book, tables):
 def the_fit_on_cells_equals_mllib_on_mortgages(book, tables):
     cohort = funnel_signals(book)
     model = regression.fit_switch_models(cohort).first()
-    mllib = LogisticRegression(labelCol="is_switched", regParam=1 / model.mortgage_count, standardization=False, tol=1e-12)
+    penalty = 1 / model.mortgage_count
+    mllib = LogisticRegression(labelCol="is_switched", regParam=penalty, standardization=False, tol=1e-12)
     fitted = mllib.fit(VectorAssembler(inputCols=regression.FEATURES, outputCol="features").transform(cohort))
     assert [model[name] for name in regression.FEATURES] == pytest.approx(fitted.coefficients.toArray(), abs=1e-5)
 

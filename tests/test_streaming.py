@@ -34,7 +34,7 @@ def forget_last_commit(output):
         (mortgages.stream_lender_book, "mortgage_updates", "lender_book"),
     ],
 )
-def test_shuffled_files_with_a_replay_and_a_failure(job, source, table, spark, tmp_path, stop_before_commit, concurrently):
+def test_files_with_a_replay_and_a_failure(job, source, table, spark, tmp_path, stop_before_commit, concurrently):
     def scenario(job, source, table):
         book, folder, output = awkward_book(), Path(mkdtemp(dir=tmp_path)), mkdtemp(dir=tmp_path)
         first, second, third = (book[source][part::3] for part in range(3))

@@ -7,7 +7,7 @@ import pytest
 
 from cohortflow import Table, Warehouse
 from cohortflow.sources import files, tables
-from cohortflow.sources.scratch import materialize, scratch_folder
+from cohortflow.sources.scratch import materialize, materialized, scratch_folder
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -57,6 +57,12 @@ def test_appends_and_upserts_can_be_mixed(spark, table):
     assert_same_rows(rows_of(table.read()), [(1, "b"), (1, "c")])
 
 
+def test_a_cleared_table_is_empty_but_keeps_its_columns(spark, table):
+    table.replace(pairs(spark, "(1, 'a')"))
+    table.clear()
+    assert (table.read().columns, table.read().collect()) == (["key", "value"], [])
+
+
 def test_a_replayed_batch_is_appended_once(spark, table):
     for batch in (0, 1, 1):
         table.append(pairs(spark, f"({batch}, 'a')"), batch)
@@ -91,6 +97,15 @@ def test_working_tables_go_to_the_checkpoint_folder(spark):
     assert stored and all(path.startswith(folder) for path in stored)
 
 
+def test_a_short_lived_working_table_removes_only_its_own_folder(spark):
+    lasting = materialize(pairs(spark, "(1, 'a')"))
+    with materialized(lasting) as stored:
+        folder = stored.inputFiles()[0].rpartition("/")[0]
+        assert files.exists(spark, folder)
+    assert not files.exists(spark, folder)
+    assert rows_of(lasting) == [(1, "a")]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
