@@ -27,8 +27,10 @@ def mortgage_emails(events: DataFrame) -> DataFrame:
 def first_emails(events: DataFrame) -> DataFrame:
     """``first_email_date`` and ``cohort_month`` per mortgage id that an email names, known or not."""
     day = F.min("event_time").cast("date")
-    by_mortgage = mortgage_emails(events).groupBy("mortgage_id")
-    return by_mortgage.agg(day.alias("first_email_date"), month_start(day).alias("cohort_month"))
+    firsts = (day.alias("first_email_date"), month_start(day).alias("cohort_month"))
+    # The last filter drops no row. It keeps the minimum in the plan of a join that needs only the
+    # ids, so that all uses of this summary are alike and share one scan of the log.
+    return mortgage_emails(events).groupBy("mortgage_id").agg(*firsts).where("first_email_date IS NOT NULL")
 
 
 def earliest_of(emails: DataFrame, more_emails: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from cohortflow.functions.dates import in_window, month_number, month_start, mon
 from cohortflow.functions.rates import percent, percent_flagged, rounded_percent
 from cohortflow.operators.attribution import complete_links, route_facts
 from cohortflow.operators.cohorts import assign_cohorts, first_emails, is_switched, mortgage_emails
-from cohortflow.operators.engagement import consumer_months
+from cohortflow.operators.engagement import consumer_months, join_activity, with_engagement
 from cohortflow.operators.outcomes import outcome_rates
 from cohortflow.operators.reshape import stack
 from cohortflow.operators.signals import TIMING_FLAGS
 from cohortflow.operators.staging import Book
-from cohortflow.rules import AS_OF, WINDOW_MONTHS
+from cohortflow.rules import AS_OF, INTENT, WINDOW_MONTHS
+from cohortflow.sources.scratch import materialize
 
 # Labels of a timing flag's values 0 and 1.
 ENGAGED_LABELS = ("Not engaged", "Engaged")
@@ -78,22 +79,27 @@ def response_by_months_to_expiry(engaged: DataFrame) -> DataFrame:
     return _response_by(engaged.withColumn("months_to_expiry", lead), "months_to_expiry")
 
 
-def response_by_email_days(engaged: DataFrame, events: DataFrame) -> DataFrame:
-    """The same rates by the number of days in months 1 to 3 on which the mortgage was emailed."""
+def _email_days(events: DataFrame) -> DataFrame:
+    """``first_email_date`` per emailed mortgage id, and on how many days in months 1 to 3 it was emailed."""
     # One bit per day of the month counts distinct days and leaves one row per mortgage and month.
-    months = (
+    days = F.expr("bit_count(bit_or(shiftleft(1L, day(event_date))))")
+    return (
         mortgage_emails(events)
         .groupBy("mortgage_id", month_start("event_date").alias("email_month"))
-        .agg(F.expr("bit_count(bit_or(shiftleft(1L, day(event_date))))").alias("days"))
-    )
-    first_month = F.min("email_month").over(Window.partitionBy("mortgage_id"))
-    email_days = (
-        months.withColumn("first_month", first_month)
-        .where(in_window(month_number("first_month", "email_month")))
-        .groupBy("mortgage_id")
+        .agg(F.min("event_date").alias("earliest"), days.alias("days"))
+        .withColumn("first_email_date", F.min("earliest").over(Window.partitionBy("mortgage_id")))
+        .where(in_window(month_number("first_email_date", "email_month")))
+        .groupBy("mortgage_id", "first_email_date")
         .agg(F.sum("days").cast("int").alias("email_days"))
     )
-    return _response_by(engaged.join(email_days, "mortgage_id"), "email_days")
+
+
+def response_by_email_days(book: Book) -> DataFrame:
+    """The same rates by the number of days in months 1 to 3 on which the mortgage was emailed."""
+    emails = materialize(_email_days(book.events))
+    months = consumer_months(book.events, (*book.rules.engagement, INTENT))
+    activity = join_activity(book.mortgages, book.applicants, emails, months)
+    return _response_by(with_engagement(activity, book.rules), "email_days")
 
 
 def retention_matrix(book: Book, as_of: date = AS_OF) -> DataFrame:

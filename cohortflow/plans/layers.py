@@ -23,9 +23,8 @@ from cohortflow.sources.tables import Builders, Warehouse
 LAYERS = {"stg": "staging", "int": "intermediate", "mart": "marts"}
 
 
-def layer_builders(book: Book) -> Builders:
-    """How to build each of the nine relations. Six share one table of facts, which is written here."""
-    facts = materialize(mortgage_facts(book))
+def layer_builders(book: Book, facts: DataFrame) -> Builders:
+    """How to build each of the nine relations from a book and its ``mortgage_facts``."""
     emails = facts.select("mortgage_id", "first_email_date", "cohort_month")
     return {
         "stg_mortgages": lambda: book.mortgages,
@@ -42,7 +41,7 @@ def layer_builders(book: Book) -> Builders:
 
 def publish_layers(book: Book, warehouse: Warehouse, database: str | None = None) -> dict[str, DataFrame]:
     """Write all nine relations and make each queryable by name, in the session or in ``database``."""
-    published = warehouse.publish_all(layer_builders(book))
+    published = warehouse.publish_all(layer_builders(book, materialize(mortgage_facts(book))))
     for name in published:
         warehouse.register(name, database)
     return published

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortflow.operators import audit, checks
 from cohortflow.operators.checks import AcceptedValues, NotNull, Relationship, Unique
 from cohortflow.operators.cohorts import first_emails
+from cohortflow.operators.engagement import mortgage_facts
 from cohortflow.operators.reshape import union_all
 from cohortflow.operators.staging import stage_events
 from cohortflow.plans.inputs import read_applicants, read_book, read_event_tally, read_mortgages
@@ -50,8 +51,12 @@ MORTGAGE_LINKS = {"applicants": "applicant_mortgage_id", "consumer_events": "eve
 
 
 def declared_tests_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the declared tests on freshly built staging and mart relations, and publish each result."""
-    builders = layer_builders(read_book(spark, data_dir))
+    """Run the declared tests on the staging and mart relations, and publish each result.
+
+    The relations are tested as views of the sources, so only the tested columns are computed.
+    """
+    book = read_book(spark, data_dir)
+    builders = layer_builders(book, mortgage_facts(book))
     tested = {name: builders[name]() for name in {test.table for test in DECLARED_TESTS}}
     return Warehouse(spark, output).publish("declared_tests_report", checks.run_checks(tested, DECLARED_TESTS))
 

@@ -48,8 +48,7 @@ def engagement_by_months_to_expiry(spark: SparkSession, data_dir: str) -> DataFr
 
 def email_frequency_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement, intent and switching by the number of days with an email in months 1 to 3."""
-    book = read_book(spark, data_dir)
-    return timing.response_by_email_days(engaged_cohort(book), book.events)
+    return timing.response_by_email_days(read_book(spark, data_dir))
 
 
 def unreached_book_profile(spark: SparkSession, data_dir: str) -> DataFrame:

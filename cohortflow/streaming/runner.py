@@ -64,12 +64,16 @@ def without_repeats(stream: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Give streams started inside those of the state settings that the session hasn't made itself."""
+    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # State partitions are never coalesced, and the default of 200 stores overwhelms one machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     with _STARTING:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:
@@ -80,7 +84,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def run(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace) -> None:
     """Run a stream with its checkpoint in the warehouse, until it has caught up or is stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _state_on_disk(warehouse.spark):
+    with _state_settings(warehouse.spark):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}")
     try:
         query.awaitTermination()
