@@ -54,21 +54,21 @@ def probe(rows: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys worth splitting, with their number of ``parts``; at most ``probe_size`` rows."""
+    """The keys worth splitting, with their number of ``_parts``; at most ``probe_size`` rows."""
     drawn = probe(rows.where(F.col(key).isNotNull()))
-    return drawn.groupBy(key).agg(F.count("*").cast("int").alias("parts")).where(F.col("parts") > 1)
+    return drawn.groupBy(key).agg(F.count("*").cast("int").alias("_parts")).where(F.col("_parts") > 1)
 
 
 def _scatter(rows: DataFrame, hot: DataFrame, key: str, by: Sequence[str], salt: str) -> DataFrame:
     """Send each row of a hot key to one of its parts. Null keys match nothing, so they go anywhere."""
     spread = F.hash(*by)
-    part = F.when(F.isnull(key), spread).otherwise(F.coalesce(F.pmod(spread, F.col("parts")), F.lit(0)))
+    part = F.when(F.isnull(key), spread).otherwise(F.coalesce(F.pmod(spread, F.col("_parts")), F.lit(0)))
     return rows.join(F.broadcast(hot), key, "left").select(*rows.columns, part.alias(salt))
 
 
 def _replicate(rows: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFrame:
     """Copy each row of a hot key to all of its parts."""
-    parts = F.sequence(F.lit(0), F.coalesce(F.col("parts") - 1, F.lit(0)))
+    parts = F.sequence(F.lit(0), F.coalesce(F.col("_parts") - 1, F.lit(0)))
     return rows.join(F.broadcast(hot), key, "left").select(*rows.columns, F.explode(parts).alias(salt))
 
 

@@ -55,7 +55,7 @@ def build_all_models(
     Nothing is written unless the sources have their declared columns and types. Every relation is
     replaced in one step, so a stopped run is simply started again.
     """
-    book = stage(read_sources(spark, data_dir, verify=True))
+    book = stage(read_sources(spark, data_dir, exact_types=True))
     return union_all(
         rows.agg(
             F.lit(name).alias("relation_name"),

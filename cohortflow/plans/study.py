@@ -86,7 +86,7 @@ def publish_study(sources: Sources, warehouse: Warehouse, as_of: date = AS_OF) -
 
 def signal_study_run(spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Run the whole study, from profiles to regression; publish its tables and return the headline figures."""
-    return publish_study(read_sources(spark, data_dir, verify=True), Warehouse(spark, output), as_of)
+    return publish_study(read_sources(spark, data_dir, exact_types=True), Warehouse(spark, output), as_of)
 
 
 def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortflow.sources.schemas import SCHEMAS, SOURCE_SCHEMAS, require_schema
 
@@ -20,17 +19,23 @@ class Sources(NamedTuple):
         return self._asdict()
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = False) -> DataFrame:
-    """Read one table with its declared schema; ``verify`` first compares that with the files'."""
-    path = f"{data_dir}/{name}.parquet"
-    if verify:
-        require_schema(name, spark.read.parquet(path).schema)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+def _as_declared(table: DataFrame, name: str, exact_types: bool = False) -> DataFrame:
+    require_schema(name, table.schema, exact_types)
+    return table.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in SCHEMAS[name]))
 
 
-def read_sources(spark: SparkSession, data_dir: str, verify: bool = False) -> Sources:
+def read_table(spark: SparkSession, data_dir: str, name: str, exact_types: bool = False) -> DataFrame:
+    """Read the declared columns of one table.
+
+    A missing column is an error, since reading it as null would empty every report without a word.
+    A column of another type is cast, or refused with ``exact_types``.
+    """
+    return _as_declared(spark.read.parquet(f"{data_dir}/{name}.parquet"), name, exact_types)
+
+
+def read_sources(spark: SparkSession, data_dir: str, exact_types: bool = False) -> Sources:
     """Read the three tables of the full extract."""
-    return Sources(*(read_table(spark, data_dir, name, verify) for name in SOURCE_SCHEMAS))
+    return Sources(*(read_table(spark, data_dir, name, exact_types) for name in SOURCE_SCHEMAS))
 
 
 def read_csv_sources(spark: SparkSession, mortgages: str, applicants: str, consumer_events: str) -> Sources:
@@ -42,6 +47,6 @@ def read_csv_sources(spark: SparkSession, mortgages: str, applicants: str, consu
 
     def read(name: str, path: str) -> DataFrame:
         text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-        return text.select(*(F.col(field.name).cast(field.dataType) for field in SCHEMAS[name]))
+        return _as_declared(text, name)
 
     return Sources(*map(read, SOURCE_SCHEMAS, (mortgages, applicants, consumer_events)))

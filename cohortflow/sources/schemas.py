@@ -43,13 +43,13 @@ class SchemaError(ValueError):
     """A table lacks a declared column or holds it under another type."""
 
 
-def require_schema(name: str, actual: StructType) -> None:
+def require_schema(name: str, actual: StructType, exact_types: bool) -> None:
     """Raise ``SchemaError`` unless ``actual`` has every declared column of table ``name``."""
     found = {field.name: field.dataType.simpleString() for field in actual}
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
         for field in SCHEMAS[name]
-        if found.get(field.name) != field.dataType.simpleString()
+        if field.name not in found or (exact_types and found[field.name] != field.dataType.simpleString())
     ]
     if problems:
         raise SchemaError(f"{name}: " + "; ".join(problems))

@@ -7,9 +7,11 @@ from threading import Lock
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from cohortflow.sources.extracts import read_table
 from cohortflow.sources.schemas import SCHEMAS
 from cohortflow.sources.tables import Warehouse
 
@@ -42,7 +44,12 @@ CATCH_UP = Pace()
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """The files of one table as a stream with its declared schema."""
+    """The files of one table as a stream with its declared schema. Those already there are checked for it."""
+    try:
+        read_table(spark, data_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", pace.batch_bytes)
     # A file source takes a folder or a pattern; braces make a pattern that also fits a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

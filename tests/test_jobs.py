@@ -34,6 +34,15 @@ def test_nothing_is_written_from_a_source_of_the_wrong_shape(spark, tmp_path):
     assert not (tmp_path / "output").exists()
 
 
+@pytest.mark.parametrize("name", ["lender_outcomes", "stream_first_email"])
+def test_a_missing_column_is_an_error_rather_than_an_empty_result(name, spark, tmp_path):
+    data_dir = write_book(tmp_path)
+    events = tmp_path / "consumer_events.parquet" / "part-0.parquet"
+    pq.write_table(pq.read_table(events).drop_columns("event_alias"), events)
+    with pytest.raises(SchemaError, match="event_alias should be string but is missing"):
+        QUERIES[name](spark, data_dir)
+
+
 def test_each_table_of_the_study_equals_the_query_of_its_name(spark, awkward_dir, tmp_path):
     study.signal_study_run(spark, awkward_dir, str(tmp_path))
     warehouse = Warehouse(spark, str(tmp_path))

@@ -56,6 +56,12 @@ def test_files_with_a_replay_and_a_failure(job, source, table, spark, tmp_path,
     concurrently(scenario)
 
 
+@pytest.mark.parametrize("job", [events.stream_stage_events, events.stream_first_email])
+def test_a_stream_can_start_before_any_file_has_arrived(job, spark, tmp_path):
+    (tmp_path / "consumer_events.parquet").mkdir()
+    assert job(spark, str(tmp_path)).collect() == []
+
+
 def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, example_dir):
     session = spark.newSession()
     before = session.conf.getAll
