@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. Nothing here knows where its input is stored."""
+"""Transformations from DataFrames to DataFrames.
+
+Most only build a plan. Those that iterate, or read an expensive step several times, run it when
+called and keep it in the shared checkpoint folder.
+"""

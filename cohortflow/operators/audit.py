@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.aliases import is_kind
@@ -73,19 +73,18 @@ def source_audit(book: Book, tally: DataFrame) -> DataFrame:
 
 def engagement_without_mortgage(tally: DataFrame) -> DataFrame:
     """Per engagement alias, the events that name no mortgage and their share of the whole log."""
-    engagement = is_kind(*ENGAGEMENT)
-    # All other aliases fall into one null group, so the windows below see at most six rows.
-    groups = tally.groupBy(F.when(engagement, F.col("event_alias")).alias("event_alias")).agg(
-        F.sum(F.when(engagement, F.col("no_mortgage"))).alias("unattached"), F.sum("event_count").alias("events")
+    unattached = F.col("no_mortgage")
+    counts = tally.agg(
+        *(F.sum(F.when(is_kind(alias), unattached)).alias(alias) for alias in ENGAGEMENT),
+        F.sum(F.when(is_kind(*ENGAGEMENT), unattached)).alias("total_events"),
+        F.sum("event_count").alias("all_events"),
     )
-    overall = Window.partitionBy()
-    shares = groups.select(
-        "event_alias",
-        F.col("unattached").alias("event_count"),
-        F.sum("unattached").over(overall).alias("total_events"),
-        percent("unattached", F.sum("events").over(overall)).alias("pct_of_all_events"),
+    share = percent("event_count", "all_events").alias("pct_of_all_events")
+    return (
+        counts.unpivot(["total_events", "all_events"], list(ENGAGEMENT), "event_alias", "event_count")
+        .where("event_count > 0")
+        .select("event_alias", "event_count", "total_events", share)
     )
-    return shares.where("event_count > 0")
 
 
 def hyphenated_aliases(tally: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def fold_earlier(
     """Add, under each name in ``folds``, an aggregate over the rows of the same key that come earlier.
 
     It is null on a key's first row. The ``order`` columns ascend. With ``distinct``, copies of a row
-    count and are returned once.
+    count and are returned once. A null key is not split; wrap the key in a struct if it can be hot.
     """
 
     def within(*partition: str) -> dict[str, Column]:

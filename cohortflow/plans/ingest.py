@@ -1,5 +1,4 @@
-"""Jobs that start from CSV text. The input folder holds either an ``extract_lines`` table or one
-sub-folder of CSV files per source."""
+"""Jobs that start from untrusted CSV text: an ``extract_lines`` table, or each source's CSV files."""
 
 from functools import partial
 

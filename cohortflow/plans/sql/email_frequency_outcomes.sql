@@ -5,8 +5,8 @@ WITH frequency AS (
     GROUP BY ALL
 )
 SELECT email_days, count(*) AS mortgage_count,
-       100 * avg((len(active) > 0)::INT) AS engagement_rate,
-       100 * avg((6 IN seen)::INT) AS intent_rate,
-       100 * avg(did_switch::INT) AS switch_rate
+       100 * sum((len(active) > 0)::INT) / count(*) AS engagement_rate,
+       100 * sum((6 IN seen)::INT) / count(*) AS intent_rate,
+       100 * sum(did_switch::INT) / count(*) AS switch_rate
 FROM cohort JOIN frequency USING (mortgage_id)
 GROUP BY ALL

@@ -1,2 +1,3 @@
-SELECT count(*) FILTER (held > 1) AS affected, count(*) AS population, 100 * avg((held > 1)::INT) AS affected_pct
+SELECT count(*) FILTER (held > 1) AS affected, count(*) AS population,
+       100 * sum((held > 1)::INT) / count(*) AS affected_pct
 FROM (SELECT count(DISTINCT mortgage_id) AS held FROM bridge WHERE consumer_id IS NOT NULL GROUP BY consumer_id)

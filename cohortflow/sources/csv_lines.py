@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from cohortflow.operators.reshape import union_all
 from cohortflow.sources import files
-from cohortflow.sources.extracts import read_table
+from cohortflow.sources.extracts import find_csv, read_table
 from cohortflow.sources.schemas import SOURCE_SCHEMAS
 from cohortflow.sources.scratch import materialize
 
@@ -140,7 +140,7 @@ def read_csv_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame
 
 
 def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV lines in a folder: its ``extract_lines`` table, or else its sub-folder for each source."""
+    """The CSV lines in a folder: its ``extract_lines`` table, or else each source's CSV files."""
     if files.exists(spark, f"{data_dir}/extract_lines.parquet"):
         return read_table(spark, data_dir, "extract_lines")
-    return read_csv_lines(spark, {source: f"{data_dir}/{source}" for source in SOURCE_SCHEMAS})
+    return read_csv_lines(spark, {source: find_csv(spark, data_dir, source) for source in SOURCE_SCHEMAS})

@@ -1,11 +1,15 @@
-"""Readers for a data folder that holds each table as ``<name>.parquet``, a file or a folder."""
+"""Readers for a data folder, which holds each table as ``<name>.parquet`` or ``<name>.csv``, a file or a folder."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortflow.sources import files
 from cohortflow.sources.schemas import SCHEMAS, SOURCE_SCHEMAS, require_schema
 
+# A shorter name under which a table's CSV files are also delivered.
+_CSV_NICKNAMES = {"consumer_events": "events"}
+
 
 class Sources(NamedTuple):
     """A full extract under its raw column names."""
@@ -19,34 +23,33 @@ class Sources(NamedTuple):
         return self._asdict()
 
 
-def _as_declared(table: DataFrame, name: str, exact_types: bool = False) -> DataFrame:
-    require_schema(name, table.schema, exact_types)
-    return table.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in SCHEMAS[name]))
+def find_csv(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of a table's CSV file, or of its folder of them."""
+    stems = dict.fromkeys([name, _CSV_NICKNAMES.get(name, name)])
+    for path in (f"{data_dir}/{stem}{suffix}" for stem in stems for suffix in (".csv", "")):
+        if files.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, exact_types: bool = False) -> DataFrame:
-    """Read the declared columns of one table.
+    """Read the declared columns of one table, taking them by name.
 
     A missing column is an error, since reading it as null would empty every report without a word.
-    A column of another type is cast, or refused with ``exact_types``.
+    A Parquet column of another type is cast, or refused with ``exact_types``. CSV files need a header
+    and are trusted: a malformed value fails the job. ``csv_lines`` sets such lines aside instead.
     """
-    return _as_declared(spark.read.parquet(f"{data_dir}/{name}.parquet"), name, exact_types)
+    parquet = f"{data_dir}/{name}.parquet"
+    if files.exists(spark, parquet):
+        table = spark.read.parquet(parquet)
+        require_schema(name, table.schema, exact_types)
+    else:
+        path = find_csv(spark, data_dir, name)
+        table = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+        require_schema(name, table.schema, exact_types=False)
+    return table.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in SCHEMAS[name]))
 
 
 def read_sources(spark: SparkSession, data_dir: str, exact_types: bool = False) -> Sources:
     """Read the three tables of the full extract."""
     return Sources(*(read_table(spark, data_dir, name, exact_types) for name in SOURCE_SCHEMAS))
-
-
-def read_csv_sources(spark: SparkSession, mortgages: str, applicants: str, consumer_events: str) -> Sources:
-    """Read a trusted extract from CSV files with headers, taking the columns by name.
-
-    A malformed record or value fails the job. ``cohortflow.sources.csv_lines`` sets such lines
-    aside instead.
-    """
-
-    def read(name: str, path: str) -> DataFrame:
-        text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-        return _as_declared(text, name)
-
-    return Sources(*map(read, SOURCE_SCHEMAS, (mortgages, applicants, consumer_events)))

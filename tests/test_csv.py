@@ -3,10 +3,11 @@
 from itertools import product
 
 import pytest
+from pyspark.errors import DateTimeException
 from pyspark.sql import functions as F
 
-from cohortflow import Warehouse, read_csv_sources
-from cohortflow.plans import ingest, layers
+from cohortflow import Warehouse, read_sources
+from cohortflow.plans import ingest, layers, reports
 from cohortflow.sources.csv_lines import read_csv_lines, split_record
 from cohortflow.sources.schemas import SOURCE_SCHEMAS
 from tests.support.books import csv_line, worked_example
@@ -35,11 +36,23 @@ def test_every_short_record_is_split_as_a_character_reader_would(spark):
 
 
 def test_trusted_files_are_read_by_column_name(spark, delivery):
-    sources = read_csv_sources(spark, *(str(delivery / name) for name in SOURCE_SCHEMAS))
+    sources = read_sources(spark, str(delivery))
     for name, rows in worked_example().items():
         assert_same_rows(rows_of(sources.by_name()[name]), rows)
 
 
+def test_a_report_runs_straight_from_three_csv_files(spark, delivery, example_dir, tmp_path):
+    for source, file in zip(SOURCE_SCHEMAS, ("mortgages.csv", "applicants.csv", "events.csv")):
+        (tmp_path / file).write_bytes((delivery / source / "1.csv").read_bytes())
+    assert_matches_sql(reports.cohort_report(spark, str(tmp_path)), reports.cohort_report, example_dir)
+
+
+def test_an_impossible_date_in_a_trusted_file_fails_the_job(spark, delivery):
+    write_csv(delivery / "mortgages.csv", [",".join(SOURCE_SCHEMAS["mortgages"].names), "1,a,b,c,2025-02-30,"])
+    with pytest.raises(DateTimeException):
+        read_sources(spark, str(delivery)).mortgages.collect()
+
+
 def test_each_file_is_matched_by_its_own_header(spark, delivery, tmp_path):
     extra_column = "\ufeffapplicant_consumer_id,note,applicant_id,applicant_mortgage_id"
     write_csv(delivery / "applicants" / "2.csv", [extra_column, '30,"a, b",10,20', "30,10,20", ""])

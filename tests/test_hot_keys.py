@@ -56,6 +56,20 @@ def test_a_salted_join_equals_a_plain_one_but_is_balanced(how, fixed_layout):
     assert largest_share(salted) < 0.15
 
 
+def test_spark_can_still_split_a_mass_of_exact_copies(spark, capsys):
+    session = spark.newSession()
+    session.conf.set(MIN_PART_ROWS, "5")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    copies = session.range(1_000_000, numPartitions=8).selectExpr("least(id, 100) AS key")
+    totals = session.range(1000).groupBy(F.expr("id div 5 AS key")).count()
+    joined = salted_join(copies, totals, "key").agg(F.sum("count"))
+    assert joined.collect() == [(5_000_000,)]
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_right_rows(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(lopsided(spark), lopsided(spark), "key", "full")

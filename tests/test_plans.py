@@ -39,7 +39,13 @@ def test_alias_filters_and_column_choices_reach_the_scan(strained, awkward_dir,
 
 
 @pytest.mark.parametrize(
-    ("query", "scans"), [(reports.cohort_report, 2), (reports.lender_outcomes, 1), (profiles.monthly_event_volume, 1)]
+    ("query", "scans"),
+    [
+        (reports.cohort_report, 2),
+        (study.timing_flags, 2),
+        (reports.lender_outcomes, 1),
+        (profiles.monthly_event_volume, 1),
+    ],
 )
 def test_the_event_log_is_not_read_more_often_than_needed(query, scans, strained, awkward_dir, capsys):
     result = query(strained, awkward_dir)
