@@ -18,6 +18,20 @@ JVM_OPTIONS = (
 )
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Start each ``concurrently`` test first and collect its other cases last, so that all else overlaps with them."""
+    started = set()
+
+    def phase(item: pytest.Item) -> int:
+        if "concurrently" not in item.fixturenames:
+            return 1
+        is_first = item.function not in started
+        started.add(item.function)
+        return 0 if is_first else 2
+
+    items.sort(key=phase)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
@@ -62,7 +76,7 @@ def example_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def background(spark: SparkSession) -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
-    pool = ThreadPoolExecutor(7)
+    pool = ThreadPoolExecutor(5)
     yield pool, {}
     pool.shutdown(cancel_futures=True)
 
@@ -79,7 +93,8 @@ def concurrently(request: pytest.FixtureRequest, background: tuple) -> Callable:
         for item in request.session.items:
             if item.function is request.function and item.nodeid not in started:
                 started[item.nodeid] = pool.submit(work, **item.callspec.params)
-        return started[request.node.nodeid].result()
+        own = started[request.node.nodeid]
+        return work(**request.node.callspec.params) if own.cancel() else own.result()
 
     return run
 

@@ -20,10 +20,11 @@ QUERIES = all_queries()
 
 
 def test_all_nine_relations_are_queryable_by_name(spark, awkward_dir, tmp_path):
-    names = [row.relation_name for row in layers.build_all_models(spark, awkward_dir, str(tmp_path)).collect()]
+    session = spark.newSession()
+    names = [row.relation_name for row in layers.build_all_models(session, awkward_dir, str(tmp_path)).collect()]
     assert len(names) == 9
     for name in names:
-        assert_matches_sql(spark.table(name), QUERIES[name], awkward_dir)
+        assert_matches_sql(session.table(name), QUERIES[name], awkward_dir)
 
 
 def test_nothing_is_written_from_a_source_of_the_wrong_shape(spark, tmp_path):
