@@ -159,4 +159,6 @@ class Warehouse:
         folder, *changes = self.table(name).folders()
         if changes:
             raise ValueError(f"only a table that was published whole can be a catalog view, not {name}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{folder}`")
+        system, location = files.resolve(self.spark, folder)
+        address = system.makeQualified(location).toString()
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{address}`")
