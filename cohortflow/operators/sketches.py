@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortflow.operators.attribution import complete_links
 from cohortflow.operators.staging import consumer_actions
 from cohortflow.rules import ENGAGEMENT
+from cohortflow.sources.scratch import materialize
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -60,8 +61,9 @@ def heavy_consumers(events: DataFrame, applicants: DataFrame, share: float = 0.0
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(consumer_id, {tracked})").alias("sketch"), F.count("*").alias("events"))
     )
+    # Estimates depend on the order in which sketches are merged, so they are fixed before being used twice.
     # Grouping by a constant gives no row, rather than an undefined sketch, when there are no events.
-    heavy = (
+    heavy = materialize(
         partial.groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("events").alias("events"))
         .selectExpr("events", f"inline(approx_top_k_estimate(sketch, {listed})) AS (consumer_id, estimated_events)")

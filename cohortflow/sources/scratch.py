@@ -46,7 +46,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """As ``materialize``, but the folder made here goes when the block ends. For jobs that run for good."""
     stored, path = _write_to_new_folder(rows)
     try:

@@ -9,7 +9,7 @@ from cohortflow.operators.journeys import RESPONSE_HOURS, click_times, email_res
 from cohortflow.operators.skew import salted_join
 from cohortflow.operators.staging import consumer_actions, published_events, stage_events
 from cohortflow.rules import CLICK, EMAIL
-from cohortflow.sources.scratch import materialized
+from cohortflow.sources.scratch import temporary_table
 from cohortflow.sources.tables import Warehouse
 from cohortflow.streaming.runner import CATCH_UP, Pace, read_stream, run, without_repeats
 
@@ -98,11 +98,11 @@ def stream_email_response(
     clicks = warehouse.table("email_clicks")
 
     def match(events: DataFrame, batch: int) -> None:
-        with materialized(consumer_actions(stage_events(events), EMAIL, CLICK)) as arrived:
+        with temporary_table(consumer_actions(stage_events(events), EMAIL, CLICK)) as arrived:
             new_emails, new_clicks = sent_emails(arrived), click_times(arrived)
             clicks.append(new_clicks.distinct(), batch)
             reopened = _near(responses.read().select(*new_emails.columns), "sent_time", new_clicks, "click_time")
-            with materialized(reopened.unionByName(new_emails)) as due:
+            with temporary_table(reopened.unionByName(new_emails)) as due:
                 answers = _near(clicks.read(), "click_time", due, "sent_time")
                 responses.upsert(email_responses(due, answers), "email_event_id")
 

@@ -15,7 +15,7 @@ from cohortflow.plans.incremental import merge_mortgages, open_mortgage_table
 from cohortflow.plans.inputs import read_applicants, read_mortgages
 from cohortflow.rules import EMAIL, ENGAGEMENT, INTENT
 from cohortflow.sources.extracts import read_table
-from cohortflow.sources.scratch import materialize, materialized
+from cohortflow.sources.scratch import materialize, temporary_table
 from cohortflow.sources.tables import Warehouse
 from cohortflow.streaming.runner import CATCH_UP, Pace, read_stream, run, without_repeats
 
@@ -66,7 +66,7 @@ def stream_funnel_progress(
     links = complete_links(read_applicants(spark, data_dir))
 
     def advance(events: DataFrame, _: int) -> None:
-        with materialized(known.join(_mortgage_months(stage_events(events), links), "mortgage_id")) as arrived:
+        with temporary_table(known.join(_mortgage_months(stage_events(events), links), "mortgage_id")) as arrived:
             earlier = activity.read().join(arrived.select("mortgage_id").distinct(), "mortgage_id")
             merged = activity.upsert(_merge_months(earlier, arrived), "mortgage_id", "event_month")
         progress.upsert(_progress(merged), "mortgage_id")
@@ -89,7 +89,7 @@ def stream_intent_alerts(
     )
 
     def alert(new_intents: DataFrame, batch: int) -> None:
-        with materialized(new_intents) as stored:
+        with temporary_table(new_intents) as stored:
             alerts.append(intent_alerts(stored, links), batch)
 
     events = stage_events(read_stream(spark, data_dir, "consumer_events", pace))

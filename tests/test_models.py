@@ -16,6 +16,7 @@ from cohortflow.operators.early_intent import candidates
 from cohortflow.operators.households import connected_components
 from cohortflow.operators.segments import behaviour_segments
 from cohortflow.operators.signals import funnel_signals
+from cohortflow.operators.sketches import heavy_consumers
 from cohortflow.plans.inputs import read_book
 from tests.support import brute_force
 from tests.support.books import moment, write_book
@@ -113,6 +114,16 @@ def test_distributed_paths(case, spark, awkward_dir, concurrently):
     concurrently(lambda case: case(read_book(spark, awkward_dir), Tables(awkward_dir)))
 
 
+def test_heavy_consumers_are_found_when_the_sketches_overflow(spark):
+    # Of a million events, consumer -1 has 1,000, consumer -2 has 400, and everyone else has one.
+    owner = "CASE WHEN id % 1000 = 0 THEN -1 WHEN id % 2500 = 1 THEN -2 ELSE id END AS consumer_id"
+    events = spark.range(1_000_000, numPartitions=12).selectExpr(owner)
+    links = spark.range(6).selectExpr("id div 2 AS mortgage_id", "-1L AS consumer_id")
+    [(consumer, estimate, mortgages)] = rows_of(heavy_consumers(events, links))
+    assert (consumer, mortgages) == (-1, 3)
+    assert abs(estimate - 1000) < 1000 / 6
+
+
 def test_early_intent_features_see_nothing_after_day_27(spark, tmp_path):
     shared = [("email_sent", "2025-01-01"), ("logged_in", "2025-01-28")]
     histories = {1: shared, 2: [*shared, ("start_review", "2025-01-29"), ("intent", "2025-01-29")]}

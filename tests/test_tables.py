@@ -7,7 +7,7 @@ import pytest
 
 from cohortflow import Table, Warehouse
 from cohortflow.sources import files, tables
-from cohortflow.sources.scratch import materialize, materialized, scratch_folder
+from cohortflow.sources.scratch import materialize, temporary_table, scratch_folder
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -99,7 +99,7 @@ def test_working_tables_go_to_the_checkpoint_folder(spark):
 
 def test_a_short_lived_working_table_removes_only_its_own_folder(spark):
     lasting = materialize(pairs(spark, "(1, 'a')"))
-    with materialized(lasting) as stored:
+    with temporary_table(lasting) as stored:
         folder = stored.inputFiles()[0].rpartition("/")[0]
         assert files.exists(spark, folder)
     assert not files.exists(spark, folder)
