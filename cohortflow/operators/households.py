@@ -103,12 +103,12 @@ def holdout_assignment(book: Book, experiment: str = "outreach") -> DataFrame:
     independent between experiments.
     """
     links = complete_links(book.applicants)
-    eligible = (
+    unreached = (
         book.mortgages.where(in_state(OPEN))
         .join(first_emails(book.events), "mortgage_id", "left_anti")
         .join(links.select("mortgage_id").distinct(), "mortgage_id")
     )
     cluster = F.coalesce("component", "mortgage_id")
     arm = F.when(F.xxhash64(F.lit(experiment), cluster) >= 0, "email").otherwise("holdout")
-    clustered = eligible.join(_linked_groups(links, "mortgage_id", via="consumer_id"), "mortgage_id", "left")
+    clustered = unreached.join(_linked_groups(links, "mortgage_id", via="consumer_id"), "mortgage_id", "left")
     return clustered.select("mortgage_id", cluster.alias("cluster_id"), arm.alias("arm"))
