@@ -1,71 +1,16 @@
 """Households: the consumers and mortgages that the bridge ties together, through chains of any length."""
 
-from itertools import count
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.solvers import label_components
 from cohortflow.operators.attribution import complete_links
 from cohortflow.operators.cohorts import first_emails, in_state
+from cohortflow.operators.graph import connected_components
 from cohortflow.operators.skew import salted_join
 from cohortflow.operators.staging import Book
 from cohortflow.rules import OPEN
 from cohortflow.sources.scratch import materialize
 
-# Contraction stops once no more edges than this are left, about 16 MB of them.
-MAX_REMAINING_EDGES = 1_000_000
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``leader``: whichever of it and its neighbours draws the lowest hash."""
-
-    def draw(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    winner = F.when(draw("left") < draw("right"), F.col("left")).otherwise(F.col("right"))
-    offers = edges.select(F.explode(F.array("left", "right")).alias("node"), winner.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", draw("leader")).alias("leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The distinct edges that still join two nodes once each node is replaced by its leader."""
-    renamed = edges
-    for end in ("left", "right"):
-        renamed = salted_join(renamed, leaders.toDF(end, f"{end}_leader"), end, like=edges)
-    ends = ("left_leader", "right_leader")
-    ordered = renamed.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
-    return ordered.where(F.col("left") != F.col("right")).distinct()
-
-
-def connected_components(edges: DataFrame, max_remaining_edges: int = MAX_REMAINING_EDGES) -> DataFrame:
-    """Each ``node`` of a two-column edge list with its ``component``, the lowest node connected to it.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020) merges every node into a neighbour
-    chosen by hash. Each pass removes a constant share of the nodes on average, so the passes grow
-    with the logarithm of a chain's length, and the edge list never grows. The last few edges, once
-    counted to be within ``max_remaining_edges``, are labelled in one step.
-    """
-
-    def finish(remaining: pd.DataFrame) -> pd.DataFrame:
-        nodes, components = label_components(remaining["left"].to_numpy(), remaining["right"].to_numpy())
-        return pd.DataFrame({"node": nodes, "component": components})
-
-    edges, passes = materialize(edges.toDF("left", "right")), []
-    for seed in count():
-        passes.append(materialize(_choose_leaders(edges, seed)))
-        edges = materialize(_contract(edges, passes[-1]))
-        if edges.count() <= max_remaining_edges:
-            break
-
-    labels = edges.groupBy().applyInPandas(finish, edges.toDF("node", "component").schema)
-    for leaders in reversed(passes):
-        inherited = salted_join(leaders, labels.toDF("leader", "component"), "leader", "left")
-        labels = materialize(inherited.select("node", F.coalesce("component", "leader").alias("component")))
-    lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
-    return salted_join(labels, lowest, "component").select("node", F.col("lowest").alias("component"))
-
 
 def _linked_groups(links: DataFrame, member: str, via: str) -> DataFrame:
     """The ``component`` of each member that shares a ``via`` with another.
