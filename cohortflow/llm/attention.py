@@ -15,7 +15,7 @@ from cohortflow.llm.arrays import ranges, starts_of
 Weights = dict[str, np.ndarray]
 
 # The arrays of a step of this many subwords stay in a core's cache.
-_STEP_SUBWORDS = 2048
+_STEP_SUBWORDS = 4096
 # Exponents are clipped to this, which is cheaper than subtracting each row's maximum.
 _MAX_EXPONENT = 30
 
@@ -34,7 +34,7 @@ class Shape(NamedTuple):
     width: int = 16
     context: int = 16
     overlap: int = 4
-    classes: int = 48
+    classes: int = 32
     embeddings: int = 1024
 
 
