@@ -33,9 +33,9 @@ class Subwords:
 
     def __init__(self, path: str | None = None) -> None:
         lines = map(str.split, read_vocabulary(path, "byte_bpe_50k.tiktoken").splitlines())
-        self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.starts_word = np.zeros(max(self._ranks.values()) + 1, bool)
-        self.starts_word[[rank for token, rank in self._ranks.items() if token.startswith(b" ")]] = True
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.starts_word = np.zeros(max(self.ranks.values()) + 1, bool)
+        self.starts_word[[rank for token, rank in self.ranks.items() if token.startswith(b" ")]] = True
         self.dtype = np.min_scalar_type(len(self.starts_word))
 
     def encode(self, text: Column) -> Column:
@@ -44,7 +44,7 @@ class Subwords:
         @F.arrow_udf("binary")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             # Merging is quadratic in a piece, so an endless word is merged in pieces.
-            bpe = tiktoken.Encoding("words", pat_str=" ?[^ ]{1,64}", mergeable_ranks=self._ranks, special_tokens={})
+            bpe = tiktoken.Encoding("words", pat_str=" ?[^ ]{1,64}", mergeable_ranks=self.ranks, special_tokens={})
             for texts in batches:
                 found = folded_words(texts)
                 spaced = byte_view(pc.binary_replace_slice(found.distinct, 0, 0, " "))[0]

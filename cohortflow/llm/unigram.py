@@ -80,12 +80,12 @@ def score_by_frequency(docs: DataFrame, training: DataFrame, max_frequent: int =
         )
         sums = materialize(tallies.drop("rest").join(known_rare, ["id", "content"], "left").fillna(0))
 
-    n_tokens = F.col("words") + 1
-    logs = F.col("logs") + F.col("rare_logs") + log10(ends + 0.5)
+    n_tokens, unknown = F.col("words") + 1, F.col("rare") - F.col("known_rare")
+    logs = F.col("logs") + F.col("rare_logs") + unknown * log10(0.5) + log10(ends + 0.5)
     return carried.restore(
         carried.keyed().join(sums, ["id", "content"]),
         n_tokens=n_tokens,
-        n_known=F.col("words") - F.col("rare") + F.col("known_rare") + int(ends > 0),
+        n_known=F.col("words") - unknown + int(ends > 0),
         train_tokens=F.lit(total).cast("long"),
         base_score=logs - n_tokens * log10(total + 0.5 * (kinds + 1)),
     )
