@@ -53,6 +53,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Far beyond any character, and possibly more digits than Python converts.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 # The shares of a block's points that go to the elements around it, from the nearest outwards.
@@ -67,7 +69,9 @@ class _Element:
     parent: "_Element | None"
     names: frozenset[str] = frozenset()
     is_hidden: bool = False
+    # The nearest article around it, and the nearest element that its text gives points to; both may be itself.
     article: "_Element | None" = None
+    container: "_Element | None" = None
     holds_headline: bool = False
     is_furniture: bool = False
     is_kept: bool = False
@@ -75,6 +79,10 @@ class _Element:
     link_chars: int = 0
     points: float = 0.0
 
+    def __post_init__(self) -> None:
+        self.article = self if self.tag == "article" else self.parent and self.parent.article
+        self.container = self.parent.container if self.tag in _PARAGRAPHS or self.tag in _ARRANGEMENTS else self
+
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
@@ -103,7 +111,6 @@ def _pieces(html: str) -> Iterator[tuple[str, str, bool, str]]:
 
 def _new_element(tag: str, markup: str, parent: _Element) -> _Element:
     element = _Element(tag, parent)
-    element.article = element if tag == "article" else parent.article
     if markup:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
         named = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
@@ -114,7 +121,9 @@ def _new_element(tag: str, markup: str, parent: _Element) -> _Element:
 
 
 def _is_marked_furniture(element: _Element) -> bool:
-    if element.is_hidden:
+    # An article inside the one with the headline is a comment on it or a teaser.
+    around = element.parent.article
+    if element.is_hidden or element.tag == "article" and around and around.holds_headline:
         return True
     # The header of an article holds its headline, and a heading's id only repeats its words.
     marks = {element.tag} & _FURNITURE | (set() if element.tag in _HEADINGS else element.names & _FURNITURE_WORDS)
@@ -132,7 +141,7 @@ class _Tree:
         self._muted, self._muted_depth = "", 0
         for text, tag, is_end, attributes in _pieces(html):
             if text and not self._muted_depth:
-                self._text.append(unescape(text))
+                self._text.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
                 self._link_chars += len(self._text[-1].strip()) if self._in_link else 0
             if tag in _BLOCKS or tag == "dialog":
                 self._block_tag(tag, is_end, attributes)
@@ -199,12 +208,11 @@ def _without_furniture(elements: list[_Element], blocks: list[_Block]) -> list[_
 def _award_points(block: _Block) -> None:
     commas = sum(map(block.text.count, ",，、،"))
     points = min(len(block.text) / 25, 1) + commas + min(len(block.text) // 100, 3)
-    element, shares = block.element, iter(_SHARES)
-    while element.tag in _PARAGRAPHS or element.tag in _ARRANGEMENTS:
-        element = element.parent
+    element, shares = block.element.container, iter(_SHARES)
     while element and (share := next(shares, 0)):
         element.points += share * points
-        element = element.parent
+        # An article stands alone, so a list of comments or teasers doesn't add up to one.
+        element = None if element.tag == "article" else element.parent
 
 
 def _continues(sibling: _Element, best: _Element, best_points: float) -> bool:
@@ -225,7 +233,9 @@ def main_text(html: str) -> str:
     _tally(elements, blocks)
     for block in blocks:
         _award_points(block)
-    best = max(elements, key=_Element.score)
+    # Where a page says which article has its headline, longer chatter elsewhere must not outscore it.
+    headlined = [element for element in elements if element.points and element.article and element.article.holds_headline]
+    best = max(headlined or elements, key=_Element.score)
     if not best.score():
         return ""
     best_points, best = best.points, best.article or best
