@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import latest_first
-from cohortflow.operators.skew import probe, probe_size, too_small_to_split
+from cohortflow.operators.skew import probe, probe_size
 from cohortflow.sources.scratch import materialize
 
 
@@ -60,23 +60,18 @@ def fold_earlier(
     It is null on a key's first row. The ``order`` columns ascend. With ``distinct``, copies of a row
     count and are returned once. A null key is not split; wrap the key in a struct if it can be hot.
     """
-
-    def within(*partition: str) -> dict[str, Column]:
-        earlier = _earlier_rows(partition, order)
-        return {name: fold.aggregate(value).over(earlier) for name, (fold, value) in folds.items()}
-
-    if too_small_to_split(rows):
-        return (rows.distinct() if distinct else rows).withColumns(within(key))
-
     blocks = number_blocks(rows, key, order)
     kept = blocks.distinct() if distinct else blocks
-    # Copies can't change a maximum or minimum, so those summaries needn't wait for them to be dropped.
-    summarised = kept if any(fold is SUM for fold, _ in folds.values()) else blocks
+    # Light keys fall into one group, which is dropped by its count. Catalyst would push a plain filter
+    # down to the scan, and the summaries couldn't then share the shuffle that drops the copies.
+    heavy_key = F.when(F.col("_heavy"), F.col(key))
+    folded = (fold.aggregate(value).alias(name) for name, (fold, value) in folds.items())
     summaries = (
-        summarised.where("_heavy")
-        .groupBy(key, "_block")
-        .agg(*(fold.aggregate(value).alias(name) for name, (fold, value) in folds.items()))
+        kept.groupBy(heavy_key, "_block")
+        .agg(F.max(heavy_key).alias(key), F.count(heavy_key).alias("_rows"), *folded)
+        .where("_rows > 0")
     )
+    in_block = _earlier_rows([key, "_block"], order)
     earlier_blocks = _earlier_rows([key], ["_block"])
     inherited = summaries.select(
         key,
@@ -85,7 +80,7 @@ def fold_earlier(
     )
     combined = [fold.combine(name, f"_inherited_{name}").alias(name) for name, (fold, _) in folds.items()]
     return (
-        kept.withColumns(within(key, "_block"))
+        kept.withColumns({name: fold.aggregate(value).over(in_block) for name, (fold, value) in folds.items()})
         .join(F.broadcast(inherited), [key, "_block"], "left")
         .select(*rows.columns, *combined)
     )

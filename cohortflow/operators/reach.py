@@ -1,20 +1,18 @@
 """Which part of the book gets emailed, and how to correct results for that selection.
 
 Mortgages alike in lender, product type and expiry year form a cell and are interchangeable here,
-so both corrections work on counted cells. Cells normally number in the hundreds and are solved in
-one step. Their number is checked, and beyond the limit the same result is computed across the cluster.
+so both corrections work on counted cells, of which there may be any number.
 """
 
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.rates import percent, total
-from cohortflow.functions.solvers import MAX_ITERATIONS, fit_logistic, rake, sigmoid
+from cohortflow.functions.solvers import MAX_ITERATIONS
 from cohortflow.operators.attribution import complete_links
 from cohortflow.operators.cohorts import is_switched, mortgage_cohorts
 from cohortflow.operators.skew import salted_join
@@ -22,11 +20,9 @@ from cohortflow.operators.staging import Book
 from cohortflow.sources.scratch import materialize
 
 PROFILE = ("lender", "mortgage_type", "expiry_year")
-_PROFILE_SCHEMA = "lender string, mortgage_type string, expiry_year int"
 
-# The most cells, and distinct values across the three columns, that are solved in one step.
-MAX_CELLS = 20_000
-MAX_LEVELS = 500
+# Raking stores its cells after this many sweeps, which keeps its plans short.
+_SWEEPS_PER_STEP = 4
 
 # Chances of being emailed are clipped to this range, so that no mortgage weighs over 100.
 PROPENSITY_RANGE = (0.01, 0.99)
@@ -59,63 +55,42 @@ def unreached_profile(book: Book) -> DataFrame:
     ).withColumn("reach_rate", percent("emailed", "total_mortgages"))
 
 
-def _rake_in_one_step(cells: DataFrame, sweeps: int) -> DataFrame:
-    def solve(table: pd.DataFrame) -> pd.DataFrame:
-        levels = [pd.factorize(table[name], use_na_sentinel=False)[0] for name in PROFILE]
-        weights = rake(levels, table["total_mortgages"].to_numpy(), table["emailed"].to_numpy(), sweeps)
-        return table[list(PROFILE)].assign(book_weight=weights)
-
-    return cells.groupBy().applyInPandas(solve, f"{_PROFILE_SCHEMA}, book_weight double")
-
-
-def _rake_across_cluster(cells: DataFrame, sweeps: int) -> DataFrame:
+def _rake(cells: DataFrame, sweeps: int) -> DataFrame:
+    """The ``book_weight`` of each cell with an emailed mortgage, by iterative proportional fitting."""
+    alike = {name: Window.partitionBy(name) for name in PROFILE}
+    wanted = {f"wanted_{name}": F.sum("total_mortgages").over(alike[name]) for name in PROFILE}
+    weighted = cells.withColumns({**wanted, "book_weight": F.lit(1.0)}).where("emailed > 0")
     weight = F.col("book_weight")
-    factor = F.try_divide(F.sum("total_mortgages"), F.sum(F.col("emailed") * weight))
-    weighted = cells.withColumn("book_weight", F.when(F.col("emailed") > 0, 1.0))
-    for name in PROFILE * sweeps:
-        # As a struct, a null value is a join key like any other.
-        leveled = weighted.withColumn("level", F.struct(name))
-        adjusted = salted_join(leveled, leveled.groupBy("level").agg(factor.alias("factor")), "level")
-        weighted = materialize(adjusted.select(*cells.columns, (weight * F.col("factor")).alias("book_weight")))
+    for sweep in range(1, sweeps + 1):
+        for name in PROFILE:
+            held = F.sum(F.col("emailed") * weight).over(alike[name])
+            weighted = weighted.withColumn("book_weight", weight * F.col(f"wanted_{name}") / held)
+        if sweep % _SWEEPS_PER_STEP == 0:
+            weighted = materialize(weighted)
     return weighted
 
 
-def raking_weights(cohorts: DataFrame, sweeps: int = 20, max_cells: int = MAX_CELLS) -> DataFrame:
+def raking_weights(cohorts: DataFrame, sweeps: int = 20) -> DataFrame:
     """A weight per emailed mortgage that brings their totals by lender, type and year near the book's."""
     mortgages = materialize(_profiled(cohorts).drop("is_switched"))
-    cells = materialize(_cells(mortgages))
     cell = F.struct(*PROFILE).alias("cell")
-    emailed = mortgages.where("is_emailed").select("mortgage_id", cell)
-    if cells.count() <= max_cells:
-        weighted = emailed.join(F.broadcast(_rake_in_one_step(cells, sweeps).select(cell, "book_weight")), "cell")
-    else:
-        weighted = salted_join(emailed, _rake_across_cluster(cells, sweeps).select(cell, "book_weight"), "cell")
-    return weighted.select("mortgage_id", "book_weight")
-
+    weights = _rake(_cells(mortgages), sweeps).select(cell, "book_weight")
+    return salted_join(mortgages.where("is_emailed").select("mortgage_id", cell), weights, "cell").drop("cell")
 
-def _propensity_in_one_step(groups: DataFrame) -> DataFrame:
-    def solve(table: pd.DataFrame) -> pd.DataFrame:
-        features = pd.get_dummies(table[list(PROFILE)], columns=list(PROFILE), dummy_na=True).to_numpy(float)
-        sizes = table["mortgages"].to_numpy(float)
-        intercept, coefficients = fit_logistic(features, sizes, sizes * table["emailed"].to_numpy())
-        return table.drop(columns=list(PROFILE)).assign(propensity=sigmoid(intercept + features @ coefficients))
 
-    return groups.groupBy().applyInPandas(solve, "emailed boolean, mortgages long, switched long, propensity double")
-
-
-def _propensity_across_cluster(groups: DataFrame, mortgages: int, levels: int) -> DataFrame:
+def _with_propensity(groups: DataFrame, mortgages: int, levels: int) -> DataFrame:
     values = F.array(*(F.to_json(F.struct(name), {"ignoreNullFields": "false"}) for name in PROFILE))
     labelled = groups.withColumns({"values": values, "label": F.col("emailed").cast("double")})
     one_hot = CountVectorizer(inputCol="values", outputCol="features", vocabSize=levels)
     # MLlib averages the loss, so a penalty of 1/n equals half the squared coefficients on its sum.
     regression = LogisticRegression(
-        weightCol="mortgages", regParam=1 / mortgages, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-12
+        weightCol="mortgages", regParam=1 / mortgages, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-15
     )
     scored = Pipeline(stages=[one_hot, regression]).fit(labelled).transform(labelled)
     return scored.withColumn("propensity", vector_to_array(F.col("probability"))[1])
 
 
-def adjusted_email_effect(cohorts: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
+def adjusted_email_effect(cohorts: DataFrame) -> DataFrame:
     """Switch rates of emailed and unreached mortgages, plain and weighted by inverse propensity.
 
     The propensity is a ridge logistic regression of being emailed on the values of the cell. There
@@ -127,17 +102,14 @@ def adjusted_email_effect(cohorts: DataFrame, max_cells: int = MAX_CELLS) -> Dat
         .agg(F.count("*").alias("mortgages"), F.sum("is_switched").alias("switched"))
     )
     size = groups.agg(
-        F.count("*").alias("groups"),
         total("mortgages").alias("mortgages"),
         sum(F.count_distinct(F.struct(name)) for name in PROFILE).alias("levels"),
         (F.min("emailed") != F.max("emailed")).alias("comparable"),
     ).first()
-    if not size.comparable:
-        scored = groups.limit(0).withColumn("propensity", F.lit(None).cast("double"))
-    elif size.groups <= 2 * max_cells and size.levels <= MAX_LEVELS:
-        scored = _propensity_in_one_step(groups)
+    if size.comparable:
+        scored = _with_propensity(groups, size.mortgages, size.levels)
     else:
-        scored = _propensity_across_cluster(groups, size.mortgages, size.levels)
+        scored = groups.limit(0).withColumn("propensity", F.lit(None).cast("double"))
 
     low, high = map(F.lit, PROPENSITY_RANGE)
     propensity = F.least(F.greatest("propensity", low), high)

@@ -4,63 +4,67 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.solvers import weighted_kmeans
 from cohortflow.operators.journeys import ACTION_COUNTS, engagement_counts
 from cohortflow.sources.scratch import materialize
 
-# The starting centres are chosen from this many of the most common behaviours.
-STARTING_POINTS = 5_000
-
-_MAX_PASSES = 100
-_SETTLED = 1e-6
+_MAX_PASSES = 1_000
+# Means are rounded to this many places, so that the order of summing can't change a segment.
+_DECIMALS = 9
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    """The position of the centre nearest to a row's point, which is ``ln(1 + count)`` of each action."""
-    distances = (
-        " + ".join(f"pow(log1p({name}) - {value:.12f}D, 2)" for name, value in zip(ACTION_COUNTS, centre))
-        for centre in centres
-    )
-    ranked = (f"named_struct('distance', {distance}, 'position', {n})" for n, distance in enumerate(distances))
-    return F.expr(f"array_min(array({', '.join(ranked)})).position")
+    """The squared ``distance`` and ``position`` of the centre nearest to a row's ``ln(1 + count)`` of each action."""
+    # Coordinates inside an array literal leave the generated code the same from pass to pass.
+    point = f"array({', '.join(f'log1p({name})' for name in ACTION_COUNTS)})"
+    distance = f"aggregate(zip_with({point}, centre, (own, other) -> pow(own - other, 2)), 0D, (sum, next) -> sum + next)"
+    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres.tolist())
+    return F.expr(f"array_min(transform(array({listed}), (centre, n) -> struct({distance} AS distance, n AS position)))")
+
 
+def _with_drawn_centres(points: DataFrame, centres: np.ndarray, wanted: int, seed: tuple[int, int]) -> np.ndarray:
+    """Add centres as k-means++ does, while any point is left that isn't one.
 
-def _starting_centres(points: DataFrame, segments: int, starting_points: int, seed: int) -> np.ndarray:
-    common = np.array(points.orderBy(F.desc("consumers"), *ACTION_COUNTS).limit(starting_points).collect(), float)
-    if not len(common):
-        return np.zeros((1, len(ACTION_COUNTS)))
-    return weighted_kmeans(np.log1p(common[:, :-1]), common[:, -1], min(segments, len(common)), seed)
+    Every point draws a hash, scaled by its consumers and its squared distance from the centres so
+    far, and the lowest wins. So one row per centre is collected, however many points there are.
+    """
+    while len(centres) < wanted:
+        draw = F.xxhash64(F.lit([*seed, len(centres)]), *ACTION_COUNTS)
+        uniform = (F.shiftrightunsigned(draw, 11) + 0.5) / 2**53
+        distance = _nearest(centres)["distance"] if len(centres) else F.lit(1.0)
+        wait = F.when(distance > 10.0 ** (1 - 2 * _DECIMALS), -F.log(uniform) / (F.col("consumers") * distance))
+        drawn = points.agg(F.min_by(F.array(*ACTION_COUNTS), wait)).first()[0]
+        if drawn is None:
+            break
+        centres = np.vstack([centres, np.log1p(drawn)])
+    return centres
 
 
-def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's passes over all points, until the centres stop moving; returns them and their sizes.
+def settle(points: DataFrame, centres: np.ndarray, segments: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's passes over all weighted points, until no centre moves; returns the centres and their sizes.
 
-    A move that would leave a centre without consumers isn't made.
+    Centres that are missing at the start, or lose all their points later, are drawn anew.
     """
     weight = F.col("consumers")
     means = [F.sum(F.log1p(name) * weight) / F.sum(weight) for name in ACTION_COUNTS]
-    sizes, moved = np.zeros(len(centres)), centres
-    for _ in range(_MAX_PASSES):
-        clusters = np.array(sorted(points.groupBy(_nearest(moved)).agg(F.sum(weight), *means).collect()))
-        if len(clusters) < len(centres):
-            break
-        centres, sizes, moved = moved, clusters[:, 1], clusters[:, 2:]
-        if np.abs(moved - centres).max() < _SETTLED:
-            break
-    return centres, sizes
+    for number in range(_MAX_PASSES):
+        centres = _with_drawn_centres(points, centres, segments, (seed, number))
+        if not len(centres):
+            return np.zeros((1, len(ACTION_COUNTS))), np.zeros(1)
+        clusters = np.array(sorted(points.groupBy(_nearest(centres)["position"]).agg(F.sum(weight), *means).collect()))
+        previous, centres = centres, clusters[:, 2:].round(_DECIMALS)
+        if previous.shape == centres.shape and np.allclose(previous, centres, rtol=0, atol=2 * 10.0**-_DECIMALS):
+            return centres, clusters[:, 1]
+    raise ArithmeticError(f"the segments did not settle in {_MAX_PASSES} passes")
 
 
-def behaviour_segments(
-    events: DataFrame, segments: int = 5, starting_points: int = STARTING_POINTS, seed: int = 0
-) -> DataFrame:
+def behaviour_segments(events: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each engaged consumer's action counts and ``segment``, numbered from 1 by falling size.
 
-    Consumers with the same counts are clustered as one weighted point. The starting centres come
-    from the most common points, taken in a fixed order, so the result doesn't depend on how the
-    data is partitioned; the passes that follow cover every point.
+    Consumers with the same counts are clustered as one weighted point. The draws are hashes of the
+    points, so the result doesn't depend on how the data is partitioned.
     """
     consumers = materialize(engagement_counts(events).drop("event_count"))
     points = materialize(consumers.groupBy(*ACTION_COUNTS).agg(F.count("*").alias("consumers")))
-    centres, sizes = _settle(points, _starting_centres(points, segments, starting_points, seed))
+    centres, sizes = settle(points, np.zeros((0, len(ACTION_COUNTS))), segments, seed)
     numbers = np.argsort(np.argsort(-sizes, kind="stable")) + 1
-    return consumers.withColumn("segment", F.lit(numbers.tolist())[_nearest(centres)])
+    return consumers.withColumn("segment", F.lit(numbers.tolist())[_nearest(centres)["position"]])

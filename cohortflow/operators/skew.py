@@ -11,7 +11,7 @@ applies to these joins because the salt gives both sides a shuffle of their own.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: a key is not split into parts of fewer rows than this, on average.
@@ -20,20 +20,12 @@ _DEFAULT_MIN_PART_ROWS = 20_000
 
 _PROBE_ROWS_PER_PARTITION = 8
 _MAX_PROBE_ROWS = 65_535
-# An input of under this many stored bytes per row of one part has only a few parts' worth of rows.
-_BYTES_PER_PART_ROW = 100
 
 
 def _min_part_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_PART_ROWS, str(_DEFAULT_MIN_PART_ROWS)))
 
 
-def too_small_to_split(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, the one it chooses joins by, is under about 2 MB."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) < _min_part_rows(rows.sparkSession) * _BYTES_PER_PART_ROW
-
-
 def _shuffle_partitions(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
@@ -44,19 +36,27 @@ def probe_size(spark: SparkSession) -> int:
     return min(_shuffle_partitions(spark) * _PROBE_ROWS_PER_PARTITION - 1, _MAX_PROBE_ROWS)
 
 
+def _draw(rows: DataFrame) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """About one row for each part's worth of rows, and no more than one shuffle partition's share."""
+    spark = rows.sparkSession
+    return rows.where(_draw(rows) <= (2**63 - 1) // max(_min_part_rows(spark), _shuffle_partitions(spark)))
+
+
 def probe(rows: DataFrame) -> DataFrame:
     """A repeatable, evenly drawn set of at most ``probe_size`` rows; each stands for one part."""
-    spark = rows.sparkSession
-    # One task gathers the draw, so it is thinned to no more than one shuffle partition's share.
-    one_in = max(_min_part_rows(spark), _shuffle_partitions(spark))
-    draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
-    return rows.where(draw <= (2**63 - 1) // one_in).orderBy(draw, *rows.columns).limit(probe_size(spark))
+    return _thinned(rows).orderBy(_draw(rows), *rows.columns).limit(probe_size(rows.sparkSession))
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys worth splitting, with their number of ``_parts``; at most ``probe_size`` rows."""
-    drawn = probe(rows.where(F.col(key).isNotNull()))
-    return drawn.groupBy(key).agg(F.count("*").cast("int").alias("_parts")).where(F.col("_parts") > 1)
+    """The keys most worth splitting, with their number of ``_parts``; at most ``probe_size`` of either."""
+    most = probe_size(rows.sparkSession)
+    drawn = _thinned(rows.where(F.col(key).isNotNull())).groupBy(key).count().where("count > 1")
+    parts = F.least("count", F.lit(most)).cast("int")
+    return drawn.orderBy(F.desc("count"), key).limit(most).select(key, parts.alias("_parts"))
 
 
 def _scatter(rows: DataFrame, hot: DataFrame, key: str, by: Sequence[str], salt: str) -> DataFrame:
@@ -73,7 +73,12 @@ def _replicate(rows: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFram
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Join on ``key`` where ``left`` may have hot keys and ``right`` has few rows per key.
 
@@ -81,30 +86,26 @@ def salted_join(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         like: What to probe in place of ``left``: a frame that is cheaper to compute, has some
             of its columns and has the same hot keys. Those columns also decide a row's salt.
+        also: Further columns on which the sides must agree.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join would repeat the unmatched rows of the replicated side")
     like = left if like is None else like
-    if too_small_to_split(like):
-        return left.join(right, key, how)
     hot = hot_keys(like, key)
     scattered = _scatter(left, hot, key, like.columns, "_salt")
-    return scattered.join(_replicate(right, hot, key, "_salt"), [key, "_salt"], how).drop("_salt")
+    return scattered.join(_replicate(right, hot, key, "_salt"), [key, *also, "_salt"], how).drop("_salt")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, left_like: DataFrame, right_like: DataFrame) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: str, left_like: DataFrame, right_like: DataFrame, also: Sequence[str] = ()
+) -> DataFrame:
     """A many-to-many inner join on ``key`` where either side may have hot keys.
 
     Each side is split on its own, so a key that is hot on both is spread over a grid of tasks.
-    ``left_like`` and ``right_like`` are as ``like`` in ``salted_join``.
+    ``left_like``, ``right_like`` and ``also`` are as in ``salted_join``.
     """
-    salts = []
-    if not too_small_to_split(left_like):
-        hot = hot_keys(left_like, key)
-        left, right = _scatter(left, hot, key, left_like.columns, "_row"), _replicate(right, hot, key, "_row")
-        salts.append("_row")
-    if not too_small_to_split(right_like):
-        hot = hot_keys(right_like, key)
-        left, right = _replicate(left, hot, key, "_column"), _scatter(right, hot, key, right_like.columns, "_column")
-        salts.append("_column")
-    return left.join(right, [key, *salts]).drop(*salts)
+    hot = hot_keys(left_like, key)
+    left, right = _scatter(left, hot, key, left_like.columns, "_row"), _replicate(right, hot, key, "_row")
+    hot = hot_keys(right_like, key)
+    left, right = _replicate(left, hot, key, "_column"), _scatter(right, hot, key, right_like.columns, "_column")
+    return left.join(right, [key, *also, "_row", "_column"]).drop("_row", "_column")

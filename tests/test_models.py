@@ -1,4 +1,4 @@
-"""The numeric steps, and the paths that only very large inputs take by themselves."""
+"""The numeric steps, and the iterative jobs on inputs that strain them."""
 
 import random
 
@@ -9,12 +9,11 @@ from hypothesis import strategies as st
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
-from cohortflow.functions.solvers import fit_cox, fit_logistic, label_components, sigmoid, weighted_kmeans
-from cohortflow.operators import reach, regression
-from cohortflow.operators.cohorts import mortgage_cohorts
+from cohortflow.functions.solvers import fit_cox, fit_logistic, sigmoid
+from cohortflow.operators import regression, segments
 from cohortflow.operators.early_intent import candidates
-from cohortflow.operators.households import connected_components
-from cohortflow.operators.segments import behaviour_segments
+from cohortflow.operators.graph import connected_components
+from cohortflow.operators.journeys import ACTION_COUNTS
 from cohortflow.operators.signals import funnel_signals
 from cohortflow.operators.sketches import heavy_consumers
 from cohortflow.plans.inputs import read_book
@@ -30,12 +29,6 @@ def lowest_connected(edges):
     return {node: group[0] for node, group in groups.items()}
 
 
-@repeatable
-@given(st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20)), min_size=1, max_size=40))
-def test_local_labels_are_the_lowest_connected_node(edges):
-    assert dict(zip(*label_components(*np.array(edges).T))) == lowest_connected(edges)
-
-
 @repeatable
 @given(st.lists(st.tuples(st.integers(0, 31), st.integers(0, 11), st.sampled_from([0, 0.01, 0.5, 1])), min_size=1))
 def test_the_logistic_fit_is_stationary_from_one_row_to_billions(cells):
@@ -60,34 +53,43 @@ def test_the_cox_fit_converges_on_extreme_counts():
         assert np.isfinite(fit_cox(patterns, at_risk[eventful], events[eventful])).all()
 
 
-@repeatable
-@given(st.dictionaries(st.tuples(st.integers(0, 6), st.integers(0, 6)), st.integers(1, 1000), min_size=5))
-def test_kmeans_uses_every_centre(weights):
-    points = np.array(list(weights), float)
-    centres = weighted_kmeans(points, np.array(list(weights.values()), float), 5, seed=0)
-    assert len(set(((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1))) == 5
+def contraction_finishes_a_long_chain_and_stars(book, tables):
+    chain = random.Random(3).sample(range(10_000, 100_000), 5_000)
+    edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1990, 2030)), (-1, -2), (-2, -1), (7, 7)]
+    frame = book.events.sparkSession.createDataFrame(edges, "a long, b long")
+    assert dict(rows_of(connected_components(frame))) == lowest_connected(edges)
 
 
-def contraction_alone_finishes_chains_and_stars(book, tables):
-    chain = random.Random(3).sample(range(1000), 40)
-    edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1990, 2030)), (-1, -2), (-2, -1)]
-    frame = book.events.sparkSession.createDataFrame(edges, "a long, b long")
-    assert dict(rows_of(connected_components(frame, max_remaining_edges=0))) == lowest_connected(edges)
+def assert_settled(points, start):
+    """Five centres come out, each the mean of the points nearest to it."""
+    centres, sizes = segments.settle(points, start, 5)
+    counts, weights = np.hsplit(np.array(rows_of(points)), [5])
+    nearest = ((np.log1p(counts)[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    members = (nearest == np.arange(5)[:, None]) * weights.ravel()
+    assert sizes.tolist() == members.sum(axis=1).tolist()
+    assert centres == pytest.approx(members @ np.log1p(counts) / sizes[:, None], abs=1e-8)
+    return centres
+
+
+def grid_of_points(spark, side):
+    """Every combination of five counts below ``side``. Clicks are spread far apart, and the highest are the rarest."""
+    counts = [f"id div {side**place} % {side}" for place in range(5)]
+    counts[0] = f"bigint(pow(40, {counts[0]})) - 1"
+    columns = (f"{count} AS {name}" for count, name in zip(counts, ACTION_COUNTS))
+    return spark.range(side**5, numPartitions=2).selectExpr(*columns, f"if(id % {side} = {side - 1}, 1, 2) AS consumers")
 
 
-def raking_across_the_cluster(book, tables):
-    weights = reach.raking_weights(mortgage_cohorts(book.mortgages, book.events), sweeps=2, max_cells=0)
-    brute_force.reach_raking_weights(rows_of(weights), tables, sweeps=2)
+def rare_points_beyond_the_commonest_thousands_get_a_centre(book, tables):
+    centres = assert_settled(grid_of_points(book.events.sparkSession, 6), np.zeros((0, 5)))
+    assert centres[:, 0].max() > np.log(40**4)
 
 
-def propensities_across_the_cluster(book, tables):
-    effect = reach.adjusted_email_effect(mortgage_cohorts(book.mortgages, book.events), max_cells=0)
-    brute_force.adjusted_email_effect(rows_of(effect), tables, tolerance=1e-5)
+def a_centre_that_loses_its_points_is_drawn_anew(book, tables):
+    assert_settled(grid_of_points(book.events.sparkSession, 3), np.arange(25.0).reshape(5, 5) * 100)
 
 
-def segments_settle_from_few_starting_points_on_any_partitioning(book, tables):
-    first, second = (rows_of(behaviour_segments(book.events.repartition(n), starting_points=40)) for n in (1, 7))
-    brute_force.consumer_behaviour_segments(first, tables)
+def segments_are_the_same_on_any_partitioning(book, tables):
+    first, second = (rows_of(segments.behaviour_segments(book.events.repartition(n))) for n in (1, 7))
     assert_same_rows(first, second)
 
 
@@ -103,10 +105,10 @@ def the_fit_on_cells_equals_mllib_on_mortgages(book, tables):
 @pytest.mark.parametrize(
     "case",
     [
-        contraction_alone_finishes_chains_and_stars,
-        raking_across_the_cluster,
-        propensities_across_the_cluster,
-        segments_settle_from_few_starting_points_on_any_partitioning,
+        contraction_finishes_a_long_chain_and_stars,
+        rare_points_beyond_the_commonest_thousands_get_a_centre,
+        a_centre_that_loses_its_points_is_drawn_anew,
+        segments_are_the_same_on_any_partitioning,
         the_fit_on_cells_equals_mllib_on_mortgages,
     ],
 )
