@@ -28,6 +28,11 @@ def in_window(number: Column) -> Column:
     return number.between(WINDOW_MONTHS[0], WINDOW_MONTHS[-1])
 
 
+def window_months(start: Column | str) -> Column:
+    """The first days of the months of the reporting window in which ``start`` lies in month 1."""
+    return F.array(*(F.add_months(month_start(start), number - 1) for number in WINDOW_MONTHS))
+
+
 def latest_first(time: Column) -> Column:
     """A value that rises as a zoneless time falls, for orderings that can only ascend."""
     return F.lit(date(1970, 1, 1)).cast("timestamp_ntz") - time

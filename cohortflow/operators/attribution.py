@@ -5,10 +5,12 @@ mortgage its consumer holds. Reports first reduce events to a few facts per cons
 those; only the event-level tables multiply events by links.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.dates import in_window, month_number
+from cohortflow.functions.dates import month_number, month_start, window_months
 from cohortflow.operators.cohorts import emailed_mortgages
 from cohortflow.operators.skew import fan_out_join, salted_join
 from cohortflow.operators.staging import Book, consumer_actions
@@ -40,8 +42,13 @@ def route_facts(
     return salted_join(targets, facts, "consumer_id", like=links)
 
 
-def route_events(events: DataFrame, links: DataFrame, mortgages: DataFrame | None = None) -> DataFrame:
-    """Copy single events to each link of their consumer, ignoring the event's own mortgage id."""
+def route_events(
+    events: DataFrame, links: DataFrame, mortgages: DataFrame | None = None, also: Sequence[str] = ()
+) -> DataFrame:
+    """Copy single events to each link of their consumer, ignoring the event's own mortgage id.
+
+    An event meets only the rows of ``mortgages`` that agree with it in the columns ``also``.
+    """
     targets = links if mortgages is None else holders(mortgages, links)
     return fan_out_join(
         events.drop("mortgage_id"),
@@ -49,6 +56,7 @@ def route_events(events: DataFrame, links: DataFrame, mortgages: DataFrame | Non
         "consumer_id",
         left_like=events.select("consumer_id", "event_id"),
         right_like=links.select("consumer_id", "mortgage_id"),
+        also=also,
     )
 
 
@@ -60,9 +68,11 @@ def attribute_events(events: DataFrame, applicants: DataFrame) -> DataFrame:
 def relative_month_events(book: Book) -> DataFrame:
     """The attributed events that fall in months 1 to 3 of an emailed mortgage, with that month's number."""
     starts = emailed_mortgages(book.mortgages, book.events).select("mortgage_id", "first_email_date")
-    routed = route_events(book.events, complete_links(book.applicants, "applicant_id"), starts)
+    windows = starts.withColumn("event_month", F.explode(window_months("first_email_date")))
+    events = book.events.withColumn("event_month", month_start("event_date"))
+    routed = route_events(events, complete_links(book.applicants, "applicant_id"), windows, also=["event_month"])
     number = month_number("first_email_date", "event_date")
-    return routed.where(in_window(number)).select(*_ATTRIBUTED, "first_email_date", number.alias("months_since_start"))
+    return routed.select(*_ATTRIBUTED, "first_email_date", number.alias("months_since_start"))
 
 
 def first_intents(events: DataFrame, applicants: DataFrame) -> DataFrame:

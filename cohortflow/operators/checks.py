@@ -9,11 +9,13 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.operators.attribution import complete_links, route_events
+from cohortflow.functions.rates import total
+from cohortflow.operators.attribution import complete_links, holders, route_events
 from cohortflow.operators.cohorts import emailed_mortgages
 from cohortflow.operators.reshape import stack, union_all
 from cohortflow.operators.skew import salted_join
 from cohortflow.operators.staging import Book, consumer_actions
+from cohortflow.sources.scratch import materialize
 
 
 def repeated_values(table: DataFrame, column: str) -> DataFrame:
@@ -44,13 +46,18 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column:
 def early_engagement(book: Book) -> DataFrame:
     """Each engagement event dated before the first email of a mortgage that its consumer holds.
 
-    Repeats are dropped on both sides before they meet, so copies never multiply.
+    Repeats are dropped on both sides before they meet, so copies never multiply. So are the events
+    since the consumer's latest first email, which leaves only those that are early for some mortgage.
     """
     starts = emailed_mortgages(book.mortgages, book.events).select("mortgage_id", "first_email_date")
     actions = consumer_actions(book.events, *book.rules.engagement)
-    events = actions.select("event_id", "consumer_id", "event_alias", "event_date").distinct()
+    links = materialize(holders(starts, complete_links(book.applicants)).distinct())
+    latest = links.groupBy("consumer_id").agg(F.max("first_email_date").alias("latest_start"))
+    columns = ("event_id", "consumer_id", "event_alias", "event_date")
+    early = salted_join(actions.select(*columns), latest, "consumer_id").where("event_date < latest_start")
+    events = materialize(early.select(*columns).distinct())
     return (
-        route_events(events, complete_links(book.applicants).distinct(), starts)
+        route_events(events, links)
         .where("event_date < first_email_date")
         .select("mortgage_id", *events.columns, "first_email_date")
         .withColumn("days_early", F.datediff("first_email_date", "event_date"))
@@ -127,19 +134,32 @@ class Relationship(Check):
         return orphan_rows(tables[self.table], self.column, tables[self.parent], self.parent_column)
 
 
+def _count_together(table: DataFrame, required: Sequence[Check], unique: Sequence[Check]) -> DataFrame:
+    """One row with the ``failures`` of a table's not-null checks and then of at most one uniqueness check."""
+    nulls = [F.count_if(F.isnull(check.column)) for check in required]
+    if not unique:
+        return table.agg(F.array(*nulls).alias("failures"))
+    key = unique[0].column
+    by_key = table.groupBy(key).agg(F.array(*nulls, F.count(key)).alias("counts"))
+    counts = [F.col("counts")[number] for number in range(len(nulls) + 1)]
+    return by_key.agg(F.array(*map(total, counts[:-1]), F.count_if(counts[-1] > 1)).alias("failures"))
+
+
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its number of failures. A table's not-null checks share one scan."""
+    """One row per check with its number of failures. A table's key and not-null checks share one scan."""
 
     def result(check: Check, failures: Column) -> dict[str, object]:
         return {"table_name": check.table, "column_name": check.column, "check_name": check.name, "failures": failures}
 
-    reports, required = [], defaultdict(list)
+    reports, by_table = [], defaultdict(list)
     for check in checks:
-        if isinstance(check, NotNull):
-            required[check.table].append(check)
-        else:
+        by_table[check.table].append(check)
+    for table, own in by_table.items():
+        required = [check for check in own if isinstance(check, NotNull)]
+        unique = [check for check in own if isinstance(check, Unique)][:1]
+        if together := required + unique:
+            results = (result(check, F.col("failures")[number]) for number, check in enumerate(together))
+            reports.append(stack(_count_together(tables[table], required, unique), results))
+        for check in (check for check in own if check not in together):
             reports.append(stack(check.violations(tables).groupBy().count(), [result(check, F.col("count"))]))
-    for table, group in required.items():
-        nulls = tables[table].agg(*(F.count_if(F.isnull(check.column)).alias(check.column) for check in group))
-        reports.append(stack(nulls, (result(check, F.col(check.column)) for check in group)))
     return union_all(reports).withColumn("passed", F.col("failures") == 0)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.aliases import stage_label, stage_number
-from cohortflow.functions.dates import in_window, month_number
+from cohortflow.functions.dates import in_window, month_number, month_start, window_months
 from cohortflow.functions.rates import percent, total
 from cohortflow.operators.attribution import complete_links, holders
 from cohortflow.operators.cohorts import mortgage_emails
 from cohortflow.operators.engagement import STAGE_FLAGS
 from cohortflow.operators.ordering import as_of_join
 from cohortflow.operators.reshape import stack, union_all
+from cohortflow.operators.skew import salted_join
 from cohortflow.operators.staging import Book, consumer_actions
 from cohortflow.rules import ENGAGEMENT, STAGE_CODES, STAGES
 from cohortflow.sources.scratch import materialize
@@ -102,26 +103,33 @@ def outcome_by_stage(base: DataFrame) -> DataFrame:
     )
 
 
+def actions_in_windows(events: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The time and ``stage`` of the engagement in months 1 to 3 of any ``first_email_time`` of its consumer."""
+    month = F.explode(window_months("first_email_time")).alias("event_month")
+    windows = holdings.select("consumer_id", month).distinct()
+    actions = consumer_actions(events, *ENGAGEMENT).select("consumer_id", "event_time", stage_number().alias("stage"))
+    dated = actions.withColumn("event_month", month_start("event_time"))
+    return salted_join(dated, windows, "consumer_id", "left_semi", like=actions, also=["event_month"]).drop("event_month")
+
+
 def ordered_funnel(book: Book) -> DataFrame:
     """How far each emailed mortgage gets in months 1 to 3 if it must take the stages in order.
 
     Each step looks up, for every holder of a mortgage still in the running, their next event of the
     coming stage. Events are never copied to mortgages, so the work stays linear even for a consumer
-    with very many of both.
+    with very many of both. Events outside all of their consumer's windows are dropped first.
     """
     emails = mortgage_emails(book.events).groupBy("mortgage_id").agg(F.min("event_time").alias("first_email_time"))
     emailed = materialize(book.mortgages.select("mortgage_id").join(emails, "mortgage_id"))
-    actions = consumer_actions(book.events, *ENGAGEMENT).withColumn("stage", stage_number())
-    times = materialize(actions.select("consumer_id", "event_time", "stage"), partition_by="stage")
     timely = in_window(month_number("first_email_time", "event_time"))
 
-    links = complete_links(book.applicants)
     reached = emailed.withColumns({"ordered_stage": F.lit(1), "reached_at": F.col("first_email_time")})
-    steps = [reached]
+    steps, waiting = [reached], materialize(holders(reached, complete_links(book.applicants)))
+    times = materialize(actions_in_windows(book.events, waiting), partition_by="stage")
     for stage in range(2, len(STAGES) + 1):
-        waiting = materialize(holders(reached, links))
-        steps.append(waiting.drop("consumer_id"))
-        links = waiting.select("mortgage_id", "consumer_id")
+        if stage > 2:
+            waiting = materialize(holders(reached, waiting.select("mortgage_id", "consumer_id")))
+            steps.append(waiting.drop("consumer_id"))
         coming = times.where(F.col("stage") == stage).drop("stage")
         reached = (
             as_of_join(waiting, coming, "consumer_id", "reached_at", "event_time", forward=True)
