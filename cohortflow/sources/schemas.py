@@ -1,6 +1,15 @@
 """The declared schemas of the extracts. Every column is nullable so that checks can report it."""
 
-from pyspark.sql.types import DataType, DateType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 
 def _schema(base: StructType | None = None, **columns: DataType) -> StructType:
@@ -34,6 +43,7 @@ SOURCE_SCHEMAS = {"mortgages": MORTGAGES, "applicants": APPLICANTS, "consumer_ev
 SCHEMAS = {
     **SOURCE_SCHEMAS,
     "mortgage_updates": _schema(MORTGAGES, extract_date=DateType()),
+    "applicant_updates": _schema(APPLICANTS, is_removed=BooleanType(), extract_date=DateType()),
     "event_updates": _schema(CONSUMER_EVENTS, extract_date=DateType()),
     "extract_lines": _schema(line_id=LongType(), source_name=StringType(), line_text=StringType()),
 }

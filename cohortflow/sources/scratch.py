@@ -1,8 +1,8 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,3 +54,10 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     finally:
         system, folder = resolve(rows.sparkSession, path)
         system.delete(folder, True)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that makes a ``temporary_table``, for a block that needs several."""
+    with ExitStack() as made:
+        yield lambda rows: made.enter_context(temporary_table(rows))

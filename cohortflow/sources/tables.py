@@ -2,14 +2,16 @@
 
 Every write goes to a new folder under ``data/``. It takes effect when a small numbered file
 under ``versions/`` names the folders that now make up the table. Readers follow the highest
-number. Nothing is overwritten or deleted, so a running query keeps the version it started on.
-A table has one writer at a time.
+number. A write never copies, overwrites or deletes stored rows, so it costs what it adds, and a
+running query keeps the version it started on. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
+from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -18,108 +20,183 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortflow.operators.reshape import last_per_key, matching, union_all
+from cohortflow.functions.dates import month_start
+from cohortflow.operators.lookup import among, possibly_among
+from cohortflow.operators.reshape import last_per_key, matching
 from cohortflow.sources import files
 from cohortflow.sources.scratch import scratch_folder
 
-# A table made of this many folders is rewritten as one, which keeps its reads simple.
-MAX_FOLDERS = 32
 _CONCURRENT_WRITES = 6
+_NAMING = Lock()
 
 # Table names, each with the function that builds its rows.
 Builders = dict[str, Callable[[], DataFrame]]
+# The first days of some calendar months, with None for rows without a date; None alone is all months.
+Months = Collection[date | None] | None
 
 
-class _Version(NamedTuple):
+class Version(NamedTuple):
+    """A state of a table. ``last_batch`` is the highest number that its writer has passed as ``batch``."""
+
     number: int = 0
     schema: dict | None = None
     folders: Sequence[str] = ()
     key: Sequence[str] = ()
     last_batch: int = -1
+    dated_by: str | None = None
+
+    def has_replaced_rows(self) -> bool:
+        return bool(self.key) and len(self.folders) > 1
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Given ``columns``, a DDL schema, it reads as empty before its first write."""
+    """A stored table.
+
+    Attributes:
+        columns: A DDL schema, with which the table reads as empty before its first write.
+        dated_by: A column by whose calendar month the rows are partitioned. An upsert must not change it.
+    """
 
     spark: SparkSession
     path: str
     columns: str | None = None
+    dated_by: str | None = None
+
+    def version(self, number: int | None = None) -> Version:
+        """The current version, or an earlier one."""
+        found = files.last_match(self.spark, f"{self.path}/versions/{'*' if number is None else f'{number:012d}'}.json")
+        return Version(**json.loads(files.read_text(self.spark, found))) if found else Version()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._current().number > 0
+        return self.version().number > 0
+
+    def folders(self) -> list[str]:
+        """The Parquet folders of the current version. The others under ``data/`` are history."""
+        return [self._folder(name) for name in self.version().folders]
 
-    def read(self) -> DataFrame:
-        """The rows of the current version."""
-        version = self._current()
-        schema = StructType.fromJson(version.schema) if version.schema else self.columns
-        if schema is None:
+    def writes(self, version: Version, folders: Sequence[str], months: Months = None) -> DataFrame:
+        """The rows written to some folders, each with the ``_write`` that orders them."""
+        if not (version.schema or self.columns):
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        if not version.folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        if not version.key or len(version.folders) == 1:
-            return self._scan(schema, *version.folders)
-        base, *patches = (self._scan(schema, folder) for folder in version.folders)
-        changes = union_all(patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches))
-        newest = last_per_key(changes, version.key, "_patch") if len(patches) > 1 else changes
-        return matching(base, changes, version.key, "left_anti").unionByName(newest.drop("_patch"))
-
-    def replace(self, rows: DataFrame) -> DataFrame:
+        columns = StructType.fromJson(version.schema).toDDL() if version.schema else self.columns
+        if not folders:
+            return self.spark.createDataFrame([], f"{columns}, _write string").limit(0)
+        reader = self.spark.read.schema(f"{columns}, _write string, _month date").option("basePath", self._folder(""))
+        rows, month = reader.parquet(*map(self._folder, folders)), F.col("_month")
+        if months is not None and version.dated_by:
+            rows = rows.where(month.isin(*filter(None, months)) | (month.isNull() & F.lit(None in months)))
+        return rows.drop("_month")
+
+    def read(self, months: Months = None) -> DataFrame:
+        """The current rows, or those in some ``months`` of a dated table."""
+        version = self.version()
+        if not version.has_replaced_rows():
+            return self.writes(version, version.folders, months).drop("_write")
+        first, later = (self.writes(version, some, months) for some in (version.folders[:1], version.folders[1:]))
+        standing = matching(first, later, version.key, "left_anti")
+        return standing.unionByName(last_per_key(later, version.key, "_write")).drop("_write")
+
+    def lookup(self, wanted: DataFrame, column: str, months: Months = None, version: Version | None = None) -> DataFrame:
+        """The rows whose ``column`` has a value in ``wanted``. The others are dropped before any shuffle."""
+        version = version or self.version()
+        written = self.writes(version, version.folders, months)
+        found = among(written, wanted, column)
+        if not version.has_replaced_rows():
+            return found.drop("_write")
+        if column in version.key:
+            return last_per_key(found, version.key, "_write").drop("_write")
+        latest = last_per_key(possibly_among(written, found, version.key[0]), version.key, "_write")
+        return among(latest, wanted, column).drop("_write")
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._commit(rows, self._current()._replace(folders=()))
+        version = self.version()._replace(schema=rows.schema.jsonValue())
+        folders = [self._write(rows, version)]
+        self._announce(version._replace(folders=folders), batch)
+        return self.writes(version, folders).drop("_write")
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows. A stream passes its ``batch`` number, so that a replayed batch adds nothing."""
-        version = self._extensible(key=())
-        if batch is None:
-            self._commit(rows, version)
-        elif batch > version.last_batch:
-            self._commit(rows, version._replace(last_batch=batch))
+        if batch is None or batch > self.version().last_batch:
+            self._extend(rows, (), batch)
+
+    def upsert(self, rows: DataFrame, *key: str) -> None:
+        """Insert or replace rows, one per ``key``, writing only them."""
+        self._extend(rows, key)
 
-    def upsert(self, rows: DataFrame, *key: str) -> DataFrame:
-        """Insert or replace rows, one per ``key``, writing only them; return them as stored."""
-        return self._commit(rows, self._extensible(key))
+    def upsert_changed(self, rows: DataFrame, *key: str, months: Months = None) -> None:
+        """Upsert those of ``rows``, which lie in ``months`` and are cheap to read again, that the table lacks."""
+        self.upsert(matching(rows, self.lookup(rows, key[0], months), rows.columns, "left_anti"), *key)
 
     def clear(self) -> None:
         """Make the table empty."""
-        self._announce(self._current()._replace(folders=()))
-
-    def folders(self) -> list[str]:
-        """The Parquet folders of the current version. The others under ``data/`` are history."""
-        return [self._folder(name) for name in self._current().folders]
-
-    def _current(self) -> _Version:
-        newest = files.last_match(self.spark, f"{self.path}/versions/*.json")
-        return _Version(**json.loads(files.read_text(self.spark, newest))) if newest else _Version()
+        self._announce(self.version()._replace(folders=()))
 
-    def _extensible(self, key: Sequence[str]) -> _Version:
-        """The current version, rewritten first if it can't take one more change by ``key``."""
-        version = self._current()
-        changed_otherwise = len(version.folders) > 1 and list(version.key) != list(key)
-        if changed_otherwise or len(version.folders) >= MAX_FOLDERS:
+    def compact(self) -> None:
+        """Rewrite the table as one folder, which makes its reads cheaper. For a quiet hour; no job does it."""
+        if len(self.folders()) > 1:
             self.replace(self.read())
-            version = self._current()
-        return version._replace(key=key)
 
-    def _commit(self, rows: DataFrame, kept: _Version) -> DataFrame:
+    def _extend(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
+        kept = self.version()
         if kept.folders and rows.schema.simpleString() != StructType.fromJson(kept.schema).simpleString():
             raise ValueError(f"{rows.schema.simpleString()} is not the schema of {self.path}")
-        folder = f"{kept.number + 1}-{uuid4().hex}"
-        rows.write.parquet(self._folder(folder))
-        self._announce(kept._replace(schema=rows.schema.jsonValue(), folders=[*kept.folders, folder]))
-        return self._scan(rows.schema, folder)
-
-    def _announce(self, changed: _Version) -> None:
+        if len(kept.folders) > 1 and list(kept.key) != list(key):
+            raise ValueError(f"{self.path} was changed by the key {list(kept.key)}; compact it before using another")
+        version = kept._replace(schema=rows.schema.jsonValue(), key=key)
+        folder = self._write(rows, version)
+        if not self.writes(version, [folder]).isEmpty():
+            self._announce(version._replace(folders=[*kept.folders, folder]), batch)
+            return
+        system, just_made = files.resolve(self.spark, self._folder(folder))
+        system.delete(just_made, True)
+        if not kept.number:
+            self._announce(version)
+
+    def _write(self, rows: DataFrame, after: Version) -> str:
+        folder = f"_write={after.number + 1:012d}-{uuid4().hex}"
+        if dated_by := self.dated_by or after.dated_by:
+            dated = rows.withColumn("_month", month_start(dated_by)).hint("rebalance", "_month")
+            dated.write.parquet(self._folder(folder), partitionBy="_month")
+        else:
+            rows.write.parquet(self._folder(folder))
+        return folder
+
+    def _announce(self, changed: Version, batch: int | None = None) -> None:
         """Make a changed copy of the current version the next one."""
-        version = changed._replace(number=changed.number + 1)
+        version = changed._replace(
+            number=changed.number + 1,
+            last_batch=changed.last_batch if batch is None else batch,
+            dated_by=self.dated_by or changed.dated_by,
+        )
         files.create_text(self.spark, f"{self.path}/versions/{version.number:012d}.json", json.dumps(version._asdict()))
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._folder, folders))
+
+def months_of(rows: DataFrame, column: str) -> set[date | None]:
+    """The calendar months in which a column has values, to read just those of a dated table."""
+    return {month for (month,) in rows.select(month_start(column)).distinct().collect()}
+
+
+def _view_definition(table: Table) -> str:
+    """SQL for the current rows of a table, which needs nothing but its folders."""
+    version = table.version()
+    fields = StructType.fromJson(version.schema).fields
+    columns = ", ".join(f"`{field.name}`" for field in fields)
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields)
+    writes = [f"SELECT {nulls}, 0 AS _write WHERE false"]
+    for number, folder in enumerate(table.folders(), start=1):
+        system, location = files.resolve(table.spark, folder)
+        writes.append(f"SELECT {columns}, {number} FROM parquet.`{system.makeQualified(location).toString()}`")
+    written = " UNION ALL ".join(writes)
+    if not version.has_replaced_rows():
+        return f"SELECT {columns} FROM ({written})"
+    age = f"row_number() OVER (PARTITION BY {', '.join(version.key)} ORDER BY _write DESC)"
+    return f"SELECT {columns} FROM (SELECT *, {age} AS _age FROM ({written})) WHERE _age = 1"
 
 
 class Warehouse:
@@ -129,9 +206,9 @@ class Warehouse:
         self.spark = spark
         self.root = root or scratch_folder(spark, "output")
 
-    def table(self, name: str, columns: str | None = None) -> Table:
+    def table(self, name: str, columns: str | None = None, dated_by: str | None = None) -> Table:
         """The table of that name, written or not."""
-        return Table(self.spark, f"{self.root}/{name}", columns)
+        return Table(self.spark, f"{self.root}/{name}", columns, dated_by)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -141,24 +218,24 @@ class Warehouse:
         """Replace a table and return it as stored."""
         return self.table(name).replace(rows)
 
-    def publish_all(self, builders: Builders) -> dict[str, DataFrame]:
-        """Build and replace tables that don't depend on each other, several at a time."""
-
-        def build(name: str) -> DataFrame:
-            return self.publish(name, builders[name]())
-
+    def side_by_side(self, steps: dict[str, Callable]) -> dict:
+        """Run steps that don't depend on each other, several at a time, and return their results by name."""
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            running = {name: pool.submit(inheritable_thread_target(self.spark)(build), name) for name in builders}
-        return {name: write.result() for name, write in running.items()}
+            running = {name: pool.submit(inheritable_thread_target(self.spark)(step)) for name, step in steps.items()}
+        return {name: step.result() for name, step in running.items()}
 
-    def register(self, name: str, database: str | None = None) -> None:
-        """Make the current version queryable by name in this session, or to all users of ``database``."""
-        if database is None:
-            self.read(name).createOrReplaceTempView(name)
-            return
-        folder, *changes = self.table(name).folders()
-        if changes:
-            raise ValueError(f"only a table that was published whole can be a catalog view, not {name}")
-        system, location = files.resolve(self.spark, folder)
-        address = system.makeQualified(location).toString()
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{address}`")
+    def publish_all(self, builders: Builders) -> dict[str, DataFrame]:
+        """Build and replace tables that don't depend on each other, several at a time."""
+        return self.side_by_side({name: lambda name=name: self.publish(name, builders[name]()) for name in builders})
+
+    def register(self, name: str, database: str | None = None) -> DataFrame:
+        """Point a table's name at its current version, in this session or for all users of ``database``.
+
+        Returns what a reader now gets under that name.
+        """
+        with _NAMING:
+            if database is None:
+                self.read(name).createOrReplaceTempView(name)
+                return self.spark.table(name)
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {_view_definition(self.table(name))}")
+            return self.spark.table(f"`{database}`.`{name}`")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from cohortflow.catalog import Query, equivalent_sql, with_shared_definitions
@@ -60,3 +61,8 @@ def assert_matches_sql(result: DataFrame | pa.Table, query: Query, data_dir: str
     expected = Tables(data_dir).arrow(equivalent_sql(query))
     assert _columns(actual) == _columns(expected)
     assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def rows_ever_written(output: str | Path) -> int:
+    """The rows in all Parquet files under a folder, current or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(output).rglob("part-*.parquet"))

@@ -1,14 +1,17 @@
 """Stored tables change in one step and keep what was written."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from cohortflow import Table, Warehouse
-from cohortflow.sources import files, tables
-from cohortflow.sources.scratch import materialize, temporary_table, scratch_folder
-from tests.support.compare import assert_same_rows, rows_of
+from cohortflow.sources import files
+from cohortflow.sources.scratch import materialize, scratch_folder, temporary_table
+from cohortflow.sources.totals import update_totals
+from tests.support.books import day
+from tests.support.compare import assert_same_rows, rows_ever_written, rows_of
 
 
 def pairs(spark, values):
@@ -42,21 +45,81 @@ def test_a_stopped_write_changes_nothing(spark, table, stop_before_commit):
     assert rows_of(table.read()) == [(1, "old")]
 
 
-def test_the_latest_upsert_wins_also_across_a_rewrite(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
-    for values in ("(1, 'a'), (2, 'a'), (NULL, 'a')", "(2, 'b'), (NULL, 'b')", "(2, 'c'), (3, 'c')", "(3, 'd')"):
+def test_the_latest_upsert_wins_also_across_a_compaction(spark, table):
+    for values in ("(1, 'a'), (2, 'a'), (NULL, 'a')", "(2, 'b'), (NULL, 'b')", "(2, 'c'), (3, 'c')"):
         table.upsert(pairs(spark, values), "key")
+    table.compact()
+    table.upsert(pairs(spark, "(3, 'd')"), "key")
     assert_same_rows(rows_of(table.read()), [(1, "a"), (None, "b"), (2, "c"), (3, "d")])
     assert len(table.folders()) == 2
 
 
-def test_appends_and_upserts_can_be_mixed(spark, table):
+def test_appends_can_follow_upserts_once_those_are_compacted(spark, table):
     table.replace(pairs(spark, "(1, 'a')"))
     table.upsert(pairs(spark, "(1, 'b')"), "key")
+    with pytest.raises(ValueError, match="compact"):
+        table.append(pairs(spark, "(1, 'c')"))
+    table.compact()
     table.append(pairs(spark, "(1, 'c')"))
     assert_same_rows(rows_of(table.read()), [(1, "b"), (1, "c")])
 
 
+def test_forty_appends_copy_no_row(spark, table):
+    table.append(pairs(spark, "(0, 'a')"))
+    [first] = table.folders()
+    for key in range(1, 41):
+        table.append(pairs(spark, f"({key}, 'a')"))
+    assert table.folders()[0] == first
+    assert rows_ever_written(table.path) == table.read().count() == 41
+
+
+def test_an_empty_or_unchanged_write_adds_no_folder(spark, table):
+    rows = table.replace(pairs(spark, "(1, 'a'), (2, NULL)"))
+    before = table.version()
+    table.append(rows.limit(0))
+    table.upsert_changed(rows, "key")
+    assert table.version() == before
+    assert len(list(Path(table.path, "data").iterdir())) == 1
+
+
+def test_a_lookup_sees_only_current_rows_by_key_or_by_value(spark, table):
+    for values in ("(1, 'a'), (2, 'a'), (3, 'b')", "(1, 'b'), (3, 'a')"):
+        table.upsert(pairs(spark, values), "key")
+    wanted = pairs(spark, "(1, 'a'), (1, 'a'), (NULL, NULL)")
+    assert rows_of(table.lookup(wanted, "key")) == [(1, "b")]
+    assert_same_rows(rows_of(table.lookup(wanted, "value")), [(2, "a"), (3, "a")])
+
+
+def test_a_dated_table_reads_only_the_months_asked_for(spark, tmp_path, capsys):
+    days = [(day("2025-01-31"),), (day("2025-02-01"),), (None,)]
+    Table(spark, str(tmp_path), dated_by="day").append(spark.createDataFrame(days, "day date"))
+    table = Table(spark, str(tmp_path))
+    assert_same_rows(rows_of(table.read({day("2025-02-01"), None})), days[1:])
+    assert rows_of(table.read(set())) == []
+    table.read({day("2025-02-01")}).explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*_month#\d+ = 2025-02-01", capsys.readouterr().out)
+
+
+def test_totals_follow_upserts_without_counting_the_other_rows(spark, table, tmp_path):
+    totals, counted = Table(spark, str(tmp_path / "totals")), []
+
+    def count(rows):
+        counted.extend(row.key for row in rows.collect())
+        return rows.groupBy("value").count()
+
+    table.replace(pairs(spark, "(1, 'a'), (2, 'a'), (3, 'b')"))
+    update_totals(totals, table, count, ["value"])
+    counted.clear()
+    for values in ("(3, 'c')", "(3, NULL), (4, 'a')"):
+        table.upsert(pairs(spark, values), "key")
+    for _ in range(2):
+        update_totals(totals, table, count, ["value"])
+    assert (dict(rows_of(totals.read())), sorted(counted)) == ({"a": 3, None: 1}, [3, 3, 4])
+    table.compact()
+    update_totals(totals, table, count, ["value"])
+    assert dict(rows_of(totals.read())) == {"a": 3, None: 1}
+
+
 def test_a_cleared_table_is_empty_but_keeps_its_columns(spark, table):
     table.replace(pairs(spark, "(1, 'a')"))
     table.clear()
@@ -89,6 +152,9 @@ def test_a_catalog_view_is_visible_to_other_sessions(spark, tmp_path):
         warehouse.publish("shared_pairs", pairs(spark, f"(1, '{value}')"))
         warehouse.register("shared_pairs", "default")
     assert rows_of(spark.newSession().table("default.shared_pairs")) == [(1, "new")]
+    warehouse.table("shared_pairs").upsert(pairs(spark, "(1, 'newer'), (2, 'added')"), "key")
+    warehouse.register("shared_pairs", "default")
+    assert_same_rows(rows_of(spark.newSession().table("default.shared_pairs")), [(1, "newer"), (2, "added")])
 
 
 def test_working_tables_go_to_the_checkpoint_folder(spark):
