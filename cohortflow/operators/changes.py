@@ -1,14 +1,11 @@
-"""What later extracts change. A mortgage takes its latest version; an event keeps its first."""
+"""What later extracts change. A mortgage or applicant takes its latest version; an event keeps its first."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import month_start
-from cohortflow.operators.attribution import complete_links, route_facts
-from cohortflow.operators.cohorts import mortgage_emails
-from cohortflow.operators.reshape import first_per_key, last_per_key, union_all
-from cohortflow.operators.staging import consumer_actions
-from cohortflow.rules import STAGES
+from cohortflow.operators.lookup import possibly_among
+from cohortflow.operators.reshape import first_per_key, last_per_key
 
 
 def as_first_extract(rows: DataFrame) -> DataFrame:
@@ -16,22 +13,37 @@ def as_first_extract(rows: DataFrame) -> DataFrame:
     return rows.withColumn("extract_date", F.lit(None).cast("date"))
 
 
-def newer_mortgages(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each mortgage's latest row in ``updates``, unless ``stored`` has one from that extract or a later one."""
-    held = stored.select("mortgage_id", "last_extract_date").where("last_extract_date IS NOT NULL")
+def newer_rows(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Each key's latest row in ``updates``, unless ``stored`` has one from that extract or a later one."""
+    held = stored.select(key, "last_extract_date").where("last_extract_date IS NOT NULL")
     return (
-        last_per_key(updates, ["mortgage_id"], "extract_date")
-        .join(held, "mortgage_id", "left")
+        last_per_key(updates, [key], "extract_date")
+        .join(held, key, "left")
         .where("last_extract_date IS NULL OR extract_date > last_extract_date")
         .withColumn("last_extract_date", F.col("extract_date"))
         .drop("extract_date")
     )
 
 
+def latest_rows(full_extract: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each key's latest row in ``updates``, or else its row in the full extract. The first column is the key."""
+    key = full_extract.columns[0]
+    latest = last_per_key(updates, [key], "extract_date")
+    return full_extract.join(latest, key, "left_anti").unionByName(latest, allowMissingColumns=True)
+
+
+def standing(applicants: DataFrame) -> DataFrame:
+    """The applicants that aren't marked as removed."""
+    return applicants.where("is_removed IS NOT TRUE")
+
+
 def unseen_events(known: DataFrame, updates: DataFrame) -> DataFrame:
-    """The first version of each event in ``updates`` whose id ``known`` lacks. Only its ids are read."""
-    first_versions = first_per_key(updates, ["event_id"], "extract_date")
-    return first_versions.join(known.select("event_id").distinct(), "event_id", "left_anti")
+    """The first version of each event in ``updates`` whose id ``known`` lacks.
+
+    Only the known ids are read, and only those that may be among the updates are shuffled.
+    """
+    resent = possibly_among(known.select("event_id"), updates, "event_id").distinct()
+    return first_per_key(updates, ["event_id"], "extract_date").join(resent, "event_id", "left_anti")
 
 
 def earlier_assignments(cohorts: DataFrame, emails: DataFrame) -> DataFrame:
@@ -58,13 +70,6 @@ def cohort_changes(cohorts: DataFrame, old: str, new: str) -> DataFrame:
     )
 
 
-def affected_mortgages(updated: DataFrame, events: DataFrame, applicants: DataFrame) -> DataFrame:
-    """The ids, with repeats, of the mortgages that were updated, were emailed about, or whose holders acted."""
-    actors = consumer_actions(events, *STAGES).select("consumer_id").distinct()
-    causes = [updated, mortgage_emails(events), route_facts(actors, complete_links(applicants))]
-    return union_all(cause.select("mortgage_id") for cause in causes)
-
-
 def state_versions(observations: DataFrame) -> DataFrame:
     """Turn observed states into versions that last until the state next differs.
 

@@ -25,7 +25,8 @@ _STAGE_COUNTS = {
     "mortgages_intent": "reached_intent",
 }
 
-LENDER_COHORT = ("lender", "cohort_month")
+COHORT = ("cohort_month",)
+LENDER_COHORT = ("lender", *COHORT)
 
 
 def outcome_counts() -> list[Column]:
@@ -39,34 +40,44 @@ def _with_rates(counts: DataFrame, rates: dict[str, str]) -> DataFrame:
     return counts.withColumns({rate: rounded_percent(count, whole) for rate, count in rates.items()})
 
 
-def _figures(mortgages: DataFrame, keys: tuple[str, ...], *more: Column) -> DataFrame:
+def _counts(mortgages: DataFrame, keys: tuple[str, ...], *more: Column) -> DataFrame:
     flagged = (F.sum(name).alias(name) for name in _FLAG_RATES.values())
-    counts = mortgages.groupBy(*keys).agg(*outcome_counts(), *flagged, *more)
-    return _with_rates(counts, {**_FLAG_RATES, **_OUTCOME_RATES})
+    return mortgages.groupBy(*keys).agg(*outcome_counts(), *flagged, *more)
 
 
-def _mart(detail: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    stages = (F.sum(reached).alias(name) for name, reached in _STAGE_COUNTS.items())
+def cohort_totals(detail: DataFrame, keys: tuple[str, ...] = LENDER_COHORT) -> DataFrame:
+    """The counts behind a cohort mart. Unlike its rates, they can be added and subtracted."""
+    return _counts(detail, keys, *(F.sum(reached).alias(name) for name, reached in _STAGE_COUNTS.items()))
+
+
+def _mart(totals: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     outcomes = ("total_switched", "total_redeemed", "total_open", *_OUTCOME_RATES)
     columns = (*keys, "total_mortgages", *_ENGAGEMENT_RATES, *_STAGE_COUNTS, "intent_rate", *outcomes)
-    return _figures(detail, keys, *stages).select(*columns).orderBy(*map(F.asc_nulls_last, keys))
+    return _with_rates(totals, _FLAG_RATES | _OUTCOME_RATES).select(*columns).orderBy(*map(F.asc_nulls_last, keys))
+
+
+def mart_of_totals(totals: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Either cohort mart from the ``cohort_totals`` per lender and cohort month."""
+    sums = (F.sum(name).alias(name) for name in totals.columns if name not in LENDER_COHORT)
+    return _mart(totals.groupBy(*keys).agg(*sums), keys)
 
 
 def cohort_engagement(detail: DataFrame) -> DataFrame:
     """Engagement rates, funnel counts and outcomes per lender and cohort month."""
-    return _mart(detail, LENDER_COHORT)
+    return _mart(cohort_totals(detail), LENDER_COHORT)
 
 
 def cohort_summary(detail: DataFrame) -> DataFrame:
     """The same figures per cohort month, pooled over mortgages rather than averaged over lenders."""
-    return _mart(detail, ("cohort_month",))
+    return _mart(cohort_totals(detail, COHORT), COHORT)
 
 
 def cohort_report(engaged: DataFrame) -> DataFrame:
     """Engagement rates and outcomes, without funnel counts, sorted by lender and cohort month."""
     totals = (f"total_{state}" for state in STATES)
     columns = (*LENDER_COHORT, "total_mortgages", *_FLAG_RATES, *totals, *_OUTCOME_RATES)
-    return _figures(engaged, LENDER_COHORT).select(*columns).orderBy(*map(F.asc_nulls_last, LENDER_COHORT))
+    figures = _with_rates(_counts(engaged, LENDER_COHORT), _FLAG_RATES | _OUTCOME_RATES)
+    return figures.select(*columns).orderBy(*map(F.asc_nulls_last, LENDER_COHORT))
 
 
 def lender_book(mortgages: DataFrame) -> DataFrame:

@@ -1,46 +1,47 @@
 """Jobs that bring stored tables up to date from the weekly extracts.
 
-Each starts its tables from the full extract if ``output`` doesn't hold them yet, and then writes
-only the rows that change. All can be stopped at any point and run again.
+Each starts its tables from the full extract if ``output`` doesn't hold them yet. After that it shuffles
+only the rows that an extract concerns and writes only those that change. All can be stopped at any
+point and run again.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.operators import changes
+from cohortflow.operators import changes, restatements
 from cohortflow.operators.checks import multiple_cohorts
-from cohortflow.operators.cohorts import earliest_of, first_emails, mortgage_cohorts
-from cohortflow.operators.engagement import consumer_months, join_activity, mortgage_detail, with_facts
-from cohortflow.operators.marts import LENDER_COHORT, cohort_engagement
-from cohortflow.operators.reshape import matching, union_all
-from cohortflow.operators.skew import salted_join
-from cohortflow.operators.staging import Book, stage_events, stage_mortgages
-from cohortflow.plans.inputs import read_book, read_events, read_mortgages
-from cohortflow.rules import MODELS, STAGES
-from cohortflow.sources.extracts import read_table
-from cohortflow.sources.scratch import materialize
-from cohortflow.sources.tables import Table, Warehouse
+from cohortflow.operators.cohorts import first_emails, mortgage_cohorts
+from cohortflow.operators.engagement import MONTH_FLAGS
+from cohortflow.operators.lookup import among
+from cohortflow.operators.marts import LENDER_COHORT, cohort_totals
+from cohortflow.operators.reshape import union_all
+from cohortflow.operators.staging import stage_events
+from cohortflow.plans.current_marts import (
+    DETAIL,
+    ENGAGEMENT,
+    CurrentMarts,
+    Extract,
+    later_events_table,
+    newer_than_stored,
+    open_current_table,
+    unseen_since,
+)
+from cohortflow.plans.inputs import read_events, read_mortgages
+from cohortflow.sources.extracts import read_sources, read_table
+from cohortflow.sources.scratch import temporary_table
+from cohortflow.sources.tables import Warehouse
 
 _OBSERVATION = ("mortgage_id", "extract_date", "mortgage_state")
-
-
-def open_mortgage_table(warehouse: Warehouse, mortgages: DataFrame) -> Table:
-    """The stored mortgage table, started from the raw full extract if there is none yet."""
-    table = warehouse.table("current_mortgages")
-    if not table.exists():
-        table.replace(changes.as_first_extract(mortgages).withColumnRenamed("extract_date", "last_extract_date"))
-    return table
-
-
-def merge_mortgages(table: Table, updates: DataFrame) -> None:
-    """Merge any number of extracts, in any order. An older row never replaces a newer one."""
-    table.upsert(changes.newer_mortgages(table.read(), updates), "mortgage_id")
+_UPDATES = ("mortgage_updates", "applicant_updates", "event_updates")
+_CONTROL_TOTALS = ("total_mortgages", "mortgages_clicked", "mortgages_intent", "total_switched")
 
 
 def upsert_mortgages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the stored mortgage table current: each mortgage takes its row from the latest extract."""
-    table = open_mortgage_table(Warehouse(spark, output), read_table(spark, data_dir, "mortgages"))
-    merge_mortgages(table, read_table(spark, data_dir, "mortgage_updates"))
+    table = open_current_table(Warehouse(spark, output), "current_mortgages", read_table(spark, data_dir, "mortgages"))
+    table.upsert(newer_than_stored(table, read_table(spark, data_dir, "mortgage_updates")), "mortgage_id")
     return table.read()
 
 
@@ -57,101 +58,88 @@ def append_new_events(spark: SparkSession, data_dir: str, output: str | None = N
     return log.read()
 
 
-def _events_since_full_extract(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """The events that only later extracts hold, each as first seen.
-
-    They are kept in the warehouse, so the data folder needs to hold only the newest extracts.
-    """
-    known = read_table(warehouse.spark, data_dir, "consumer_events").select("event_id")
-    table = warehouse.table("later_events")
-    if table.exists():
-        known = known.unionByName(table.read().select("event_id"))
-    table.append(changes.unseen_events(known, read_table(warehouse.spark, data_dir, "event_updates")))
-    return table.read().drop("extract_date")
-
-
 def refresh_mortgage_cohorts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update stored cohorts from later events; return the mortgages whose first email has changed.
 
     The table remembers each mortgage's first email in the full extract, which the report compares
-    with, so that a rerun returns the same changes.
+    with, so that a rerun returns the same changes. Events are recorded as seen only once they have
+    taken effect.
     """
     warehouse = Warehouse(spark, output)
-    cohorts = warehouse.table("mortgage_cohorts")
+    cohorts, later = warehouse.table("mortgage_cohorts"), later_events_table(warehouse)
     if not cohorts.exists():
         initial = mortgage_cohorts(read_mortgages(spark, data_dir), read_events(spark, data_dir))
         cohorts.replace(initial.withColumn("initial_first_email_date", F.col("first_email_date")))
 
-    emails = first_emails(stage_events(_events_since_full_extract(warehouse, data_dir)))
-    cohorts.upsert(changes.earlier_assignments(cohorts.read(), emails), "mortgage_id")
+    logs = (read_table(spark, data_dir, "consumer_events"), later, read_table(spark, data_dir, "event_updates"))
+    with temporary_table(unseen_since(*logs)) as unseen:
+        emails = first_emails(stage_events(unseen))
+        cohorts.upsert(changes.earlier_assignments(cohorts.lookup(emails, "mortgage_id"), emails), "mortgage_id")
+        if not multiple_cohorts(cohorts.lookup(emails, "mortgage_id")).isEmpty():
+            raise RuntimeError(f"{cohorts.path} assigns a mortgage to more than one cohort")
+        later.append(unseen)
+    return changes.cohort_changes(cohorts.read(), old="initial_first_email_date", new="first_email_date")
 
-    refreshed = cohorts.read()
-    if not multiple_cohorts(refreshed).isEmpty():
-        raise RuntimeError(f"{cohorts.path} assigns a mortgage to more than one cohort")
-    return changes.cohort_changes(refreshed, old="initial_first_email_date", new="first_email_date")
 
+def refresh_cohort_engagement(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Bring the marts up to date with later mortgages and events, restating the past cohorts they change.
 
-def _restate_groups(warehouse: Warehouse, rebuilt: DataFrame) -> DataFrame:
-    """Upsert detail rows, and recompute every lender cohort that they leave or join.
-
-    Those groups are recorded before the detail changes and cleared once the mart has caught up, so
-    a run that stops in between still knows which groups its mortgages came from.
+    The result equals a full rebuild, and the marts stay queryable by name, in the session or in ``database``.
     """
-    detail, mart = warehouse.table("mart_mortgage_detail"), warehouse.table("mart_cohort_engagement")
-    pending = warehouse.table("stale_cohorts", "lender string, cohort_month date")
-    replaced = detail.read().join(rebuilt, "mortgage_id", "left_semi")
-    groups = union_all(rows.select(*LENDER_COHORT) for rows in (pending.read(), replaced, rebuilt))
-    stale = pending.replace(groups.distinct())
+    mortgages, events = (read_table(spark, data_dir, name) for name in ("mortgage_updates", "event_updates"))
+    marts = CurrentMarts(Warehouse(spark, output), read_sources(spark, data_dir), database)
+    mart = marts.apply(Extract(mortgages=mortgages, events=events))[ENGAGEMENT]
+    return mart.select(*LENDER_COHORT, "total_mortgages", "engagement_rate_m1_to_m3", "intent_rate", "switch_rate")
+
 
-    detail.upsert(rebuilt, "mortgage_id")
-    restated = cohort_engagement(matching(detail.read(), stale, LENDER_COHORT))
-    refreshed = mart.replace(matching(mart.read(), stale, LENDER_COHORT, "left_anti").unionByName(restated))
-    pending.clear()
-    return refreshed
+def refresh_applicant_links(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Restate the marts for the holders that later extracts add, change or remove; return the detail's flags.
+
+    A removed applicant stays in the stored bridge as a marker, so that an older extract can't bring it back.
+    """
+    marts = CurrentMarts(Warehouse(spark, output), read_sources(spark, data_dir), database)
+    detail = marts.apply(Extract(applicants=read_table(spark, data_dir, "applicant_updates")))[DETAIL]
+    flags = (*MONTH_FLAGS, "engaged_m1_to_m3", "had_intent")
+    return detail.select("mortgage_id", "cohort_month", *flags, "funnel_stage_reached", "days_to_intent")
 
 
-def _detail(mortgages: DataFrame, applicants: DataFrame, emails: DataFrame, months: DataFrame) -> DataFrame:
-    return mortgage_detail(with_facts(join_activity(mortgages, applicants, emails, months), MODELS))
+def _control_totals(published: dict[str, DataFrame], extract_date: date | None) -> DataFrame:
+    """Per mart and cohort month, its rows and four counts of mortgages on which all marts must agree."""
 
+    def summed(name: str, mart: DataFrame) -> DataFrame:
+        counted, rows = (cohort_totals(mart), F.sum("total_mortgages")) if name == DETAIL else (mart, F.count("*"))
+        labels = (F.lit(extract_date).cast("date").alias("extract_date"), F.lit(name).alias("relation_name"))
+        sums = (F.sum(count).alias(count) for count in _CONTROL_TOTALS)
+        return counted.groupBy("cohort_month").agg(rows.alias("row_count"), *sums).select(*labels, "*")
 
-def _start_marts(warehouse: Warehouse, book: Book) -> None:
-    """Build both marts from the full extract, and keep the two summaries of its event log."""
-    summaries = warehouse.publish_all(
-        {
-            "initial_first_emails": lambda: first_emails(book.events),
-            "initial_consumer_months": lambda: consumer_months(book.events, STAGES),
-        }
-    )
-    detail = warehouse.publish("mart_mortgage_detail", _detail(book.mortgages, book.applicants, *summaries.values()))
-    warehouse.publish("mart_cohort_engagement", cohort_engagement(detail))
+    return union_all(summed(name, mart) for name, mart in published.items())
 
 
-def refresh_cohort_engagement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring the detail and lender marts up to date, restating the past cohorts that late data changes.
+def keep_marts_current(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Run the weekly cycle: apply each extract in turn and publish all three marts under their names.
 
-    The result equals a full rebuild. Yet only the mortgages that the new extracts touch are rewritten,
-    and from stored summaries rather than from the event log. Like the stale groups, those mortgages
-    are recorded first and cleared last.
+    Returns the control totals of every publication, as read by name when it was made. They are kept
+    in the table ``publications``, where an extract that comes again or out of turn adds none.
     """
-    warehouse, book = Warehouse(spark, output), read_book(spark, data_dir)
-    pending = warehouse.table("stale_mortgages", "mortgage_id long")
-    if not pending.exists():
-        _start_marts(warehouse, book)
-
-    delivered = stage_events(read_table(spark, data_dir, "event_updates"))
-    touched = changes.affected_mortgages(read_table(spark, data_dir, "mortgage_updates"), delivered, book.applicants)
-    stale = pending.replace(touched.unionByName(pending.read()).distinct())
-
-    later = stage_events(_events_since_full_extract(warehouse, data_dir))
-    rebuilt = _detail(
-        stage_mortgages(upsert_mortgages(spark, data_dir, warehouse.root)).join(stale, "mortgage_id"),
-        materialize(salted_join(book.applicants, stale, "mortgage_id")),
-        earliest_of(warehouse.read("initial_first_emails"), first_emails(later)),
-        warehouse.read("initial_consumer_months").unionByName(consumer_months(later, STAGES)),
-    )
-    mart = _restate_groups(warehouse, materialize(rebuilt))
-    pending.clear()
-    return mart.select(*LENDER_COHORT, "total_mortgages", "engagement_rate_m1_to_m3", "intent_rate", "switch_rate")
+    warehouse = Warehouse(spark, output)
+    marts, publications = CurrentMarts(warehouse, read_sources(spark, data_dir), database), warehouse.table("publications")
+    publications.append(_control_totals(marts.publish(), None), batch=0)
+    updates = [read_table(spark, data_dir, name) for name in _UPDATES]
+    for (day,) in sorted(union_all(rows.select("extract_date") for rows in updates).distinct().collect()):
+        published = marts.apply(Extract(*(rows.where(F.col("extract_date") == day) for rows in updates)))
+        publications.append(_control_totals(published, day), batch=day.toordinal())
+    return publications.read()
+
+
+def explain_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each lender's cohort figures have moved: through mortgage changes, holder changes or later events."""
+    return restatements.explain(read_sources(spark, data_dir), *(read_table(spark, data_dir, name) for name in _UPDATES))
 
 
 def mortgage_state_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -168,8 +156,9 @@ def mortgage_state_history(spark: SparkSession, data_dir: str, output: str | Non
         history.replace(changes.state_versions(initial))
 
     delivered = read_table(spark, data_dir, "mortgage_updates").select(*_OBSERVATION).distinct()
-    touched = observed.upsert(delivered, "mortgage_id", "extract_date").select("mortgage_id").distinct()
-    observations = initial.unionByName(observed.read()).join(touched, "mortgage_id")
+    observed.upsert_changed(delivered, "mortgage_id", "extract_date")
+    observations = among(initial, delivered, "mortgage_id").unionByName(observed.lookup(delivered, "mortgage_id"))
     # One more observation never leaves a mortgage with fewer versions, so none needs deleting.
-    history.upsert(changes.state_versions(observations), "mortgage_id", "version_number")
+    with temporary_table(changes.state_versions(observations)) as versions:
+        history.upsert_changed(versions, "mortgage_id", "version_number")
     return history.read()

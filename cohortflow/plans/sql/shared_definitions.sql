@@ -83,6 +83,11 @@ latest_mortgages AS (
     SELECT * FROM (FROM mortgages UNION ALL BY NAME FROM mortgage_updates)
     QUALIFY row_number() OVER (PARTITION BY mortgage_id ORDER BY extract_date DESC NULLS LAST) = 1
 ),
+standing_applicants AS (
+    SELECT * FROM (FROM applicants UNION ALL BY NAME FROM applicant_updates)
+    QUALIFY row_number() OVER (PARTITION BY applicant_id ORDER BY extract_date DESC NULLS LAST) = 1
+        AND is_removed IS NOT TRUE
+),
 kept_events AS (
     SELECT * FROM (FROM consumer_events UNION ALL BY NAME FROM event_updates)
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY extract_date NULLS FIRST) = 1

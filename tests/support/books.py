@@ -186,4 +186,12 @@ def awkward_book(seed: int = 7, size: int = 500) -> Rows:
         styles = [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]
         lines += [(name, csv_line(row, draw.choice(styles)) + draw.choice(["", "\r"])) for row in book[name]]
     draw.shuffle(lines)
+
+    relinked = [row[0] for row in book["applicants"][:80]] + [*range(-20, 0)]
+    changes = [
+        (applicant_id, some_id(), some_id(), draw.choice([True, False, False, None]), extract)
+        for extract in EXTRACT_DATES
+        for applicant_id in draw.sample(relinked, 60)
+    ]
+    book["applicant_updates"] = changes + draw.sample(changes, 10)
     return {**book, "extract_lines": [(number, *line) for number, line in enumerate(lines)]}

@@ -5,13 +5,12 @@ from tempfile import mkdtemp
 
 import pytest
 
-from cohortflow import Warehouse
 from cohortflow.plans import incremental, layers
-from cohortflow.sources.schemas import CONSUMER_EVENTS, MORTGAGES
+from cohortflow.sources.schemas import APPLICANTS, CONSUMER_EVENTS, MORTGAGES
 from tests.support.books import EXTRACT_DATES, awkward_book, moment, worked_example, write_book
-from tests.support.compare import Tables, assert_matches_sql
+from tests.support.compare import Tables, assert_matches_sql, rows_ever_written, rows_of
 
-UPDATES = ("mortgage_updates", "event_updates")
+UPDATES = ("mortgage_updates", "applicant_updates", "event_updates")
 
 
 def with_extract(book, folder, number):
@@ -28,9 +27,11 @@ def with_extract(book, folder, number):
         (incremental.append_new_events, "event_log", (0, 1, 2, 1)),
         (incremental.refresh_mortgage_cohorts, "mortgage_cohorts", (0, 1, 2, 1)),
         (incremental.refresh_cohort_engagement, "mart_mortgage_detail", (0, 1, 2)),
+        (incremental.refresh_applicant_links, "cohort_totals", (2, 0, 1)),
+        (incremental.keep_marts_current, "current_applicants", (0, 1, 2)),
     ],
 )
-def test_extracts_applied_one_by_one_with_a_stop(
+def test_extracts_applied_one_by_one_with_a_stop_and_a_repeat(
     job, table, arrivals, spark, awkward_dir, tmp_path, stop_before_commit, concurrently
 ):
     def scenario(job, table, arrivals):
@@ -44,6 +45,10 @@ def test_extracts_applied_one_by_one_with_a_stop(
             result = job(spark, data_dir, output)
         assert_matches_sql(result, job, awkward_dir)
 
+        written = rows_ever_written(output)
+        assert_matches_sql(job(spark, data_dir, output), job, awkward_dir)
+        assert rows_ever_written(output) == written
+
     concurrently(scenario)
 
 
@@ -55,24 +60,31 @@ def test_a_refresh_that_stopped_halfway_is_completed_by_the_next_one(spark, tmp_
             (2, "east", "fixed", "open", None, None, EXTRACT_DATES[0]),
             (2, "west", "fixed", "switched", None, None, EXTRACT_DATES[1]),
         ],
+        # Mortgage 1 loses the holder who declared intent, and mortgage 4 gains that holder.
+        "applicant_updates": [(3, None, None, True, EXTRACT_DATES[0]), (50, 4, 11, None, EXTRACT_DATES[1])],
         "event_updates": [
             (100, None, 4, "email-sent", moment("2024-11-30"), EXTRACT_DATES[0]),
             (101, 12, None, "logged_in", moment("2025-02-02"), EXTRACT_DATES[1]),
         ],
     }
-    output = str(tmp_path / "output")
-    incremental.refresh_cohort_engagement(spark, write_book(tmp_path / "full", **worked_example()), output)
+    output, reader = str(tmp_path / "output"), spark.newSession()
+    spark.sql("CREATE DATABASE weekly")
+    incremental.keep_marts_current(spark, write_book(tmp_path / "full", **worked_example()), output, "weekly")
+    before = sorted(rows_of(reader.table("weekly.mart_cohort_engagement")))
     stop_before_commit(f"{output}/mart_cohort_engagement")
     with pytest.raises(InterruptedError):
-        incremental.refresh_cohort_engagement(spark, with_extract(book, tmp_path, 0), output)
-    incremental.refresh_cohort_engagement(spark, with_extract(book, tmp_path, 1), output)
+        incremental.keep_marts_current(spark, with_extract(book, tmp_path, 0), output, "weekly")
+    assert sorted(rows_of(reader.table("weekly.mart_cohort_engagement"))) == before
+    incremental.keep_marts_current(spark, with_extract(book, tmp_path, 1), output, "weekly")
 
     everything = Tables(write_book(tmp_path / "everything", **book))
     rebuilt_from = write_book(
         tmp_path / "merged",
         mortgages=everything.rows(f"SELECT {', '.join(MORTGAGES.names)} FROM latest_mortgages"),
-        applicants=book["applicants"],
+        applicants=everything.rows(f"SELECT {', '.join(APPLICANTS.names)} FROM standing_applicants"),
         consumer_events=everything.rows(f"SELECT {', '.join(CONSUMER_EVENTS.names)} FROM kept_events"),
     )
-    for mart in (layers.mart_mortgage_detail, layers.mart_cohort_engagement):
-        assert_matches_sql(Warehouse(spark, output).read(mart.__name__), mart, rebuilt_from)
+    for mart in (layers.mart_mortgage_detail, layers.mart_cohort_engagement, layers.mart_cohort_summary):
+        assert_matches_sql(reader.table(f"weekly.{mart.__name__}"), mart, rebuilt_from)
+    # Five rows at the start; then mortgages 1, 2 and 4 change, and then 2, 3 and 4.
+    assert rows_ever_written(f"{output}/mart_mortgage_detail") == 11
