@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.aliases import event_category
+from cohortflow.functions.dates import month_start
 from cohortflow.operators.cohorts import first_emails
 from cohortflow.operators.journeys import RESPONSE_HOURS, click_times, email_responses, sent_emails
 from cohortflow.operators.skew import salted_join
 from cohortflow.operators.staging import consumer_actions, published_events, stage_events
 from cohortflow.rules import CLICK, EMAIL
-from cohortflow.sources.scratch import temporary_table
-from cohortflow.sources.tables import Warehouse
-from cohortflow.streaming.runner import CATCH_UP, Pace, read_stream, run, without_repeats
+from cohortflow.sources.scratch import temporary_table, temporary_tables
+from cohortflow.sources.tables import Table, Warehouse, months_of
+from cohortflow.streaming.runner import CATCH_UP, Pace, not_yet_stored, read_stream, run
 
 _RESPONSES = (
     "email_event_id long, consumer_id long, mortgage_id long, sent_time timestamp_ntz, "
@@ -22,16 +23,17 @@ _RESPONSES = (
 def stream_stage_events(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Stage the event log continuously into a table that holds each event once.
-
-    The table is Spark's own exactly-once file sink, read as Parquet.
-    """
+    """Stage the event log continuously into a table, partitioned by month, that holds each event once."""
     warehouse = Warehouse(spark, output)
-    path = f"{warehouse.root}/staged_events"
-    unique = without_repeats(read_stream(spark, data_dir, "consumer_events", pace), "event_id")
-    staged = published_events(stage_events(unique))
-    run(staged.writeStream.format("parquet").option("path", path), warehouse, "staged_events", pace)
-    return spark.read.schema(staged.schema).parquet(path)
+    staged = published_events(stage_events(read_stream(spark, data_dir, "consumer_events", pace)))
+    log = warehouse.table("staged_events", staged.schema.toDDL(), dated_by="event_date")
+
+    def store(events: DataFrame, batch: int) -> None:
+        with temporary_table(events.distinct()) as arrived:
+            log.append(not_yet_stored(arrived, "event_date", log), batch)
+
+    run(staged.writeStream.foreachBatch(store), warehouse, "staged_events", pace)
+    return log.read()
 
 
 def stream_daily_event_monitor(
@@ -63,24 +65,29 @@ def stream_first_email(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each mortgage's first email and cohort current; an older email that comes late moves them."""
-    earliest = first_emails(stage_events(read_stream(spark, data_dir, "consumer_events", pace)))
     warehouse = Warehouse(spark, output)
-    assignments = warehouse.table("first_emails", earliest.schema.toDDL())
+    assignments = warehouse.table("first_emails", "mortgage_id long, first_email_date date, cohort_month date")
 
-    def store(updated: DataFrame, _: int) -> None:
-        assignments.upsert(updated, "mortgage_id")
+    def store(events: DataFrame, _: int) -> None:
+        with temporary_table(first_emails(stage_events(events))) as arrived:
+            held = assignments.lookup(arrived, "mortgage_id").selectExpr("mortgage_id", "first_email_date AS held")
+            earlier = arrived.join(held, "mortgage_id", "left").where("held IS NULL OR first_email_date < held")
+            assignments.upsert(earlier.drop("held"), "mortgage_id")
 
-    run(earliest.writeStream.outputMode("update").foreachBatch(store), warehouse, "first_emails", pace)
+    events = read_stream(spark, data_dir, "consumer_events", pace)
+    run(events.writeStream.foreachBatch(store), warehouse, "first_emails", pace)
     return assignments.read()
 
 
-def _near(stored: DataFrame, stored_time: str, arrivals: DataFrame, arrival_time: str) -> DataFrame:
-    """The stored rows within the response window of the period in which their consumer has arrivals."""
-    window = F.make_dt_interval(hours=F.lit(RESPONSE_HOURS))
+def rows_near(table: Table, arrivals: DataFrame, arrival_time: str) -> DataFrame:
+    """The rows of a dated table within the response window of the period in which their consumer has arrivals."""
+    window, time = F.make_dt_interval(hours=F.lit(RESPONSE_HOURS)), F.col(arrival_time)
+    reached = F.sequence(month_start(time - window), month_start(time + window), F.make_ym_interval(months=F.lit(1)))
     periods = arrivals.groupBy("consumer_id").agg(
-        (F.min(arrival_time) - window).alias("earliest"), (F.max(arrival_time) + window).alias("latest")
+        (F.min(time) - window).alias("earliest"), (F.max(time) + window).alias("latest")
     )
-    inside = F.col(stored_time).between(F.col("earliest"), F.col("latest"))
+    stored = table.lookup(periods, "consumer_id", months_of(arrivals.select(F.explode(reached).alias("day")), "day"))
+    inside = F.col(table.dated_by).between(F.col("earliest"), F.col("latest"))
     return salted_join(stored, periods, "consumer_id").where(inside).select(*stored.columns)
 
 
@@ -94,17 +101,17 @@ def stream_email_response(
     a consumer's whole history in one task and pair every email with every click.
     """
     warehouse = Warehouse(spark, output)
-    responses = warehouse.table("email_responses", _RESPONSES)
-    clicks = warehouse.table("email_clicks")
-
-    def match(events: DataFrame, batch: int) -> None:
-        with temporary_table(consumer_actions(stage_events(events), EMAIL, CLICK)) as arrived:
-            new_emails, new_clicks = sent_emails(arrived), click_times(arrived)
-            clicks.append(new_clicks.distinct(), batch)
-            reopened = _near(responses.read().select(*new_emails.columns), "sent_time", new_clicks, "click_time")
-            with temporary_table(reopened.unionByName(new_emails)) as due:
-                answers = _near(clicks.read(), "click_time", due, "sent_time")
-                responses.upsert(email_responses(due, answers), "email_event_id")
+    responses = warehouse.table("email_responses", _RESPONSES, dated_by="sent_time")
+    clicks = warehouse.table("email_clicks", "consumer_id long, click_time timestamp_ntz", dated_by="click_time")
+
+    def match(events: DataFrame, _: int) -> None:
+        with temporary_tables() as store:
+            arrived = store(consumer_actions(stage_events(events), EMAIL, CLICK))
+            new_emails, new_clicks = sent_emails(arrived), click_times(arrived).distinct()
+            clicks.upsert_changed(new_clicks, *new_clicks.columns, months=months_of(arrived, "event_time"))
+            due = store(rows_near(responses, new_clicks, "click_time").select(*new_emails.columns).union(new_emails))
+            answered = store(email_responses(due, store(rows_near(clicks, due, "sent_time"))))
+            responses.upsert_changed(answered, "consumer_id", "email_event_id", months=months_of(due, "sent_time"))
 
     events = read_stream(spark, data_dir, "consumer_events", pace)
     run(events.writeStream.foreachBatch(match), warehouse, "email_responses", pace)

@@ -9,15 +9,17 @@ from cohortflow.operators import engagement
 from cohortflow.operators.attribution import complete_links, route_facts
 from cohortflow.operators.cohorts import first_emails
 from cohortflow.operators.follow_up import intent_alerts, open_links
+from cohortflow.operators.lookup import possibly_among
 from cohortflow.operators.marts import lender_book
 from cohortflow.operators.staging import consumer_actions, stage_events, stage_mortgages
-from cohortflow.plans.incremental import merge_mortgages, open_mortgage_table
+from cohortflow.plans.current_marts import newer_than_stored, open_current_table
 from cohortflow.plans.inputs import read_applicants, read_mortgages
 from cohortflow.rules import EMAIL, ENGAGEMENT, INTENT
 from cohortflow.sources.extracts import read_table
-from cohortflow.sources.scratch import materialize, temporary_table
+from cohortflow.sources.scratch import materialize, temporary_tables
 from cohortflow.sources.tables import Warehouse
-from cohortflow.streaming.runner import CATCH_UP, Pace, read_stream, run, without_repeats
+from cohortflow.sources.totals import update_totals
+from cohortflow.streaming.runner import CATCH_UP, Pace, not_yet_stored, read_stream, run
 
 _PROGRESS_FIGURES = (*engagement.MONTH_FLAGS, "funnel_stage_reached")
 _PROGRESS = "mortgage_id long, cohort_month date, " + ", ".join(f"{name} int" for name in _PROGRESS_FIGURES)
@@ -30,7 +32,8 @@ def _merge_months(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def _mortgage_months(events: DataFrame, links: DataFrame) -> DataFrame:
     """Per mortgage id and calendar month, the mask of its holders' engagement and of an email that names it."""
-    engaged = route_facts(engagement.consumer_months(events, ENGAGEMENT), links)
+    months = engagement.consumer_months(events, ENGAGEMENT)
+    engaged = route_facts(months, possibly_among(links, months, "consumer_id"))
     emailed = first_emails(events).withColumns({"event_month": F.col("cohort_month"), "kinds": F.lit(mask_of(EMAIL))})
     return _merge_months(engaged, emailed)
 
@@ -57,7 +60,7 @@ def stream_funnel_progress(
 
     Engagement may arrive before its email, and a late email can move the window, so the state is a
     stored table of what happened in each calendar month. Merging masks twice changes nothing, which
-    makes a replayed batch harmless.
+    makes a replayed batch harmless, and only the masks and progress rows that differ are written.
     """
     warehouse = Warehouse(spark, output)
     activity = warehouse.table("monthly_activity", "mortgage_id long, event_month date, kinds int")
@@ -66,10 +69,12 @@ def stream_funnel_progress(
     links = complete_links(read_applicants(spark, data_dir))
 
     def advance(events: DataFrame, _: int) -> None:
-        with temporary_table(known.join(_mortgage_months(stage_events(events), links), "mortgage_id")) as arrived:
-            earlier = activity.read().join(arrived.select("mortgage_id").distinct(), "mortgage_id")
-            merged = activity.upsert(_merge_months(earlier, arrived), "mortgage_id", "event_month")
-        progress.upsert(_progress(merged), "mortgage_id")
+        with temporary_tables() as store:
+            arrived = store(_mortgage_months(stage_events(events), links))
+            months = _merge_months(activity.lookup(arrived, "mortgage_id"), arrived)
+            merged = store(months.join(possibly_among(known, arrived, "mortgage_id"), "mortgage_id"))
+            progress.upsert_changed(store(_progress(merged)), "mortgage_id")
+            activity.upsert_changed(merged, "mortgage_id", "event_month")
 
     events = read_stream(spark, data_dir, "consumer_events", pace)
     run(events.writeStream.foreachBatch(advance), warehouse, "funnel_progress", pace)
@@ -86,15 +91,17 @@ def stream_intent_alerts(
         "intent_alerts",
         "event_id long, mortgage_id long, consumer_id long, lender string, "
         "intent_time timestamp_ntz, days_to_expiry int",
+        dated_by="intent_time",
     )
 
-    def alert(new_intents: DataFrame, batch: int) -> None:
-        with temporary_table(new_intents) as stored:
-            alerts.append(intent_alerts(stored, links), batch)
+    def alert(intents: DataFrame, batch: int) -> None:
+        with temporary_tables() as store:
+            new = store(not_yet_stored(store(intents.distinct()), "event_time", alerts))
+            alerts.append(intent_alerts(new, possibly_among(links, new, "consumer_id")), batch)
 
     events = stage_events(read_stream(spark, data_dir, "consumer_events", pace))
     intents = consumer_actions(events, INTENT).select("event_id", "consumer_id", "event_time")
-    run(without_repeats(intents, "event_id").writeStream.foreachBatch(alert), warehouse, "intent_alerts", pace)
+    run(intents.writeStream.foreachBatch(alert), warehouse, "intent_alerts", pace)
     return alerts.read()
 
 
@@ -103,22 +110,22 @@ def stream_lender_book(
 ) -> DataFrame:
     """Keep each lender's counts by state current as mortgage changes arrive, in any order.
 
-    Each batch is merged into the stored mortgage table, and the counts are taken from that, so a
-    mortgage that changes lender or state leaves its old count.
+    Each batch is merged into the stored mortgage table. The counts then gain its new rows and lose
+    the ones those replaced, so a mortgage that changes lender or state leaves its old count.
     """
     warehouse = Warehouse(spark, output)
-    mortgages = open_mortgage_table(warehouse, read_table(spark, data_dir, "mortgages"))
+    mortgages = open_current_table(warehouse, "current_mortgages", read_table(spark, data_dir, "mortgages"))
     counts = warehouse.table("lender_book")
 
-    def recount() -> None:
-        counts.replace(lender_book(stage_mortgages(mortgages.read())))
+    def update_counts() -> None:
+        update_totals(counts, mortgages, lambda rows: lender_book(stage_mortgages(rows)), ["lender"])
 
     def apply(updates: DataFrame, _: int) -> None:
-        merge_mortgages(mortgages, updates)
-        recount()
+        mortgages.upsert(newer_than_stored(mortgages, updates), "mortgage_id")
+        update_counts()
 
     if not counts.exists():
-        recount()
+        update_counts()
     updates = read_stream(spark, data_dir, "mortgage_updates", pace)
     run(updates.writeStream.foreachBatch(apply), warehouse, "lender_book", pace)
     return counts.read()

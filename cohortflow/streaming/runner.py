@@ -1,30 +1,16 @@
 """Reading a table as a stream, and running a stream to its end or for good."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
-from threading import Lock
 
-import numpy as np
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from cohortflow.operators.lookup import possibly_among
+from cohortflow.sources import files
 from cohortflow.sources.extracts import read_table
 from cohortflow.sources.schemas import SCHEMAS
-from cohortflow.sources.tables import Warehouse
-
-# State that grows with the data belongs on disk. Checkpoints then upload only each batch's changes,
-# and not counting the rows in the state saves a read before every write.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_STARTING = Lock()
+from cohortflow.sources.tables import Table, Warehouse, months_of
 
 
 @dataclass(frozen=True)
@@ -44,7 +30,9 @@ CATCH_UP = Pace()
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """The files of one table as a stream with its declared schema. Those already there are checked for it."""
+    """The Parquet files of a table as a stream with its declared schema. Those already there are checked for it."""
+    if not files.exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"streams read Parquet files, and {data_dir} has no {name}.parquet")
     try:
         read_table(spark, data_dir, name)
     except AnalysisException as error:
@@ -55,44 +43,20 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def without_repeats(stream: DataFrame, key: str) -> DataFrame:
-    """The first row of each ``key``, however far apart its copies arrive. The state holds only keys.
+def not_yet_stored(arrived: DataFrame, dated_by: str, table: Table) -> DataFrame:
+    """Those of a batch's distinct events whose ``event_id`` the dated table lacks.
 
-    Spark's streaming deduplication shuffles every copy to its key's task, so copies are first thinned
-    out where they are read. A row resent millions of times then can't swamp one task.
+    The table is the stream's only memory. Copies share a date, so however late one comes, only the
+    batch's own months are read, and only the ids that may be in the batch are shuffled.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Give streams started inside those of the state settings that the session hasn't made itself."""
-    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
-    if context.master.startswith("local"):
-        # State partitions are never coalesced, and the default of 200 stores overwhelms one machine.
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    with _STARTING:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    stored = table.read(months_of(arrived, dated_by)).select("event_id")
+    return arrived.join(possibly_among(stored, arrived, "event_id"), "event_id", "left_anti")
 
 
 def run(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace) -> None:
     """Run a stream with its checkpoint in the warehouse, until it has caught up or is stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _state_settings(warehouse.spark):
-        query = writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}")
+    query = writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:

@@ -6,10 +6,11 @@ from tempfile import mkdtemp
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortflow.sources.schemas import CONSUMER_EVENTS
 from cohortflow.streaming import events, mortgages
 from cohortflow.streaming.runner import Pace
 from tests.support.books import add_file, awkward_book, write_book
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, rows_ever_written
 
 FILE_BY_FILE = Pace(batch_bytes=1)
 
@@ -25,7 +26,7 @@ def forget_last_commit(output):
 @pytest.mark.parametrize(
     ("job", "source", "table"),
     [
-        (events.stream_stage_events, "consumer_events", None),
+        (events.stream_stage_events, "consumer_events", "staged_events"),
         (events.stream_daily_event_monitor, "consumer_events", "daily_event_monitor"),
         (events.stream_first_email, "consumer_events", "first_emails"),
         (events.stream_email_response, "consumer_events", "email_responses"),
@@ -47,12 +48,18 @@ def test_files_with_a_replay_and_a_failure(job, source, table, spark, tmp_path,
 
         add_file(folder, source, third)
         add_file(folder, source, first[:40])
-        if table:
-            stop_before_commit(f"{output}/{table}")
-            with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                job(spark, data_dir, output, FILE_BY_FILE)
+        stop_before_commit(f"{output}/{table}")
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            job(spark, data_dir, output, FILE_BY_FILE)
         assert_matches_sql(job(spark, data_dir, output, FILE_BY_FILE), job, data_dir)
 
+        # The monitor counts deliveries, copies included. For all others a file that comes again is no news.
+        if job is not events.stream_daily_event_monitor:
+            written = rows_ever_written(output)
+            add_file(folder, source, first)
+            job(spark, data_dir, output)
+            assert rows_ever_written(output) == written
+
     concurrently(scenario)
 
 
@@ -62,6 +69,12 @@ def test_a_stream_can_start_before_any_file_has_arrived(job, spark, tmp_path):
     assert job(spark, str(tmp_path)).collect() == []
 
 
+def test_a_folder_of_csv_files_is_refused_rather_than_streamed_as_empty(spark, tmp_path):
+    (tmp_path / "events.csv").write_text(",".join(CONSUMER_EVENTS.names) + "\n1,1,1,email_sent,2025-01-01\n")
+    with pytest.raises(FileNotFoundError, match="streams read Parquet"):
+        events.stream_first_email(spark, str(tmp_path))
+
+
 def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, example_dir):
     session = spark.newSession()
     before = session.conf.getAll
