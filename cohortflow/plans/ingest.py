@@ -1,15 +1,19 @@
 """Jobs that start from untrusted CSV text: an ``extract_lines`` table, or each source's CSV files."""
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.operators.checks import run_checks
+from cohortflow.functions.rates import total
+from cohortflow.operators.checks import Relationship, run_checks
 from cohortflow.operators.reshape import first_per_key, union_all
 from cohortflow.operators.staging import stage
-from cohortflow.plans.layers import publish_layers
-from cohortflow.plans.quality import DECLARED_TESTS
+from cohortflow.plans.layers import build_all_models, publish_layers
+from cohortflow.plans.quality import DECLARED_TESTS, declared_tests_report
+from cohortflow.plans.study import signal_study_run
+from cohortflow.rules import AS_OF
 from cohortflow.sources.csv_lines import LINE_COLUMNS, LOADED, parse_lines, read_delivery
 from cohortflow.sources.extracts import Sources
 from cohortflow.sources.schemas import SOURCE_SCHEMAS
@@ -40,23 +44,64 @@ def load_csv_extracts(spark: SparkSession, data_dir: str, output: str | None = N
     return parsed.drop("line_text")
 
 
-def csv_to_marts(
-    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
-) -> DataFrame:
-    """Run the whole recurring job - load, build the layers, test - and return the lender mart's counts.
+def load_first_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load CSV lines so that each key is held once; return the lines loaded and set aside, by reason.
 
     The first line delivered for a key wins; later ones join the rejected lines in the quarantine.
-    Failed tests are recorded in ``declared_tests_report`` and don't stop the run.
+    Every batch query takes ``output`` as its data folder. A rerun replaces the four tables.
     """
     warehouse = Warehouse(spark, output)
     parsed = materialize(parse_lines(read_delivery(spark, data_dir)))
     loaded = warehouse.publish_all({source: partial(_first_records, parsed, source) for source in SOURCE_SCHEMAS})
 
-    kept = union_all(table.select("line_id") for table in loaded.values())
+    kept = union_all(table.select("line_id", F.lit(source).alias("source_name")) for source, table in loaded.items())
     set_aside = parsed.select(*LINE_COLUMNS).join(kept, "line_id", "left_anti")
-    warehouse.publish("quarantine", set_aside.replace(LOADED, SUPERSEDED, "status"))
+    quarantine = warehouse.publish("quarantine", set_aside.replace(LOADED, SUPERSEDED, "status"))
+    fates = quarantine.drop("line_text").unionByName(kept.withColumn("status", F.lit(LOADED)))
+    return fates.groupBy("source_name", "status").agg(F.count("*").alias("line_count"))
+
+
+def csv_to_marts(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Run the whole recurring job - load, build the layers, test - and return the lender mart's counts.
 
-    relations = publish_layers(stage(Sources(**loaded)), warehouse, database)
+    The first line delivered for a key wins; later ones join the rejected lines in the quarantine.
+    Failed tests are recorded in ``declared_tests_report`` and don't stop the run.
+    """
+    warehouse = Warehouse(spark, output)
+    load_first_records(spark, data_dir, warehouse.root)
+    relations = publish_layers(stage(Sources(*map(warehouse.read, SOURCE_SCHEMAS))), warehouse, database)
     warehouse.publish("declared_tests_report", run_checks(relations, DECLARED_TESTS))
     counts = ("total_mortgages", "total_switched", "total_redeemed", "total_open")
     return relations["mart_cohort_engagement"].select("lender", "cohort_month", *counts)
+
+
+def delivery_to_study(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Take a dirty delivery through load, build, test and study, and return a few figures from each.
+
+    Each step is a query of its own that reads only what an earlier one stored. They write to the
+    folders ``loaded``, ``models``, ``tests`` and ``study`` of ``output``. Failed tests don't stop the study.
+    """
+    root = Warehouse(spark, output).root
+    loaded, models, tests, study = (Warehouse(spark, f"{root}/{step}") for step in ("loaded", "models", "tests", "study"))
+    fates = load_first_records(spark, data_dir, loaded.root)
+    build_all_models(spark, loaded.root, models.root, database)
+    results = declared_tests_report(spark, models.root, tests.root)
+    signal_study_run(spark, loaded.root, study.root, as_of)
+
+    def figure(rows: DataFrame, value: Column | str) -> Column:
+        return rows.agg(total(value)).scalar()
+
+    return study.read("signal_base").agg(
+        figure(fates.where(F.col("status") == LOADED), "line_count").alias("loaded_lines"),
+        figure(fates.where(F.col("status") != LOADED), "line_count").alias("quarantined_lines"),
+        figure(models.read("mart_cohort_summary"), "total_mortgages").alias("emailed_mortgages"),
+        figure(results.where(F.col("check_name") == Relationship.name), "failures").alias("orphan_applicants"),
+        F.count("*").alias("total_mortgages"),
+        total("is_switched").alias("switched_mortgages"),
+        total("had_intent").alias("intent_mortgages"),
+        total(F.col("is_switched") * F.col("had_intent")).alias("switched_with_intent"),
+    )

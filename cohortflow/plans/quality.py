@@ -8,11 +8,12 @@ from cohortflow.operators.checks import AcceptedValues, NotNull, Relationship, U
 from cohortflow.operators.cohorts import first_emails
 from cohortflow.operators.engagement import mortgage_facts
 from cohortflow.operators.reshape import union_all
-from cohortflow.operators.staging import stage_events
+from cohortflow.operators.staging import Book, stage_events
 from cohortflow.plans.inputs import read_applicants, read_book, read_event_tally, read_mortgages
 from cohortflow.plans.layers import layer_builders
 from cohortflow.rules import STATES
 from cohortflow.sources.extracts import read_sources, read_table
+from cohortflow.sources.scratch import materialize
 from cohortflow.sources.tables import Warehouse
 
 # What "clean" means for the staging and mart relations.
@@ -50,14 +51,25 @@ REQUIRED_COLUMNS = {
 MORTGAGE_LINKS = {"applicants": "applicant_mortgage_id", "consumer_events": "event_mortgage_id"}
 
 
+def tested_relations(book: Book) -> dict[str, DataFrame]:
+    """The relations that have declared tests, as views. Only the marts' tested columns are computed, once."""
+    facts, tested = mortgage_facts(book), {test.column for test in DECLARED_TESTS}
+    stored = materialize(facts.select(*(name for name in facts.columns if name in tested)))
+    builders = layer_builders(book, stored.to(facts.schema.toNullable()))
+    return {name: builders[name]() for name in {test.table for test in DECLARED_TESTS}}
+
+
 def declared_tests_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the declared tests on the staging and mart relations, and publish each result.
 
-    The relations are tested as views of the sources, so only the tested columns are computed.
+    If the folder is the output of ``build_all_models``, the relations published there are tested as
+    they stand. Otherwise they are tested as views of the folder's sources.
     """
-    book = read_book(spark, data_dir)
-    builders = layer_builders(book, mortgage_facts(book))
-    tested = {name: builders[name]() for name in {test.table for test in DECLARED_TESTS}}
+    published = {test.table: Warehouse(spark, data_dir).table(test.table) for test in DECLARED_TESTS}
+    if any(table.exists() for table in published.values()):
+        tested = {name: table.read() for name, table in published.items()}
+    else:
+        tested = tested_relations(read_book(spark, data_dir))
     return Warehouse(spark, output).publish("declared_tests_report", checks.run_checks(tested, DECLARED_TESTS))
 
 

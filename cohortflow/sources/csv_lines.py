@@ -16,7 +16,7 @@ is matched against the format with built-in expressions, and gets the first stat
 =================== ===========================================================================
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,20 +63,15 @@ def _typed(text: Column, kind: str) -> Column:
     return text if kind == "string" else F.when(text.rlike(rf"\A{_FORMATS[kind]}\z"), text.try_cast(kind))
 
 
-def _parse_source(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Status and typed columns of lines that all belong to one source and are already split into ``fields``."""
-    kinds = {field.name: field.dataType.simpleString() for field in schema}
-    fields, declared = F.col("fields"), F.lit(schema.names)
-    header = F.col("header") if "header" in lines.columns else declared
-
-    def text(name: str) -> Column:
-        return F.nullif(F.get(fields, F.array_position(header, name).cast("int") - 1), F.lit(""))
+def _status(schema: StructType) -> Column:
+    """The status of a line of one source, from its ``fields``, its ``header`` and its columns as text and typed."""
+    fields, header, declared = F.col("fields"), F.col("header"), F.lit(schema.names)
 
     def unreadable(*types: str) -> Column:
-        lost = [f"(text_{name} IS NOT NULL AND {name} IS NULL)" for name in kinds if kinds[name] in types]
-        return F.expr(" OR ".join(lost) or "false")
+        names = (field.name for field in schema if field.dataType.simpleString() in types)
+        return F.expr(" OR ".join(f"(text_{name} IS NOT NULL AND {name} IS NULL)" for name in names) or "false")
 
-    status = (
+    return (
         F.when(F.expr("record IS NULL OR record = ''"), "blank")
         .when(fields.isNull(), "bad_quotes")
         .when(header.isNull() | (F.size(F.array_except(declared, header)) > 0), "bad_header")
@@ -86,25 +81,34 @@ def _parse_source(lines: DataFrame, schema: StructType) -> DataFrame:
         .when(unreadable("date", "timestamp_ntz"), "bad_date")
         .otherwise(LOADED)
     )
-    return (
-        lines.withColumns({f"text_{name}": text(name) for name in kinds})
-        .withColumns({name: _typed(F.col(f"text_{name}"), kind) for name, kind in kinds.items()})
-        .withColumn("status", status)
-        .selectExpr(*LINE_COLUMNS, *(f"if(status = '{LOADED}', {name}, NULL) AS {name}" for name in kinds))
-    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its ``status`` and, if it loaded, the typed columns of its own table.
+    """Each line with its ``status`` and, if it loaded, the typed columns of its own table, from one scan.
 
     ``lines`` has ``line_id``, ``source_name`` and ``line_text``. Fields are in the declared order,
     unless it also has a ``header`` column that lists their names.
     """
-    source = F.col("source_name")
-    split = lines.withColumn("record", _trimmed(F.col("line_text"))).withColumn("fields", split_record(F.col("record")))
-    known = (_parse_source(split.where(source == name), schema) for name, schema in SOURCE_SCHEMAS.items())
-    unknown = lines.where(source.isNull() | ~source.isin(*SOURCE_SCHEMAS)).withColumn("status", F.lit("unknown_source"))
-    return union_all([*known, unknown.select(*LINE_COLUMNS)], fill_missing=True)
+
+    def by_source(value: Callable[[StructType], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("source_name") == name, value(own)) for name, own in SOURCE_SCHEMAS.items()))
+
+    def text(source: str, name: str) -> Column:
+        field = F.get("fields", F.array_position("header", name).cast("int") - 1)
+        return F.when((F.col("source_name") == source) & (field != ""), field)
+
+    fields = ((source, field) for source, schema in SOURCE_SCHEMAS.items() for field in schema)
+    columns = [(source, field.name, field.dataType.simpleString()) for source, field in fields]
+    if "header" not in lines.columns:
+        lines = lines.withColumn("header", by_source(lambda schema: F.lit(schema.names)))
+    return (
+        lines.withColumn("record", _trimmed(F.col("line_text")))
+        .withColumn("fields", split_record(F.col("record")))
+        .withColumns({f"text_{name}": text(source, name) for source, name, _ in columns})
+        .withColumns({name: _typed(F.col(f"text_{name}"), kind) for _, name, kind in columns})
+        .withColumn("status", F.coalesce(by_source(_status), F.lit("unknown_source")))
+        .selectExpr(*LINE_COLUMNS, *(f"if(status = '{LOADED}', {name}, NULL) AS {name}" for _, name, _ in columns))
+    )
 
 
 def read_csv_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:

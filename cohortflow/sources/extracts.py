@@ -1,11 +1,20 @@
-"""Readers for a data folder, which holds each table as ``<name>.parquet`` or ``<name>.csv``, a file or a folder."""
+"""Readers for a data folder.
 
+It holds each table as ``<name>.parquet`` or ``<name>.csv``, a file or a folder, or as the stored
+table ``<name>`` that a load job has written.
+"""
+
+import csv
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from cohortflow.operators.reshape import union_all
 from cohortflow.sources import files
-from cohortflow.sources.schemas import SCHEMAS, SOURCE_SCHEMAS, require_schema
+from cohortflow.sources.schemas import SCHEMAS, SOURCE_SCHEMAS, SchemaError, require_schema
+from cohortflow.sources.tables import Table
 
 # A shorter name under which a table's CSV files are also delivered.
 _CSV_NICKNAMES = {"consumer_events": "events"}
@@ -32,6 +41,29 @@ def find_csv(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
+def _declared_columns(table: DataFrame, name: str, exact_types: bool = False) -> DataFrame:
+    require_schema(name, table.schema, exact_types)
+    return table.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in SCHEMAS[name]))
+
+
+def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Trusted CSV files, each under its own header. Files with the same header are read together."""
+    file = F.col("_metadata.file_path")
+    opening = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0).where("value != ''")
+    numbered = opening.select(file.alias("file"), "value", F.monotonically_increasing_id().alias("place"))
+    headers = numbered.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+
+    def read(header: str, alike: list[str]) -> DataFrame:
+        schema = StructType([StructField(column, StringType()) for column in next(csv.reader([header]))])
+        lines = spark.read.csv(path, schema, header=True, escape='"', mode="FAILFAST")
+        return _declared_columns(lines.where(file.isin(alike)), name)
+
+    layouts = headers.groupBy("header").agg(F.collect_list("file")).collect()
+    if not layouts:
+        raise SchemaError(f"{name}: {path} has no header")
+    return union_all(read(*layout) for layout in layouts)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, exact_types: bool = False) -> DataFrame:
     """Read the declared columns of one table, taking them by name.
 
@@ -39,15 +71,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, exact_types: bool
     A Parquet column of another type is cast, or refused with ``exact_types``. CSV files need a header
     and are trusted: a malformed value fails the job. ``csv_lines`` sets such lines aside instead.
     """
-    parquet = f"{data_dir}/{name}.parquet"
+    parquet, stored = f"{data_dir}/{name}.parquet", Table(spark, f"{data_dir}/{name}")
     if files.exists(spark, parquet):
-        table = spark.read.parquet(parquet)
-        require_schema(name, table.schema, exact_types)
-    else:
-        path = find_csv(spark, data_dir, name)
-        table = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-        require_schema(name, table.schema, exact_types=False)
-    return table.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in SCHEMAS[name]))
+        return _declared_columns(spark.read.parquet(parquet), name, exact_types)
+    if stored.exists():
+        return _declared_columns(stored.read(), name, exact_types)
+    return _read_csv(spark, find_csv(spark, data_dir, name), name)
 
 
 def read_sources(spark: SparkSession, data_dir: str, exact_types: bool = False) -> Sources:

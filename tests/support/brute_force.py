@@ -76,16 +76,44 @@ def load_csv_extracts(rows: list[tuple], tables: Tables) -> None:
     assert_same_rows(rows, expected)
 
 
-def csv_to_marts(rows: list[tuple], tables: Tables) -> None:
-    records = defaultdict(dict)
+def _first_records(tables: Tables) -> tuple[dict[str, dict], Counter]:
+    """Each source's first record per key, and the number of lines by source and fate."""
+    records, fates = defaultdict(dict), Counter()
     for _, source, line in sorted(tables.rows("FROM extract_lines")):
-        record = tuple(parse_line(source, line)[1].values())
-        if record:
-            records[source].setdefault(record[0], record)
+        status, values = parse_line(source, line)
+        record = tuple(values.values())
+        is_superseded = record and records[source].setdefault(record[0], record) is not record
+        fates[source, "superseded" if is_superseded else status] += 1
+    return records, fates
+
+
+def _email_months(records: dict[str, dict]) -> dict[int, list[date]]:
     emails = defaultdict(list)
     for _, _, mortgage_id, alias, time in records["consumer_events"].values():
         if alias in ("email_sent", "email-sent") and time:
             emails[mortgage_id].append(time.date().replace(day=1))
+    return emails
+
+
+def load_first_records(rows: list[tuple], tables: Tables) -> None:
+    assert_same_rows(rows, [(*fate, lines) for fate, lines in _first_records(tables)[1].items()])
+
+
+def delivery_to_study(rows: list[tuple], tables: Tables) -> None:
+    records, fates = _first_records(tables)
+    book, links, loaded = records["mortgages"], records["applicants"].values(), sum(map(len, records.values()))
+    keen = {consumer for _, consumer, _, alias, time in records["consumer_events"].values() if alias == "intent" and time}
+    with_intent = {mortgage for _, mortgage, consumer in links if consumer is not None and consumer in keen} & set(book)
+    switched = {key for key, record in book.items() if record[3] == "switched"}
+    orphans = sum(mortgage is not None and mortgage not in book for _, mortgage, _ in links)
+    emailed = set(book) & set(_email_months(records))
+    sizes = map(len, (book, switched, with_intent, switched & with_intent))
+    assert rows == [(loaded, fates.total() - loaded, len(emailed), orphans, *sizes)]
+
+
+def csv_to_marts(rows: list[tuple], tables: Tables) -> None:
+    records, _ = _first_records(tables)
+    emails = _email_months(records)
     states = defaultdict(Counter)
     for mortgage_id, lender, _, state, _, _ in records["mortgages"].values():
         if mortgage_id in emails:
@@ -200,10 +228,10 @@ def intent_path_probabilities(rows: list[tuple], tables: Tables) -> None:
     assert_same_rows(rows, [(key, n.total(), n["intent"] / n.total(), chance[key]) for key, n in steps.items()])
 
 
-def reach_raking_weights(rows: list[tuple], tables: Tables, sweeps: int = 20) -> None:
+def reach_raking_weights(rows: list[tuple], tables: Tables) -> None:
     book = tables.rows("SELECT lender, mortgage_type, year(expiry_date), mortgage_id, was_emailed FROM whole_book")
     weights = {mortgage: 1.0 for mortgage in book if mortgage[4]}
-    for column in [0, 1, 2] * sweeps:
+    for column in [0, 1, 2] * 20:
         wanted, held = Counter(mortgage[column] for mortgage in book), Counter()
         for mortgage, weight in weights.items():
             held[mortgage[column]] += weight
@@ -269,7 +297,7 @@ def switch_model_backtest(rows: list[tuple], tables: Tables) -> None:
     assert_same_rows(rows, expected, 1e-7)
 
 
-def adjusted_email_effect(rows: list[tuple], tables: Tables, tolerance: float = 1e-7) -> None:
+def adjusted_email_effect(rows: list[tuple], tables: Tables) -> None:
     book = tables.rows("SELECT lender, mortgage_type, year(expiry_date), was_emailed, did_switch FROM whole_book")
     values = list({(column, mortgage[column]) for mortgage in book for column in range(3)})
     features = [[mortgage[column] == value for column, value in values] for mortgage in book]
@@ -281,7 +309,7 @@ def adjusted_email_effect(rows: list[tuple], tables: Tables, tolerance: float =
             own = emailed == group
             weighted = np.average(switched[own], weights=inverse[own])
             expected.append((group, int(own.sum()), 100 * switched[own].mean(), 100 * weighted))
-    assert_same_rows(rows, expected, tolerance)
+    assert_same_rows(rows, expected, 1e-7)
 
 
 def time_to_switch_hazards(rows: list[tuple], tables: Tables) -> None:

@@ -7,7 +7,7 @@ from pyspark.errors import DateTimeException
 from pyspark.sql import functions as F
 
 from cohortflow import Warehouse, read_sources
-from cohortflow.plans import ingest, layers, reports
+from cohortflow.plans import ingest, layers, quality, reports, study
 from cohortflow.sources.csv_lines import read_csv_lines, split_record
 from cohortflow.sources.schemas import SOURCE_SCHEMAS
 from tests.support.books import csv_line, worked_example
@@ -41,6 +41,12 @@ def test_trusted_files_are_read_by_column_name(spark, delivery):
         assert_same_rows(rows_of(sources.by_name()[name]), rows)
 
 
+def test_trusted_files_may_order_their_columns_differently(spark, delivery):
+    write_csv(delivery / "applicants" / "week 2.csv", ["\ufeff" + ",".join(SOURCE_SCHEMAS["applicants"].names), "10,20,30"])
+    applicants = read_sources(spark, str(delivery)).applicants
+    assert_same_rows(rows_of(applicants), [*worked_example()["applicants"], (10, 20, 30)])
+
+
 def test_a_report_runs_straight_from_three_csv_files(spark, delivery, example_dir, tmp_path):
     for source, file in zip(SOURCE_SCHEMAS, ("mortgages.csv", "applicants.csv", "events.csv")):
         (tmp_path / file).write_bytes((delivery / source / "1.csv").read_bytes())
@@ -100,3 +106,22 @@ def test_the_whole_job_from_files_survives_a_stop(spark, delivery, example_dir,
     results = rows_of(warehouse.read("declared_tests_report"))
     assert len(results) == 22
     assert [row for row in results if not row[-1]] == [("stg_applicants", "mortgage_id", "relationships", 1, False)]
+
+
+def test_load_build_test_and_study_each_run_alone_on_what_was_stored(spark, delivery, example_dir, tmp_path):
+    write_csv(delivery / "mortgages" / "2.csv", [",".join(SOURCE_SCHEMAS["mortgages"].names), "x,,,,,", '8,"open'])
+    loaded, models = str(tmp_path / "loaded"), str(tmp_path / "models")
+    ingest.load_csv_extracts(spark, str(delivery), loaded)
+    assert_matches_sql(layers.build_all_models(spark, loaded, models), layers.build_all_models, example_dir)
+    assert_matches_sql(study.signal_study_run(spark, loaded), study.signal_study_run, example_dir)
+
+    # A fault that only the published mart has shows that the tests read it and rebuild nothing.
+    summary = Warehouse(spark, models).table("mart_cohort_summary")
+    summary.append(summary.read().limit(1))
+    results = rows_of(quality.declared_tests_report(spark, models))
+    assert len(results) == 22
+    failed = {row[:4] for row in results if not row[-1]}
+    assert failed == {
+        ("stg_applicants", "mortgage_id", "relationships", 1),
+        ("mart_cohort_summary", "cohort_month", "unique", 1),
+    }

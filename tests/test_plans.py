@@ -1,10 +1,20 @@
 """The shape of the physical plans that the queries get on large inputs."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
-from cohortflow.plans import attribution, profiles, reports, study
+from cohortflow.operators.changes import unseen_events
+from cohortflow.operators.checks import run_checks
+from cohortflow.operators.funnel import actions_in_windows
+from cohortflow.operators.lookup import possibly_among
+from cohortflow.plans import attribution, profiles, quality, reports, study
+from cohortflow.plans.inputs import read_book, read_events
+from cohortflow.sources.csv_lines import parse_lines, read_delivery
+from cohortflow.sources.extracts import read_table
+from tests.support.books import moment, write_book
+from tests.support.compare import assert_matches_sql
 
 LAZY_QUERIES = [
     reports.cohort_report,
@@ -24,6 +34,14 @@ def plan_of(rows, capsys, mode="formatted"):
     return capsys.readouterr().out
 
 
+def scans_run(result, table, capsys):
+    result.collect()
+    plan = plan_of(result, capsys)
+    executed = " ".join(re.findall("== Final Plan ==(.*?)== Initial Plan ==", plan, re.DOTALL))
+    scans = re.findall(rf"\((\d+)\) Scan parquet \n.*\n.*\nLocation: .*/{table}\.parquet", plan)
+    return len({number for number in scans if f"({number})" in executed})
+
+
 @pytest.mark.parametrize("query", LAZY_QUERIES)
 def test_no_all_pairs_join_and_no_python(query, strained, awkward_dir, capsys):
     plan = plan_of(query(strained, awkward_dir), capsys)
@@ -45,12 +63,59 @@ def test_alias_filters_and_column_choices_reach_the_scan(strained, awkward_dir,
         (study.timing_flags, 2),
         (reports.lender_outcomes, 1),
         (profiles.monthly_event_volume, 1),
+        (attribution.last_email_attribution, 2),
     ],
 )
 def test_the_event_log_is_not_read_more_often_than_needed(query, scans, strained, awkward_dir, capsys):
-    result = query(strained, awkward_dir)
-    result.collect()
-    plan = plan_of(result, capsys)
-    executed = " ".join(re.findall("== Final Plan ==(.*?)== Initial Plan ==", plan, re.DOTALL))
-    event_scans = re.findall(r"\((\d+)\) Scan parquet \nOutput \[\d+\]: \[event_", plan)
-    assert len({number for number in event_scans if f"({number})" in executed}) == scans
+    assert scans_run(query(strained, awkward_dir), "consumer_events", capsys) == scans
+
+
+def test_lines_are_parsed_in_one_scan(strained, awkward_dir, capsys):
+    assert plan_of(parse_lines(read_delivery(strained, awkward_dir)), capsys, "simple").count("FileScan") == 1
+
+
+def test_the_declared_tests_share_their_scans(strained, awkward_dir, capsys):
+    results = run_checks(quality.tested_relations(read_book(strained, awkward_dir)), quality.DECLARED_TESTS)
+    assert [scans_run(results, table, capsys) for table in ("consumer_events", "mortgages")] == [1, 3]
+
+
+def test_stored_event_ids_are_filtered_before_any_shuffle(strained, awkward_dir, capsys):
+    unseen = unseen_events(*(read_table(strained, awkward_dir, name) for name in ("consumer_events", "event_updates")))
+    plan = plan_of(unseen, capsys, "simple")
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Filter isnotnull.*\n.*FileScan parquet \[event_id#\d+L\]", plan)
+
+
+def test_the_key_filter_passes_every_wanted_row_and_hardly_any_other(spark):
+    passed = possibly_among(spark.range(1_000_000), spark.range(0, 1_000_000, 10), "id")
+    wanted, others = passed.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").first()
+    assert wanted == 100_000 and others < 100
+
+
+def test_events_meet_only_the_links_whose_window_holds_their_month(strained, awkward_dir, capsys):
+    plan = plan_of(attribution.relative_month_events(strained, awkward_dir), capsys)
+    assert re.search(r"Left keys \[4\]: \[consumer_id#\d+L, event_month#", plan)
+
+
+@pytest.fixture(scope="module")
+def landlord_dir(tmp_path_factory):
+    """One consumer with 60 mortgages, all first emailed in January 2025, and a click on each of 1,000 days."""
+    emails = [(1, n, "email_sent", moment("2025-01-01") + timedelta(hours=12 * n)) for n in range(60)]
+    clicks = [(1, None, "email_clicked", moment("2024-12-01") + timedelta(days=n)) for n in range(1000)]
+    return write_book(
+        tmp_path_factory.mktemp("landlord"),
+        mortgages=[(n, "north", "fixed", "open", None, None) for n in range(60)],
+        applicants=[(n, n, 1) for n in range(60)],
+        consumer_events=[(number, *event) for number, event in enumerate(emails + clicks)],
+    )
+
+
+@pytest.mark.parametrize(
+    "query", [attribution.relative_month_events, quality.check_no_early_engagement, attribution.ordered_funnel]
+)
+def test_a_consumer_with_many_events_and_many_mortgages(query, strained, landlord_dir, concurrently):
+    concurrently(lambda query: assert_matches_sql(query(strained, landlord_dir), query, landlord_dir))
+
+
+def test_the_ordered_funnel_keeps_only_the_events_in_a_window(strained, landlord_dir):
+    holdings = strained.range(60).selectExpr("1L AS consumer_id", "timestamp_ntz '2025-01-15' AS first_email_time")
+    assert actions_in_windows(read_events(strained, landlord_dir), holdings).count() == 31 + 28 + 31
