@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.operators import early_intent, reach, regression, survival
 from cohortflow.operators.cohorts import emailed_mortgages, mortgage_cohorts
 from cohortflow.operators.follow_up import follow_up_list
+from cohortflow.operators.forecast import run_off
 from cohortflow.operators.households import holdout_assignment
 from cohortflow.operators.segments import behaviour_segments
 from cohortflow.operators.signals import funnel_signals
@@ -66,6 +67,11 @@ def time_to_switch_hazards(spark: SparkSession, data_dir: str, as_of: date = AS_
     return survival.switch_hazards(read_book(spark, data_dir), as_of)
 
 
+def open_book_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How many of each lender's open mortgages will switch or be redeemed in each month of the next two years."""
+    return run_off(read_mortgages(spark, data_dir), as_of)
+
+
 def reach_raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights that make the emailed mortgages resemble the whole book."""
     return reach.raking_weights(mortgage_cohorts(read_mortgages(spark, data_dir), read_events(spark, data_dir)))
