@@ -5,7 +5,7 @@ import pytest
 from cohortflow import RuleSet, read_sources, stage
 from cohortflow.catalog import all_queries
 from cohortflow.operators.engagement import engaged_cohort
-from cohortflow.plans import reports, study
+from cohortflow.plans import attribution, modelling, quality, reports, study
 from tests.support.books import day, moment, write_book
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -39,6 +39,50 @@ EXPECTED = {
             ("south", day("2025-02-01"), 2, 50.0, 0.0, 0.0, 50.0, 0.0, 50.0, 0.0),
         ],
     ),
+    "mart_cohort_engagement": (
+        "lender cohort_month total_mortgages engagement_rate_m1 engagement_rate_m3 engagement_rate_m1_to_m3 "
+        "mortgages_clicked mortgages_start_review intent_rate total_open switch_rate redemption_rate",
+        [
+            ("north", day("2024-12-01"), 1, 0.0, 100.0, 100.0, 1, 0, 0.0, 1, 0.0, 0.0),
+            ("north", day("2025-01-01"), 2, 50.0, 50.0, 50.0, 1, 0, 50.0, 0, 50.0, 50.0),
+            ("south", day("2025-01-01"), 1, 0.0, 0.0, 0.0, 0, 0, 0.0, 1, 0.0, 0.0),
+            ("south", day("2025-02-01"), 1, 100.0, 0.0, 100.0, 0, 1, 0.0, 0, 100.0, 0.0),
+        ],
+    ),
+    "mart_cohort_summary": (
+        "cohort_month total_mortgages engagement_rate_m1_to_m3 mortgages_logged_in intent_rate switch_rate",
+        [
+            (day("2024-12-01"), 1, 100.0, 0, 0.0, 0.0),
+            # One of three mortgages, where the mean of the two lenders' rates would be 25.
+            (day("2025-01-01"), 3, 33.3, 1, 33.3, 33.3),
+            (day("2025-02-01"), 1, 100.0, 0, 0.0, 100.0),
+        ],
+    ),
+    "ordered_funnel": (
+        "mortgage_id ordered_stage reached_at",
+        [
+            # The login came before the click, so the funnel ends there despite the intent.
+            (1, 2, moment("2025-02-01")),
+            (2, 2, moment("2025-02-01")),
+            (3, 1, moment("2025-01-10")),
+            (4, 1, moment("2025-01-15")),
+            (5, 1, moment("2025-02-10")),
+        ],
+    ),
+    "switch_survival_curve": (
+        "lender follow_up_days at_risk switched censored survival",
+        [
+            ("north", 59, 3, 1, 0, 2 / 3),
+            ("north", 203, 2, 0, 1, 2 / 3),
+            ("north", 539, 1, 0, 1, 2 / 3),
+            # The open mortgage is followed despite its closed date; the switch without one can't be.
+            ("south", 513, 1, 0, 1, 1.0),
+        ],
+    ),
+    "household_components": (
+        "consumer_id household_id household_consumers household_mortgages",
+        [(10, 10, 2, 2), (11, 10, 2, 2), *((consumer, consumer, 1, 1) for consumer in range(12, 17))],
+    ),
     "signal_base": (
         "mortgage_id consumer_id funnel_stage_label had_intent reached_intent open_post_expiry open_pre_expiry",
         [
@@ -93,6 +137,45 @@ def test_seven_mortgages(name, spark, example_dir, concurrently):
     assert_same_rows(concurrently(run), EXPECTED[name][1])
 
 
+def test_a_pause_of_half_an_hour_continues_a_session_and_a_longer_one_ends_it(spark, tmp_path):
+    times = [moment(f"2025-01-01 {time}") for time in ("10:00", "10:30", "10:45", "11:00:01")]
+    aliases = ("logged_in", "email-clicked", "email_sent", "intent")
+    events = [(number, 1, None, *event) for number, event in enumerate(zip(aliases, times))]
+    visits = attribution.consumer_sessions(spark, write_book(tmp_path, consumer_events=events + events[:1]))
+    assert_same_rows(rows_of(visits), [(1, *times[:2], 2, 1, 1, 0, 0, 0), (1, times[3], times[3], 1, 0, 0, 0, 0, 1)])
+
+
+def test_declared_tests_count_values_for_keys_and_states_and_rows_for_the_rest(spark, tmp_path):
+    data_dir = write_book(
+        tmp_path,
+        mortgages=[(1, None, "fixed", "pending", None, None), (2, "north", "fixed", "pending", None, None)],
+        applicants=[(1, 9, 1), (2, 9, None), (3, None, 1)],
+        consumer_events=[(1, 1, 1, "email_sent", moment("2025-01-01"))] + [(2, 1, None, None, None)] * 3,
+    )
+    failed = {row[:3]: row[3] for row in rows_of(quality.declared_tests_report(spark, data_dir)) if not row[4]}
+    assert failed == {
+        ("stg_mortgages", "mortgage_state", "accepted_values"): 1,
+        ("stg_applicants", "mortgage_id", "not_null"): 1,
+        ("stg_applicants", "mortgage_id", "relationships"): 2,
+        ("stg_applicants", "consumer_id", "not_null"): 1,
+        ("stg_events", "event_id", "unique"): 1,
+        ("stg_events", "event_alias", "not_null"): 3,
+        ("mart_cohort_engagement", "lender", "not_null"): 1,
+        ("mart_mortgage_detail", "lender", "not_null"): 1,
+        ("mart_mortgage_detail", "mortgage_state", "accepted_values"): 1,
+    }
+
+
+def test_an_open_mortgage_faces_the_chances_that_others_faced_at_the_same_distance_from_expiry(spark, tmp_path):
+    # Of four that expired in January 2026, one switched that month and one was redeemed in the next.
+    past = [("switched", None), ("redeemed", day("2026-02-10")), ("open", day("2026-01-05")), ("open", None)]
+    mortgages = [(n, "old", "fixed", state, day("2026-01-31"), closed) for n, (state, closed) in enumerate(past)]
+    data_dir = write_book(tmp_path, mortgages=[*mortgages, (9, "new", "fixed", "open", day("2026-08-01"), None)])
+    forecast = sorted(rows_of(modelling.open_book_forecast(spark, data_dir).where("lender = 'new'")))
+    expected = [(0, 0, 1), (0.25, 0, 0.75), (0, 0.25, 0.5)] + [(0, 0, 0.5)] * 21
+    assert [row[2:] for row in forecast] == [pytest.approx(month) for month in expected]
+
+
 @pytest.fixture(scope="module")
 def eighty_dir(tmp_path_factory):
     """One cohort of 80 mortgages: 25 switched, and 23 with an intent ten days after the email."""
