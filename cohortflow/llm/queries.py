@@ -1,5 +1,8 @@
 """Each corpus operator applied, with its production settings, to the whole of its table in a data folder."""
 
+from collections.abc import Callable
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def equivalent_sql(query: Callable) -> str | None:
+    """DuckDB SQL over the folder's tables for a query's result, or None if there is none."""
+    statement = resources.files(__package__) / "sql" / f"{query.__name__}.sql"
+    return statement.read_text("utf-8") if statement.is_file() else None
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive, and whether all rules keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
