@@ -52,6 +52,8 @@ _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+"[^"]*"|=\s*+'[^']*'|[^>])*+)>?""", re.S
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Names such as has-sidebar and tag-social describe an element without saying what it is.
+_DESCRIPTION = re.compile(r"(?<![a-zA-Z])(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Far beyond any character, and possibly more digits than Python converts.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
@@ -75,6 +77,7 @@ class _Element:
     holds_headline: bool = False
     is_furniture: bool = False
     is_kept: bool = False
+    holds_sentence: bool = False
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -114,7 +117,7 @@ def _new_element(tag: str, markup: str, parent: _Element) -> _Element:
     if markup:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
         named = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        element.names = frozenset(map(str.lower, _NAME_WORD.findall(named)))
+        element.names = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", named))))
         unseen = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         element.is_hidden = unseen or bool(_INVISIBLE.search(attributes.get("style", "")))
     return element
@@ -137,8 +140,8 @@ class _Tree:
         self.elements, self.blocks = [_Element("", None)], []
         self._open, self._open_tags = self.elements[:], Counter()
         self._text, self._link_chars, self._in_link = [], 0, False
-        # An inline element that is being left out, and how many of its kind are open.
-        self._muted, self._muted_depth = "", 0
+        # An inline element that is being left out, how many of its kind are open, and the block it is in.
+        self._muted, self._muted_depth, self._muted_in = "", 0, None
         for text, tag, is_end, attributes in _pieces(html):
             if text and not self._muted_depth:
                 self._text.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
@@ -188,9 +191,11 @@ def _tally(elements: list[_Element], blocks: list[_Block]) -> None:
     for block in blocks:
         block.element.chars += len(block.text)
         block.element.link_chars += block.link_chars
+        block.element.holds_sentence |= len(block.text) > 80 or block.text[-1] in ".!?。"
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
+        element.parent.holds_sentence |= element.holds_sentence
         element.parent.holds_headline |= element.holds_headline or element.tag in ("h1", "main")
 
 
@@ -222,7 +227,7 @@ def _continues(sibling: _Element, best: _Element, best_points: float) -> bool:
     is_twin = bool(best.names) and (sibling.tag, sibling.names) == (best.tag, best.names)
     if best.tag in ("article", "main"):
         return is_twin or sibling.tag == "h1" and not best.holds_headline
-    is_prose = sibling.tag in _PARAGRAPHS or sibling.tag in _ARRANGEMENTS
+    is_prose = sibling.tag in _HEADINGS or sibling.container is not sibling and sibling.holds_sentence
     return is_twin or is_prose or sibling.score() >= max(10, _SIBLING_SHARE * best_points)
 
 
@@ -234,7 +239,7 @@ def main_text(html: str) -> str:
     for block in blocks:
         _award_points(block)
     # Where a page says which article has its headline, longer chatter elsewhere must not outscore it.
-    headlined = [element for element in elements if element.points and element.article and element.article.holds_headline]
+    headlined = [inner for inner in elements if inner.points and inner.article and inner.article.holds_headline]
     best = max(headlined or elements, key=_Element.score)
     if not best.score():
         return ""

@@ -21,6 +21,7 @@ CHATTER = f"<p>{NOISE}</p>" * 9
         f"<div class=post>{STORY}</div><div id='readerComments'><div class=comment-body>{CHATTER}</div></div>",
         f"<article><p>{FIRST}<div class='ad slot'>{NOISE}</div><form>{CHATTER}</form>{LINKS}<p>{SECOND}</article>",
         f"<body class=has-sidebar><form><div class=with-sidebar><main>{STORY}</main></div></form>",
+        f"<div class='tag-social content-with-ads'>{STORY}</div><p>Copyright 2024, Made-Up Media</p>",
         f"<table><tr><td>{LINKS}<td>{FIRST}<br><br>{SECOND}<tr><td><a href=/>Home</a></table>",
         f"<div><div class=part><p>{FIRST}</div><div role=dialog>{NOISE}</div><div class=part><p>{SECOND}</div></div>",
         f"<title>{NOISE}</title><script>a='</p><p>{NOISE}'</SCRIPT><!-- <p>{NOISE} -->{STORY}<style>{NOISE}",
@@ -60,7 +61,7 @@ def test_deep_and_broken_markup_takes_linear_time(opening):
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from(["<", ">", "/", "'", "=", " ", "!--", "p", "a", "svg", "nav", "&#", "9" * 5000, ";", "é"])))
+@given(st.lists(st.sampled_from([*"<>/'= ;épa", "!--", "svg", "nav", "&#", "9" * 5000])))
 def test_any_soup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line == " ".join(line.split()) != "" for line in text.split("\n"))
