@@ -64,8 +64,10 @@ def _scan(texts: DataFrame, block: list[tuple[int | None, np.ndarray]], search:
 
 
 def _with_matches(carried: Carried, benchmark: DataFrame, search: Search, how: str) -> DataFrame:
-    if not 0 <= search.edit_percent * search.q < 100 or not 2 <= search.q <= search.min_chars <= search.passage_chars // 2:
-        raise ValueError("need edit_percent * q < 100 and 2 <= q <= min_chars <= passage_chars / 2")
+    if not 0 <= search.edit_percent * search.q < 100:
+        raise ValueError("with edit_percent * q of 100 or more, a quotation need share no q-gram")
+    if not 2 <= search.q <= search.min_chars <= search.passage_chars // 2:
+        raise ValueError("need 2 <= q <= min_chars <= passage_chars / 2")
     spark, keyed = carried.rows.sparkSession, carried.keyed()
     use_small_batches(spark)
     texts = keyed.select("id", "content", carried.text().cast("binary").alias("text"))

@@ -1,12 +1,12 @@
 """Column expressions and DataFrame plumbing that the corpus operators share."""
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.sources.scratch import temporary_table
+from cohortflow.sources.scratch import temporary_tables
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -102,7 +102,10 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     Within the block Spark drops a step's shuffle files as soon as the step is stored, so the
     executors' disks hold one step at a time.
     """
-    with ExitStack() as made:
-        made.callback(spark.conf.set, _RELEASE_SHUFFLES, spark.conf.get(_RELEASE_SHUFFLES))
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
-        yield lambda rows: made.enter_context(temporary_table(rows))
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with temporary_tables() as store:
+            yield store
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -121,7 +121,8 @@ def _group_texts(carried: Carried, percent: int, width: int, limits: dict[str, i
         partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
         labelled = nodes.drop("probes").join(components, "node", "left").join(partners, "node", "left")
         labelled = store(labelled.withColumn("component", F.coalesce("component", "node")))
-        leaders = store(labelled.groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "node")).alias("leader")))
+        lowest = F.min(F.struct(F.isnull("id"), "id", "node"))
+        leaders = store(labelled.groupBy("component").agg(lowest.alias("leader")))
         n_links = F.when(F.col("n_shingles") > 0, F.col("weight") - 1 + F.coalesce("partners", F.lit(0))).otherwise(0)
         return materialize(
             labelled.join(leaders, "component").select(

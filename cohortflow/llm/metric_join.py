@@ -160,8 +160,8 @@ def similarity_links(members: DataFrame, percent: int, store: Store, **limits: i
         linked = np.int64(100 + percent) * _overlaps(tile["elements"]) - sizes >= sizes[:, None]
         linked &= _overlaps(tile["marks"]) == 0
         np.fill_diagonal(linked, False)
-        found = {"node": nodes, "root": nodes[_lowest_connected(linked)], "partners": linked @ tile["weight"].to_numpy()}
-        return pa.table(found).filter(linked.any(axis=1))
+        roots, partners = nodes[_lowest_connected(linked)], linked @ tile["weight"].to_numpy()
+        return pa.table({"node": nodes, "root": roots, "partners": partners}).filter(linked.any(axis=1))
 
     tiles = partition(members, 1 - percent / 100, store, **limits)
     return tiles.groupBy("tile").applyInArrow(link, "node long, root long, partners long")

@@ -37,7 +37,7 @@ def _source_key(source: Column) -> Column:
 def _running_integral(rates: Column) -> Column:
     """The integral of a schedule up to each of its points, which lie one unit of time apart."""
     areas = F.transform(F.sequence(F.lit(1), F.size(rates) - 1), lambda end: (rates[end - 1] + rates[end]) / 2)
-    return F.aggregate(areas, F.array(F.lit(0.0)), lambda sums, area: F.array_append(sums, F.element_at(sums, -1) + area))
+    return F.aggregate(areas, F.lit([0.0]), lambda sums, area: F.array_append(sums, F.element_at(sums, -1) + area))
 
 
 def _demand_at(moment: Column, rates: Column, integral: Column) -> Column:
@@ -124,7 +124,7 @@ def schedule_documents(
         sources = sources.withColumn("rates", F.transform("schedule", lambda weight: weight * scale))
         total_rates = sources.agg(*(F.sum(F.col("rates")[point]) for point in range(points))).first()
         ahead = F.sum("words").over(Window.partitionBy("key").orderBy("bucket")) - F.col("words")
-        demands = sources.select("key", "source_size", "target", "rates", _running_integral(F.col("rates")).alias("sums"))
+        demands = sources.drop("schedule", "weight").withColumn("sums", _running_integral(F.col("rates")))
         buckets = materialize(buckets.select("key", "bucket", ahead.alias("ahead")).join(demands, "key"))
 
     size, all_rates = F.col("size"), F.lit([rate or 0.0 for rate in total_rates])

@@ -95,7 +95,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
     learns = ~F.col("held_out")
     scored = score_by_frequency(score_documents(docs, learns), docs.where(learns))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
+    by_frequency = ("n_tokens", "n_known", "train_tokens", "base_score")
+    return scored.select("doc_id", "held_out", *by_frequency, "score", "n_subwords")
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ boilerplate AS (
     SELECT line, true AS goes FROM trimmed WHERE line != '' GROUP BY line HAVING count(DISTINCT source) >= 10
 ),
 cleaned AS (
-    SELECT doc_id, string_agg(raw, chr(10) ORDER BY number) FILTER (goes IS NULL) AS rest, count(goes) AS n_removed_lines
+    SELECT doc_id, string_agg(raw, chr(10) ORDER BY number) FILTER (goes IS NULL) AS rest,
+           count(goes) AS n_removed_lines
     FROM trimmed LEFT JOIN boilerplate USING (line)
     GROUP BY doc_id
 )

@@ -90,7 +90,8 @@ def _suspect_passages(texts: DataFrame, length: int, store: Store) -> DataFrame:
         .select("id", "doc", "content", F.explode("spans").alias("span"))
         .where(end - F.col("span.start") >= length)
         .withColumn("start", F.explode(F.sequence("span.start", end - length, F.lit(_STRIDE))))
-        .select("id", "doc", "start", stop.alias("stop"), _between(F.col("content"), F.col("start"), stop).alias("bytes"))
+        .withColumns({"stop": stop, "bytes": _between(F.col("content"), F.col("start"), stop)})
+        .select("id", "doc", "start", "stop", "bytes")
     )
 
 

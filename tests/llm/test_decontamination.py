@@ -35,7 +35,7 @@ def test_the_filter_and_the_band_lose_no_match_and_admit_no_other(percent, q, mo
     items = [prose(seed, draw.randint(4, 24)) for seed in range(6)] + ["ab " * 12]
     passages = [normaliser.trimmed(item) for item in items]
     quotes = [corrupted(item, draw.randrange(len(item) // 4), draw) for item in items * 25]
-    texts = [prose(100 + n, draw.choice([0, 9])) + quote + prose(n, draw.choice([0, 2])) for n, quote in enumerate(quotes)]
+    texts = [prose(100 + n, draw.choice([0, 9])) + quote + prose(n, n % 3) for n, quote in enumerate(quotes)]
 
     found = {}
     for matches in qgram_search.PassageIndex(passages, percent, q).search(texts):

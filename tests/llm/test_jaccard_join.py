@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_ROWS, assert_rows, documents, numbered, prose,
 
 def links_by_hand(sets, percent):
     pairs = combinations(enumerate(sets), 2)
-    return [(i, j) for (i, left), (j, right) in pairs if left and 100 * len(left & right) >= percent * len(left | right)]
+    return [(i, j) for (i, one), (j, other) in pairs if one and 100 * len(one & other) >= percent * len(one | other)]
 
 
 def groups_by_hand(rows, percent, width):
@@ -72,5 +72,5 @@ def test_regions_split_recursively_and_every_link_is_found_exactly_once(spark):
 
 def test_the_lowest_id_of_each_group_stays(spark):
     text = prose(1, 100)
-    rows = [(5, text, "a"), (3, text + " more", "b"), (3, text + " more", "b"), (None, text, "c"), (8, prose(2, 9), "d")]
+    rows = [(5, text, "a"), *[(3, text + " more", "b")] * 2, (None, text, "c"), (8, prose(2, 9), "d")]
     assert_rows(drop_near_duplicates(documents(spark, rows)), [rows[1], rows[4]])

@@ -11,8 +11,8 @@ def targets_by_hand(sizes, weights, share=1.5):
     targets, budget = {}, share * sum(sizes.values())
     while open_sources := [source for source in sizes if source not in targets]:
         per_weight = (budget - sum(targets.values())) / sum(weights[source] for source in open_sources)
-        full = {source: 2 * sizes[source] for source in open_sources if per_weight * weights[source] > 2 * sizes[source]}
-        targets |= full or {source: per_weight * weights[source] for source in open_sources}
+        shares = {source: per_weight * weights[source] for source in open_sources}
+        targets |= {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]} or shares
     return targets
 
 

@@ -24,7 +24,7 @@ def assert_well_cut(rows, shards, tolerance=0.001):
 )
 def test_shards_are_even_and_follow_the_order_even_if_one_key_is_hot(key, shards, tolerance, spark, concurrently):
     def check(key, shards, tolerance):
-        docs = spark.range(-9_000, 9_000).selectExpr("id * abs(id) AS doc_id", "repeat('é', int(abs(id) % 40)) AS text")
+        docs = spark.range(-9_000, 9_000).selectExpr("id * abs(id) AS doc_id", "repeat('é', int(id % 40)) AS text")
         docs = docs.withColumn("rank", F.expr(key))
         rows = assign_shards(docs, shards, F.col("rank"), tolerance).collect()
         assert len({row.doc_id for row in rows}) == len(rows) == 18_000
