@@ -35,10 +35,11 @@ def run_off(mortgages: DataFrame, as_of: date, observed_months: int = 25, months
     date is taken to have closed at expiry; one without an expiry date is left out.
     """
     today = F.lit(as_of)
+    expiry = months_apart(today, "expiry_date")
     closing = F.when(~in_state(OPEN), months_apart(today, F.coalesce("closed_date", "expiry_date")))
     cells = materialize(
         mortgages.where(F.col("expiry_date").isNotNull() & F.col("mortgage_state").isin(*STATES))
-        .groupBy("lender", "mortgage_state", months_apart(today, "expiry_date").alias("expiry"), closing.alias("closing"))
+        .groupBy("lender", "mortgage_state", expiry.alias("expiry"), closing.alias("closing"))
         .count()
     )
     ahead = (

@@ -109,7 +109,8 @@ def actions_in_windows(events: DataFrame, holdings: DataFrame) -> DataFrame:
     windows = holdings.select("consumer_id", month).distinct()
     actions = consumer_actions(events, *ENGAGEMENT).select("consumer_id", "event_time", stage_number().alias("stage"))
     dated = actions.withColumn("event_month", month_start("event_time"))
-    return salted_join(dated, windows, "consumer_id", "left_semi", like=actions, also=["event_month"]).drop("event_month")
+    timely = salted_join(dated, windows, "consumer_id", "left_semi", like=actions, also=["event_month"])
+    return timely.drop("event_month")
 
 
 def ordered_funnel(book: Book) -> DataFrame:

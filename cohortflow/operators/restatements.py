@@ -31,11 +31,12 @@ def explain(
     later = stage_events(materialize(changes.unseen_events(reported.consumer_events, event_updates)))
     mortgages = stage_mortgages(changes.latest_rows(reported.mortgages, mortgage_updates))
     applicants = stage_applicants(changes.standing(changes.latest_rows(reported.applicants, applicant_updates)))
+    all_emails, all_intents = earliest_of(emails, first_emails(later)), intents.union(consumer_months(later, [INTENT]))
     versions = [
         (book.mortgages, book.applicants, emails, intents),
         (mortgages, book.applicants, emails, intents),
         (mortgages, applicants, emails, intents),
-        (mortgages, applicants, earliest_of(emails, first_emails(later)), intents.union(consumer_months(later, [INTENT]))),
+        (mortgages, applicants, all_emails, all_intents),
     ]
     cohorts = union_all(
         with_engagement(join_activity(*tables), MODELS).withColumn("version", F.lit(number))

@@ -16,9 +16,10 @@ def _nearest(centres: np.ndarray) -> Column:
     """The squared ``distance`` and ``position`` of the centre nearest to a row's ``ln(1 + count)`` of each action."""
     # Coordinates inside an array literal leave the generated code the same from pass to pass.
     point = f"array({', '.join(f'log1p({name})' for name in ACTION_COUNTS)})"
-    distance = f"aggregate(zip_with({point}, centre, (own, other) -> pow(own - other, 2)), 0D, (sum, next) -> sum + next)"
+    squares = f"zip_with({point}, centre, (own, other) -> pow(own - other, 2))"
+    ranked = f"struct(aggregate({squares}, 0D, (sum, square) -> sum + square) AS distance, number AS position)"
     listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres.tolist())
-    return F.expr(f"array_min(transform(array({listed}), (centre, n) -> struct({distance} AS distance, n AS position)))")
+    return F.expr(f"array_min(transform(array({listed}), (centre, number) -> {ranked}))")
 
 
 def _with_drawn_centres(points: DataFrame, centres: np.ndarray, wanted: int, seed: tuple[int, int]) -> np.ndarray:

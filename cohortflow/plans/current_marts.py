@@ -58,7 +58,8 @@ def later_events_table(warehouse: Warehouse) -> Table:
 
 def unseen_since(full_extract: DataFrame, later_events: Table, updates: DataFrame) -> DataFrame:
     """The first version of each event in ``updates`` that neither the full extract nor the table holds."""
-    return changes.unseen_events(union_all(log.select("event_id") for log in (full_extract, later_events.read())), updates)
+    known = union_all(log.select("event_id") for log in (full_extract, later_events.read()))
+    return changes.unseen_events(known, updates)
 
 
 def _detail(mortgages: DataFrame, applicants: DataFrame, emails: DataFrame, months: DataFrame) -> DataFrame:
@@ -122,7 +123,8 @@ class CurrentMarts:
         """The mortgages that change, gain or lose a holder, are emailed about, or whose holders act."""
         causes = [] if new.mortgages is None else [new.mortgages]
         if new.applicants is not None:
-            causes += [stage_applicants(new.applicants), self._links(new.applicants.select("applicant_id"), "applicant_id")]
+            former = self._links(new.applicants.select("applicant_id"), "applicant_id")
+            causes += [former, stage_applicants(new.applicants)]
         if new.events is not None:
             events = stage_events(new.events)
             actors = consumer_actions(events, *STAGES).select("consumer_id").distinct()
@@ -136,13 +138,12 @@ class CurrentMarts:
             initial, sent_later = (possibly_among(rows, stale, "mortgage_id") for rows in (self._emails.read(), later))
             return materialize(earliest_of(initial, first_emails(sent_later)))
 
-        found = self._warehouse.side_by_side(
-            {"links": lambda: materialize(self._links(stale, "applicant_mortgage_id")), "emails": emails}
-        )
-        initial, done_later = (possibly_among(rows, found["links"], "consumer_id") for rows in (self._months.read(), later))
+        steps = {"links": lambda: materialize(self._links(stale, "applicant_mortgage_id")), "emails": emails}
+        links, firsts = self._warehouse.side_by_side(steps).values()
+        initial, done_later = (possibly_among(rows, links, "consumer_id") for rows in (self._months.read(), later))
         months = initial.unionByName(consumer_months(done_later, STAGES))
         mortgages = stage_mortgages(self._mortgages.lookup(stale, "mortgage_id"))
-        return materialize(_detail(mortgages, found["links"], found["emails"], months))
+        return materialize(_detail(mortgages, links, firsts, months))
 
     def publish(self) -> dict[str, DataFrame]:
         """Bring both cohort marts up to the detail, point all three names at them, and read them by name."""

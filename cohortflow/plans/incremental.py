@@ -128,7 +128,8 @@ def keep_marts_current(
     in the table ``publications``, where an extract that comes again or out of turn adds none.
     """
     warehouse = Warehouse(spark, output)
-    marts, publications = CurrentMarts(warehouse, read_sources(spark, data_dir), database), warehouse.table("publications")
+    marts = CurrentMarts(warehouse, read_sources(spark, data_dir), database)
+    publications = warehouse.table("publications")
     publications.append(_control_totals(marts.publish(), None), batch=0)
     updates = [read_table(spark, data_dir, name) for name in _UPDATES]
     for (day,) in sorted(union_all(rows.select("extract_date") for rows in updates).distinct().collect()):
@@ -139,7 +140,8 @@ def keep_marts_current(
 
 def explain_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each lender's cohort figures have moved: through mortgage changes, holder changes or later events."""
-    return restatements.explain(read_sources(spark, data_dir), *(read_table(spark, data_dir, name) for name in _UPDATES))
+    updates = (read_table(spark, data_dir, name) for name in _UPDATES)
+    return restatements.explain(read_sources(spark, data_dir), *updates)
 
 
 def mortgage_state_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

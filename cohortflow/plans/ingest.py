@@ -85,8 +85,8 @@ def delivery_to_study(
     Each step is a query of its own that reads only what an earlier one stored. They write to the
     folders ``loaded``, ``models``, ``tests`` and ``study`` of ``output``. Failed tests don't stop the study.
     """
-    root = Warehouse(spark, output).root
-    loaded, models, tests, study = (Warehouse(spark, f"{root}/{step}") for step in ("loaded", "models", "tests", "study"))
+    root, folders = Warehouse(spark, output).root, ("loaded", "models", "tests", "study")
+    loaded, models, tests, study = (Warehouse(spark, f"{root}/{folder}") for folder in folders)
     fates = load_first_records(spark, data_dir, loaded.root)
     build_all_models(spark, loaded.root, models.root, database)
     results = declared_tests_report(spark, models.root, tests.root)

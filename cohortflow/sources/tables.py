@@ -98,7 +98,9 @@ class Table:
         standing = matching(first, later, version.key, "left_anti")
         return standing.unionByName(last_per_key(later, version.key, "_write")).drop("_write")
 
-    def lookup(self, wanted: DataFrame, column: str, months: Months = None, version: Version | None = None) -> DataFrame:
+    def lookup(
+        self, wanted: DataFrame, column: str, months: Months = None, version: Version | None = None
+    ) -> DataFrame:
         """The rows whose ``column`` has a value in ``wanted``. The others are dropped before any shuffle."""
         version = version or self.version()
         written = self.writes(version, version.folders, months)

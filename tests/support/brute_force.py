@@ -102,7 +102,8 @@ def load_first_records(rows: list[tuple], tables: Tables) -> None:
 def delivery_to_study(rows: list[tuple], tables: Tables) -> None:
     records, fates = _first_records(tables)
     book, links, loaded = records["mortgages"], records["applicants"].values(), sum(map(len, records.values()))
-    keen = {consumer for _, consumer, _, alias, time in records["consumer_events"].values() if alias == "intent" and time}
+    events = records["consumer_events"].values()
+    keen = {consumer for _, consumer, _, alias, time in events if alias == "intent" and time}
     with_intent = {mortgage for _, mortgage, consumer in links if consumer is not None and consumer in keen} & set(book)
     switched = {key for key, record in book.items() if record[3] == "switched"}
     orphans = sum(mortgage is not None and mortgage not in book for _, mortgage, _ in links)

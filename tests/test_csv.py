@@ -42,7 +42,8 @@ def test_trusted_files_are_read_by_column_name(spark, delivery):
 
 
 def test_trusted_files_may_order_their_columns_differently(spark, delivery):
-    write_csv(delivery / "applicants" / "week 2.csv", ["\ufeff" + ",".join(SOURCE_SCHEMAS["applicants"].names), "10,20,30"])
+    header = "\ufeff" + ",".join(SOURCE_SCHEMAS["applicants"].names)
+    write_csv(delivery / "applicants" / "week 2.csv", [header, "10,20,30"])
     applicants = read_sources(spark, str(delivery)).applicants
     assert_same_rows(rows_of(applicants), [*worked_example()["applicants"], (10, 20, 30)])
 

@@ -76,7 +76,8 @@ def grid_of_points(spark, side):
     counts = [f"id div {side**place} % {side}" for place in range(5)]
     counts[0] = f"bigint(pow(40, {counts[0]})) - 1"
     columns = (f"{count} AS {name}" for count, name in zip(counts, ACTION_COUNTS))
-    return spark.range(side**5, numPartitions=2).selectExpr(*columns, f"if(id % {side} = {side - 1}, 1, 2) AS consumers")
+    weight = f"if(id % {side} = {side - 1}, 1, 2) AS consumers"
+    return spark.range(side**5, numPartitions=2).selectExpr(*columns, weight)
 
 
 def rare_points_beyond_the_commonest_thousands_get_a_centre(book, tables):
