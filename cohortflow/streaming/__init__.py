@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files arrive in the data folder.
 
-Events can be months late, so no job sets a watermark: every row counts, whatever its age. Run a
-job again with the same ``output`` and it resumes from its checkpoint. The ``sql`` folder states
-the tables they converge to in DuckDB's SQL.
+Events can be months late, so no job sets a watermark: every row counts, whatever its age. What a
+job must remember is in its stored tables. Run it again with the same ``output`` and it resumes from
+its checkpoint. The ``sql`` folder states the tables they converge to in DuckDB's SQL.
 """
