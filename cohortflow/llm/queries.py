@@ -72,8 +72,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shards of near-equal bytes, with a checksum of the text that arrived there."""
-    return assign_shards(read_corpus_table(spark, data_dir)).select(
+    """Each document's place in eight shards of near-equal bytes, with a checksum of the text that arrived there.
+
+    The order is a hash of the text, which shuffles the corpus and keeps all but huge groups of copies together.
+    """
+    return assign_shards(read_corpus_table(spark, data_dir), order=F.xxhash64(or_empty(F.col("text")))).select(
         "doc_id",
         "size",
         F.crc32(or_empty(F.col("text")).cast("binary")).alias("text_crc32"),

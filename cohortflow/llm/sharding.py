@@ -20,7 +20,8 @@ from cohortflow.llm.arrays import byte_view
 from cohortflow.llm.frames import Carried, shuffle_partitions
 from cohortflow.sources.scratch import temporary_table
 
-# A key is 128 bits as hexadecimal text, which sorts as its number does.
+# A key is a row's place in the order and then a tie-breaker, as hexadecimal text, which sorts as its number does.
+_TIE_BITS = 64
 _KEY_DIGITS = 32
 _PROBES_PER_BOUNDARY = 32
 
@@ -64,11 +65,27 @@ def _histogram(keys: DataFrame, probes: Sequence[int]) -> list[_Cell]:
     return [_Cell(int(low, 16), int(high, 16), size, rows) for _, low, high, size, rows in sorted(counted)]
 
 
-def find_splitters(keys: DataFrame, tolerances: Sequence[float]) -> list[Splitter]:
+def _is_whole_tie(cells: Sequence[_Cell], at: int) -> bool:
+    """Whether a cell holds all the rows of one place in the order, and no others."""
+    place = cells[at].lowest >> _TIE_BITS
+    continued = at + 1 < len(cells) and cells[at + 1].lowest >> _TIE_BITS == place
+    continues = at > 0 and cells[at - 1].highest >> _TIE_BITS == place
+    return cells[at].highest >> _TIE_BITS == place and not continued and not continues
+
+
+def _finer_probes(cell: _Cell, steps: int) -> set[int]:
+    """Evenly spaced keys that divide a cell, and part no tie unless there is nothing else to part."""
+    dropped = _TIE_BITS if cell.lowest >> _TIE_BITS < cell.highest >> _TIE_BITS else 0
+    spaced = (cell.highest - (cell.highest - cell.lowest) * step // steps for step in range(steps))
+    return {key >> dropped << dropped for key in spaced}
+
+
+def find_splitters(keys: DataFrame, tolerances: Sequence[float], tie_tolerance: float = 0.0) -> list[Splitter]:
     """Cut rows (key, size) into equal parts, each boundary within its tolerance, a share of the total size.
 
-    Where the rows of one key are larger than that, the boundary goes to their nearer side. The
-    probes, and so the rows collected, are bounded by the number of boundaries.
+    A boundary may be ``tie_tolerance`` off to avoid parting a tie. Where the rows of one key are
+    larger than that, it goes to their nearer side. The probes, and so the rows collected, are
+    bounded by the number of boundaries.
     """
     probes: set[int] = set()
     while cells := _histogram(keys, sorted(probes)):
@@ -82,16 +99,19 @@ def find_splitters(keys: DataFrame, tolerances: Sequence[float]) -> list[Splitte
             before, after = Splitter(cell.lowest, rows_below[at]), Splitter(cell.highest + 1, rows_below[at + 1])
             splitters.append(before if short <= over else after)
             probes |= {before.key, after.key}
-            if min(short, over) > tolerance * total and cell.lowest < cell.highest:
+            allowed = max(tolerance, tie_tolerance * _is_whole_tie(cells, at)) * total
+            if min(short, over) > allowed and cell.lowest < cell.highest:
                 unmet[cell] = unmet.get(cell, 0) + _PROBES_PER_BOUNDARY
         if not unmet:
             return splitters
         for cell, steps in unmet.items():
-            probes |= {cell.highest - (cell.highest - cell.lowest) * step // steps for step in range(steps)}
+            probes |= _finer_probes(cell, steps)
     return [Splitter(0, 0)] * len(tolerances)
 
 
-def assign_shards(docs: DataFrame, shards: int = 8, order: Column | None = None, tolerance: float = 0.001) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int = 8, order: Column | None = None, tolerance: float = 0.001, tie_tolerance: float = 0.02
+) -> DataFrame:
     """Sort ``docs`` (doc_id, text) into ``shards`` consecutive shards of near-equal bytes.
 
     Adds ``size`` (the text's UTF-8 bytes and a separator), ``shard``, and ``slot``, which numbers a
@@ -99,8 +119,9 @@ def assign_shards(docs: DataFrame, shards: int = 8, order: Column | None = None,
     boundary is within ``tolerance`` of a shard's size of its ideal place, or as near as whole
     documents allow: a very long one is never cut, so it may leave other shards empty.
 
-    ``order`` is an integer expression over ``docs``, by default the id; nulls come last. Ties are
-    broken by a hash of id and text, so only repeated rows must share a shard, where they get
+    ``order`` is an integer expression over ``docs``, by default the id; nulls come last. Rows that tie
+    in it stay in one shard if that moves a boundary by no more than ``tie_tolerance``. Larger ties are
+    parted by a hash of id and text, so only repeated rows must share a shard, where they get
     consecutive slots. A null or empty text has size 1.
     """
     if shards < 1 or tolerance < 0:
@@ -115,7 +136,7 @@ def assign_shards(docs: DataFrame, shards: int = 8, order: Column | None = None,
     # Boundaries inside a shard only balance tasks, for which a tenth of a part is near enough.
     tolerances = [0.1 / parts if number % per_shard else tolerance / shards for number in range(1, parts)]
     with temporary_table(keyed.select("key", "size")) as keys:
-        splitters = find_splitters(keys, tolerances)
+        splitters = find_splitters(keys, tolerances, tie_tolerance / shards)
 
     rows_before = np.array([0, *(splitter.rows for splitter in splitters)]).reshape(shards, per_shard)
     first_slots = F.from_json(F.lit(str((rows_before - rows_before[:, :1]).ravel().tolist())), "array<long>")

@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -35,6 +36,13 @@ def test_shards_are_even_and_follow_the_order_even_if_one_key_is_hot(key, shards
     concurrently(check)
 
 
+def test_small_groups_of_copies_stay_together_and_a_huge_one_is_parted(spark):
+    docs = spark.range(18_000).selectExpr("id AS doc_id", "string(1000 + least(id div 70, 170)) AS text")
+    sharded = assign_shards(docs, order=F.xxhash64("text")).groupBy("text", "shard").count().collect()
+    assert {text for text, shards in Counter(row.text for row in sharded).items() if shards > 1} == {"1170"}
+    assert all(abs(sum(row[2] for row in sharded if row.shard == shard) - 2_250) <= 70 for shard in range(8))
+
+
 def test_odd_rows_come_back_whole_from_the_written_shards(spark, tmp_path, capsys):
     sharded = assign_shards(documents(spark, ODD_ROWS), 4)
     sharded.explain()
