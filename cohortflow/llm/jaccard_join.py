@@ -144,7 +144,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int
 
     A null or wordless text has no shingles and no links. Repeated rows all stay, linked to each
     other. Rows are told apart by text, so ids may repeat or be null; a group whose ids are all null
-    has a null ``component_id``. ``limits`` go to ``metric_join.partition`` and change no result.
+    has a null ``component_id``. ``limits`` go to ``similarity_links`` and change no result.
     """
     carried = Carried(docs)
     grouped = _identified(carried).join(_group_texts(carried, percent, shingle_words, limits), "identity")

@@ -6,8 +6,11 @@ triangle inequality puts that region's pivot at most 2r further from it than its
 visits the earlier regions inside that window. The new regions are joined in the same way, until they
 are small or so tight that no split saves work (Jacox and Samet, 2008; Silva and Reed, 2012).
 
+No split helps with a mass of near copies, but the triangle inequality does: all that lie within r/2
+of their common centre are linked to each other, and are counted as a clique without comparing them.
+
 Every pair is settled in exactly one place. Members carry ``marks``, and two members with a mark in
-common are not compared: two visitors to a region, for one, meet at home.
+common are not compared: two visitors to a region meet at home, and two of a clique are counted there.
 """
 
 from itertools import count
@@ -33,8 +36,9 @@ _WORTHWHILE = 0.75
 _MATRIX_CELLS = 2**22
 
 _MEMBER = ("node", "weight", "elements")
-# Callers mark with numbers from 0 up. These two tell the sides of a tile apart, and visitors get lower ones.
-_LOWER_SIDE, _UPPER_SIDE = -1, -2
+# Callers mark with numbers from 0 up. Two marks tell the sides of a tile apart, visitors get the
+# next lower ones, and cliques count up from the lowest.
+_LOWER_SIDE, _UPPER_SIDE, _FIRST_CLIQUE = -1, -2, -(2**63)
 
 
 def _distance(left: Column, right: Column) -> Column:
@@ -77,11 +81,46 @@ def _sizes(members: DataFrame, *key: str) -> DataFrame:
     return members.groupBy(*key).agg(F.count("*").alias("members"), load.alias("load"))
 
 
-def _tiles(members: DataFrame, sizes: DataFrame, block_load: int) -> DataFrame:
-    """The members of the regions in ``sizes`` by ``tile``: all of a light region, or two blocks of a heavy one."""
-    blocks = sizes.select("region", F.least("members", F.ceil(F.col("load") / block_load)).alias("blocks"))
-    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
-    paired = members.join(blocks, "region").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+def _cliques(members: DataFrame, radius: float, store: Store) -> DataFrame:
+    """The ``root`` and ``partners`` of each node within half the radius of the centre of one of its regions.
+
+    The centre is the set of the elements that most of the region's pivots have.
+    """
+    majority = F.floor(F.size("pivots") / 2).cast("int")
+    ordered = F.sort_array(F.flatten("pivots"))
+    centre = let(ordered, lambda drawn: F.filter(drawn, lambda element, at: element == F.get(drawn, at + majority)))
+    centres = store(_draw_pivots(members, 0).select("region", F.array_distinct(centre).alias("centre")))
+    central = members.join(centres, "region").where(_distance(F.col("elements"), F.col("centre")) < radius / 2 - 1e-9)
+    nodes = store(central.groupBy("node", "weight").agg(F.min("region").alias("clique")))
+    cliques = store(nodes.groupBy("clique").agg(F.min("node").alias("root"), F.sum("weight").alias("total")))
+    partners = F.col("total") - F.col("weight")
+    return nodes.join(cliques, "clique").where(partners > 0).select("node", "root", partners.alias("partners"))
+
+
+def _tiles(members: DataFrame, sizes: DataFrame, block_load: int, store: Store) -> DataFrame:
+    """The members of the regions in ``sizes`` by ``tile``: all of a light region, or two blocks of a heavy one.
+
+    Those with a heavy region's commonest mark get blocks of their own, which needn't meet each other.
+    """
+    heavy = members.join(sizes.where(F.col("load") > block_load), "region", "left_semi")
+    marked = _sizes(heavy.withColumn("mark", F.explode("marks")), "region", "mark")
+    commonest = marked.groupBy("region").agg(F.max(F.struct("load", "members", "mark")).alias("apart"))
+    apart = {name: F.coalesce(f"apart.{name}", F.lit(0)) for name in ("members", "load")}
+
+    def blocks(held: Column, load: Column) -> Column:
+        return F.least(held, F.ceil(load / block_load))
+
+    layouts = sizes.join(commonest, "region", "left").select(
+        "region",
+        "apart.mark",
+        blocks(F.col("members") - apart["members"], F.col("load") - apart["load"]).alias("mixed"),
+        blocks(*apart.values()).alias("separate"),
+    )
+    is_apart, draw, mixed = F.array_contains("marks", F.col("mark")), F.xxhash64("node"), F.col("mixed")
+    own = F.when(is_apart, mixed + F.pmod(draw, "separate")).otherwise(F.pmod(draw, mixed))
+    others = F.sequence(F.lit(0), F.when(is_apart, mixed).otherwise(mixed + F.col("separate")) - 1)
+    paired = members.join(store(layouts.where(mixed > 0)), "region").withColumn("other", F.explode(others))
+    other = F.col("other")
     return paired.select(
         F.concat_ws(":", "region", F.least(own, other), F.greatest(own, other)).alias("tile"),
         _marked(own != other, F.when(own < other, _LOWER_SIDE).otherwise(_UPPER_SIDE)),
@@ -98,17 +137,17 @@ def partition(
         sizes = sizes.where(F.col("members") > 1)
         crowded = sizes.where(F.col("members") > leaf_members)
         if crowded.isEmpty():
-            return union_all([*tiles, _tiles(members, sizes, block_load)])
+            return union_all([*tiles, _tiles(members, sizes, block_load, store)])
         pivots = store(_draw_pivots(members.join(crowded, "region", "left_semi"), depth))
-        parts = store(voronoi_split(members, pivots, radius, depth))
-        part_sizes = store(_sizes(parts, "parent", "region"))
+        part_sizes = store(_sizes(voronoi_split(members, pivots, radius, depth), "parent", "region"))
         pairs_left = part_sizes.groupBy(F.col("parent").alias("region")).agg(F.sum(F.pow("members", 2)).alias("pairs"))
         split = crowded.join(pairs_left, "region").where(F.col("pairs") <= _WORTHWHILE * F.pow("members", 2))
         split = store(split.select("region"))
-        tiles.append(_tiles(members, store(sizes.join(split, "region", "left_anti")), block_load))
+        tiles.append(_tiles(members, sizes.join(split, "region", "left_anti"), block_load, store))
         if split.isEmpty():
             return union_all(tiles)
-        members, sizes = parts, store(part_sizes.join(split.toDF("parent"), "parent").drop("parent"))
+        members = store(voronoi_split(members, pivots.join(split, "region"), radius, depth))
+        sizes = store(part_sizes.join(split.toDF("parent"), "parent").drop("parent"))
 
 
 def _overlaps(lists: pa.ChunkedArray) -> np.ndarray:
@@ -143,13 +182,15 @@ def _lowest_connected(linked: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def similarity_links(members: DataFrame, percent: int, store: Store, **limits: int) -> DataFrame:
+def similarity_links(
+    members: DataFrame, percent: int, store: Store, leaf_members: int = LEAF_MEMBERS, block_load: int = BLOCK_LOAD
+) -> DataFrame:
     """Link the members of each region whose sets share at least ``percent`` of their union.
 
-    A member has a ``region`` (text), a ``node``, a ``weight``, distinct ``elements`` (at least one)
-    and distinct ``marks``. The pairs themselves never leave their task. It returns one row for each
-    linked ``node``: the ``root`` that it is connected to there, and the total weight of its
-    ``partners`` there. ``limits`` are those of ``partition``.
+    A member has a ``region`` (text), a ``node`` (from 0 up), a ``weight``, distinct ``elements`` (at
+    least one) and distinct ``marks``. Pairs never leave their tile or clique. Each of those returns one
+    row per linked ``node``: the ``root`` that it is connected to there, and the total weight of its
+    ``partners`` there.
     """
 
     def link(tile: pa.Table) -> pa.Table:
@@ -163,5 +204,11 @@ def similarity_links(members: DataFrame, percent: int, store: Store, **limits: i
         roots, partners = nodes[_lowest_connected(linked)], linked @ tile["weight"].to_numpy()
         return pa.table({"node": nodes, "root": roots, "partners": partners}).filter(linked.any(axis=1))
 
-    tiles = partition(members, 1 - percent / 100, store, **limits)
-    return tiles.groupBy("tile").applyInArrow(link, "node long, root long, partners long")
+    radius, links = 1 - percent / 100, []
+    heavy = store(_sizes(members, "region").where(F.col("load") > block_load))
+    if not heavy.isEmpty():
+        links.append(store(_cliques(members.join(heavy, "region", "left_semi"), radius, store)))
+        marks = _marked(F.isnotnull("root"), F.col("root") + _FIRST_CLIQUE)
+        members = store(members.join(links[0], "node", "left").select("region", marks, *_MEMBER))
+    tiles = partition(members, radius, store, leaf_members, block_load)
+    return union_all([*links, tiles.groupBy("tile").applyInArrow(link, "node long, root long, partners long")])

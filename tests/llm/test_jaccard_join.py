@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from cohortflow.llm import metric_join
 from cohortflow.llm.frames import working_tables
 from cohortflow.llm.jaccard_join import drop_near_duplicates, group_near_duplicates
 from cohortflow.llm.metric_join import partition, similarity_links
@@ -70,6 +71,24 @@ def test_regions_split_recursively_and_every_link_is_found_exactly_once(spark):
     assert sum(size**2 for _, size in tiles) < len(sets) ** 2 / 4
 
 
+def test_a_mass_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    # Each of 3,000 sets differs from a template in one element. Ten more differ in ten, too many for the clique.
+    elements = "transform(sequence(0L, 99L), n -> if(n = id % 100 OR id < 10 AND n % 10 = id, -100 * id - n - 1, n))"
+    columns = ("'all' AS region", "id AS node", "2L AS weight", f"{elements} AS elements", "array(id) AS marks")
+    tiled = []
+
+    def counted_partition(*arguments):
+        tiled.append((tiles := partition(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(metric_join, "partition", counted_partition)
+    with working_tables(spark) as store:
+        links = similarity_links(store(spark.range(3_010).selectExpr(*columns)), 80, store, block_load=100_000)
+        partners = links.groupBy("node").agg(F.sum("partners"))
+        assert_rows(partners, [(node, 2 * (3_000 if node < 10 else 3_009)) for node in range(3_010)])
+    assert max(tiled) < 4_000
+
+
 def test_the_lowest_id_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [(5, text, "a"), *[(3, text + " more", "b")] * 2, (None, text, "c"), (8, prose(2, 9), "d")]
