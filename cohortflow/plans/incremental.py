@@ -132,8 +132,12 @@ def keep_marts_current(
     publications = warehouse.table("publications")
     publications.append(_control_totals(marts.publish(), None), batch=0)
     updates = [read_table(spark, data_dir, name) for name in _UPDATES]
-    for (day,) in sorted(union_all(rows.select("extract_date") for rows in updates).distinct().collect()):
-        published = marts.apply(Extract(*(rows.where(F.col("extract_date") == day) for rows in updates)))
+    days = sorted(day for (day,) in union_all(rows.select("extract_date") for rows in updates).distinct().collect())
+    last_published = publications.version().last_batch
+    for number, day in enumerate([day for day in days if day.toordinal() > last_published] or days[-1:]):
+        # Extracts that were published before go in with the first new one, in case they have gained rows.
+        is_due = F.col("extract_date") == day if number else F.col("extract_date") <= day
+        published = marts.apply(Extract(*(rows.where(is_due) for rows in updates)))
         publications.append(_control_totals(published, day), batch=day.toordinal())
     return publications.read()
 
