@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.arrays import byte_view, pack, ranges, run_starts, starts_of, substring_hashes, unpack
 from cohortflow.llm.frames import Store
+from cohortflow.operators.reshape import union_all
 
 _BLOCK_BITS = 20
 # The last passage of a block may run over its end, so places take one more bit.
@@ -34,6 +35,9 @@ _PLACE_BITS = _BLOCK_BITS + 1
 _PLACE_MASK = np.uint64(2**_PLACE_BITS - 1)
 MAX_PASSAGE_BYTES = 2**_BLOCK_BITS - 1
 
+# The first ranking shuffles eight bytes a position, so its buckets take turns on the disks.
+_TURNS = 2
+
 _RANKS = "block long, origin long, mask long, shift long"
 
 
@@ -92,10 +96,11 @@ def _first_ranks(passages: DataFrame, length: int, store: Store) -> DataFrame:
     """The ranks at ``length``. Each block asks once for each of its distinct prefixes, in buckets by hash."""
     buckets = (passages.agg(F.sum(F.length("bytes"))).first()[0] or 0) // 2**_BLOCK_BITS + 1
 
-    def ask(block: pa.Table) -> pa.Table:
+    def ask(block: pa.Table, turn: int) -> pa.Table:
         prefixes = _sorted_prefixes(block, length)
         bucket = (prefixes.hashes[prefixes.firsts] % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
+        order = np.flatnonzero(bucket % _TURNS == turn)
+        order = order[np.argsort(bucket[order], kind="stable")]
         starts = run_starts(bucket[order])
         return pa.table(
             {
@@ -136,9 +141,12 @@ def _first_ranks(passages: DataFrame, length: int, store: Store) -> DataFrame:
             }
         )
 
+    def exchange(turn: int) -> DataFrame:
+        questions = blocks.applyInArrow(lambda block: ask(block, turn), "bucket long, block long, entries binary")
+        return store(questions.groupBy("bucket").applyInArrow(answer, "block long, places binary, shifts binary"))
+
     blocks = passages.select("block", "place", "bytes").groupBy("block")
-    questions = blocks.applyInArrow(ask, "bucket long, block long, entries binary")
-    answers = store(questions.groupBy("bucket").applyInArrow(answer, "block long, places binary, shifts binary"))
+    answers = union_all(exchange(turn) for turn in range(min(_TURNS, buckets)))
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(rank, _RANKS)
 
 
