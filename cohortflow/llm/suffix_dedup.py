@@ -154,7 +154,8 @@ def remove_repeated_strings(docs: DataFrame, min_length: int = 100, first_length
         firsts = suspects.groupBy("bytes").agg(F.min(F.struct(*order)).alias("first")).select("first.*", "bytes")
         passages = store(lay_out(firsts, order))
         copies = suspects.drop("bytes").join(passages, order, "left_anti")
-        repeats = _covered_spans(passages, repeated_positions(passages, min_length, first_length, store), min_length)
+        ranks = repeated_positions(passages, min_length, first_length, store)
+        repeats = store(_covered_spans(passages, ranks, min_length))
         removed = materialize(_merged_spans(repeats.unionByName(copies), "id", "doc"))
 
     spans = F.coalesce("spans", F.array().cast(_SPANS))
