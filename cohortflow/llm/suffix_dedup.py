@@ -51,7 +51,10 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _fingerprints(texts: DataFrame, length: int) -> DataFrame:
-    """One row for each run of neighbouring strings that pick the same substring, with the bytes they cover."""
+    """One row for each run of neighbouring strings that pick the same substring, with the bytes they cover.
+
+    A run that picks it in several places, as a periodic text does without end, gets just two rows.
+    """
     picked_length = max(2 * length // 5, 1)
     index_mask = np.uint64(2 ** (_STRIDE + length).bit_length() - 1)
 
@@ -59,12 +62,13 @@ def _fingerprints(texts: DataFrame, length: int) -> DataFrame:
         hashes = substring_hashes(data[first : first + _STRIDE + length - 1], picked_length)
         indexed = hashes & ~index_mask | np.arange(len(hashes), dtype=np.uint64)
         picks = _sliding_minimum(indexed, length - picked_length + 1)
-        starts = np.union1d(run_starts(picks) + first, bounds[(bounds > first) & (bounds < first + len(picks))])
+        picked, new_texts = hashes[picks & index_mask], bounds[(bounds > first) & (bounds < first + len(picks))]
+        starts = np.union1d(run_starts(picked) + first, new_texts)
         text = np.searchsorted(bounds, starts, "right") - 1
         stops = np.minimum(np.append(starts[1:], first + len(picks)) + length - 1, bounds[text + 1])
-        fingerprints = hashes[picks[starts - first] & index_mask].view(np.int64)
-        inside = stops - starts >= length
-        return fingerprints[inside], text[inside], starts[inside], stops[inside]
+        runs = np.flatnonzero(stops - starts >= length)
+        runs = np.repeat(runs, 1 + (picks[starts[runs] - first] != picks[stops[runs] - length - first]))
+        return picked[starts[runs] - first].view(np.int64), text[runs], starts[runs], stops[runs]
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -48,7 +48,7 @@ def two_letters():
 def several_blocks():
     text = prose(4, 180_000)
     edited = "!".join(text[start : start + 4_999] for start in range(0, len(text), 5_000))
-    return numbered([edited, text, text[100_000:900_000]])
+    return numbered([edited, text, text[100_000:900_000], "no " * 400_000])
 
 
 @pytest.mark.parametrize(
