@@ -1,16 +1,19 @@
 """A small causal self-attention language model in NumPy: the work of one task on one batch of texts.
 
 One attention layer with a residual connection reads a window of subwords and predicts the class of
-the next. The subword's share of its class comes from corpus counts (Goodman, 2001), which gives a
-proper distribution over the whole vocabulary for the price of a softmax over the classes.
+the next; ``subword_classes`` divides that probability among the class's members. A subword that
+completes a common pair is embedded as that pair (Roy et al., 2022), which leaves the one head free to
+look further back.
 """
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
 from cohortflow.llm.arrays import ranges, starts_of
+from cohortflow.llm.subword_classes import Pairs, Vocabulary
 
 Weights = dict[str, np.ndarray]
 
@@ -18,6 +21,8 @@ Weights = dict[str, np.ndarray]
 _STEP_SUBWORDS = 4096
 # Exponents are clipped to this, which is cheaper than subtracting each row's maximum.
 _MAX_EXPONENT = 30
+# After this many steps in a task, the learning rate falls with the square root of the steps.
+_STEADY_STEPS = 128
 
 
 class Shape(NamedTuple):
@@ -29,6 +34,7 @@ class Shape(NamedTuple):
         overlap: The subwords that a scoring window shares with the one before, as context only.
         classes: The classes that the softmax chooses among.
         embeddings: The commonest subwords have an embedding of their own; the rest share their class's.
+        pair_embeddings: So do this many of the commonest pairs.
     """
 
     width: int = 16
@@ -36,44 +42,18 @@ class Shape(NamedTuple):
     overlap: int = 4
     classes: int = 32
     embeddings: int = 1024
+    pair_embeddings: int = 3072
 
 
-class Vocabulary(NamedTuple):
-    """For each subword id, its embedding ``row``, its ``group`` (class) and its natural ``log_share`` of that.
-
-    The last id ends a text, and stands before its first subword.
-    """
-
-    row: np.ndarray
-    group: np.ndarray
-    log_share: np.ndarray
-
-
-def build_vocabulary(counts: np.ndarray, starts_word: np.ndarray, shape: Shape) -> Vocabulary:
-    """Class subwords by whether they start a word, and by frequency. The end of a text is a class of its own."""
-    smoothed, group = counts + 0.5, np.zeros(len(counts), np.int64)
-    commonest = np.argsort(-counts[:-1], kind="stable")
-    per_kind = (shape.classes - 1) // 2
-    for kind in (False, True):
-        members = commonest[starts_word[commonest] == kind]
-        reached, first = np.append(0, np.cumsum(smoothed[members])), 0
-        for left in range(per_kind, 0, -1):
-            # Each class takes an equal share of what the classes before it have left.
-            group[members[first:]] = left + kind * per_kind
-            share = reached[first] + (reached[-1] - reached[first]) / left
-            first = min(int(np.searchsorted(reached, share)), len(members))
-    row, own = group.copy(), commonest[: shape.embeddings]
-    row[own] = shape.classes + np.arange(len(own))
-    log_share = np.log(smoothed / np.bincount(group, smoothed)[group])
-    return Vocabulary(row.astype(np.int32), group.astype(np.int32), log_share)
-
-
-def initial_weights(counts: np.ndarray, vocabulary: Vocabulary, shape: Shape, seed: int) -> Weights:
+def initial_weights(counts: np.ndarray, vocabulary: Vocabulary, pairs: Pairs, shape: Shape, seed: int) -> Weights:
     """Random weights under which the model predicts the subword frequencies, whatever the context."""
     random, width = np.random.default_rng(seed), shape.width
     mass = np.bincount(vocabulary.group, counts + 0.5, shape.classes)
+    # A pair starts out as its second symbol.
+    symbol_of_row = np.zeros(int(pairs.row.max()) + 1, np.int64)
+    symbol_of_row[pairs.row] = np.arange(len(pairs.row)) % vocabulary.symbols
     weights = {
-        "embedding": random.normal(0, 0.3, (shape.classes + shape.embeddings, width)),
+        "embedding": random.normal(0, 0.3, (vocabulary.symbols, width))[symbol_of_row],
         "position": random.normal(0, 0.3, (shape.context, width)),
         # With one head, the query and key projections act only through their product.
         "query_key": random.normal(0, 1 / width, (width, width)),
@@ -88,6 +68,11 @@ def _exponentiate(values: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(values, -_MAX_EXPONENT, _MAX_EXPONENT, out=values), out=values)
 
 
+@cache
+def _cell_numbers(rows: int, width: int) -> np.ndarray:
+    return np.arange(rows * width).reshape(rows, width)
+
+
 class Forward:
     """The model applied to windows of embedding rows. ``odds`` by class and place, over ``total``, predict."""
 
@@ -138,7 +123,7 @@ class Forward:
         d_inputs += d_scores.swapaxes(1, 2) @ self._queries
 
         d_embedding = np.zeros_like(weights["embedding"])
-        cells = np.arange(d_embedding.size).reshape(-1, width).take(self._rows, axis=0)
+        cells = _cell_numbers(*d_embedding.shape).take(self._rows, axis=0)
         np.add.at(d_embedding.ravel(), cells.ravel(), d_inputs.ravel())
         return {
             "embedding": d_embedding,
@@ -155,15 +140,23 @@ class Model(NamedTuple):
 
     shape: Shape
     vocabulary: Vocabulary
+    pairs: Pairs
     weights: Weights
 
 
+def with_ends(subwords: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary, last_ends: int = 1) -> np.ndarray:
+    """Texts' subword ids in one stream, with an end before each text and ``last_ends`` after the last."""
+    end = len(vocabulary.symbol) - 1
+    return np.append(np.insert(subwords.astype(np.int32), starts_of(lengths), end), np.full(last_ends, end, np.int32))
+
+
 class _Step(NamedTuple):
-    """Some windows: the ``text`` of each, its ``inputs``, their ``targets``, and which of those are ``counted``."""
+    """Some windows: the ``text`` of each and its embedding ``rows``; of the subwords next after those, the rest."""
 
     text: np.ndarray
-    inputs: np.ndarray
-    targets: np.ndarray
+    rows: np.ndarray
+    groups: np.ndarray
+    log_shares: np.ndarray
     counted: np.ndarray
 
 
@@ -174,15 +167,19 @@ def _steps(
 
     A text's last window may run on into the next text, which the causal mask keeps from mattering.
     """
-    context, end = model.shape.context, len(model.vocabulary.row) - 1
-    stream = np.append(np.insert(subwords.astype(np.int32), starts_of(lengths), end), np.full(context, end, np.int32))
+    context, vocabulary = model.shape.context, model.vocabulary
+    stream = with_ends(subwords, lengths, vocabulary, context)
+    pairs, targets = vocabulary.pairs_in(stream), stream[1:]
+    log_shares = model.pairs.log_share.take(pairs[1:]) + vocabulary.log_share.take(targets)
+    by_place = (model.pairs.row.take(pairs), vocabulary.group.take(targets), log_shares)
+    windows = [np.lib.stride_tricks.sliding_window_view(values, context) for values in by_place]
+
     stride, to_predict = context - overlap, lengths + 1
     per_text = np.maximum(-(-(to_predict - overlap) // stride), 1)
     text = np.repeat(np.arange(len(lengths)), per_text)
     skipped = ranges(np.zeros_like(per_text), per_text) * stride
     starts, remaining = starts_of(to_predict)[text] + skipped, to_predict[text] - skipped
 
-    windows = np.lib.stride_tricks.sliding_window_view(stream, context + 1)
     # Row n has its first n places set.
     leading = np.tri(context + 1, context, -1, bool)
     order = np.arange(len(text)) if random is None else random.permutation(len(text))
@@ -190,17 +187,15 @@ def _steps(
     for first in range(0, len(order), per_step):
         some = order[first : first + per_step]
         counted = leading.take(remaining[some], 0, mode="clip") & ~leading.take((skipped[some] > 0) * overlap, 0)
-        chosen = windows[starts[some]]
-        yield _Step(text[some], chosen[:, :-1], chosen[:, 1:], counted)
+        yield _Step(text[some], *(values[starts[some]] for values in windows), counted)
 
 
 def log10_probabilities(model: Model, subwords: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The probability of each text and its end, given the texts' subword ids end to end."""
-    row, group, log_share = model.vocabulary
     totals = np.zeros(len(lengths))
     for step in _steps(model, subwords, lengths, model.shape.overlap):
-        of_class = Forward(model.weights, row.take(step.inputs)).log_probabilities(group.take(step.targets))
-        np.add.at(totals, step.text, ((of_class + log_share.take(step.targets)) * step.counted).sum(axis=1))
+        of_class = Forward(model.weights, step.rows).log_probabilities(step.groups)
+        np.add.at(totals, step.text, ((of_class + step.log_shares) * step.counted).sum(axis=1))
     return totals / np.log(10)
 
 
@@ -213,12 +208,17 @@ class Learner:
         self._squares, self._steps = {name: np.zeros_like(values) for name, values in self.weights.items()}, 0
 
     def learn(self, subwords: np.ndarray, lengths: np.ndarray) -> None:
-        row, group, _ = self._model.vocabulary
         for step in _steps(self._model, subwords, lengths, 0, self._random):
-            gradients = Forward(self.weights, row.take(step.inputs)).gradients(group.take(step.targets), step.counted)
+            gradients = Forward(self.weights, step.rows).gradients(step.groups, step.counted)
             self._steps += 1
-            newest = max(1 / self._steps, 0.01)
+            newest, rate = max(1 / self._steps, 0.01), self._rate * min(_STEADY_STEPS / self._steps, 1) ** 0.5
             for name, gradient in gradients.items():
+                squares, work = self._squares[name], np.square(gradient)
                 # The floor keeps the averages of unused rows out of the slow subnormal numbers.
-                self._squares[name] += newest * (gradient * gradient + 1e-12 - self._squares[name])
-                self.weights[name] -= self._rate * gradient / np.sqrt(self._squares[name])
+                work += 1e-12
+                work *= newest
+                squares *= 1 - newest
+                squares += work
+                gradient *= rate
+                gradient /= np.sqrt(squares, out=work)
+                self.weights[name] -= gradient

@@ -2,8 +2,8 @@
 
 Texts are encoded to subword ids once. Training then reads every training document exactly once, in a
 few rounds of local updates: each task improves the current weights on its share of the round's
-documents, and Spark averages the tasks' weights (McDonald, Hall and Mann, 2010). Only counts per
-subword and the averaged weights are collected, and neither grows with the corpus.
+documents, and Spark averages the tasks' weights (McDonald, Hall and Mann, 2010). Only the counts of
+subwords and of pairs of symbols, and the averaged weights, are collected; the model's shape bounds them.
 """
 
 import base64
@@ -17,14 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm.arrays import byte_view, folded_words, pack, piece_sums, ranges, starts_of, unpack
-from cohortflow.llm.attention import Learner, Model, Shape, build_vocabulary, initial_weights, log10_probabilities
+from cohortflow.llm.attention import Learner, Model, Shape, initial_weights, log10_probabilities, with_ends
 from cohortflow.llm.frames import Carried, use_small_batches, working_tables
+from cohortflow.llm.subword_classes import Vocabulary, build_pairs, build_vocabulary
 from cohortflow.llm.vocabularies import read_vocabulary
 from cohortflow.sources.scratch import materialize
 
 # Each round's lots, out of 32, and its learning rate. The first rounds are short, because weights
 # that have drifted apart from a random start average badly.
-_ROUNDS = ((1, 0.01), (3, 0.01), (12, 0.004), (16, 0.001))
+_ROUNDS = ((1, 0.03), (3, 0.03), (12, 0.02), (16, 0.008))
 _LOTS = sum(lots for lots, _ in _ROUNDS)
 
 
@@ -84,6 +85,20 @@ def _count_subwords(encoded: DataFrame, size: int, dtype: np.dtype) -> np.ndarra
     return _sum_vectors(encoded, count, size)
 
 
+def _count_pairs(encoded: DataFrame, vocabulary: Vocabulary, dtype: np.dtype) -> np.ndarray:
+    """How often each symbol follows each other within a text, its start and its end included."""
+    size = vocabulary.symbols**2
+
+    def count(batches: Iterator[pa.Array]) -> np.ndarray:
+        counts = np.zeros(size)
+        for texts in batches:
+            stream = with_ends(*unpack(texts, dtype), vocabulary)
+            counts += np.bincount(vocabulary.pairs_in(stream)[1:], minlength=size)
+        return counts
+
+    return _sum_vectors(encoded, count, size)
+
+
 def _train_round(model: Model, encoded: DataFrame, dtype: np.dtype, rate: float, seed: int) -> Model:
     """The mean of the weights that the tasks reach, each counting by the subwords it has read."""
 
@@ -111,8 +126,9 @@ def train_model(encoded: DataFrame, subwords: Subwords, shape: Shape = Shape(),
     if not 0 <= shape.overlap < shape.context or shape.classes < 3:
         raise ValueError("need an overlap shorter than the context, and at least three classes")
     counts = _count_subwords(encoded, len(subwords.starts_word) + 1, subwords.dtype)
-    vocabulary = build_vocabulary(counts, subwords.starts_word, shape)
-    model = Model(shape, vocabulary, initial_weights(counts, vocabulary, shape, seed))
+    vocabulary = build_vocabulary(counts, subwords.starts_word, shape.classes, shape.embeddings)
+    pairs = build_pairs(_count_pairs(encoded, vocabulary, subwords.dtype), counts, vocabulary, shape.pair_embeddings)
+    model = Model(shape, vocabulary, pairs, initial_weights(counts, vocabulary, pairs, shape, seed))
     lot, first = F.pmod(F.xxhash64(F.lit(seed), *encoded.columns), F.lit(_LOTS)), 0
     for lots, rate in _ROUNDS:
         model = _train_round(model, encoded.where(lot.between(first, first + lots - 1)), subwords.dtype, rate, seed)

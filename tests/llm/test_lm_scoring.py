@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm import attention
 from cohortflow.llm.lm_scoring import Subwords, score_documents
+from cohortflow.llm.subword_classes import build_pairs, build_vocabulary
 from cohortflow.llm.unigram import score_by_frequency
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, words
 from tests.support.compare import assert_same_rows, rows_of
 
-SMALL = attention.Shape(width=4, context=6, overlap=2, classes=5, embeddings=3)
+SMALL = attention.Shape(width=4, context=6, overlap=2, classes=5, embeddings=3, pair_embeddings=12)
 END = 9
 
 
@@ -30,14 +31,21 @@ def model():
     """A model with random weights in double precision."""
     draw = np.random.default_rng(0)
     counts = draw.integers(0, 50, END + 1).astype(float)
-    vocabulary = attention.build_vocabulary(counts, np.arange(END) % 2 == 0, SMALL)
-    weights = attention.initial_weights(counts, vocabulary, SMALL, 0)
-    return attention.Model(SMALL, vocabulary, {name: draw.normal(0, 0.5, old.shape) for name, old in weights.items()})
-
-
-def next_subword_by_hand(model, context):
-    weights, (row, group, log_share) = model.weights, model.vocabulary
-    inputs = weights["embedding"][row[context]] + weights["position"][: len(context)]
+    vocabulary = build_vocabulary(counts, np.arange(END) % 2 == 0, SMALL.classes, SMALL.embeddings)
+    stream = draw.integers(0, END + 1, 200)
+    pair_counts = np.bincount(vocabulary.pairs_in(stream), minlength=vocabulary.symbols**2)
+    pairs = build_pairs(pair_counts, counts, vocabulary, SMALL.pair_embeddings)
+    shaped = attention.initial_weights(counts, vocabulary, pairs, SMALL, 0)
+    weights = {name: draw.normal(0, 0.5, old.shape) for name, old in shaped.items()}
+    return attention.Model(SMALL, vocabulary, pairs, weights)
+
+
+def next_subword_by_hand(model, earlier, window_start):
+    weights, (symbol, group, log_share) = model.weights, model.vocabulary
+    row, after = (table.reshape(model.vocabulary.symbols, -1) for table in model.pairs)
+    context = row[symbol[[END, *earlier[:-1]]], symbol[earlier]][window_start:]
+    log_share = log_share + after[symbol[earlier[-1]], symbol]
+    inputs = weights["embedding"][context] + weights["position"][: len(context)]
     pull = np.exp(inputs @ (inputs[-1] @ weights["query_key"]))
     hidden = inputs[-1] + (pull / pull.sum()) @ inputs @ weights["value"]
     odds = np.exp(weights["output"] @ hidden + weights["bias"][:, 0])
@@ -50,7 +58,7 @@ def test_windows_score_each_subword_once_and_from_earlier_ones_of_its_text_only(
     for text in texts:
         inputs, total = [END, *text], 0.0
         for place, target in enumerate([*text, END]):
-            chances = next_subword_by_hand(model, inputs[max(place - 2, 0) // 4 * 4 : place + 1])
+            chances = next_subword_by_hand(model, inputs[: place + 1], max(place - 2, 0) // 4 * 4)
             assert chances.sum() == pytest.approx(1)
             total += log10(chances[target])
         expected.append(total)
@@ -71,6 +79,17 @@ def test_gradients_equal_finite_differences(model):
         assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4), name
 
 
+def test_a_class_is_divided_by_what_follows_the_subword_before():
+    counts = np.full(END + 1, 100.0)
+    vocabulary = build_vocabulary(counts, np.ones(END, bool), classes=3, own_symbols=END)
+    seen, unseen = (vocabulary.pairs_in(np.array(pair))[1] for pair in ([1, 2], [1, 3]))
+    pair_counts = np.bincount([seen] * 100, minlength=vocabulary.symbols**2)
+    pairs = build_pairs(pair_counts, counts, vocabulary, own_rows=5)
+    # The discount and one more, 1.8, are spread evenly over the class's nine subwords and the end.
+    assert np.exp(pairs.log_share[[seen, unseen]]) == pytest.approx([99.38 / 100.82, 0.18 / 100.82])
+    assert pairs.row[[seen, unseen]].tolist() == [vocabulary.symbols, vocabulary.symbol[3]]
+
+
 def test_subwords_decode_to_the_folded_words(spark):
     subwords = Subwords()
     decoder = tiktoken.Encoding("plain", pat_str=".", mergeable_ranks=subwords.ranks, special_tokens={})

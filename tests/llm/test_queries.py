@@ -67,8 +67,8 @@ def language_model_scores(rows, folder):
     held_out = {key: zlib.crc32(str(key).encode()) % 5 == 1 for key in texts}
     scores = frequency_scores_by_hand(texts.values(), [texts[key] for key in texts if not held_out[key]])
     assert_same_rows([row[:6] for row in rows], [(*own, *score) for own, score in zip(held_out.items(), scores)])
-    # Guessing evenly among the subwords would give -4.7.
-    assert -2.6 < mean(row.score / row.n_subwords for row in rows if row.held_out) < 0
+    # Guessing evenly among the subwords would give -4.7, and their frequencies alone -2.5.
+    assert -2.1 < mean(row.score / row.n_subwords for row in rows if row.held_out) < 0
 
 
 def curriculum_mix(rows, folder):
@@ -121,6 +121,12 @@ def test_a_query_passes_its_check(check, spark, test_data, concurrently):
     concurrently(lambda check: check(getattr(queries, check.__name__)(spark, str(folder)).collect(), folder))
 
 
+def test_the_language_model_beats_word_frequencies_on_held_out_documents(spark, test_data):
+    scored = queries.language_model_scores(spark, str(test_data / "sf0.1"))
+    by_attention, by_frequency = scored.where("held_out").groupBy().sum("score", "base_score").first()
+    assert by_frequency < by_attention < 0
+
+
 @pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.boilerplate_removal])
 def test_a_query_equals_its_sql(query, spark, test_data, concurrently):
     def check(query):
