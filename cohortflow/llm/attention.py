@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cohortflow.llm.arrays import ranges, starts_of
+from cohortflow.llm.arrays import piece_sums, ranges, starts_of
 from cohortflow.llm.subword_classes import Pairs, Vocabulary
 
 Weights = dict[str, np.ndarray]
@@ -49,11 +49,8 @@ def initial_weights(counts: np.ndarray, vocabulary: Vocabulary, pairs: Pairs, sh
     """Random weights under which the model predicts the subword frequencies, whatever the context."""
     random, width = np.random.default_rng(seed), shape.width
     mass = np.bincount(vocabulary.group, counts + 0.5, shape.classes)
-    # A pair starts out as its second symbol.
-    symbol_of_row = np.zeros(int(pairs.row.max()) + 1, np.int64)
-    symbol_of_row[pairs.row] = np.arange(len(pairs.row)) % vocabulary.symbols
     weights = {
-        "embedding": random.normal(0, 0.3, (vocabulary.symbols, width))[symbol_of_row],
+        "embedding": random.normal(0, 0.3, (vocabulary.symbols, width))[pairs.symbol],
         "position": random.normal(0, 0.3, (shape.context, width)),
         # With one head, the query and key projections act only through their product.
         "query_key": random.normal(0, 1 / width, (width, width)),
@@ -73,23 +70,32 @@ def _cell_numbers(rows: int, width: int) -> np.ndarray:
     return np.arange(rows * width).reshape(rows, width)
 
 
+@cache
+def _causal_mask(context: int, first: int) -> np.ndarray:
+    return np.tri(context, dtype=np.float32)[first:]
+
+
 class Forward:
-    """The model applied to windows of embedding rows. ``odds`` by class and place, over ``total``, predict."""
+    """The model applied to windows of embedding rows. ``odds`` by class and place, over ``total``, predict.
 
-    def __init__(self, weights: Weights, rows: np.ndarray) -> None:
+    The places before ``first`` are context only. Gradients need all places.
+    """
+
+    def __init__(self, weights: Weights, rows: np.ndarray, first: int = 0) -> None:
         self._weights, self._rows = weights, rows
         context, width = weights["position"].shape
         self._inputs = inputs = weights["embedding"].take(rows, axis=0)
         inputs += weights["position"]
+        asking = inputs[:, first:].reshape(-1, width)
         self._ones = np.ones((context, context), inputs.dtype)
         self._keys = np.ascontiguousarray(inputs.swapaxes(1, 2))
-        self._queries = (inputs.reshape(-1, width) @ weights["query_key"]).reshape(inputs.shape)
+        self._queries = (asking @ weights["query_key"]).reshape(len(rows), -1, width)
         self._attention = attention = _exponentiate(self._queries @ self._keys)
-        attention *= np.tril(self._ones)
+        attention *= _causal_mask(context, first)
         attention /= self._row_sums(attention)
         self._attended = (attention @ inputs).reshape(-1, width)
         self._hidden = self._attended @ weights["value"]
-        self._hidden += inputs.reshape(-1, width)
+        self._hidden += asking
         self.odds = weights["output"] @ self._hidden.T
         self.odds += weights["bias"]
         self.total = _exponentiate(self.odds).sum(axis=0)
@@ -151,51 +157,53 @@ def with_ends(subwords: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary,
 
 
 class _Step(NamedTuple):
-    """Some windows: the ``text`` of each and its embedding ``rows``; of the subwords next after those, the rest."""
+    """Windows of ``rows``, each of a ``text``; from place ``first``, the next ``groups`` and which are ``counted``."""
 
     text: np.ndarray
     rows: np.ndarray
+    first: int
     groups: np.ndarray
-    log_shares: np.ndarray
     counted: np.ndarray
 
 
 def _steps(
-    model: Model, subwords: np.ndarray, lengths: np.ndarray, overlap: int, random: np.random.Generator | None = None
+    model: Model, pairs: np.ndarray, lengths: np.ndarray, overlap: int, random: np.random.Generator | None = None
 ) -> Iterator[_Step]:
     """Cover texts with windows so that each subword, and each text's end, is counted exactly once.
 
-    A text's last window may run on into the next text, which the causal mask keeps from mattering.
+    ``pairs`` are those of the texts' stream, which has a whole window of ends at the back. A text's
+    last window may run on into the next text, which the causal mask keeps from mattering.
     """
-    context, vocabulary = model.shape.context, model.vocabulary
-    stream = with_ends(subwords, lengths, vocabulary, context)
-    pairs, targets = vocabulary.pairs_in(stream), stream[1:]
-    log_shares = model.pairs.log_share.take(pairs[1:]) + vocabulary.log_share.take(targets)
-    by_place = (model.pairs.row.take(pairs), vocabulary.group.take(targets), log_shares)
-    windows = [np.lib.stride_tricks.sliding_window_view(values, context) for values in by_place]
-
+    context = model.shape.context
     stride, to_predict = context - overlap, lengths + 1
     per_text = np.maximum(-(-(to_predict - overlap) // stride), 1)
     text = np.repeat(np.arange(len(lengths)), per_text)
     skipped = ranges(np.zeros_like(per_text), per_text) * stride
     starts, remaining = starts_of(to_predict)[text] + skipped, to_predict[text] - skipped
 
+    windows = np.lib.stride_tricks.sliding_window_view(model.pairs.row.take(pairs), context + 1)
     # Row n has its first n places set.
     leading = np.tri(context + 1, context, -1, bool)
-    order = np.arange(len(text)) if random is None else random.permutation(len(text))
     per_step = max(_STEP_SUBWORDS // context, 1)
-    for first in range(0, len(order), per_step):
-        some = order[first : first + per_step]
-        counted = leading.take(remaining[some], 0, mode="clip") & ~leading.take((skipped[some] > 0) * overlap, 0)
-        yield _Step(text[some], *(values[starts[some]] for values in windows), counted)
+    for first in sorted({0, overlap}):
+        order = np.flatnonzero((skipped > 0) * overlap == first)
+        if random:
+            random.shuffle(order)
+        for done in range(0, len(order), per_step):
+            some = order[done : done + per_step]
+            rows, counted = windows[starts[some]], leading.take(remaining[some], 0, mode="clip")[:, first:]
+            yield _Step(text[some], rows[:, :-1], first, model.pairs.group.take(rows[:, first + 1 :]), counted)
 
 
 def log10_probabilities(model: Model, subwords: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The probability of each text and its end, given the texts' subword ids end to end."""
-    totals = np.zeros(len(lengths))
-    for step in _steps(model, subwords, lengths, model.shape.overlap):
-        of_class = Forward(model.weights, step.rows).log_probabilities(step.groups)
-        np.add.at(totals, step.text, ((of_class + step.log_shares) * step.counted).sum(axis=1))
+    stream = with_ends(subwords, lengths, model.vocabulary, model.shape.context)
+    pairs, predicted = model.vocabulary.pairs_in(stream), slice(1, len(subwords) + len(lengths) + 1)
+    in_class = model.pairs.log_share.take(pairs[predicted]) + model.vocabulary.log_share.take(stream[predicted])
+    totals = piece_sums(in_class, lengths + 1)
+    for step in _steps(model, pairs, lengths, model.shape.overlap):
+        of_class = Forward(model.weights, step.rows, step.first).log_probabilities(step.groups)
+        np.add.at(totals, step.text, (of_class * step.counted).sum(axis=1, dtype=totals.dtype))
     return totals / np.log(10)
 
 
@@ -208,7 +216,9 @@ class Learner:
         self._squares, self._steps = {name: np.zeros_like(values) for name, values in self.weights.items()}, 0
 
     def learn(self, subwords: np.ndarray, lengths: np.ndarray) -> None:
-        for step in _steps(self._model, subwords, lengths, 0, self._random):
+        model = self._model
+        pairs = model.vocabulary.pairs_in(with_ends(subwords, lengths, model.vocabulary, model.shape.context))
+        for step in _steps(model, pairs, lengths, 0, self._random):
             gradients = Forward(self.weights, step.rows).gradients(step.groups, step.counted)
             self._steps += 1
             newest, rate = max(1 / self._steps, 0.01), self._rate * min(_STEADY_STEPS / self._steps, 1) ** 0.5

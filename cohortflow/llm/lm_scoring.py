@@ -7,7 +7,7 @@ subwords and of pairs of symbols, and the averaged weights, are collected; the m
 """
 
 import base64
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,9 @@ from cohortflow.sources.scratch import materialize
 # that have drifted apart from a random start average badly.
 _ROUNDS = ((1, 0.03), (3, 0.03), (12, 0.02), (16, 0.008))
 _LOTS = sum(lots for lots, _ in _ROUNDS)
+# Vectors are shuffled in slices of this many numbers, one row each.
+_SLICE = 512
+_SLICES = "start long, values binary"
 
 
 class Subwords:
@@ -61,15 +64,23 @@ class Subwords:
 def _sum_vectors(encoded: DataFrame, vector_of_task: Callable[[Iterator], np.ndarray], length: int) -> np.ndarray:
     """The sum over all tasks of a vector of ``length`` numbers that each makes from its batches of texts."""
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = vector_of_task(batch["subwords"] for batch in batches)
-        cells = np.flatnonzero(vector)
-        yield pa.record_batch({"cell": cells, "value": vector[cells]})
+    def sliced(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
+        starts = np.arange(0, length, _SLICE)
+        is_used = np.logical_or.reduceat(vector != 0, starts)
+        yield pa.record_batch({"start": starts, "values": pack(vector, starts)}).filter(is_used)
 
-    cells = encoded.select("subwords").mapInArrow(emit, "cell long, value double")
-    summed, total = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow(), np.zeros(length)
-    total[summed["cell"].to_numpy()] = summed["value"].to_numpy()
-    return total
+    def added(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(length)
+        for batch in batches:
+            for start, values in zip(batch["start"].to_pylist(), batch["values"].to_numpy(zero_copy_only=False)):
+                total[start : start + _SLICE] += np.frombuffer(values)
+        return total
+
+    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return sliced(vector_of_task(batch["subwords"] for batch in batches))
+
+    terms = encoded.select("subwords").mapInArrow(of_texts, _SLICES).repartition("start")
+    return added(terms.mapInArrow(lambda batches: sliced(added(batches)), _SLICES).toArrow().to_batches())
 
 
 def _count_subwords(encoded: DataFrame, size: int, dtype: np.dtype) -> np.ndarray:

@@ -38,10 +38,15 @@ class Vocabulary(NamedTuple):
 
 
 class Pairs(NamedTuple):
-    """For each pair of symbols, the ``row`` that embeds the second, and the second's ``log_share`` of its class."""
+    """For each pair of symbols, the ``row`` that embeds the second, and the second's ``log_share`` of its class.
+
+    For each embedding row, the ``symbol`` that it stands for and that symbol's ``group``.
+    """
 
     row: np.ndarray
     log_share: np.ndarray
+    symbol: np.ndarray
+    group: np.ndarray
 
 
 def build_vocabulary(counts: np.ndarray, starts_word: np.ndarray, classes: int, own_symbols: int) -> Vocabulary:
@@ -81,4 +86,5 @@ def build_pairs(pair_counts: np.ndarray, counts: np.ndarray, vocabulary: Vocabul
     group = np.arange(symbols)
     group[vocabulary.symbol] = vocabulary.group
     of_class = (smoothed @ np.eye(group.max() + 1)[group])[:, group]
-    return Pairs(row, np.log(smoothed / of_class).astype(np.float32).ravel())
+    embedded = np.append(np.arange(symbols), second[own])
+    return Pairs(row, np.log(smoothed / of_class).astype(np.float32).ravel(), embedded, group[embedded])

@@ -42,7 +42,7 @@ def model():
 
 def next_subword_by_hand(model, earlier, window_start):
     weights, (symbol, group, log_share) = model.weights, model.vocabulary
-    row, after = (table.reshape(model.vocabulary.symbols, -1) for table in model.pairs)
+    row, after = (table.reshape(model.vocabulary.symbols, -1) for table in (model.pairs.row, model.pairs.log_share))
     context = row[symbol[[END, *earlier[:-1]]], symbol[earlier]][window_start:]
     log_share = log_share + after[symbol[earlier[-1]], symbol]
     inputs = weights["embedding"][context] + weights["position"][: len(context)]
