@@ -3,13 +3,14 @@
 Each block of text earns points for its length and its commas and passes them up, in falling shares,
 to the elements around it. An element's score is then cut by the share of its text that lies in links.
 The best element is kept, with those of its siblings that look like more of the same article. What is
-marked as page furniture, by tag, role or name, earns nothing and is left out wherever it stands.
+marked as page furniture, by tag, role, name or heading, earns nothing and is left out wherever it stands.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -41,12 +42,23 @@ _CLOSES["tr"] = {"td", "th", "tr"}
 # Words of a class, id or role that mark page furniture, and those that mark the article.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment
-    comments commentlist complementary consent contentinfo cookie cookies dialog disclaimer discussion footer gdpr
+    comments complementary consent contentinfo cookie cookies dialog disclaimer discussion disqus footer gdpr
     header masthead menu menubar modal nav navbar navigation newsletter notice overlay pager pagination paywall
     popup promo recommended related replies reply respond responses share sharing sidebar signup social sponsor
     sponsored subscribe toolbar widget""".split()
 )
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+# Those that still mark it when run together with another word, as in cookiebar or topnav.
+_FURNITURE_STEM = re.compile(
+    "^(?:ads(?=by|ense)|advert|comment(?!a)|cookie|newsletter|sidebar)|(?:banner|comments|footer|menu|nav|sidebar)$"
+)
+_STORY_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _STORY_WORDS | frozenset("body content main text".split())
+# Headings that open a section of reader comments or of teasers.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*(?:(?:readers?'? |user )?(?:comments?|replies)|(?<=\d )responses?|(?:add|leave|post) a (?:comment|reply)"
+    r"|related (?:articles|posts|stories))[\W\d]*",
+    re.I,
+)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+"[^"]*"|=\s*+'[^']*'|[^>])*+)>?""", re.S
@@ -75,6 +87,9 @@ class _Element:
     article: "_Element | None" = None
     container: "_Element | None" = None
     holds_headline: bool = False
+    has_furniture_heading: bool = False
+    has_text: bool = False
+    holds_column_title: bool = False
     is_furniture: bool = False
     is_kept: bool = False
     holds_sentence: bool = False
@@ -86,6 +101,11 @@ class _Element:
         self.article = self if self.tag == "article" else self.parent and self.parent.article
         self.container = self.parent.container if self.tag in _PARAGRAPHS or self.tag in _ARRANGEMENTS else self
 
+    def is_story(self) -> bool:
+        """Whether the page says that this is its main content, or a part of that."""
+        is_named = self.tag not in ("html", "body") and not self.names.isdisjoint(_STORY_WORDS)
+        return is_named or self.tag in ("article", "main")
+
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
@@ -112,12 +132,18 @@ def _pieces(html: str) -> Iterator[tuple[str, str, bool, str]]:
     yield html[at:], "html", True, ""
 
 
+@lru_cache(maxsize=1024)
+def _stem(word: str) -> str:
+    found = _FURNITURE_STEM.search(word := word.lower())
+    return found[0] if found else word
+
+
 def _new_element(tag: str, markup: str, parent: _Element) -> _Element:
     element = _Element(tag, parent)
     if markup:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
         named = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        element.names = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", named))))
+        element.names = frozenset(map(_stem, _NAME_WORD.findall(_DESCRIPTION.sub("", named))))
         unseen = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         element.is_hidden = unseen or bool(_INVISIBLE.search(attributes.get("style", "")))
     return element
@@ -128,9 +154,15 @@ def _is_marked_furniture(element: _Element) -> bool:
     around = element.parent.article
     if element.is_hidden or element.tag == "article" and around and around.holds_headline:
         return True
-    # The header of an article holds its headline, and a heading's id only repeats its words.
+    if element.has_furniture_heading and not element.holds_headline:
+        return True
+    # A heading's id only repeats its words.
     marks = {element.tag} & _FURNITURE | (set() if element.tag in _HEADINGS else element.names & _FURNITURE_WORDS)
-    return bool(marks - {"header"} if element.article and element.holds_headline else marks)
+    if marks != {"header"}:
+        return bool(marks)
+    # Unlike that of the page, the header of a story or of a table is part of the text.
+    heads_story = element.holds_headline and (element.article or element.is_story() or element.parent.is_story())
+    return not heads_story and element.tag not in ("thead", "th") and not element.holds_column_title
 
 
 class _Tree:
@@ -158,12 +190,15 @@ class _Tree:
             return
         if self._muted_depth:
             self._muted_depth += (tag == self._muted) * (-1 if is_end else 1)
-        elif not is_end and _is_marked_furniture(_new_element(tag, attributes, self._open[-1])):
+        elif is_end or tag == "span" and self._open_tags["pre"]:
+            # In a listing, a span named comment is highlighted code.
+            return
+        elif _is_marked_furniture(_new_element(tag, attributes, self._open[-1])):
             self._muted, self._muted_depth, self._muted_in = tag, 1, self._open[-1]
 
     def _block_tag(self, tag: str, is_end: bool, attributes: str) -> None:
         if text := " ".join("".join(self._text).split()):
-            self.blocks.append(_Block(self._open[-1], text, min(self._link_chars, len(text))))
+            self._add_block(text)
         self._text, self._link_chars = [], 0
         if is_end:
             while self._open_tags[tag] and self._close() != tag:
@@ -175,6 +210,15 @@ class _Tree:
             self._open.append(self.elements[-1])
             self._open_tags[tag] += 1
 
+    def _add_block(self, text: str) -> None:
+        element = self._open[-1]
+        self.blocks.append(_Block(element, text, min(self._link_chars, len(text))))
+        # A heading speaks for the elements whose first text it is, unless it is the first of the whole page.
+        opens_furniture = len(self.blocks) > 1 and element.tag in _HEADINGS and bool(_FURNITURE_HEADING.fullmatch(text))
+        while element and not element.has_text:
+            element.has_text, element.has_furniture_heading = True, opens_furniture
+            element = element.parent
+
     def _close(self) -> str:
         closed = self._open.pop()
         self._open_tags[closed.tag] -= 1
@@ -195,6 +239,7 @@ def _tally(elements: list[_Element], blocks: list[_Block]) -> None:
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
+        element.parent.holds_column_title |= element.tag == "th"
         element.parent.holds_sentence |= element.holds_sentence
         element.parent.holds_headline |= element.holds_headline or element.tag in ("h1", "main")
 
@@ -224,13 +269,29 @@ def _continues(sibling: _Element, best: _Element, best_points: float) -> bool:
     """Whether a sibling of the best element is more of the same article."""
     if sibling.link_density() >= 0.25:
         return False
-    is_twin = bool(best.names) and (sibling.tag, sibling.names) == (best.tag, best.names)
+    is_twin = (bool(best.names) or best.tag == "section") and (sibling.tag, sibling.names) == (best.tag, best.names)
     if best.tag in ("article", "main"):
         return is_twin or sibling.tag == "h1" and not best.holds_headline
     is_prose = sibling.tag in _HEADINGS or sibling.container is not sibling and sibling.holds_sentence
     return is_twin or is_prose or sibling.score() >= max(10, _SIBLING_SHARE * best_points)
 
 
+def _whole_story(best: _Element, blocks: list[_Block]) -> _Element:
+    """The article around the best element, or else the story that joins it to its headline, or else itself."""
+    if best.article:
+        return best.article
+    headed = set()
+    for block in blocks:
+        element = block.element if block.element.tag == "h1" else None
+        while element and element not in headed:
+            headed.add(element)
+            element = element.parent
+    around = best
+    while around and around not in headed:
+        around = around.parent
+    return around if around and around.is_story() else best
+
+
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, one per line, each with its white space collapsed."""
     tree = _Tree(html)
@@ -243,7 +304,7 @@ def main_text(html: str) -> str:
     best = max(headlined or elements, key=_Element.score)
     if not best.score():
         return ""
-    best_points, best = best.points, best.article or best
+    best_points, best = best.points, _whole_story(best, blocks)
     while best.parent and best.parent.chars == best.chars and best.tag not in ("article", "main"):
         best = best.parent
 

@@ -27,6 +27,9 @@ CHATTER = f"<p>{NOISE}</p>" * 9
         f"<title>{NOISE}</title><script>a='</p><p>{NOISE}'</SCRIPT><!-- <p>{NOISE} -->{STORY}<style>{NOISE}",
         f"<div>{STORY}<p hidden>{NOISE}<p style='display: none'>{NOISE}<p><button>Share <b>this</b></button></div>",
         f"<main><article>{STORY}</article><section><h3>Replies</h3>{f'<article><p>{NOISE}</article>' * 9}</section>",
+        f"<div>{STORY}</div><div><div><h3>12 comments</h3></div><div>{CHATTER}</div></div>",
+        f"<article>{STORY}<section><h2>Comments (9)</h2>{CHATTER}</section><div><h4>Related posts</h4>{NOISE}</div>",
+        f"<div id=topnav>{CHATTER}</div><div>{STORY}<p class=cookiebar>{NOISE}<div id=commentlist>{CHATTER}</div>",
     ],
 )
 def test_only_the_article_is_kept(page):
@@ -42,6 +45,29 @@ def test_all_blocks_of_the_article_are_kept_in_order_however_short():
     assert main_text(page).split("\n") == expected
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class=post><div class=post-header><h1>Title</h1></div><div class=post-body>{}<p>Last</div></div>",
+        "<header><h1>Site</h1></header><main><header><h1>Title</h1></header><div>{}</div><p>Last</main>",
+        "<main><h1>Title</h1><div><div>{}</div></div><ul><li>Last</ul></main><div>All rights reserved</div>",
+        "<div><h1>Title</h1><section>{}</section><section><p>Last</section></div>",
+        "<body class=single-post><h1>Title</h1><div class=text>{}<p>Last</div><div>All rights reserved</div>",
+    ],
+)
+def test_the_headline_and_a_short_ending_stay_with_a_long_body(page):
+    assert main_text(page.format(STORY * 9)).split("\n") == ["Title", *[FIRST, SECOND] * 9, "Last"]
+
+
+def test_parts_of_an_article_that_only_sound_like_furniture_stay():
+    page = (
+        f"<article><h1>Comments</h1>{STORY}<pre>x = 1 <span class='token comment'># one</span></pre>"
+        "<table><tr class=header><th>Year<tr><td>2020</table><div class=commentary><h2>Comments on style</h2>Be brief"
+    )
+    expected = ["Comments", FIRST, SECOND, "x = 1 # one", "Year", "2020", "Comments on style", "Be brief"]
+    assert main_text(page).split("\n") == expected
+
+
 def test_articles_inside_the_headlined_one_are_comments():
     assert main_text(f"<article><h1>Title</h1><p>Brief.<section><article>{CHATTER}</article>") == "Title\nBrief."
 
