@@ -1,7 +1,8 @@
 """What each mortgage's holders did in its first three months.
 
 ``join_activity`` does the one expensive join of the library. Monthly engagement, funnel
-stages and milestones are all projections of its result.
+stages and milestones are all projections of its result. Reports that need nothing from outside
+the three months use ``join_window_activity``, whose result doesn't grow with the age of the log.
 """
 
 from collections.abc import Sequence
@@ -11,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.aliases import highest_stage, holds, is_kind, kind_mask, stage_label
-from cohortflow.functions.dates import month_number, month_start
+from cohortflow.functions.dates import month_number, month_start, window_months
 from cohortflow.functions.rates import flag
-from cohortflow.operators.attribution import complete_links, route_facts
+from cohortflow.operators.attribution import complete_links, holders, route_facts
 from cohortflow.operators.cohorts import assign_cohorts, first_emails
+from cohortflow.operators.skew import salted_join
 from cohortflow.operators.staging import Book, consumer_actions
 from cohortflow.rules import INTENT, STAGE_CODES, STAGES, WINDOW_MONTHS, RuleSet
 
@@ -68,6 +70,27 @@ def join_activity(
     return assign_cohorts(mortgages, emails, how).join(activity, "mortgage_id", "left")
 
 
+def join_window_activity(
+    mortgages: DataFrame, applicants: DataFrame, emails: DataFrame, months: DataFrame
+) -> DataFrame:
+    """``join_activity`` without ``first_intent_date``. A link meets only the months of its own window."""
+    links = complete_links(applicants)
+    windows = holders(emails, links).withColumn("event_month", F.explode(window_months("first_email_date")))
+    activity = (
+        salted_join(windows, months, "consumer_id", like=links, also=["event_month"])
+        .withColumn("month_number", month_number("first_email_date", "event_month"))
+        .groupBy("mortgage_id")
+        .agg(*kinds_by_month())
+    )
+    return assign_cohorts(mortgages, emails, "inner").join(activity, "mortgage_id", "left")
+
+
+def window_activity(book: Book, kinds: Sequence[str]) -> DataFrame:
+    """``join_window_activity`` for a book, reading only the events of the given ``kinds``."""
+    emails, months = first_emails(book.events), consumer_months(book.events, kinds)
+    return join_window_activity(book.mortgages, book.applicants, emails, months)
+
+
 def mortgage_activity(book: Book, kinds: Sequence[str], emailed_only: bool = True) -> DataFrame:
     """``join_activity`` for a book, reading only the events of the given ``kinds``."""
     emails, months = first_emails(book.events), consumer_months(book.events, kinds)
@@ -115,9 +138,15 @@ def with_milestones(mortgages: DataFrame) -> DataFrame:
     )
 
 
-def engaged_cohort(book: Book) -> DataFrame:
-    """The emailed mortgages with their engagement flags under the book's rules."""
-    return with_engagement(mortgage_activity(book, (*book.rules.engagement, INTENT)), book.rules)
+def engaged_cohort(book: Book, also: Sequence[str] = ()) -> DataFrame:
+    """The emailed mortgages with their engagement flags under the book's rules. The masks hold ``also`` too."""
+    activity = mortgage_activity if book.rules.intent_any_time else window_activity
+    return with_engagement(activity(book, (*book.rules.engagement, INTENT, *also)), book.rules)
+
+
+def funnel_cohort(book: Book) -> DataFrame:
+    """``engaged_cohort`` with the funnel stages: all of ``mortgage_facts`` but the milestones."""
+    return with_highest_stage(engaged_cohort(book, STAGES).withColumns(reached_stages()))
 
 
 def with_facts(activity: DataFrame, rules: RuleSet) -> DataFrame:
@@ -137,7 +166,7 @@ def engagement_spine(facts: DataFrame) -> DataFrame:
 
 
 def engagement_funnel(facts: DataFrame) -> DataFrame:
-    """The funnel columns of ``mortgage_facts``.
+    """The funnel columns of ``mortgage_facts`` or ``funnel_cohort``.
 
     ``reached_email_sent`` goes through the holders like any other stage, so it is 0 for an
     emailed mortgage that has no applicant.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators import changes
 from cohortflow.operators.cohorts import earliest_of, first_emails, in_state
-from cohortflow.operators.engagement import consumer_months, join_activity, with_engagement
+from cohortflow.operators.engagement import consumer_months, join_window_activity, with_engagement
 from cohortflow.operators.marts import LENDER_COHORT
 from cohortflow.operators.reshape import stack, union_all
 from cohortflow.operators.staging import stage, stage_applicants, stage_events, stage_mortgages
@@ -39,7 +39,7 @@ def explain(
         (mortgages, applicants, all_emails, all_intents),
     ]
     cohorts = union_all(
-        with_engagement(join_activity(*tables), MODELS).withColumn("version", F.lit(number))
+        with_engagement(join_window_activity(*tables), MODELS).withColumn("version", F.lit(number))
         for number, tables in enumerate(versions)
     )
 

@@ -20,6 +20,7 @@ from cohortflow.operators.engagement import (
     engaged_by_month,
     mortgage_activity,
     reached_stages,
+    window_activity,
     with_highest_stage,
     with_milestones,
 )
@@ -65,7 +66,7 @@ def funnel_signals(book: Book, emailed_only: bool = True) -> DataFrame:
 def timing_flags(book: Book) -> DataFrame:
     """Per emailed mortgage, whether there was engagement short of intent in each of months 1 to 3."""
     flags = engaged_by_month(SIGNALS.engagement, TIMING_FLAGS)
-    return mortgage_activity(book, SIGNALS.engagement).withColumns(flags).select("mortgage_id", *flags)
+    return window_activity(book, SIGNALS.engagement).withColumns(flags).select("mortgage_id", *flags)
 
 
 def with_primary_consumer(mortgages: DataFrame, applicants: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from cohortflow.operators.engagement import (
     engaged_cohort,
     engagement_funnel,
     engagement_spine,
+    funnel_cohort,
     mortgage_detail,
     mortgage_facts,
 )
@@ -93,7 +94,7 @@ def int_engagement_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def int_engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per emailed mortgage, the stages its holders reached in months 1 to 3, and the highest."""
-    return engagement_funnel(mortgage_facts(read_book(spark, data_dir)))
+    return engagement_funnel(funnel_cohort(read_book(spark, data_dir)))
 
 
 def mart_mortgage_detail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,11 +105,11 @@ def mart_mortgage_detail(spark: SparkSession, data_dir: str, output: str | None
 
 def mart_cohort_engagement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish engagement, funnel and outcome figures per lender and cohort month."""
-    mart = cohort_engagement(mortgage_facts(read_book(spark, data_dir)))
+    mart = cohort_engagement(funnel_cohort(read_book(spark, data_dir)))
     return Warehouse(spark, output).publish("mart_cohort_engagement", mart)
 
 
 def mart_cohort_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the same figures per cohort month over all lenders, for following trends."""
-    mart = cohort_summary(mortgage_facts(read_book(spark, data_dir)))
+    mart = cohort_summary(funnel_cohort(read_book(spark, data_dir)))
     return Warehouse(spark, output).publish("mart_cohort_summary", mart)

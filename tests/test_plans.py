@@ -9,7 +9,7 @@ from cohortflow.operators.changes import unseen_events
 from cohortflow.operators.checks import run_checks
 from cohortflow.operators.funnel import actions_in_windows
 from cohortflow.operators.lookup import possibly_among
-from cohortflow.plans import attribution, profiles, quality, reports, study
+from cohortflow.plans import attribution, layers, profiles, quality, reports, study
 from cohortflow.plans.inputs import read_book, read_events
 from cohortflow.sources.csv_lines import parse_lines, read_delivery
 from cohortflow.sources.extracts import read_table
@@ -96,6 +96,12 @@ def test_events_meet_only_the_links_whose_window_holds_their_month(strained, awk
     assert re.search(r"Left keys \[4\]: \[consumer_id#\d+L, event_month#", plan)
 
 
+@pytest.mark.parametrize("query", [reports.cohort_report, study.timing_flags, layers.int_engagement_funnel])
+def test_links_meet_only_the_months_of_their_window(query, strained, awkward_dir, capsys):
+    plan = plan_of(query(strained, awkward_dir), capsys)
+    assert re.search(r"Left keys \[3\]: \[consumer_id#\d+L, event_month#", plan)
+
+
 @pytest.fixture(scope="module")
 def landlord_dir(tmp_path_factory):
     """One consumer with 60 mortgages, all first emailed in January 2025, and a click on each of 1,000 days."""
