@@ -22,12 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm.arrays import run_starts
-from cohortflow.llm.frames import Store, let
+from cohortflow.llm.frames import Store, let, shuffle_partitions
 from cohortflow.operators.reshape import union_all
 
 PIVOTS = 8
 LEAF_MEMBERS = 32
-# A task compares two blocks of about this load. A member's load is its elements, plus a fixed
+# A task compares two blocks of at most about this load. A member's load is its elements, plus a fixed
 # part for its row of the comparison.
 BLOCK_LOAD = 1_000_000
 _MEMBER_LOAD = 1_000
@@ -128,11 +128,21 @@ def _tiles(members: DataFrame, sizes: DataFrame, block_load: int, store: Store)
     )
 
 
+def _fair_load(sizes: DataFrame) -> int:
+    """The load of two blocks whose comparison is one shuffle partition's share of all the regions' pairs."""
+    work = sizes.where(F.col("members") > 1).agg(F.sum(F.pow("load", 2) / 2)).first()[0] or 0
+    return int((work / shuffle_partitions(sizes.sparkSession)) ** 0.5)
+
+
 def partition(
     members: DataFrame, radius: float, store: Store, leaf_members: int = LEAF_MEMBERS, block_load: int = BLOCK_LOAD
 ) -> DataFrame:
-    """Split the regions level by level, and deal the final ones into tiles of bounded load."""
+    """Split the regions level by level, and deal the final ones into tiles of bounded load.
+
+    A region that holds much of the work is cut finer than memory requires, so that all tasks share it.
+    """
     tiles, sizes = [], store(_sizes(members, "region"))
+    block_load = min(block_load, max(_fair_load(sizes), leaf_members * _MEMBER_LOAD))
     for depth in count():
         sizes = sizes.where(F.col("members") > 1)
         crowded = sizes.where(F.col("members") > leaf_members)

@@ -89,6 +89,19 @@ def test_a_mass_of_near_copies_is_linked_without_comparing_its_pairs(spark, monk
     assert max(tiled) < 4_000
 
 
+@pytest.mark.parametrize(("partitions", "most_members"), [(8, 400), (50, 170)])
+def test_a_region_that_no_pivot_splits_is_shared_among_all_partitions(partitions, most_members, spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    # 600 sets, all equally far apart, and light enough to fit in one task.
+    elements = "concat(sequence(0L, 8L), array(-id - 1)) AS elements"
+    members = session.range(600).selectExpr("'all' region", "id node", "1L weight", elements, "array(id) marks")
+    with working_tables(session) as store:
+        tiles = partition(store(members), 0.2, store).groupBy("tile").count().collect()
+    assert len(tiles) >= partitions
+    assert max(size for _, size in tiles) <= most_members
+
+
 def test_the_lowest_id_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [(5, text, "a"), *[(3, text + " more", "b")] * 2, (None, text, "c"), (8, prose(2, 9), "d")]
