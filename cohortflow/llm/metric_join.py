@@ -31,6 +31,8 @@ LEAF_MEMBERS = 32
 # part for its row of the comparison.
 BLOCK_LOAD = 1_000_000
 _MEMBER_LOAD = 1_000
+# Hashing deals tiles unevenly, which evens out when each partition gets several.
+_TILES_PER_PARTITION = 4
 # A split must leave at most this share of a region's pairs.
 _WORTHWHILE = 0.75
 _MATRIX_CELLS = 2**22
@@ -129,9 +131,9 @@ def _tiles(members: DataFrame, sizes: DataFrame, block_load: int, store: Store)
 
 
 def _fair_load(sizes: DataFrame) -> int:
-    """The load of two blocks whose comparison is one shuffle partition's share of all the regions' pairs."""
+    """The load of two blocks whose comparison is one tile's share of all the regions' pairs."""
     work = sizes.where(F.col("members") > 1).agg(F.sum(F.pow("load", 2) / 2)).first()[0] or 0
-    return int((work / shuffle_partitions(sizes.sparkSession)) ** 0.5)
+    return int((work / shuffle_partitions(sizes.sparkSession) / _TILES_PER_PARTITION) ** 0.5)
 
 
 def partition(

@@ -89,7 +89,7 @@ def test_a_mass_of_near_copies_is_linked_without_comparing_its_pairs(spark, monk
     assert max(tiled) < 4_000
 
 
-@pytest.mark.parametrize(("partitions", "most_members"), [(8, 400), (50, 170)])
+@pytest.mark.parametrize(("partitions", "most_members"), [(8, 200), (50, 100)])
 def test_a_region_that_no_pivot_splits_is_shared_among_all_partitions(partitions, most_members, spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", partitions)
