@@ -46,6 +46,8 @@ _FURNITURE_WORDS = frozenset(
     header masthead menu menubar modal nav navbar navigation newsletter notice overlay pager pagination paywall
     popup promo recommended related replies reply respond responses share sharing sidebar signup social sponsor
     sponsored subscribe toolbar widget""".split()
+    # Adverts and comments in German, French and Spanish.
+    + "werbung kommentare publicite commentaires publicidad comentarios".split()
 )
 # Those that still mark it when run together with another word, as in cookiebar or topnav.
 _FURNITURE_STEM = re.compile(
@@ -53,10 +55,13 @@ _FURNITURE_STEM = re.compile(
 )
 _STORY_WORDS = frozenset("article entry post story".split())
 _ARTICLE_WORDS = _STORY_WORDS | frozenset("body content main text".split())
-# Headings that open a section of reader comments or of teasers.
+# Headings that open a section of reader comments or of teasers, in English, German, French and Spanish.
 _FURNITURE_HEADING = re.compile(
     r"[\W\d]*(?:(?:readers?'? |user )?(?:comments?|replies)|(?<=\d )responses?|(?:add|leave|post) a (?:comment|reply)"
-    r"|related (?:articles|posts|stories))[\W\d]*",
+    r"|related (?:articles|posts|stories)"
+    r"|(?:leser)?kommentare|(?<=\d )kommentar|(?:schreibe|hinterlasse) einen kommentar|ähnliche (?:artikel|beiträge)"
+    r"|commentaires|(?<=\d )commentaire|laisser un commentaire|articles (?:connexes|similaires)"
+    r"|comentarios|(?<=\d )comentario|dejar? un comentario|artículos relacionados)[\W\d]*",
     re.I,
 )
 
@@ -75,6 +80,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 25
 _SIBLING_SHARE = 0.2
+_SIBLING_LINKS = 0.25
 
 
 @dataclass(eq=False)
@@ -89,6 +95,9 @@ class _Element:
     holds_headline: bool = False
     has_furniture_heading: bool = False
     has_text: bool = False
+    has_prose: bool = False
+    # Where it is a section that no tag marks, the tag of the heading that opened it.
+    implied_by: str = ""
     holds_column_title: bool = False
     is_furniture: bool = False
     is_kept: bool = False
@@ -119,6 +128,9 @@ class _Block(NamedTuple):
     text: str
     link_chars: int
 
+    def is_sentence(self) -> bool:
+        return len(self.text) > 80 or self.text[-1] in ".!?。"
+
 
 def _pieces(html: str) -> Iterator[tuple[str, str, bool, str]]:
     """The text before each tag, the tag's name, whether it is an end tag, and its attributes."""
@@ -201,23 +213,40 @@ class _Tree:
             self._add_block(text)
         self._text, self._link_chars = [], 0
         if is_end:
-            while self._open_tags[tag] and self._close() != tag:
-                pass
+            self._end(tag)
         elif tag not in _VOID:
             while self._open[-1].tag == "p" or self._open[-1].tag in _CLOSES.get(tag, ()):
                 self._close()
-            self.elements.append(_new_element(tag, attributes, self._open[-1]))
-            self._open.append(self.elements[-1])
-            self._open_tags[tag] += 1
+            if tag in _HEADINGS and tag <= self._open[-1].implied_by:
+                self._close()
+            self._begin(_new_element(tag, attributes, self._open[-1]))
+
+    def _begin(self, element: _Element) -> None:
+        self.elements.append(element)
+        self._open.append(element)
+        self._open_tags[element.tag] += 1
+
+    def _end(self, tag: str) -> None:
+        """Close an element. A furniture heading after prose heads all that follows, up to a heading as high."""
+        innermost = self._open[-1]
+        while self._open_tags[tag] and self._close() != tag:
+            pass
+        if innermost.tag == tag in _HEADINGS and innermost.has_furniture_heading and innermost.parent.has_prose:
+            self._begin(_Element("", innermost.parent, has_furniture_heading=True, has_text=True, implied_by=tag))
 
     def _add_block(self, text: str) -> None:
         element = self._open[-1]
-        self.blocks.append(_Block(element, text, min(self._link_chars, len(text))))
+        self.blocks.append(block := _Block(element, text, min(self._link_chars, len(text))))
         # A heading speaks for the elements whose first text it is, unless it is the first of the whole page.
         opens_furniture = len(self.blocks) > 1 and element.tag in _HEADINGS and bool(_FURNITURE_HEADING.fullmatch(text))
         while element and not element.has_text:
             element.has_text, element.has_furniture_heading = True, opens_furniture
             element = element.parent
+        element = block.element if block.is_sentence() and block.element.tag not in _HEADINGS else None
+        while element and not element.has_prose:
+            element.has_prose = True
+            # A notice or a standfirst in a header is no sign that the story has begun.
+            element = None if element.tag in _FURNITURE or element.names & _FURNITURE_WORDS else element.parent
 
     def _close(self) -> str:
         closed = self._open.pop()
@@ -235,7 +264,7 @@ def _tally(elements: list[_Element], blocks: list[_Block]) -> None:
     for block in blocks:
         block.element.chars += len(block.text)
         block.element.link_chars += block.link_chars
-        block.element.holds_sentence |= len(block.text) > 80 or block.text[-1] in ".!?。"
+        block.element.holds_sentence |= block.is_sentence()
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
@@ -267,8 +296,6 @@ def _award_points(block: _Block) -> None:
 
 def _continues(sibling: _Element, best: _Element, best_points: float) -> bool:
     """Whether a sibling of the best element is more of the same article."""
-    if sibling.link_density() >= 0.25:
-        return False
     is_twin = (bool(best.names) or best.tag == "section") and (sibling.tag, sibling.names) == (best.tag, best.names)
     if best.tag in ("article", "main"):
         return is_twin or sibling.tag == "h1" and not best.holds_headline
@@ -276,6 +303,16 @@ def _continues(sibling: _Element, best: _Element, best_points: float) -> bool:
     return is_twin or is_prose or sibling.score() >= max(10, _SIBLING_SHARE * best_points)
 
 
+def _with_siblings(best: _Element, best_points: float, elements: list[_Element]) -> list[_Element]:
+    """The best element, the siblings that continue it, and plain ones between those, however short."""
+    beside = (element for element in elements if element.parent is best.parent)
+    siblings = [element for element in beside if element is best or element.link_density() < _SIBLING_LINKS]
+    sure = {at for at, sibling in enumerate(siblings) if sibling is best or _continues(sibling, best, best_points)}
+    is_delimited = best.tag in ("article", "main")
+    spanned = range(min(sure), max(sure) + 1)
+    return [siblings[at] for at in spanned if at in sure or not is_delimited and not siblings[at].names]
+
+
 def _whole_story(best: _Element, blocks: list[_Block]) -> _Element:
     """The article around the best element, or else the story that joins it to its headline, or else itself."""
     if best.article:
@@ -308,11 +345,10 @@ def main_text(html: str) -> str:
     while best.parent and best.parent.chars == best.chars and best.tag not in ("article", "main"):
         best = best.parent
 
-    best.is_kept = True
+    for element in _with_siblings(best, best_points, elements):
+        element.is_kept = True
     for element in elements[1:]:
-        if element.parent is best.parent:
-            element.is_kept |= _continues(element, best, best_points)
-        elif element.parent.is_kept:
+        if element.parent.is_kept:
             is_menu = element.tag not in _PARAGRAPHS and element.tag not in ("tr", "td", "th")
             element.is_kept = not (is_menu and element.link_density() > 0.5)
     return "\n".join(block.text for block in blocks if block.element.is_kept)

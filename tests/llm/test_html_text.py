@@ -30,6 +30,10 @@ CHATTER = f"<p>{NOISE}</p>" * 9
         f"<div>{STORY}</div><div><div><h3>12 comments</h3></div><div>{CHATTER}</div></div>",
         f"<article>{STORY}<section><h2>Comments (9)</h2>{CHATTER}</section><div><h4>Related posts</h4>{NOISE}</div>",
         f"<div id=topnav>{CHATTER}</div><div>{STORY}<p class=cookiebar>{NOISE}<div id=commentlist>{CHATTER}</div>",
+        f"<article>{STORY}<h2>Comments</h2>{NOISE}<h3>A reader</h3>{CHATTER}</article>",
+        f"<div>{STORY}</div><h3>9 replies</h3><div>{CHATTER}</div><h3>Leave a reply</h3><p>{NOISE}",
+        f"<div>{STORY}</div><div><h3>Kommentare (9)</h3>{CHATTER}</div><div><h3>1 comentario</h3>{CHATTER}</div>",
+        f"<div>{STORY}<p class=werbung>{NOISE}</div><div id=commentaires>{CHATTER}</div>",
     ],
 )
 def test_only_the_article_is_kept(page):
@@ -68,6 +72,22 @@ def test_parts_of_an_article_that_only_sound_like_furniture_stay():
     assert main_text(page).split("\n") == expected
 
 
+def test_an_unwrapped_section_of_teasers_ends_at_a_heading_as_high():
+    page = f"<article>{STORY}<h2>Related posts</h2><h3>Elsewhere</h3><p>{NOISE}<h2>Next</h2><p>{THIRD}"
+    assert main_text(page).split("\n") == [FIRST, SECOND, "Next", THIRD]
+
+
+@pytest.mark.parametrize("notice", ["", f"<div class=notice><p>{NOISE}</div>"])
+def test_a_count_of_comments_above_the_story_takes_nothing_with_it(notice):
+    page = f"<article>{notice}<h1>Why?</h1><h4>3 comments</h4>{STORY}</article>"
+    assert main_text(page).split("\n") == ["Why?", FIRST, SECOND]
+
+
+def test_short_parts_between_parts_of_the_story_stay():
+    page = f"<h1>Title</h1><div>Lead</div><div>{STORY * 9}</div><p>Then:<div>{STORY * 3}</div><div>All rights reserved"
+    assert main_text(page).split("\n") == ["Title", "Lead", *[FIRST, SECOND] * 9, "Then:", *[FIRST, SECOND] * 3]
+
+
 def test_articles_inside_the_headlined_one_are_comments():
     assert main_text(f"<article><h1>Title</h1><p>Brief.<section><article>{CHATTER}</article>") == "Title\nBrief."
 
@@ -81,7 +101,7 @@ def test_references_are_decoded_once_and_white_space_is_collapsed():
     assert main_text(page) == "café \U0001f600 &lt; 1 < 2 bold <i>"
 
 
-@pytest.mark.parametrize("opening", ["<div>x", "<ul><li>x", "<blockquote>x", "<b>x</p>", "<p a='"])
+@pytest.mark.parametrize("opening", ["<div>x", "<ul><li>x", "<blockquote>x", "<b>x</p>", "<p a='", "<div>."])
 def test_deep_and_broken_markup_takes_linear_time(opening):
     assert len(main_text(opening * 40_000)) <= 80_000
 
