@@ -16,6 +16,8 @@ from cohortflow.llm.frames import Carried, has_word, let, or_empty, words
 from cohortflow.sources.scratch import temporary_table
 
 SAMPLE_ROWS = 2_000
+# A window is sorted as one number: part of its hash, and below that this many bits for its start.
+_START_BITS = 31
 
 # Common English insults.
 INSULTS = (
@@ -32,22 +34,39 @@ def _worded_lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), has_word)
 
 
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. They must sort by key first, which makes twins neighbours."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), twins)
+
+
 def _words_in_repeated_windows(all_words: Column, width: int = 3) -> Column:
-    """The words covered by a window that occurs again. Sorting the windows makes equal ones neighbours."""
+    """The words covered by a window that occurs again.
+
+    Numbers sort far faster than phrases, so only the windows whose hash occurs again are spelt out and compared.
+    """
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(all_words[start + step] for step in range(width)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [all_words[start + step] for step in range(width)]
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(item: Column, at: Column) -> Column:
-            return (item.phrase == F.get(ordered, at - 1).phrase) | (item.phrase == F.get(ordered, at + 1).phrase)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS).bitwiseOR(start)
 
-        places = F.transform(F.filter(ordered, has_twin), lambda item: F.sequence(item.start, item.start + width - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def spelt(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(all_words) - width), window)
-    return F.when(F.size(all_words) > width, let(F.sort_array(windows), covered)).otherwise(0)
+    entries = F.transform(F.sequence(F.lit(0), F.size(all_words) - width), hashed)
+    suspects = _with_twins(entries, lambda entry: F.shiftright(entry, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelt), lambda item: item.phrase)
+    places = F.transform(repeated, lambda item: F.sequence(item.start, item.start + width - 1))
+    return F.when(F.size(all_words) > width, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
 
 
 # Counts that rules compare, each as a function of the text and its words.

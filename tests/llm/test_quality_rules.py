@@ -1,8 +1,10 @@
+import random
 import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from cohortflow.llm import quality_rules
 from cohortflow.llm.quality_rules import RULES, Estimate, Rule, apply_cascade, cascade_order, estimate_rules
 from tests.llm.corpus import ODD_ROWS, assert_rows, documents, numbered, prose, words
 
@@ -25,6 +27,15 @@ def test_counts_equal_those_made_by_hand(spark):
     assert_rows(counted, [(doc_id, *counts_by_hand(text)) for doc_id, text, _ in rows])
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
+    # That leaves two bits of hash, so nearly all windows collide.
+    monkeypatch.setattr(quality_rules, "_START_BITS", 62)
+    draw = random.Random(0)
+    rows = numbered([" ".join(draw.choices(["a", "b", "ab", "ba", "é"], k=length)) for length in range(60)])
+    counted = apply_cascade(documents(spark, rows), [], ["n_repeat_words"]).select("doc_id", "n_repeat_words")
+    assert_rows(counted, [(doc_id, counts_by_hand(text)[-1]) for doc_id, text, _ in rows])
+
+
 def test_each_rule_rejects_its_own_kind_of_junk_in_any_order(spark):
     clean = prose(1, 100)
     # The junk and the insults are made up for this test.
