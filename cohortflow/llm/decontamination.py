@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm.frames import Carried, use_small_batches, working_tables
-from cohortflow.llm.qgram_search import Normaliser, PassageIndex
+from cohortflow.llm.qgram_search import Normaliser, PassageIndex, edit_budget
 from cohortflow.operators.reshape import union_all
 from cohortflow.sources.scratch import materialize
 
@@ -25,35 +25,36 @@ class Search(NamedTuple):
     """What counts as a quotation. Lengths are in characters after normalisation.
 
     Attributes:
-        edit_percent: Edits allowed per hundred characters of a passage.
+        edit_percent: Edits allowed per hundred characters of the stretch quoted.
         q: The length of a q-gram. It must be under ``100 / edit_percent``.
-        passage_chars: A longer item is sought as equal passages of at most this length that overlap by
-            half. That finds every quotation of the whole item, and of a large part of it too.
+        quote_chars: Any stretch of an item of this length or more counts, wherever it begins and ends.
+            A shorter item must be quoted whole.
         min_chars: A shorter item would turn up by chance, and proves nothing.
         block_passages: The most passages that are sought in one scan. It changes no result.
     """
 
     edit_percent: int = 10
     q: int = 8
-    passage_chars: int = 200
+    quote_chars: int = 80
     min_chars: int = 24
     block_passages: int = 10_000
 
 
 def _passages(benchmark: DataFrame, search: Search) -> Iterator[tuple[int | None, np.ndarray]]:
-    normaliser = Normaliser()
+    """The items in pieces of bounded size, which overlap so far that every stretch sought is whole in one."""
+    normaliser, step, overlap = Normaliser(), 3 * search.quote_chars, 2 * search.quote_chars
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         codes = normaliser.trimmed(text or "")
         if len(codes) >= search.min_chars:
-            halves = 2 * -(-len(codes) // search.passage_chars)
-            cuts = np.arange(halves + 1) * len(codes) // halves
-            yield from ((item_id, codes[start:stop]) for start, stop in zip(cuts, cuts[2:]))
+            starts = range(0, max(len(codes) - overlap, 1), step)
+            yield from ((item_id, codes[start : start + step + overlap]) for start in starts)
 
 
 def _scan(texts: DataFrame, block: list[tuple[int | None, np.ndarray]], search: Search) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, passages = zip(*block)
-        index, items = PassageIndex(passages, search.edit_percent, search.q), pa.array(item_ids, pa.int64())
+        index = PassageIndex(passages, search.edit_percent, search.q, search.quote_chars)
+        items = pa.array(item_ids, pa.int64())
         for batch in batches:
             if found := list(index.search([text.decode(errors="replace") for text in batch["text"].to_pylist()])):
                 text, passage, edits = map(np.concatenate, zip(*found))
@@ -66,8 +67,11 @@ def _scan(texts: DataFrame, block: list[tuple[int | None, np.ndarray]], search:
 def _with_matches(carried: Carried, benchmark: DataFrame, search: Search, how: str) -> DataFrame:
     if not 0 <= search.edit_percent * search.q < 100:
         raise ValueError("with edit_percent * q of 100 or more, a quotation need share no q-gram")
-    if not 2 <= search.q <= search.min_chars <= search.passage_chars // 2:
-        raise ValueError("need 2 <= q <= min_chars <= passage_chars / 2")
+    if not 2 <= search.q <= search.min_chars <= search.quote_chars:
+        raise ValueError("need 2 <= q <= min_chars <= quote_chars")
+    lengths = np.arange(search.quote_chars, 2 * search.quote_chars)
+    if (edit_budget(lengths, search.edit_percent, search.q) < lengths * search.edit_percent // 100).any():
+        raise ValueError("with this edit_percent and q, a quotation of about quote_chars need share no q-gram")
     spark, keyed = carried.rows.sparkSession, carried.keyed()
     use_small_batches(spark)
     texts = keyed.select("id", "content", carried.text().cast("binary").alias("text"))
@@ -88,8 +92,9 @@ def _with_matches(carried: Carried, benchmark: DataFrame, search: Search, how: s
 def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """Search every whole text of ``docs`` (doc_id, text) for the items of ``benchmark`` (item_id, text).
 
-    Adds ``contaminated`` and ``matches``: each item quoted, once, with the fewest edits in any of
-    its passages. A null or empty text quotes nothing, and a null or empty item is quoted nowhere,
+    Adds ``contaminated`` and ``matches``: each item quoted, once, with the edits in its best stretch as
+    ``PassageIndex`` picks it, or the fewest of those if the item has several passages.
+    A null or empty text quotes nothing, and a null or empty item is quoted nowhere,
     so an empty benchmark leaves all documents clean. Ids on either side may repeat or be null.
     Repeated documents all stay and agree; items with one id count as one.
     """

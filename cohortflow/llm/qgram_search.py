@@ -1,9 +1,10 @@
-"""Finding short passages in a batch of texts, each within a budget of edits (Rasmussen, Stoye and Myers, 2006).
+"""Finding stretches of passages in a batch of texts, within a budget of edits (Rasmussen, Stoye and Myers, 2006).
 
-By the q-gram lemma, a passage of m characters and a stretch of text within k edits of it share at
+By the q-gram lemma, m characters of a passage and a piece of text within k edits of them share at
 least m - q + 1 - kq q-grams, and those lie on k + 1 neighbouring diagonals. Shared q-grams are counted
-in bands of 2k diagonals that overlap by half, so one band holds them all. Only the bands that reach
-the bound are aligned. The filter loses no match and the alignment admits no false one.
+in bands of 2k diagonals that overlap by half, so one band holds them all. In the bands that reach
+the bound, each run of shared q-grams is an anchor, from which a banded alignment goes both ways. So a
+stretch may begin and end anywhere. The filter loses no match and the alignment admits no false one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +18,7 @@ _SPACE = ord(" ")
 # Text is searched this many characters at a time, and in halves of that while it has more hits than this.
 _SLICE_CHARS = 2**17
 _SLICE_HITS = 2**21
-_BANDS_PER_ALIGNMENT = 2**12
+_ANCHORS_PER_ALIGNMENT = 2**13
 
 
 class Normaliser:
@@ -43,7 +44,7 @@ class Normaliser:
 
 
 class Matches(NamedTuple):
-    """Which ``text`` holds which ``passage`` with how many ``edits``. A match may be listed more than once."""
+    """Which ``text`` quotes which ``passage``, and the ``edits`` in its best stretch."""
 
     text: np.ndarray
     passage: np.ndarray
@@ -51,24 +52,33 @@ class Matches(NamedTuple):
 
 
 def edit_budget(length: np.ndarray | int, edit_percent: int, q: int) -> np.ndarray:
-    """The edits allowed in a passage: its share, but never so many that no q-gram need survive."""
+    """The edits allowed in a stretch: its share, but never so many that no q-gram need survive."""
     return np.minimum(length * edit_percent // 100, length // q - 1)
 
 
 class PassageIndex:
-    """The q-grams of normalised passages of at least ``q`` characters, by hash. Collisions only add hits."""
+    """The q-grams of normalised passages of at least ``q`` characters, by hash. Collisions only add hits.
 
-    def __init__(self, passages: Sequence[np.ndarray], edit_percent: int, q: int) -> None:
-        self._q, self._normaliser = q, Normaliser()
+    A match is any stretch of a passage that has ``quote_chars`` characters, or more but not twice as
+    many. Longer ones need no search: if one is within its share of edits, so is one of its halves.
+    A shorter passage, or every passage without ``quote_chars``, must match whole.
+    """
+
+    def __init__(
+        self, passages: Sequence[np.ndarray], edit_percent: int, q: int, quote_chars: int | None = None
+    ) -> None:
+        self._q, self._percent, self._normaliser = q, edit_percent, Normaliser()
         self._lengths = np.array([len(passage) for passage in passages])
-        self._budgets = edit_budget(self._lengths, edit_percent, q)
-        self._needed = self._lengths - q + 1 - q * self._budgets
-        self._half_band = max(int(self._budgets.max()), 1)
-        # No band, with all that its alignment reads, is longer than this.
-        self._reach = int(self._lengths.max()) + 4 * self._half_band
-        self._codes = np.zeros((self._lengths.max(), len(passages)), np.uint32)
-        for number, passage in enumerate(passages):
-            self._codes[: len(passage), number] = passage
+        self._shortest = np.minimum(self._lengths, quote_chars or self._lengths)
+        self._longest = int(np.minimum(self._lengths, 2 * self._shortest - 1).max())
+        self._most_edits = int(edit_budget(self._longest, edit_percent, q))
+        sizes = np.arange(self._longest + 1)
+        shared = sizes - q + 1 - q * edit_budget(sizes, edit_percent, q)
+        self._needed = np.array([shared[low : high + 1].min() for low, high in zip(self._shortest, self._lengths)])
+        self._half_band = max(self._most_edits, 1)
+        # No band is longer than this.
+        self._reach = int(self._lengths.max()) + 2 * self._half_band
+        self._codes, self._starts = np.concatenate(passages), np.cumsum(self._lengths) - self._lengths
 
         grams = self._lengths - q + 1
         self._hash_bits = min(int(grams.sum()).bit_length() + 4, 23)
@@ -86,55 +96,93 @@ class PassageIndex:
             hashes *= np.uint32(0x9E3779B1)
         return hashes >> np.uint32(32 - self._hash_bits)
 
-    def _bands(self, codes: np.ndarray, start: int, stop: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of the bands that meet the bound, for matches that begin in a slice."""
+    def _anchors(self, codes: np.ndarray, start: int, stop: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The indexed q-gram and the place in the text of each anchor, for matches that begin in a slice."""
         hashes = self._hashes(codes[start : stop + self._reach])
         places = np.flatnonzero(self._occurs.take(hashes))
         hashes = hashes[places]
         firsts = self._bounds.take(hashes)
         counts = self._bounds[1:].take(hashes) - firsts
         if counts.sum() > _SLICE_HITS and stop - start > self._reach:
-            yield from self._bands(codes, start, (start + stop) // 2)
-            yield from self._bands(codes, (start + stop) // 2, stop)
+            yield from self._anchors(codes, start, (start + stop) // 2)
+            yield from self._anchors(codes, (start + stop) // 2, stop)
             return
-        hits = ranges(firsts, counts)
-        diagonals = np.repeat(places + self._reach, counts) - self._offset[hits]
-        halves = np.sort(self._passage[hits] << 32 | diagonals // self._half_band)
-        starts = run_starts(halves)
-        shared, halves = np.diff(starts, append=len(halves)), halves[starts]
-        shared[:-1] += shared[1:] * (np.diff(halves) == 1)
-        passage, half = np.divmod(halves[shared >= self._needed[halves >> 32]], 2**32)
-        yield passage, half * self._half_band - self._reach + start
-
-    def _align(self, codes: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Banded edit distance of many passages at once; yields passage, edits and the middle of each match.
-
-        A match may stray before its first shared q-gram, so half a band is added on that side.
+        hits, places = ranges(firsts, counts), np.repeat(places, counts)
+        per_passage = (stop - start + 2 * self._reach) // self._half_band + 2
+        halves = self._passage[hits] * per_passage + (places + self._reach - self._offset[hits]) // self._half_band
+        # Each hit's number rides in the low bits, which is faster than an argsort.
+        bits = len(hits).bit_length()
+        numbered = np.sort(halves << bits | np.arange(len(hits)))
+        starts = run_starts(numbered >> bits)
+        sizes, halves = np.diff(starts, append=len(hits)), numbered[starts] >> bits
+        has_next, shared = np.diff(halves) == 1, sizes.copy()
+        shared[:-1] += sizes[1:] * has_next
+        passes = shared >= self._needed[halves // per_passage]
+        passes[1:] |= passes[:-1] & has_next
+        kept = numbered[ranges(starts[passes], sizes[passes])] & (2**bits - 1)
+        yield self._first_of_runs(codes, hits[kept], places[kept] + start)
+
+    def _first_of_runs(self, codes: np.ndarray, hits: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The true hits that continue no other. A stretch that begins inside a run can slide back to its start."""
+        own = self._starts[self._passage[hits]] + self._offset[hits]
+        kept = np.flatnonzero((self._offset[hits] == 0) | (codes[places - 1] != self._codes[own - 1]))
+        for step in range(self._q):
+            kept = kept[codes[places[kept] + step] == self._codes[own[kept] + step]]
+        return hits[kept], places[kept]
+
+    def _extend(self, codes: np.ndarray, place: np.ndarray, own: np.ndarray, room: np.ndarray, way: int) -> np.ndarray:
+        """For 0, 1, 2... edits, how many of the ``room`` characters from each ``own`` on match the text at ``place``.
+
+        Both are read forwards if ``way`` is 1, and backwards if it is -1.
         """
-        steps = np.arange(3 * self._half_band, dtype=np.int16)[:, None]
-        diagonal = diagonal - self._half_band
-        costs = np.zeros((len(steps), len(passage)), np.int16)
-        for row, characters in enumerate(self._codes):
+        most = self._most_edits
+        shifts, anchor = np.arange(-most, most + 1)[:, None], np.arange(len(place))
+        costs = np.where(shifts < 0, most + 1, shifts).astype(np.int16).repeat(len(place), axis=1)
+        window = codes.take(place + way * (shifts - 1), mode="clip")
+        reached = np.zeros((most + 1, len(place)), np.int32)
+        for row in range(self._longest):
+            window = np.vstack([window[1:], codes.take(place[anchor] + way * (row + most), mode="clip")])
             above = costs
-            costs = above + (codes.take(diagonal + row + steps, mode="clip") != characters[passage])
+            costs = above + (window != self._codes.take(own[anchor] + way * row, mode="clip"))
             np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - steps, axis=0) + steps
+            for power in range((2 * most).bit_length()):
+                np.minimum(costs[2**power :], costs[: -(2**power)] + 2**power, out=costs[2**power :])
             fewest = costs.min(axis=0)
-            is_alive, is_whole = fewest <= self._budgets[passage], self._lengths[passage] == row + 1
-            if (found := is_alive & is_whole).any():
-                yield passage[found], fewest[found], diagonal[found] + costs[:, found].argmin(axis=0) + row // 2
-            if not (going := is_alive & ~is_whole).any():
-                return
-            if not going.all():
-                passage, diagonal, costs = passage[going], diagonal[going], costs.compress(going, axis=1)
+            going = np.flatnonzero((fewest <= most) & (row < room[anchor]))
+            if not len(going):
+                break
+            reached[fewest[going], anchor[going]] = row + 1
+            if 4 * len(going) < 3 * len(anchor):
+                anchor, costs, window = anchor[going], costs.take(going, axis=1), window.take(going, axis=1)
+        return np.maximum.accumulate(reached, axis=0)
+
+    def _align(self, codes: np.ndarray, hits: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The passage, place, edits and spare budget of the best match through each anchor that has one."""
+        passage, offset = self._passage[hits], self._offset[hits]
+        own = self._starts[passage] + offset
+        before = self._extend(codes, place - 1, own - 1, offset, -1)
+        after = self._extend(codes, place, own, self._lengths[passage] - offset, 1)
+        lengths = np.array([(before[: total + 1] + after[total::-1]).max(axis=0) for total in range(len(after))])
+        lengths, edits = np.minimum(lengths, self._longest), np.arange(len(after))[:, None]
+        is_match = (lengths >= self._shortest[passage]) & (edits <= edit_budget(lengths, self._percent, self._q))
+        found = is_match.any(axis=0)
+        spare = np.where(is_match[:, found], lengths[:, found] * self._percent - 100 * edits, -1)
+        return passage[found], place[found], spare.argmax(axis=0), spare.max(axis=0)
 
     def search(self, texts: Sequence[str]) -> Iterator[Matches]:
-        """Every occurrence of a passage in the texts. The gaps between texts are too wide for one to cross."""
-        codes, gaps = self._normaliser.join(texts, 4 * self._half_band)
+        """Each passage that each text quotes, once. The gaps between texts are too wide for a match to cross.
+
+        The best stretch is that with the most of its share of edits to spare, and then that with the fewest.
+        """
+        codes, gaps = self._normaliser.join(texts, self._most_edits + 1)
         slices = range(0, len(codes), _SLICE_CHARS)
-        bands = [band for start in slices for band in self._bands(codes, start, start + _SLICE_CHARS)]
-        passages, diagonals = map(np.concatenate, zip(*bands))
-        for first in range(0, len(passages), _BANDS_PER_ALIGNMENT):
-            some = slice(first, first + _BANDS_PER_ALIGNMENT)
-            for passage, edits, middle in self._align(codes, passages[some], diagonals[some]):
-                yield Matches(np.searchsorted(gaps + 2 * self._half_band, middle) - 1, passage, edits)
+        anchors = [some for start in slices for some in self._anchors(codes, start, start + _SLICE_CHARS)]
+        hits, places = map(np.concatenate, zip(*anchors))
+        cuts = range(_ANCHORS_PER_ALIGNMENT, len(hits), _ANCHORS_PER_ALIGNMENT)
+        aligned = [self._align(codes, *some) for some in zip(np.split(hits, cuts), np.split(places, cuts))]
+        passage, place, edits, spare = map(np.concatenate, zip(*aligned))
+        if len(passage):
+            text = np.searchsorted(gaps, place) - 1
+            order = np.lexsort((edits, -spare, passage, text))
+            best = order[run_starts((text << 32 | passage)[order])]
+            yield Matches(text[best], passage[best], edits[best])

@@ -69,3 +69,54 @@ def test_quotations_are_found_anywhere_and_in_any_dress(block_passages, spark):
     assert len(found) == len(rows)
     for row in found:
         assert row.matches == dict(cases).get(row.text, []) and row.contaminated == bool(row.matches)
+
+
+def test_a_part_of_an_item_is_found_wherever_it_begins(spark):
+    items = [prose(seed, length).casefold().replace(" ", "") for seed, length in [(1, 25), (2, 55), (3, 160)]]
+    cases = []
+    for number, item in enumerate(items):
+        cases.append((item[len(item) // 10 : len(item) * 65 // 100], [(number, 0)]))
+        cases.append((item[: len(item) * 3 // 4], [(number, 0)]))
+        for start in range(len(item) - 79):
+            cases += [(item[start : start + 80], [(number, 0)]), (item[start : start + 71], [])]
+        # With its edits in the middle, this stretch is within the budget although no 80 characters of it are.
+        for start in range(0, len(item) - 129, 7):
+            cases.append((item[start : start + 58] + "7" * 13 + item[start + 71 : start + 130], [(number, 13)]))
+    rows = numbered([f"{prose(9, 5)} {'0' * 20}{text}{'0' * 20}" for text, _ in cases])
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_contamination(documents(spark, rows), benchmark).collect()
+    assert {row.doc_id: row.matches for row in found} == {n: matches for n, (_, matches) in enumerate(cases)}
+
+
+def stretches_within_budget(passage, text, percent, shortest):
+    """The length and edits of every long enough stretch of the passage that the text quotes, by full tables."""
+    places, costs = np.arange(len(text) + 1), np.zeros((len(passage) + 1, len(text) + 1), int)
+    for length in range(1, len(passage) + 1):
+        above, differs = costs[:-1], text != passage[length - 1 :, None]
+        costs = np.hstack([above[:, :1] + 1, np.minimum(above[:, :-1] + differs, above[:, 1:] + 1)])
+        costs = np.minimum.accumulate(costs - places, axis=1) + places
+        if length >= shortest and 100 * costs.min() <= length * percent:
+            yield length, costs.min()
+
+
+@pytest.mark.parametrize(("percent", "q", "shortest"), [(10, 8, 80), (15, 4, 30), (0, 8, 40)])
+def test_the_search_agrees_with_aligning_every_stretch(percent, q, shortest, monkeypatch):
+    monkeypatch.setattr(qgram_search, "_SLICE_CHARS", 2_000)
+    monkeypatch.setattr(qgram_search, "_SLICE_HITS", 300)
+    monkeypatch.setattr(qgram_search, "_ANCHORS_PER_ALIGNMENT", 100)
+    draw, normaliser = random.Random(q), qgram_search.Normaliser()
+    items = [prose(1, 14), prose(2, 22), prose(3, 34), "ab " * 40]
+    passages = [normaliser.trimmed(item) for item in items]
+    parts = [item[draw.randrange(len(item) // 3) :][: draw.randint(shortest - 9, 3 * shortest)] for item in items * 20]
+    quotes = [corrupted(part, draw.randrange(len(part) // 4), draw) for part in parts]
+    texts = [prose(100 + n, draw.choice([0, 4])) + quote + prose(n, n % 3) for n, quote in enumerate(quotes)]
+
+    index = qgram_search.PassageIndex(passages, percent, q, shortest)
+    found = [match for matches in index.search(texts) for match in zip(*matches)]
+    expected = []
+    for text, content in enumerate(texts):
+        for number, passage in enumerate(passages):
+            if stretches := list(stretches_within_budget(passage, normaliser.join([content], 0)[0], percent, shortest)):
+                ranked = [(100 * edits - size * percent, edits) for size, edits in stretches if size < 2 * shortest]
+                expected.append((text, number, min(ranked)[1]))
+    assert found == expected and 0 < len(found) < len(texts)
