@@ -59,6 +59,15 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return drawn.orderBy(F.desc("count"), key).limit(most).select(key, parts.alias("_parts"))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of ``rows`` a sort-merge join, for two sides that both grow with the data.
+
+    Spark takes a few columns of a table to weigh their share of its compressed files. Ten million
+    ids can pass for under 10 MB that way, and then take over 1 GB in one process as a broadcast table.
+    """
+    return rows.hint("merge")
+
+
 def _scatter(rows: DataFrame, hot: DataFrame, key: str, by: Sequence[str], salt: str) -> DataFrame:
     """Send each row of a hot key to one of its parts. Null keys match nothing, so they go anywhere."""
     spread = F.hash(*by)
@@ -93,7 +102,8 @@ def salted_join(
     like = left if like is None else like
     hot = hot_keys(like, key)
     scattered = _scatter(left, hot, key, like.columns, "_salt")
-    return scattered.join(_replicate(right, hot, key, "_salt"), [key, *also, "_salt"], how).drop("_salt")
+    replicated = never_broadcast(_replicate(right, hot, key, "_salt"))
+    return scattered.join(replicated, [key, *also, "_salt"], how).drop("_salt")
 
 
 def fan_out_join(
@@ -108,4 +118,4 @@ def fan_out_join(
     left, right = _scatter(left, hot, key, left_like.columns, "_row"), _replicate(right, hot, key, "_row")
     hot = hot_keys(right_like, key)
     left, right = _replicate(left, hot, key, "_column"), _scatter(right, hot, key, right_like.columns, "_column")
-    return left.join(right, [key, *also, "_row", "_column"]).drop("_row", "_column")
+    return left.join(never_broadcast(right), [key, *also, "_row", "_column"]).drop("_row", "_column")
