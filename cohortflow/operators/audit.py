@@ -11,7 +11,7 @@ from cohortflow.operators.attribution import consumer_holdings
 from cohortflow.operators.checks import orphan_rows
 from cohortflow.operators.journeys import engagement_counts
 from cohortflow.operators.reshape import first_per_key, stack, union_all, with_total
-from cohortflow.operators.skew import salted_join
+from cohortflow.operators.skew import never_broadcast, salted_join
 from cohortflow.operators.staging import Book
 from cohortflow.rules import ENGAGEMENT
 
@@ -133,4 +133,5 @@ def missing_mortgages(book: Book, mortgage_updates: DataFrame) -> DataFrame:
         )
     )
     deliveries = mortgage_updates.selectExpr("mortgage_id", "extract_date AS supplied_on", "firm_alias AS lender")
-    return waiting.join(first_per_key(deliveries, ["mortgage_id"], "supplied_on"), "mortgage_id", "left")
+    earliest = first_per_key(deliveries, ["mortgage_id"], "supplied_on")
+    return waiting.join(never_broadcast(earliest), "mortgage_id", "left")

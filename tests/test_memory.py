@@ -29,3 +29,7 @@ def test_orphan_impact_does_not_broadcast_the_mortgages(guessing, awkward_dir, c
 
 def test_a_fan_out_broadcasts_neither_side(guessing, awkward_dir, capsys):
     assert not growing_broadcasts(attribution.attribute_events(guessing, awkward_dir), capsys)
+
+
+def test_reconciling_broadcasts_neither_mortgages_nor_their_updates(guessing, awkward_dir, capsys):
+    assert not growing_broadcasts(quality.reconcile_orphans(guessing, awkward_dir), capsys)
