@@ -33,3 +33,8 @@ def test_a_fan_out_broadcasts_neither_side(guessing, awkward_dir, capsys):
 
 def test_reconciling_broadcasts_neither_mortgages_nor_their_updates(guessing, awkward_dir, capsys):
     assert not growing_broadcasts(quality.reconcile_orphans(guessing, awkward_dir), capsys)
+
+
+def test_review_conversion_does_not_broadcast_the_mortgages(guessing, awkward_dir, capsys):
+    conversion = attribution.review_to_intent_conversion(guessing, awkward_dir)
+    assert "mortgage_id" not in str(growing_broadcasts(conversion, capsys))
