@@ -38,3 +38,7 @@ def test_reconciling_broadcasts_neither_mortgages_nor_their_updates(guessing, aw
 def test_review_conversion_does_not_broadcast_the_mortgages(guessing, awkward_dir, capsys):
     conversion = attribution.review_to_intent_conversion(guessing, awkward_dir)
     assert "mortgage_id" not in str(growing_broadcasts(conversion, capsys))
+
+
+def test_the_reference_check_does_not_broadcast_the_mortgages(guessing, awkward_dir, capsys):
+    assert not growing_broadcasts(quality.check_mortgage_references(guessing, awkward_dir), capsys)
