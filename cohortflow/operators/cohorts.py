@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.aliases import is_kind
 from cohortflow.functions.dates import month_start
 from cohortflow.functions.rates import flag
+from cohortflow.operators.skew import never_broadcast
 from cohortflow.rules import EMAIL, SWITCHED
 
 
@@ -41,7 +42,7 @@ def earliest_of(emails: DataFrame, more_emails: DataFrame) -> DataFrame:
 
 def assign_cohorts(mortgages: DataFrame, emails: DataFrame, how: str = "left") -> DataFrame:
     """Attach ``first_emails`` to staged mortgages; ``inner`` keeps only those that were emailed."""
-    return mortgages.drop("dq_open_with_closed_date").join(emails, "mortgage_id", how)
+    return mortgages.drop("dq_open_with_closed_date").join(never_broadcast(emails), "mortgage_id", how)
 
 
 def mortgage_cohorts(mortgages: DataFrame, events: DataFrame) -> DataFrame:

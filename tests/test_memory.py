@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from cohortflow.operators.checks import run_checks
+from cohortflow.operators.cohorts import emailed_mortgages
 from cohortflow.plans import attribution, quality
+from cohortflow.plans.inputs import read_book
 from tests.test_plans import plan_of
 
 
@@ -42,3 +45,9 @@ def test_review_conversion_does_not_broadcast_the_mortgages(guessing, awkward_di
 
 def test_the_reference_check_does_not_broadcast_the_mortgages(guessing, awkward_dir, capsys):
     assert not growing_broadcasts(quality.check_mortgage_references(guessing, awkward_dir), capsys)
+
+
+def test_the_declared_tests_broadcast_no_table(guessing, awkward_dir, capsys):
+    book = read_book(guessing, awkward_dir)
+    assert not growing_broadcasts(emailed_mortgages(book.mortgages, book.events), capsys)
+    assert not growing_broadcasts(run_checks(quality.tested_relations(book), quality.DECLARED_TESTS), capsys)
