@@ -62,15 +62,11 @@ def fold_earlier(
     """
     blocks = number_blocks(rows, key, order)
     kept = blocks.distinct() if distinct else blocks
-    # Light keys fall into one group, which is dropped by its count. Catalyst would push a plain filter
-    # down to the scan, and the summaries couldn't then share the shuffle that drops the copies.
-    heavy_key = F.when(F.col("_heavy"), F.col(key))
+    # Light keys go before the summaries, which sort their input to fold a struct. Catalyst would push a
+    # plain filter down to the scan, and the summaries couldn't then share the shuffle that drops the copies.
+    heavy = kept.withColumn("_summarised", F.explode(F.array("_heavy"))).where("_summarised")
     folded = (fold.aggregate(value).alias(name) for name, (fold, value) in folds.items())
-    summaries = (
-        kept.groupBy(heavy_key, "_block")
-        .agg(F.max(heavy_key).alias(key), F.count(heavy_key).alias("_rows"), *folded)
-        .where("_rows > 0")
-    )
+    summaries = heavy.groupBy(key, "_block").agg(*folded)
     in_block = _earlier_rows([key, "_block"], order)
     earlier_blocks = _earlier_rows([key], ["_block"])
     inherited = summaries.select(

@@ -8,6 +8,7 @@ from cohortflow.operators.checks import run_checks
 from cohortflow.operators.cohorts import emailed_mortgages
 from cohortflow.plans import attribution, quality
 from cohortflow.plans.inputs import read_book
+from tests.support.books import moment, write_book
 from tests.test_plans import plan_of
 
 
@@ -51,3 +52,30 @@ def test_the_declared_tests_broadcast_no_table(guessing, awkward_dir, capsys):
     book = read_book(guessing, awkward_dir)
     assert not growing_broadcasts(emailed_mortgages(book.mortgages, book.events), capsys)
     assert not growing_broadcasts(run_checks(quality.tested_relations(book), quality.DECLARED_TESTS), capsys)
+
+
+def rows_sorted_for_aggregates(result):
+    """How many rows a query that was planned by estimates sorts in order to aggregate them."""
+
+    def count(node, is_sorted):
+        if is_sorted and node.metrics().contains("numOutputRows"):
+            own, is_sorted = node.metrics().apply("numOutputRows").value(), False
+        else:
+            own = 0
+        below = (node.children().apply(number) for number in range(node.children().size()))
+        return own + sum(count(child, is_sorted or node.nodeName() == "SortAggregate") for child in below)
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan(), False)
+
+
+@pytest.fixture(scope="module")
+def light_dir(tmp_path_factory):
+    """A thousand consumers with one email and one click each."""
+    emails = [(2 * n, n, n, "email_sent", moment("2025-01-01")) for n in range(1000)]
+    clicks = [(2 * n + 1, n, None, "email_clicked", moment("2025-01-02")) for n in range(1000)]
+    return write_book(tmp_path_factory.mktemp("light"), consumer_events=emails + clicks)
+
+
+def test_last_email_attribution_summarises_only_heavy_consumers(guessing, light_dir):
+    assert rows_sorted_for_aggregates(attribution.last_email_attribution(guessing, light_dir)) < 20
