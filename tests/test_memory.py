@@ -79,3 +79,7 @@ def light_dir(tmp_path_factory):
 
 def test_last_email_attribution_summarises_only_heavy_consumers(guessing, light_dir):
     assert rows_sorted_for_aggregates(attribution.last_email_attribution(guessing, light_dir)) < 20
+
+
+def test_intent_paths_summarise_only_heavy_consumers(guessing, light_dir):
+    assert rows_sorted_for_aggregates(attribution.intent_path_probabilities(guessing, light_dir)) < 20
