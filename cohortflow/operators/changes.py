@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.dates import month_start
 from cohortflow.operators.lookup import possibly_among
 from cohortflow.operators.reshape import first_per_key, last_per_key
+from cohortflow.operators.skew import never_broadcast
 
 
 def as_first_extract(rows: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def newer_rows(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     held = stored.select(key, "last_extract_date").where("last_extract_date IS NOT NULL")
     return (
         last_per_key(updates, [key], "extract_date")
-        .join(held, key, "left")
+        .join(never_broadcast(held), key, "left")
         .where("last_extract_date IS NULL OR extract_date > last_extract_date")
         .withColumn("last_extract_date", F.col("extract_date"))
         .drop("extract_date")
@@ -43,7 +44,7 @@ def unseen_events(known: DataFrame, updates: DataFrame) -> DataFrame:
     Only the known ids are read, and only those that may be among the updates are shuffled.
     """
     resent = possibly_among(known.select("event_id"), updates, "event_id").distinct()
-    return first_per_key(updates, ["event_id"], "extract_date").join(resent, "event_id", "left_anti")
+    return first_per_key(updates, ["event_id"], "extract_date").join(never_broadcast(resent), "event_id", "left_anti")
 
 
 def earlier_assignments(cohorts: DataFrame, emails: DataFrame) -> DataFrame:

@@ -1,30 +1,44 @@
 """Picking the few rows that a batch concerns out of a large table, without shuffling the table."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.operators.reshape import matching
+from cohortflow.operators.skew import never_broadcast
+
 # The filter has at most 2^21 words of 64 bits. Twenty million keys let about one row in twenty through by mistake.
 _WORD_BITS = 21
 _BITS_PER_KEY = 3
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Every row whose ``key`` is in ``wanted``, and a few others, by a Bloom filter applied where the rows are read.
-
-    The filter is of bounded size whatever ``wanted`` holds; more keys only make it let more through.
-    """
+def _join_filter(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     draw = F.xxhash64(key)
     word = F.shiftrightunsigned(draw, 64 - _WORD_BITS)
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(draw, F.lit(n))) for n in range(_BITS_PER_KEY))
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    return rows.join(F.broadcast(bloom), passes, how)
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Every row whose ``key`` is in ``wanted``, and a few others, by a Bloom filter applied where the rows are read.
+
+    The filter is of bounded size whatever ``wanted`` holds; more keys only make it let more through.
+    """
+    return _join_filter(rows, wanted, key, "left_semi")
 
 
 def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Exactly the rows whose ``key`` is in ``wanted``. Only those that pass its filter are shuffled."""
-    keys = wanted.select(key).distinct()
+    keys = never_broadcast(wanted.select(key).distinct())
     return possibly_among(rows, wanted, key).join(keys, key, "left_semi").select(*rows.columns)
+
+
+def not_among(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose ``key``, null or not, ``other`` lacks. Only those that pass its filter are shuffled."""
+    doubtful = possibly_among(rows, other, key[0])
+    return _join_filter(rows, other, key[0], "left_anti").unionByName(matching(doubtful, other, key, "left_anti"))

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.operators.skew import never_broadcast
+
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of the frames, matching columns by name."""
@@ -36,7 +38,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 def matching(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
     """A semi or anti join in which null is a key value like any other."""
-    keys = other.select(*(F.col(name).alias(f"_other_{name}") for name in key))
+    keys = never_broadcast(other.select(*(F.col(name).alias(f"_other_{name}") for name in key)))
     return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortflow.functions.dates import month_start
-from cohortflow.operators.lookup import among, possibly_among
+from cohortflow.operators.lookup import among, not_among, possibly_among
 from cohortflow.operators.reshape import last_per_key, matching
 from cohortflow.sources import files
 from cohortflow.sources.scratch import scratch_folder
@@ -95,7 +95,7 @@ class Table:
         if not version.has_replaced_rows():
             return self.writes(version, version.folders, months).drop("_write")
         first, later = (self.writes(version, some, months) for some in (version.folders[:1], version.folders[1:]))
-        standing = matching(first, later, version.key, "left_anti")
+        standing = not_among(first, later, version.key)
         return standing.unionByName(last_per_key(later, version.key, "_write")).drop("_write")
 
     def lookup(

@@ -4,11 +4,16 @@ import re
 
 import pytest
 
+from cohortflow.operators.changes import unseen_events
 from cohortflow.operators.checks import run_checks
 from cohortflow.operators.cohorts import emailed_mortgages
 from cohortflow.plans import attribution, quality
+from cohortflow.plans.current_marts import newer_than_stored, open_current_table
 from cohortflow.plans.inputs import read_book
+from cohortflow.sources.extracts import read_table
+from cohortflow.sources.tables import Warehouse
 from tests.support.books import moment, write_book
+from tests.support.compare import assert_same_rows, rows_of
 from tests.test_plans import plan_of
 
 
@@ -83,3 +88,26 @@ def test_last_email_attribution_summarises_only_heavy_consumers(guessing, light_
 
 def test_intent_paths_summarise_only_heavy_consumers(guessing, light_dir):
     assert rows_sorted_for_aggregates(attribution.intent_path_probabilities(guessing, light_dir)) < 20
+
+
+@pytest.fixture(scope="module")
+def patched(guessing, tmp_path_factory):
+    """A stored table of the keys 1 to 999 and null, in which null and 1 to 9 have been replaced."""
+    table = Warehouse(guessing, str(tmp_path_factory.mktemp("patched"))).table("patched")
+    table.replace(guessing.range(1000).selectExpr("nullif(id, 0) AS key", "'old' AS state"))
+    table.upsert(guessing.range(10).selectExpr("nullif(id, 0) AS key", "'new' AS state"), "key")
+    return table
+
+
+def test_a_patched_table_is_read_without_broadcasting_its_keys(patched, guessing, capsys):
+    assert not growing_broadcasts(patched.read(), capsys)
+    assert not growing_broadcasts(patched.lookup(guessing.range(50).toDF("key"), "key"), capsys)
+    assert_same_rows(rows_of(patched.read()), [(key or None, "new" if key < 10 else "old") for key in range(1000)])
+
+
+def test_an_extract_is_sifted_without_broadcasting_its_keys(guessing, awkward_dir, tmp_path, capsys):
+    names = ("mortgages", "mortgage_updates", "consumer_events", "event_updates")
+    mortgages, updates, *logs = (read_table(guessing, awkward_dir, name) for name in names)
+    stored = open_current_table(Warehouse(guessing, str(tmp_path)), "current_mortgages", mortgages)
+    assert not growing_broadcasts(newer_than_stored(stored, updates), capsys)
+    assert not growing_broadcasts(unseen_events(*logs), capsys)
