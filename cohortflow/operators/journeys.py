@@ -10,6 +10,7 @@ from cohortflow.functions.rates import is_true, percent
 from cohortflow.operators.attribution import complete_links, holders
 from cohortflow.operators.cohorts import is_switched
 from cohortflow.operators.ordering import MAX, as_of_join, fold_earlier
+from cohortflow.operators.skew import never_broadcast
 from cohortflow.operators.staging import Book, consumer_actions
 from cohortflow.rules import CLICK, EMAIL, ENGAGEMENT, INTENT, REVIEW, STAGE_CODES, STAGES
 
@@ -119,7 +120,7 @@ def review_to_intent(book: Book) -> DataFrame:
         .agg(F.max("switched").alias("switched"))
     )
     return (
-        journeys.join(outcomes, "consumer_id", "left")
+        journeys.join(never_broadcast(outcomes), "consumer_id", "left")
         .groupBy("journey")
         .agg(
             F.count("*").alias("consumer_count"),

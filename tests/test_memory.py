@@ -49,6 +49,10 @@ def test_review_conversion_does_not_broadcast_the_mortgages(guessing, awkward_di
     assert "mortgage_id" not in str(growing_broadcasts(conversion, capsys))
 
 
+def test_review_conversion_does_not_broadcast_the_consumers(guessing, awkward_dir, capsys):
+    assert not growing_broadcasts(attribution.review_to_intent_conversion(guessing, awkward_dir), capsys)
+
+
 def test_the_reference_check_does_not_broadcast_the_mortgages(guessing, awkward_dir, capsys):
     assert not growing_broadcasts(quality.check_mortgage_references(guessing, awkward_dir), capsys)
 
