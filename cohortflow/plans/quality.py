@@ -104,12 +104,15 @@ def check_accepted_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_mortgage_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applicants and events that name a mortgage the extract doesn't hold."""
     tables = read_sources(spark, data_dir).by_name()
+    # Every link is shuffled and sorted, so it carries its table's number; only the broken ones get the name.
     links = union_all(
-        tables[name].select(tables[name].columns[0], column, F.lit(name)).toDF("row_id", "mortgage_id", "table_name")
-        for name, column in MORTGAGE_LINKS.items()
+        tables[name].select(tables[name].columns[0], column, F.lit(number)).toDF("row_id", "mortgage_id", "source")
+        for number, (name, column) in enumerate(MORTGAGE_LINKS.items())
     )
     broken = checks.orphan_rows(links, "mortgage_id", tables["mortgages"], "mortgage_id")
-    return broken.groupBy("table_name", "row_id", "mortgage_id").agg(F.count("*").alias("occurrences"))
+    counted = broken.groupBy("source", "row_id", "mortgage_id").agg(F.count("*").alias("occurrences"))
+    table_name = F.lit(list(MORTGAGE_LINKS))[F.col("source")]
+    return counted.select(table_name.alias("table_name"), "row_id", "mortgage_id", "occurrences")
 
 
 def check_no_early_engagement(spark: SparkSession, data_dir: str) -> DataFrame:

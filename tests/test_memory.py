@@ -57,6 +57,13 @@ def test_the_reference_check_does_not_broadcast_the_mortgages(guessing, awkward_
     assert not growing_broadcasts(quality.check_mortgage_references(guessing, awkward_dir), capsys)
 
 
+def test_the_reference_check_shuffles_no_table_names(guessing, awkward_dir, capsys):
+    broken = quality.check_mortgage_references(guessing, awkward_dir)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(broken, capsys))
+    assert "row_id" in str(shuffled) and "table_name" not in str(shuffled)
+    assert set(rows_of(broken.select("table_name"))) == {("applicants",), ("consumer_events",)}
+
+
 def test_the_declared_tests_broadcast_no_table(guessing, awkward_dir, capsys):
     book = read_book(guessing, awkward_dir)
     assert not growing_broadcasts(emailed_mortgages(book.mortgages, book.events), capsys)
