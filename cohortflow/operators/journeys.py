@@ -10,7 +10,7 @@ from cohortflow.functions.rates import is_true, percent
 from cohortflow.operators.attribution import complete_links, holders
 from cohortflow.operators.cohorts import is_switched
 from cohortflow.operators.ordering import MAX, as_of_join, fold_earlier
-from cohortflow.operators.skew import never_broadcast
+from cohortflow.operators.skew import never_broadcast, partitions_for
 from cohortflow.operators.staging import Book, consumer_actions
 from cohortflow.rules import CLICK, EMAIL, ENGAGEMENT, INTENT, REVIEW, STAGE_CODES, STAGES
 
@@ -79,7 +79,8 @@ def last_email_attribution(events: DataFrame) -> DataFrame:
     timeline = _numbered(consumer_actions(events, *STAGES), "event_time", "mortgage_id")
     # Emails are stage 1, so they come before the actions of the same instant.
     order = ["event_time", "stage", "event_id"]
-    credited = fold_earlier(timeline, "consumer_id", order, {"email": (MAX, email)}, distinct=True)
+    latest = {"email": (MAX, email)}
+    credited = fold_earlier(timeline, "consumer_id", order, latest, distinct=True, partitions=partitions_for(events))
     return credited.where(~is_email).select(
         "event_id",
         "consumer_id",
@@ -141,8 +142,9 @@ def path_steps(events: DataFrame) -> DataFrame:
         "furthest": (MAX, F.col("stage")),
     }
     path = _numbered(consumer_actions(events, *STAGES), "event_time")
+    order = ["event_time", "event_id"]
     return (
-        fold_earlier(path, "consumer_id", ["event_time", "event_id"], before, distinct=True)
+        fold_earlier(path, "consumer_id", order, before, distinct=True, partitions=partitions_for(events))
         .where(F.zeroifnull("furthest") < len(STAGES))
         .groupBy(F.zeroifnull("previous.stage").alias("previous"), "stage")
         .agg(F.count("*").alias("steps"))

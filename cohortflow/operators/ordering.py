@@ -33,17 +33,26 @@ def _earlier_rows(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def number_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def _first_copies(rows: DataFrame, partition: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The distinct rows, found in the sort that a window over ``order`` needs anyway and not in a hash table."""
+    others = [name for name in rows.columns if name not in (*partition, *order)]
+    copies_tie = Window.partitionBy(*partition).orderBy(*order, *others)
+    is_first = F.row_number().over(copies_tie) == F.rank().over(copies_tie)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
+def number_blocks(rows: DataFrame, key: str, order: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Add whether the row's key is ``_heavy``, and a ``_block`` that rises with ``order`` if so, else is 0."""
     position = F.struct(*order)
-    cuts = probe(rows.select(key, *order)).groupBy(key).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+    drawn = probe(rows.select(key, *order), partitions)
+    cuts = drawn.groupBy(key).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
     heavy = F.col("_cuts").isNotNull()
     # The probe's size bounds the cuts, and through them the number of blocks.
     blocks = rows.join(F.broadcast(cuts), key, "left").withColumns(
         {"_heavy": heavy, "_position": F.when(heavy, position), "_block": F.lit(0)}
     )
     # A binary search for the number of cuts at or before the row, one halving per projection.
-    for power in reversed(range(probe_size(rows.sparkSession).bit_length())):
+    for power in reversed(range(probe_size(rows.sparkSession, partitions).bit_length())):
         step = 1 << power
         advance = f"if(get(_cuts, _block + {step - 1}) <= _position, {step}, 0)"
         blocks = blocks.withColumn("_block", F.expr(f"_block + {advance}"))
@@ -53,21 +62,29 @@ def number_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 def fold_earlier(
-    rows: DataFrame, key: str, order: Sequence[str], folds: Mapping[str, tuple[Fold, Column]], distinct: bool = False
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    folds: Mapping[str, tuple[Fold, Column]],
+    distinct: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add, under each name in ``folds``, an aggregate over the rows of the same key that come earlier.
 
     It is null on a key's first row. The ``order`` columns ascend. With ``distinct``, copies of a row
     count and are returned once. A null key is not split; wrap the key in a struct if it can be hot.
+    The rows are sorted in ``partitions`` tasks, or else in as many as the session chooses.
     """
-    blocks = number_blocks(rows, key, order)
-    kept = blocks.distinct() if distinct else blocks
+    block = [key, "_block"]
+    blocks = number_blocks(rows, key, order, partitions)
+    dealt = blocks.repartition(partitions, *block) if partitions else blocks.repartition(*block)
     # Light keys go before the summaries, which sort their input to fold a struct. Catalyst would push a
-    # plain filter down to the scan, and the summaries couldn't then share the shuffle that drops the copies.
-    heavy = kept.withColumn("_summarised", F.explode(F.array("_heavy"))).where("_summarised")
+    # plain filter down to the scan, and the summaries couldn't then share the shuffle that brings copies together.
+    heavy = (dealt if distinct else blocks).withColumn("_summarised", F.explode(F.array("_heavy"))).where("_summarised")
+    kept, heavy = (_first_copies(part, block, order) if distinct else part for part in (dealt, heavy))
     folded = (fold.aggregate(value).alias(name) for name, (fold, value) in folds.items())
-    summaries = heavy.groupBy(key, "_block").agg(*folded)
-    in_block = _earlier_rows([key, "_block"], order)
+    summaries = heavy.groupBy(*block).agg(*folded)
+    in_block = _earlier_rows(block, order)
     earlier_blocks = _earlier_rows([key], ["_block"])
     inherited = summaries.select(
         key,
@@ -77,7 +94,7 @@ def fold_earlier(
     combined = [fold.combine(name, f"_inherited_{name}").alias(name) for name, (fold, _) in folds.items()]
     return (
         kept.withColumns({name: fold.aggregate(value).over(in_block) for name, (fold, value) in folds.items()})
-        .join(F.broadcast(inherited), [key, "_block"], "left")
+        .join(F.broadcast(inherited), block, "left")
         .select(*rows.columns, *combined)
     )
 

@@ -9,6 +9,7 @@ Exact copies of a row share a salt. They are left to Spark's adaptive skew handl
 applies to these joins because the salt gives both sides a shuffle of their own.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 MIN_PART_ROWS = "spark.cohortflow.minPartRows"
 _DEFAULT_MIN_PART_ROWS = 20_000
 
+# Session setting: a sort of a whole table gives a task no more rows than this, on average.
+SORT_TASK_ROWS = "spark.cohortflow.sortTaskRows"
+_DEFAULT_SORT_TASK_ROWS = 1_000_000
+
 _PROBE_ROWS_PER_PARTITION = 8
 _MAX_PROBE_ROWS = 65_535
 
@@ -31,9 +36,19 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def probe_size(spark: SparkSession) -> int:
-    """The most rows a probe holds: a few per shuffle partition, and never more than 65,535."""
-    return min(_shuffle_partitions(spark) * _PROBE_ROWS_PER_PARTITION - 1, _MAX_PROBE_ROWS)
+def partitions_for(table: DataFrame) -> int:
+    """Enough partitions to sort ``table`` in tasks that don't grow with it, and no fewer than the session's.
+
+    It counts the rows, for which an unfiltered Parquet table reads no column.
+    """
+    spark = table.sparkSession
+    task_rows = int(spark.conf.get(SORT_TASK_ROWS, str(_DEFAULT_SORT_TASK_ROWS)))
+    return max(_shuffle_partitions(spark), math.ceil(table.count() / task_rows))
+
+
+def probe_size(spark: SparkSession, partitions: int | None = None) -> int:
+    """The most rows a probe holds: a few per partition, by default the session's, and never more than 65,535."""
+    return min((partitions or _shuffle_partitions(spark)) * _PROBE_ROWS_PER_PARTITION - 1, _MAX_PROBE_ROWS)
 
 
 def _draw(rows: DataFrame) -> Column:
@@ -46,9 +61,9 @@ def _thinned(rows: DataFrame) -> DataFrame:
     return rows.where(_draw(rows) <= (2**63 - 1) // max(_min_part_rows(spark), _shuffle_partitions(spark)))
 
 
-def probe(rows: DataFrame) -> DataFrame:
+def probe(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """A repeatable, evenly drawn set of at most ``probe_size`` rows; each stands for one part."""
-    return _thinned(rows).orderBy(_draw(rows), *rows.columns).limit(probe_size(rows.sparkSession))
+    return _thinned(rows).orderBy(_draw(rows), *rows.columns).limit(probe_size(rows.sparkSession, partitions))
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -108,6 +108,14 @@ def test_a_running_sum_can_count_copies_once(strained):
     assert_same_rows(rows_of(counted), [(place, place // 150, place % 150 or None) for place in range(200)])
 
 
+def test_rows_that_only_tie_in_the_order_are_not_copies(strained):
+    rows = strained.range(600).selectExpr("nullif(id div 300, 1) AS key", "id div 6 AS place", "nullif(id % 3, 0) AS n")
+    folded = fold_earlier(rows, "key", ["place"], {"before": (SUM, F.lit(1))}, distinct=True)
+    assert_same_rows(rows_of(folded.drop("before")), rows_of(rows.distinct()))
+    counts = [(key, before or None) for key in (0, None) for before in range(150)]
+    assert_same_rows(rows_of(folded.select("key", "before")), counts)
+
+
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_row_numbers_count_up_in_every_group(group, strained):
     seen = Counter()

@@ -1,12 +1,15 @@
 """Nothing that grows with the data is broadcast on a guess of its size, or held in a task for no purpose."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortflow.operators.changes import unseen_events
 from cohortflow.operators.checks import run_checks
 from cohortflow.operators.cohorts import emailed_mortgages
+from cohortflow.operators.skew import MIN_PART_ROWS, SORT_TASK_ROWS
 from cohortflow.plans import attribution, quality
 from cohortflow.plans.current_marts import newer_than_stored, open_current_table
 from cohortflow.plans.inputs import read_book
@@ -101,6 +104,27 @@ def test_intent_paths_summarise_only_heavy_consumers(guessing, light_dir):
     assert rows_sorted_for_aggregates(attribution.intent_path_probabilities(guessing, light_dir)) < 20
 
 
+@pytest.mark.parametrize("query", [attribution.intent_path_probabilities, attribution.last_email_attribution])
+def test_journeys_keep_no_hash_table_of_events(query, guessing, light_dir, capsys):
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*event_id", plan_of(query(guessing, light_dir), capsys, "simple"))
+
+
+@pytest.mark.parametrize("events", [2000, 12_000])
+def test_a_longer_log_is_sorted_in_more_tasks_not_in_larger_ones(events, spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set(MIN_PART_ROWS, "5")
+    session.conf.set(SORT_TASK_ROWS, "500")
+    # Consumer 0 has every other click.
+    clicks = [(n, n % 2 * n, None, "email_clicked", moment("2025-01-02")) for n in range(events)]
+    folder = write_book(tmp_path, consumer_events=clicks)
+
+    plan = plan_of(attribution.intent_path_probabilities(session, folder), capsys)
+    assert set(re.findall(r"hashpartitioning\(consumer_id#\d+L, _block#\d+, (\d+)\)", plan)) == {str(events // 500)}
+    tasks = Counter(rows_of(attribution.last_email_attribution(session, folder).select(F.spark_partition_id())))
+    assert tasks.total() == events and max(tasks.values()) < 3 * 500
+
+
 @pytest.fixture(scope="module")
 def patched(guessing, tmp_path_factory):
     """A stored table of the keys 1 to 999 and null, in which null and 1 to 9 have been replaced."""
