keep_marts_current: stop rereading the large tables for each extract

Symptom: Each weekly extract scanned the whole event log once, the stored bridge six times and the stored mortgages twice.
Evidence: With 100,000 mortgages and six extracts the job read 12,754,190 rows, 8,427,756 of them from those three tables.
Fix: Extracts due together share one search of the log for resent ids, sifting skips files that hold no updated row, and a lookup by value scans its table once and shuffles the uncompacted upserts instead.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2270 -> 2158 s, shuffle 3.34 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 7.09 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 7028 -> 5470 s, shuffle 19.75 -> 19.18 GB, spill 0.00 -> 0.00 GB, read 57.49 -> 41.61 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2204 -> 1959 s, shuffle 3.19 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 9.72 -> 7.01 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -12,11 +12,12 @@ from cohortflow.operators.skew import never_broadcast
 # The filter has at most 2^21 words of 64 bits. Twenty million keys let about one row in twenty through by mistake.
 _WORD_BITS = 21
 _BITS_PER_KEY = 3
+_KEYS_PER_WORD = 8
 
 
-def _join_filter(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+def _join_filter(rows: DataFrame, wanted: DataFrame, key: str, how: str, word_bits: int = _WORD_BITS) -> DataFrame:
     draw = F.xxhash64(key)
-    word = F.shiftrightunsigned(draw, 64 - _WORD_BITS)
+    word = F.shiftrightunsigned(draw, 64 - word_bits)
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(draw, F.lit(n))) for n in range(_BITS_PER_KEY))
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
@@ -24,12 +25,14 @@ def _join_filter(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> Data
     return rows.join(F.broadcast(bloom), passes, how)
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, most_keys: int | None = None) -> DataFrame:
     """Every row whose ``key`` is in ``wanted``, and a few others, by a Bloom filter applied where the rows are read.
 
     The filter is of bounded size whatever ``wanted`` holds; more keys only make it let more through.
+    Given the ``most_keys`` that ``wanted`` can have, it is made smaller still, and lets a few rows in a hundred by.
     """
-    return _join_filter(rows, wanted, key, "left_semi")
+    needed = _WORD_BITS if most_keys is None else (most_keys // _KEYS_PER_WORD + 1).bit_length()
+    return _join_filter(rows, wanted, key, "left_semi", min(needed, _WORD_BITS))
 
 
 def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -48,7 +48,7 @@ def open_current_table(warehouse: Warehouse, name: str, full_extract: DataFrame)
 def newer_than_stored(table: Table, updates: DataFrame) -> DataFrame:
     """Of any number of extracts, in any order, the rows that replace or add to those of a current table."""
     key = updates.columns[0]
-    return changes.newer_rows(table.lookup(updates, key), updates, key)
+    return changes.newer_rows(table.lookup(updates, key, having="last_extract_date"), updates, key)
 
 
 def later_events_table(warehouse: Warehouse) -> Table:
@@ -93,12 +93,21 @@ class CurrentMarts:
         self._detail.replace(detail)
         self.publish()
 
-    def apply(self, extract: Extract) -> dict[str, DataFrame]:
-        """Apply an extract, or several at once, and return the marts as ``publish`` does."""
+    def possibly_resent(self, events: DataFrame) -> DataFrame:
+        """The full log's ids that come again in ``events``, and a few others, stored for several extracts to share."""
+        logged = self._full.consumer_events.select("event_id")
+        return materialize(possibly_among(logged, events, "event_id", events.count()).distinct())
+
+    def apply(self, extract: Extract, resent: DataFrame | None = None) -> dict[str, DataFrame]:
+        """Apply an extract, or several at once, and return the marts as ``publish`` does.
+
+        ``resent`` is read in place of the full log: its ``possibly_resent`` ids for events that include the extract's.
+        """
+        logged = self._full.consumer_events if resent is None else resent
         sifts = {
             "mortgages": lambda: materialize(newer_than_stored(self._mortgages, extract.mortgages)),
             "applicants": lambda: materialize(newer_than_stored(self._applicants, extract.applicants)),
-            "events": lambda: materialize(unseen_since(self._full.consumer_events, self._events, extract.events)),
+            "events": lambda: materialize(unseen_since(logged, self._events, extract.events)),
         }
         delivered = [name for name, rows in extract._asdict().items() if rows is not None]
         new = Extract(**self._warehouse.side_by_side({name: sifts[name] for name in delivered}))

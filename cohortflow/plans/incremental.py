@@ -1,7 +1,7 @@
 """Jobs that bring stored tables up to date from the weekly extracts.
 
 Each starts its tables from the full extract if ``output`` doesn't hold them yet. After that it shuffles
-only the rows that an extract concerns and writes only those that change. All can be stopped at any
+only the rows that extracts concern and writes only those that change. All can be stopped at any
 point and run again.
 """
 
@@ -134,10 +134,12 @@ def keep_marts_current(
     updates = [read_table(spark, data_dir, name) for name in _UPDATES]
     days = sorted(day for (day,) in union_all(rows.select("extract_date") for rows in updates).distinct().collect())
     last_published = publications.version().last_batch
-    for number, day in enumerate([day for day in days if day.toordinal() > last_published] or days[-1:]):
+    due = [day for day in days if day.toordinal() > last_published] or days[-1:]
+    resent = marts.possibly_resent(Extract(*updates).events) if len(due) > 1 else None
+    for number, day in enumerate(due):
         # Extracts that were published before go in with the first new one, in case they have gained rows.
         is_due = F.col("extract_date") == day if number else F.col("extract_date") <= day
-        published = marts.apply(Extract(*(rows.where(is_due) for rows in updates)))
+        published = marts.apply(Extract(*(rows.where(is_due) for rows in updates)), resent)
         publications.append(_control_totals(published, day), batch=day.toordinal())
     return publications.read()
 

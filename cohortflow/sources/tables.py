@@ -99,17 +99,34 @@ class Table:
         return standing.unionByName(last_per_key(later, version.key, "_write")).drop("_write")
 
     def lookup(
-        self, wanted: DataFrame, column: str, months: Months = None, version: Version | None = None
+        self,
+        wanted: DataFrame,
+        column: str,
+        months: Months = None,
+        version: Version | None = None,
+        having: str | None = None,
     ) -> DataFrame:
-        """The rows whose ``column`` has a value in ``wanted``. The others are dropped before any shuffle."""
+        """The rows whose ``column`` has a value in ``wanted``, from one scan of the table.
+
+        The others are dropped before any shuffle. Only where ``column`` is not in the key are all rows upserted
+        since the last compaction shuffled, as in ``read``, because any of them may replace a row that was found.
+
+        Args:
+            having: A column that the rows must have a value in, and that no upsert sets back to null.
+                Files without such a value are not read.
+        """
         version = version or self.version()
-        written = self.writes(version, version.folders, months)
-        found = among(written, wanted, column)
+
+        def written(folders: Sequence[str]) -> DataFrame:
+            rows = self.writes(version, folders, months)
+            return rows.where(F.isnotnull(having)) if having else rows
+
         if not version.has_replaced_rows():
-            return found.drop("_write")
+            return among(written(version.folders), wanted, column).drop("_write")
         if column in version.key:
-            return last_per_key(found, version.key, "_write").drop("_write")
-        latest = last_per_key(possibly_among(written, found, version.key[0]), version.key, "_write")
+            return last_per_key(among(written(version.folders), wanted, column), version.key, "_write").drop("_write")
+        first = possibly_among(written(version.folders[:1]), wanted, column)
+        latest = last_per_key(first.unionByName(written(version.folders[1:])), version.key, "_write")
         return among(latest, wanted, column).drop("_write")
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from cohortflow.operators.skew import MIN_PART_ROWS
 from cohortflow.session import build_session
@@ -101,6 +101,22 @@ def concurrently(request: pytest.FixtureRequest, background: tuple) -> Callable:
     return run
 
 
+@pytest.fixture
+def watched(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> tuple[SparkSession, list[str]]:
+    """A new session, and a list that gains the physical plan of everything it writes to Parquet."""
+    session, plans, write = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+
+    def record_and_write(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        if writer._df.sparkSession is session:
+            plans.append(session._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return session, plans
+
+
 @pytest.fixture(scope="session")
 def stop_before_commit() -> Iterator[Callable[[str], None]]:
     """Given a table's path, makes its next write fail after the data is written but before it takes effect."""
