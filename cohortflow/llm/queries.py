language_model_scores: keep the texts out of the shuffles

Symptom: Scoring shuffled over four times the size of its input.
Evidence: Of 453 MB shuffled for 0.10 GB, 228 MB were whole texts carried twice through the join with the attention scores, and 51 MB were lists of rare words moved only to drop repeated rows.
Fix: Both scorers read the texts from the scan and only their scores are joined. Rare words travel with a row number, and repeated rows are dropped once they are summed. Nothing is broadcast.
Effect: at 0.6 GB of input CPU 840 -> 836 s, shuffle 1.27 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 7.49 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6101 -> 5957 s, shuffle 27.52 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 68.51 -> 68.42 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 340 -> 512 MB; with hot keys, at 0.6 GB of input CPU 449 -> 441 s, shuffle 0.52 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.27 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 126 -> 130 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm.decontamination import find_contamination
-from cohortflow.llm.frames import or_empty
+from cohortflow.llm.frames import Carried, or_empty
 from cohortflow.llm.html_text import extract_main_text
 from cohortflow.llm.jaccard_join import group_near_duplicates
 from cohortflow.llm.line_dedup import remove_boilerplate_lines
@@ -97,7 +97,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(1)
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
     learns = ~F.col("held_out")
-    scored = score_by_frequency(score_documents(docs, learns), docs.where(learns))
+    # The two scorers meet by key. If one were fed the other's result, the texts would be shuffled along with it.
+    carried = Carried(docs)
+    keyed = carried.restore(carried.keyed(), id="id", content="content")
+    by_attention = score_documents(keyed, learns).drop("text").distinct().drop("doc_id", "held_out")
+    scored = score_by_frequency(keyed, docs.where(learns)).join(by_attention, ["id", "content"])
     by_frequency = ("n_tokens", "n_known", "train_tokens", "base_score")
     return scored.select("doc_id", "held_out", *by_frequency, "score", "n_subwords")
 

@@ -70,20 +70,21 @@ def score_by_frequency(docs: DataFrame, training: DataFrame, max_frequent: int =
         kinds, total = counts.agg(F.count("*") + int(ends > 0), F.coalesce(F.sum("count"), F.lit(0)) + ends).first()
         is_frequent = (F.col("count") > total / max_frequent) & (F.octet_length("word") <= _MAX_FREQUENT_BYTES)
         tally = _tally_frequent(carried.text(), counts.where(is_frequent).toArrow())
-        tallies = carried.keyed().select("id", "content", tally.alias("tally")).dropDuplicates(["id", "content"])
-        tallies = store(tallies.select("id", "content", "tally.*", F.size("tally.rest").alias("rare")))
+        # Each rare word travels with its row's number, which is far shorter than the key and is fixed once stored.
+        tallies = carried.keyed().withColumns({"row": F.monotonically_increasing_id(), "tally": tally})
+        tallies = store(tallies.select("row", "id", "content", "tally.*", F.size("tally.rest").alias("rare")))
         known_rare = (
-            tallies.select("id", "content", F.explode("rest").alias("word"))
+            tallies.select("row", F.explode("rest").alias("word"))
             .join(counts.where(~is_frequent), "word")
-            .groupBy("id", "content")
+            .groupBy("row")
             .agg(F.count("*").alias("known_rare"), F.sum(F.log10(F.col("count") + 0.5)).alias("rare_logs"))
         )
-        sums = materialize(tallies.drop("rest").join(known_rare, ["id", "content"], "left").fillna(0))
+        sums = materialize(tallies.join(known_rare, "row", "left").drop("row", "rest").fillna(0))
 
     n_tokens, unknown = F.col("words") + 1, F.col("rare") - F.col("known_rare")
     logs = F.col("logs") + F.col("rare_logs") + unknown * log10(0.5) + log10(ends + 0.5)
     return carried.restore(
-        carried.keyed().join(sums, ["id", "content"]),
+        carried.keyed().join(sums.dropDuplicates(["id", "content"]), ["id", "content"]),
         n_tokens=n_tokens,
         n_known=F.col("words") - unknown + int(ends > 0),
         train_tokens=F.lit(total).cast("long"),

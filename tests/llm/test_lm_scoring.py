@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from math import log10
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm import attention
 from cohortflow.llm.lm_scoring import Subwords, score_documents
+from cohortflow.llm.queries import language_model_scores, read_corpus_table
 from cohortflow.llm.subword_classes import build_pairs, build_vocabulary
 from cohortflow.llm.unigram import score_by_frequency
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, words
@@ -124,3 +126,21 @@ def test_frequency_scores_equal_those_made_by_hand(max_frequent, learnt, spark,
         assert_same_rows(rows_of(scored), [(*row, *scores) for row, scores in zip(rows, expected)])
 
     concurrently(check)
+
+
+@pytest.mark.parametrize("rows", [[], [*ODD_ROWS, (None, None, "a"), (None, "", "a")]], ids=["empty", "odd"])
+def test_each_row_gets_both_scores_without_a_shuffle_of_texts_or_word_lists(rows, watched, tmp_path):
+    session, plans = watched
+    documents(session, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    language_model_scores(session, str(tmp_path)).write.parquet(str(tmp_path / "scores"))
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans)))
+    # Inside an operator the text is _input_1. Only an aggregate over word lists would need a sort.
+    assert "word#" in shuffled and not re.search(r"\b(text|_input_1|rest)#", shuffled)
+    assert "SortAggregate" not in "".join(plans)
+
+    held_out = "crc32(binary(string(doc_id))) % 5 <=> 1 AS held_out"
+    docs, learns = read_corpus_table(session, str(tmp_path)).selectExpr("doc_id", "text", held_out), ~F.col("held_out")
+    chained = score_by_frequency(score_documents(docs, learns), docs.where(learns))
+    scores = session.read.parquet(str(tmp_path / "scores"))
+    assert scores.count() == len(rows)
+    assert_same_rows(rows_of(scores), rows_of(chained.select(*scores.columns)))
