@@ -1,4 +1,8 @@
-"""Flags, percentages and odds. A division by zero gives null."""
+"""Flags, percentages and odds. A division by zero gives null.
+
+Here and in the operators, a ``weight`` names a column that says how many rows each row stands for.
+It lets several reports share one counted summary of a large table.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +27,18 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def count_rows(weight: str | None, condition: Column | None = None) -> Column:
+    """Aggregate: how many rows there are, or how many meet ``condition``."""
+    if weight is None:
+        return F.count("*") if condition is None else F.count_if(condition)
+    return total(weight if condition is None else F.when(condition, F.col(weight)))
+
+
+def weighted(values: Column | str, weight: str | None) -> Column:
+    """What each row adds to a sum of ``values``."""
+    return _column(values) if weight is None else _column(values) * F.col(weight)
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as an unrounded percentage of ``whole``.
 
@@ -36,9 +52,9 @@ def rounded_percent(part: Column | str, whole: Column | str) -> Column:
     return F.round(percent(part, whole), 1)
 
 
-def percent_flagged(flags: Column | str) -> Column:
+def percent_flagged(flags: Column | str, weight: str | None = None) -> Column:
     """Aggregate: the unrounded percentage of a group's rows whose 0/1 flag is set."""
-    return percent(F.sum(flags), F.count("*"))
+    return percent(F.sum(weighted(flags, weight)), count_rows(weight))
 
 
 def odds_ratio(a: Column | str, b: Column | str, c: Column | str, d: Column | str) -> Column:

@@ -9,23 +9,25 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.rates import total
+from cohortflow.functions.rates import count_rows, total
 
 MEDIAN_AND_P90 = {"median_days": 0.5, "p90_days": 0.9}
 
 
-def _frequencies(rows: DataFrame, column: str) -> DataFrame:
-    values = rows.select(F.col(column).cast("long").alias("value")).where("value IS NOT NULL")
-    return values.groupBy("value").agg(F.count("*").alias("frequency"))
+def _frequencies(rows: DataFrame, column: str, weight: str | None) -> DataFrame:
+    values = rows.withColumn("value", F.col(column).cast("long")).where("value IS NOT NULL")
+    return values.groupBy("value").agg(count_rows(weight).alias("frequency"))
 
 
-def quantiles(rows: DataFrame, column: str, shares: Mapping[str, float] = MEDIAN_AND_P90) -> DataFrame:
+def quantiles(
+    rows: DataFrame, column: str, shares: Mapping[str, float] = MEDIAN_AND_P90, weight: str | None = None
+) -> DataFrame:
     """One row with the number of non-null values and their linearly interpolated quantiles."""
     points = (F.percentile("value", share, F.col("frequency")).alias(name) for name, share in shares.items())
-    return _frequencies(rows, column).agg(total("frequency").alias("mortgage_count"), *points)
+    return _frequencies(rows, column, weight).agg(total("frequency").alias("mortgage_count"), *points)
 
 
-def histogram(rows: DataFrame, column: str, bins: int = 40) -> DataFrame:
+def histogram(rows: DataFrame, column: str, bins: int = 40, weight: str | None = None) -> DataFrame:
     """Counts in equal bins from the lowest to the highest value; the last bin includes its upper edge.
 
     If all values are equal, the range is widened by a half each way. Counting in halves keeps the
@@ -33,7 +35,7 @@ def histogram(rows: DataFrame, column: str, bins: int = 40) -> DataFrame:
     """
     lowest, highest = (edge("value").over(Window.partitionBy()) for edge in (F.min, F.max))
     margin = (lowest == highest).cast("long")
-    ranged = _frequencies(rows, column).withColumns(
+    ranged = _frequencies(rows, column, weight).withColumns(
         {"start": 2 * lowest - margin, "span": 2 * (highest - lowest + margin)}
     )
     own_bin = F.least(F.expr(f"(2 * value - start) * {bins} div span"), F.lit(bins - 1))

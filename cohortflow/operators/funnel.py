@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.aliases import stage_label, stage_number
 from cohortflow.functions.dates import in_window, month_number, month_start, window_months
-from cohortflow.functions.rates import percent, total
+from cohortflow.functions.rates import count_rows, percent, total, weighted
 from cohortflow.operators.attribution import complete_links, holders
 from cohortflow.operators.cohorts import mortgage_emails
 from cohortflow.operators.engagement import STAGE_FLAGS
@@ -19,9 +19,10 @@ from cohortflow.rules import ENGAGEMENT, STAGE_CODES, STAGES
 from cohortflow.sources.scratch import materialize
 
 
-def flag_totals(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
+def flag_totals(rows: DataFrame, flags: Sequence[str], weight: str | None = None) -> DataFrame:
     """How many rows have each 0/1 flag set."""
-    return rows.agg(*(total(name).alias(name) for name in flags)).unpivot([], list(flags), "flag", "total")
+    totals = rows.agg(*(total(weighted(name, weight)).alias(name) for name in flags))
+    return totals.unpivot([], list(flags), "flag", "total")
 
 
 def universe_waterfall(base: DataFrame, events: DataFrame) -> DataFrame:
@@ -48,23 +49,24 @@ def universe_waterfall(base: DataFrame, events: DataFrame) -> DataFrame:
     return stack(sizes, rows, keep=["sizes"]).withColumn("pct_of_total", share).drop("sizes")
 
 
-def _stage_counts(cohort: DataFrame, *keys: str) -> DataFrame:
+def _stage_counts(cohort: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
     """Six rows per group, each with its stage's count and the ``counts`` of all six."""
-    counts = cohort.groupBy(*keys).agg(F.array(*map(total, STAGE_FLAGS)).alias("counts"))
+    reached = (total(weighted(name, weight)) for name in STAGE_FLAGS)
+    counts = cohort.groupBy(*keys).agg(F.array(*reached).alias("counts"))
     number = F.col("pos") + 1
     return counts.select("*", F.posexplode("counts").alias("pos", "mortgage_count")).withColumns(
         {"stage_number": number, "stage": stage_label(number, STAGE_CODES)}
     )
 
 
-def funnel_conversion(cohort: DataFrame) -> DataFrame:
+def funnel_conversion(cohort: DataFrame, weight: str | None = None) -> DataFrame:
     """Emailed mortgages at each stage, and the percentage change from the stage before.
 
     Stages can be skipped, so a later stage may be larger and its drop negative.
     """
     previous = F.get("counts", F.col("pos") - 1)
     change = percent(F.col("mortgage_count") - previous, previous)
-    return _stage_counts(cohort).select(
+    return _stage_counts(cohort, weight=weight).select(
         "stage_number",
         "stage",
         stage_label(F.col("stage_number")).alias("stage_label"),
@@ -75,17 +77,17 @@ def funnel_conversion(cohort: DataFrame) -> DataFrame:
     )
 
 
-def funnel_by_lender(cohort: DataFrame) -> DataFrame:
+def funnel_by_lender(cohort: DataFrame, weight: str | None = None) -> DataFrame:
     """Each named lender's emailed mortgages at each stage, and their share of the lender's cohort."""
     share = percent("mortgage_count", F.col("counts")[0]).alias("pct_of_lender")
-    counts = _stage_counts(cohort.where("lender IS NOT NULL"), "lender")
+    counts = _stage_counts(cohort.where("lender IS NOT NULL"), "lender", weight=weight)
     return counts.select("lender", "stage_number", "stage", "mortgage_count", share)
 
 
-def outcome_by_stage(base: DataFrame) -> DataFrame:
+def outcome_by_stage(base: DataFrame, weight: str | None = None) -> DataFrame:
     """The mix of states among the mortgages whose highest stage is the same, with zeros filled in."""
     stage = F.col("funnel_stage_reached")
-    by_stage = F.array(*(F.count_if(stage == number) for number in range(len(STAGE_CODES))))
+    by_stage = F.array(*(count_rows(weight, stage == number) for number in range(len(STAGE_CODES))))
     return (
         base.where("mortgage_state IS NOT NULL")
         .groupBy("mortgage_state")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import month_start
-from cohortflow.functions.rates import odds_ratio, percent, percent_flagged, total
+from cohortflow.functions.rates import count_rows, odds_ratio, percent, percent_flagged, total
 from cohortflow.functions.solvers import odds_ratio_interval
 from cohortflow.operators.cohorts import in_state
 from cohortflow.operators.reshape import stack
@@ -23,19 +23,19 @@ INTENT_LABELS = ("No intent signal", "Showed intent")
 MIN_BOOTSTRAP_CELL = 20
 
 
-def outcome_rates() -> list[Column]:
+def outcome_rates(weight: str | None = None) -> list[Column]:
     """Aggregates: a group's size and its unrounded percentages with intent and switched."""
     return [
-        F.count("*").alias("mortgage_count"),
-        percent_flagged("had_intent").alias("intent_rate"),
-        percent_flagged("is_switched").alias("switch_rate"),
+        count_rows(weight).alias("mortgage_count"),
+        percent_flagged("had_intent", weight).alias("intent_rate"),
+        percent_flagged("is_switched", weight).alias("switch_rate"),
     ]
 
 
-def open_expiry_status(mortgages: DataFrame, as_of: date = AS_OF) -> DataFrame:
+def open_expiry_status(mortgages: DataFrame, as_of: date = AS_OF, weight: str | None = None) -> DataFrame:
     """Open mortgages split by whether their fixed term has ended. No expiry date means it hasn't."""
     counts = mortgages.where(in_state(OPEN)).agg(
-        F.count("*").alias("open"), F.count_if(F.col("expiry_date") <= as_of).alias("expired")
+        count_rows(weight).alias("open"), count_rows(weight, F.col("expiry_date") <= as_of).alias("expired")
     )
     statuses = [
         {"expiry_status": POST_EXPIRY, "mortgage_count": F.col("expired")},
@@ -48,14 +48,14 @@ def open_expiry_status(mortgages: DataFrame, as_of: date = AS_OF) -> DataFrame:
     )
 
 
-def two_by_two(exposure: str = "had_intent", outcome: str = "is_switched") -> list[Column]:
+def two_by_two(exposure: str = "had_intent", outcome: str = "is_switched", weight: str | None = None) -> list[Column]:
     """Aggregates: the four counts of two 0/1 flags.
 
     Of the exposed, ``a`` have the outcome and ``b`` don't; of the others, ``c`` do and ``d`` don't.
     """
     cells = {"a": (1, 1), "b": (1, 0), "c": (0, 1), "d": (0, 0)}
     exposed, affected = F.col(exposure), F.col(outcome)
-    return [F.count_if((exposed == x) & (affected == y)).alias(cell) for cell, (x, y) in cells.items()]
+    return [count_rows(weight, (exposed == x) & (affected == y)).alias(cell) for cell, (x, y) in cells.items()]
 
 
 def signal_odds_ratios(base: DataFrame, signals: Sequence[str], outcome: str = "is_switched") -> DataFrame:
@@ -67,7 +67,7 @@ def signal_odds_ratios(base: DataFrame, signals: Sequence[str], outcome: str = "
     )
 
 
-def switch_rate_by_intent(base: DataFrame) -> DataFrame:
+def switch_rate_by_intent(base: DataFrame, weight: str | None = None) -> DataFrame:
     """Switch rates with and without intent, and the ratio of the two groups' odds."""
     a, b, c, d = map(F.col, "abcd")
     ratio = F.try_divide(F.try_divide(a, b), F.try_divide(c, d))
@@ -82,7 +82,7 @@ def switch_rate_by_intent(base: DataFrame) -> DataFrame:
         }
         for had_intent, (switched, stayed) in enumerate([(c, d), (a, b)])
     )
-    return stack(base.agg(*two_by_two()), groups).where("mortgage_count > 0")
+    return stack(base.agg(*two_by_two(weight=weight)), groups).where("mortgage_count > 0")
 
 
 def stratified_intent_odds(cohort: DataFrame) -> DataFrame:
@@ -113,11 +113,11 @@ def bootstrap_intent_odds(base: DataFrame, resamples: int = 1000, seed: int = 0)
     return table.groupBy(*"abcd").applyInPandas(interval, "odds_ratio double, ci_low double, ci_high double")
 
 
-def cohort_stability(cohort: DataFrame, min_size: int = 10) -> DataFrame:
+def cohort_stability(cohort: DataFrame, min_size: int = 10, weight: str | None = None) -> DataFrame:
     """Intent, switch and click rates of each cohort that is large enough to read anything into."""
     return (
         cohort.groupBy(month_start("first_email_date").alias("cohort_month"))
-        .agg(*outcome_rates(), percent_flagged("reached_email_clicked").alias("click_rate"))
+        .agg(*outcome_rates(weight), percent_flagged("reached_email_clicked", weight).alias("click_rate"))
         .where(F.col("mortgage_count") >= min_size)
         .withColumn("cohort_label", F.date_format("cohort_month", "MMM yyyy"))
         .select("cohort_month", "cohort_label", "mortgage_count", "intent_rate", "switch_rate", "click_rate")

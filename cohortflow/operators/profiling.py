@@ -7,22 +7,38 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.aliases import clean_alias, stage_number
 from cohortflow.functions.dates import month_start
-from cohortflow.functions.rates import percent
+from cohortflow.functions.rates import count_rows, percent
 from cohortflow.operators.ordering import row_numbers
 from cohortflow.operators.reshape import fill_periods, stack, union_all
 from cohortflow.operators.staging import classify_aliases
 from cohortflow.rules import REPORT, STAGES
 
+PORTFOLIO_COLUMNS = ("mortgage_state", "mortgage_type", "firm_alias")
+PREVIEW_ROWS = 5
 
-def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Type, row count and missing values of every column, from one scan per table."""
+
+def condensed(table: DataFrame, weight: str, kept: Sequence[str], *also_by: Column) -> DataFrame:
+    """One row, with its ``weight``, for all that agree in ``kept``, in ``also_by`` and in which values they lack.
+
+    Each other column holds its lowest value among those rows.
+    """
+    others = [name for name in table.columns if name not in kept]
+    alike = table.groupBy(*kept, *also_by, *map(F.isnull, others))
+    counts = alike.agg(*(F.min(name).alias(name) for name in others), F.count("*").alias(weight))
+    return counts.select(*table.columns, weight)
+
+
+def table_profile(tables: Mapping[str, DataFrame], weight: str | None = None) -> DataFrame:
+    """Type, row count and missing values of every column, from one scan per table. Not all need have the ``weight``."""
 
     def profile(name: str, table: DataFrame) -> DataFrame:
-        filled = F.array(*map(F.count, table.columns))
-        counts = table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), filled.alias("filled"))
+        own = weight if weight in table.columns else None
+        types = [(column, kind) for column, kind in table.dtypes if column != own]
+        filled = F.array(*(count_rows(own, F.isnotnull(column)) for column, _ in types))
+        counts = table.agg(F.lit(name).alias("table_name"), count_rows(own).alias("row_count"), filled.alias("filled"))
         columns = (
             {"column_name": column, "data_type": kind, "non_null_count": F.col("filled")[position]}
-            for position, (column, kind) in enumerate(table.dtypes)
+            for position, (column, kind) in enumerate(types)
         )
         return stack(counts, columns, keep=["table_name", "row_count"])
 
@@ -38,7 +54,7 @@ def null_profile(profile: DataFrame) -> DataFrame:
     return with_nulls.orderBy(F.desc("null_pct"), "table_name", "column_name")
 
 
-def preview(table: DataFrame, rows: int = 5) -> DataFrame:
+def preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The rows with the lowest first column, since a distributed table has no first rows of its own."""
     return table.orderBy(table.columns[0]).limit(rows)
 
@@ -48,7 +64,7 @@ def _as_text(column: Column, kind: str) -> Column:
     return F.substring_index(text, ".", 1) if kind.startswith("timestamp") else text
 
 
-def table_preview(tables: Mapping[str, DataFrame], rows: int = 5) -> DataFrame:
+def table_preview(tables: Mapping[str, DataFrame], rows: int = PREVIEW_ROWS) -> DataFrame:
     """The ``preview`` of each table, with one row per value so that different tables fit together."""
 
     def cells(name: str, table: DataFrame) -> DataFrame:
@@ -64,17 +80,19 @@ def table_preview(tables: Mapping[str, DataFrame], rows: int = 5) -> DataFrame:
     return union_all(cells(name, table) for name, table in tables.items())
 
 
-def value_counts(table: DataFrame, columns: Sequence[str], count: str = "row_count") -> DataFrame:
+def value_counts(
+    table: DataFrame, columns: Sequence[str], count: str = "row_count", weight: str | None = None
+) -> DataFrame:
     """How often each non-null value of some text columns occurs, and its rank; ties share a rank.
 
     The ranking runs over the distinct counts, of which n rows allow under the square root of 2n,
     so a column with very many values is never sorted in one task.
     """
     counts = (
-        table.unpivot([], list(columns), "column_name", "column_value")
+        table.unpivot([weight] if weight else [], list(columns), "column_name", "column_value")
         .where("column_value IS NOT NULL")
         .groupBy("column_name", "column_value")
-        .agg(F.count("*").alias(count))
+        .agg(count_rows(weight).alias(count))
     )
     down_to_here = Window.partitionBy("column_name").orderBy(F.desc(count))
     rank = F.sum("tied").over(down_to_here) - F.col("tied") + 1
@@ -82,35 +100,46 @@ def value_counts(table: DataFrame, columns: Sequence[str], count: str = "row_cou
     return counts.join(ranks, ["column_name", count]).select(*counts.columns, F.col("value_rank").cast("int"))
 
 
-def portfolio_value_counts(raw_mortgages: DataFrame) -> DataFrame:
+def portfolio_value_counts(raw_mortgages: DataFrame, weight: str | None = None) -> DataFrame:
     """The book counted by state, product type and lender."""
-    return value_counts(raw_mortgages, ["mortgage_state", "mortgage_type", "firm_alias"], "mortgage_count")
+    return value_counts(raw_mortgages, PORTFOLIO_COLUMNS, "mortgage_count", weight)
 
 
-def expiry_year_by_state(mortgages: DataFrame) -> DataFrame:
+def expiry_year_by_state(mortgages: DataFrame, weight: str | None = None) -> DataFrame:
     """Staged mortgages counted by expiry year and state, with zeros filled in."""
     counts = (
         mortgages.where("expiry_date IS NOT NULL AND mortgage_state IS NOT NULL")
         .groupBy(F.year("expiry_date").alias("expiry_year"), "mortgage_state")
-        .agg(F.count("*").alias("mortgage_count"))
+        .agg(count_rows(weight).alias("mortgage_count"))
     )
     return fill_periods(counts, "expiry_year", "mortgage_state", "mortgage_count")
 
 
-def event_tally(raw_events: DataFrame, by_month: bool = False) -> DataFrame:
+def event_tally(raw_events: DataFrame, by_month: bool = False, weight: str | None = None) -> DataFrame:
     """Row counts per raw alias, and per month if asked: one scan that feeds every event profile.
 
     Aliases are cleaned after counting, once per spelling rather than once per event.
     """
     month = [month_start(F.col("event_created_date").cast("date")).alias("event_month")] if by_month else []
     counts = raw_events.groupBy(F.col("event_alias").alias("raw_alias"), *month).agg(
-        F.count("*").alias("event_count"),
-        F.count_if(F.isnull("event_mortgage_id")).alias("no_mortgage"),
+        count_rows(weight).alias("event_count"),
+        count_rows(weight, F.isnull("event_mortgage_id")).alias("no_mortgage"),
         F.min("event_id").alias("first_event_id"),
     )
     return classify_aliases(counts)
 
 
+def leading_events(raw_events: DataFrame, tally: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """A part of the log that holds its ``preview``, picked by a filter that reaches the scan.
+
+    Each row of the tally names an event of its own, so the n-th lowest id in the log is at most the n-th lowest there.
+    """
+    firsts = preview(tally.select("first_event_id").dropna(), rows).collect()
+    if len(firsts) < rows:
+        return raw_events
+    return raw_events.where(F.isnull("event_id") | (F.col("event_id") <= firsts[-1].first_event_id))
+
+
 def alias_spellings(tally: DataFrame) -> DataFrame:
     """Events per raw alias, beside its cleaned spelling in the layers and in the cohort report."""
     report_alias = clean_alias(F.col("raw_alias"), REPORT).alias("report_alias")

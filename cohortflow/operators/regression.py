@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.rates import is_true
+from cohortflow.functions.rates import count_rows, is_true, weighted
 from cohortflow.functions.solvers import fit_logistic, sigmoid, summed_log_loss
 from cohortflow.operators.cohorts import in_state
 from cohortflow.rules import AS_OF, OPEN
@@ -21,11 +21,12 @@ from cohortflow.rules import AS_OF, OPEN
 FEATURES = ["had_intent", "reached_start_review", "reached_subtopic_read", "reached_logged_in", "reached_email_clicked"]
 
 
-def _cells(cohort: DataFrame, *keys: Column | str) -> DataFrame:
-    return cohort.groupBy(*keys, *FEATURES).agg(F.count("*").alias("mortgages"), F.sum("is_switched").alias("switched"))
+def _cells(cohort: DataFrame, *keys: Column | str, weight: str | None = None) -> DataFrame:
+    switched = F.sum(weighted("is_switched", weight)).alias("switched")
+    return cohort.groupBy(*keys, *FEATURES).agg(count_rows(weight).alias("mortgages"), switched)
 
 
-def fit_switch_models(cohort: DataFrame, *keys: str) -> DataFrame:
+def fit_switch_models(cohort: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
     """One model per group of ``keys`` that holds both outcomes, or one in all without keys.
 
     A model is a row: ``mortgage_count``, ``intercept`` and a coefficient under each feature's name.
@@ -39,7 +40,7 @@ def fit_switch_models(cohort: DataFrame, *keys: str) -> DataFrame:
         row = cells[list(keys)].head(1).assign(mortgage_count=cells["mortgages"].sum(), intercept=intercept)
         return row.assign(**dict(zip(FEATURES, coefficients)))
 
-    counted = _cells(cohort, *keys)
+    counted = _cells(cohort, *keys, weight=weight)
     columns = [
         *(f"{name} {kind}" for name, kind in counted.dtypes[: len(keys)]),
         "mortgage_count long",
@@ -48,11 +49,11 @@ def fit_switch_models(cohort: DataFrame, *keys: str) -> DataFrame:
     return counted.groupBy(*keys).applyInPandas(fit, ", ".join(columns))
 
 
-def switch_drivers(cohort: DataFrame) -> DataFrame:
+def switch_drivers(cohort: DataFrame, weight: str | None = None) -> DataFrame:
     """Each signal's coefficient and odds ratio with the others held equal, strongest first."""
     coefficient = F.col("coefficient")
     return (
-        fit_switch_models(cohort)
+        fit_switch_models(cohort, weight=weight)
         .unpivot([], FEATURES, "feature", "coefficient")
         .orderBy(coefficient.desc())
         .select("feature", F.bround(coefficient, 3).alias("coef"), F.bround(F.exp(coefficient), 3).alias("odds_ratio"))

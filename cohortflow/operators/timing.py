@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import in_window, month_number, month_start, months_apart
-from cohortflow.functions.rates import percent, percent_flagged, rounded_percent
+from cohortflow.functions.rates import count_rows, percent, percent_flagged, rounded_percent
 from cohortflow.operators.attribution import complete_links, route_facts
 from cohortflow.operators.cohorts import assign_cohorts, first_emails, is_switched, mortgage_emails
 from cohortflow.operators.engagement import consumer_months, join_activity, with_engagement
@@ -21,29 +21,30 @@ from cohortflow.sources.scratch import materialize
 ENGAGED_LABELS = ("Not engaged", "Engaged")
 
 
-def _fixed_groups(cohort: DataFrame, groups: list[tuple[dict[str, object], Column]]) -> DataFrame:
+def _fixed_groups(
+    cohort: DataFrame, groups: list[tuple[dict[str, object], Column]], weight: str | None = None
+) -> DataFrame:
     """Size and rates of each group, given by its labels and its condition; empty groups stay."""
     intent, switched = F.col("had_intent") == 1, F.col("is_switched") == 1
-    counts = cohort.agg(
-        *(
-            F.array(F.count_if(member), F.count_if(member & intent), F.count_if(member & switched)).alias(f"group_{n}")
-            for n, (_, member) in enumerate(groups)
-        )
-    )
+
+    def sizes(member: Column) -> Column:
+        return F.array(*(count_rows(weight, part) for part in (member, member & intent, member & switched)))
+
+    counts = cohort.agg(*(sizes(member).alias(f"group_{n}") for n, (_, member) in enumerate(groups)))
     rows = stack(counts, ({**labels, "counts": F.col(f"group_{n}")} for n, (labels, _) in enumerate(groups)))
     size, with_intent, switchers = (F.col("counts")[position] for position in range(3))
     rates = {"mortgage_count": size, "intent_rate": percent(with_intent, size), "switch_rate": percent(switchers, size)}
     return rows.withColumns(rates).drop("counts")
 
 
-def timing_outcomes(cohort: DataFrame) -> DataFrame:
+def timing_outcomes(cohort: DataFrame, weight: str | None = None) -> DataFrame:
     """Intent and switch rates of the mortgages that did and didn't engage in each of months 1 to 3."""
     groups = [
         ({"month_label": f"Month {month}", "engaged": label}, F.col(name) == value)
         for month, name in zip(WINDOW_MONTHS, TIMING_FLAGS)
         for value, label in enumerate(ENGAGED_LABELS)
     ]
-    return _fixed_groups(cohort, groups)
+    return _fixed_groups(cohort, groups, weight)
 
 
 def timing_matrix(outcomes: DataFrame) -> DataFrame:

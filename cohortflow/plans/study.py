@@ -5,23 +5,51 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.dates import month_start
 from cohortflow.operators import audit, distributions, funnel, outcomes, profiling, regression, signals, timing
 from cohortflow.operators.sketches import milestone_quantiles
 from cohortflow.operators.staging import Book, stage
 from cohortflow.plans.inputs import read_book, read_mortgages
 from cohortflow.rules import AS_OF
 from cohortflow.sources.extracts import Sources, read_sources
+from cohortflow.sources.scratch import materialize
 from cohortflow.sources.tables import Builders, Warehouse
 
 _TOTALLED_FLAGS = (*signals.ENGAGEMENT_FLAGS, *signals.TIMING_FLAGS)
+# How many rows of a large table a row of its counted summary stands for.
+_WEIGHT = "row_weight"
 
 
-def _descriptions(sources: Sources, book: Book, tally: DataFrame, profile: DataFrame) -> Builders:
+def _counted_mortgages(raw: DataFrame) -> DataFrame:
+    return materialize(profiling.condensed(raw, _WEIGHT, profiling.PORTFOLIO_COLUMNS))
+
+
+def _counted_events(raw: DataFrame) -> DataFrame:
+    month = month_start(F.col("event_created_date").cast("date"))
+    return materialize(profiling.condensed(raw, _WEIGHT, ["event_alias"], month))
+
+
+def _counted_signals(base: DataFrame) -> list[DataFrame]:
+    """The base counted three ways in one scan: by lender, cohort month and flags; by expiry; by days to intent."""
+    flags = (*_TOTALLED_FLAGS, "reached_email_sent", "had_intent", "is_switched")
+    groupings = [
+        ["lender", "mortgage_state", "first_email_date", "funnel_stage_reached", *flags],
+        ["expiry_date", "mortgage_state"],
+        ["days_to_intent"],
+    ]
+    columns = dict.fromkeys(name for grouping in groupings for name in grouping)
+    number = F.when(F.grouping("lender") == 0, 0).when(F.grouping("expiry_date") == 0, 1).otherwise(2)
+    grouped = base.withColumn("first_email_date", month_start("first_email_date")).groupingSets(groupings, *columns)
+    counts = materialize(grouped.agg(F.count("*").alias(_WEIGHT), number.alias("summary")), partition_by="summary")
+    return [counts.where(F.col("summary") == n).select(*grouping, _WEIGHT) for n, grouping in enumerate(groupings)]
+
+
+def _descriptions(sources: Sources, counted: Sources, book: Book, tally: DataFrame, profile: DataFrame) -> Builders:
+    leading = sources._replace(consumer_events=profiling.leading_events(sources.consumer_events, tally))
     return {
         "null_profile": lambda: profiling.null_profile(profile),
-        "table_preview": lambda: profiling.table_preview(sources.by_name()),
-        "portfolio_value_counts": lambda: profiling.portfolio_value_counts(sources.mortgages),
-        "expiry_year_by_state": lambda: profiling.expiry_year_by_state(book.mortgages),
+        "table_preview": lambda: profiling.table_preview(leading.by_name()),
+        "portfolio_value_counts": lambda: profiling.portfolio_value_counts(counted.mortgages, _WEIGHT),
         "event_volume": lambda: profiling.event_volume(tally),
         "monthly_event_volume": lambda: profiling.monthly_event_volume(tally),
         "null_rate_by_alias": lambda: profiling.null_rate_by_alias(tally),
@@ -33,26 +61,29 @@ def _descriptions(sources: Sources, book: Book, tally: DataFrame, profile: DataF
 
 
 def _analyses(base: DataFrame, events: DataFrame, as_of: date) -> Builders:
-    cohort = signals.emailed(base)
+    by_flags, by_expiry, by_days = _counted_signals(base)
+    cohort = signals.emailed(by_flags)
     return {
-        "switch_drivers": lambda: regression.switch_drivers(cohort),
-        "flag_totals": lambda: funnel.flag_totals(base, _TOTALLED_FLAGS),
+        "switch_drivers": lambda: regression.switch_drivers(cohort, _WEIGHT),
+        "flag_totals": lambda: funnel.flag_totals(by_flags, _TOTALLED_FLAGS, _WEIGHT),
         "universe_waterfall": lambda: funnel.universe_waterfall(base, events),
-        "funnel_conversion": lambda: funnel.funnel_conversion(cohort),
-        "funnel_by_lender": lambda: funnel.funnel_by_lender(cohort),
-        "open_expiry_status": lambda: outcomes.open_expiry_status(base, as_of),
-        "outcome_by_stage": lambda: funnel.outcome_by_stage(base),
-        "switch_rate_by_intent": lambda: outcomes.switch_rate_by_intent(base),
-        "days_to_intent_histogram": lambda: distributions.histogram(base, "days_to_intent"),
-        "days_to_intent_quantiles": lambda: distributions.quantiles(base, "days_to_intent"),
-        "cohort_stability": lambda: outcomes.cohort_stability(cohort),
-        "timing_outcomes": lambda: timing.timing_outcomes(cohort),
+        "funnel_conversion": lambda: funnel.funnel_conversion(cohort, _WEIGHT),
+        "funnel_by_lender": lambda: funnel.funnel_by_lender(cohort, _WEIGHT),
+        "expiry_year_by_state": lambda: profiling.expiry_year_by_state(by_expiry, _WEIGHT),
+        "open_expiry_status": lambda: outcomes.open_expiry_status(by_expiry, as_of, _WEIGHT),
+        "outcome_by_stage": lambda: funnel.outcome_by_stage(by_flags, _WEIGHT),
+        "switch_rate_by_intent": lambda: outcomes.switch_rate_by_intent(by_flags, _WEIGHT),
+        "days_to_intent_histogram": lambda: distributions.histogram(by_days, "days_to_intent", weight=_WEIGHT),
+        "days_to_intent_quantiles": lambda: distributions.quantiles(by_days, "days_to_intent", weight=_WEIGHT),
+        "cohort_stability": lambda: outcomes.cohort_stability(cohort, weight=_WEIGHT),
+        "timing_outcomes": lambda: timing.timing_outcomes(cohort, _WEIGHT),
     }
 
 
 def _headline(results: dict[str, DataFrame]) -> DataFrame:
     def figure(table: str, row: str, column: str) -> Column:
-        return results[table].where(row).select(column).scalar()
+        # As aggregates without a filter, the figures of one table share a scan.
+        return results[table].agg(F.max(F.when(F.expr(row), F.col(column)))).scalar()
 
     return results["days_to_intent_quantiles"].select(
         figure("universe_waterfall", "sort_position = 1", "mortgage_count").alias("total_mortgages"),
@@ -68,18 +99,26 @@ def _headline(results: dict[str, DataFrame]) -> DataFrame:
 def publish_study(sources: Sources, warehouse: Warehouse, as_of: date = AS_OF) -> DataFrame:
     """Publish every table of the study, and return the headline figures as read from them.
 
-    The signal base, the event tally and the column profile are written first. Nearly everything
-    else is a small aggregate of those three.
+    The signal base is written first. It, the mortgages and the log are each counted once by the few
+    columns that the reports tell apart, and nearly everything else is an aggregate of those counts.
     """
     book = stage(sources)
-    base, tally, profile = warehouse.publish_all(
+    base, mortgages, events = warehouse.side_by_side(
+        {
+            "base": lambda: warehouse.publish("signal_base", signals.signal_base(book, as_of, with_timing=True)),
+            "mortgages": lambda: _counted_mortgages(sources.mortgages),
+            "events": lambda: _counted_events(sources.consumer_events),
+        }
+    ).values()
+    counted = sources._replace(mortgages=mortgages, consumer_events=events)
+    tally, profile = warehouse.publish_all(
         {
-            "signal_base": lambda: signals.signal_base(book, as_of, with_timing=True),
-            "event_tally": lambda: profiling.event_tally(sources.consumer_events, by_month=True),
-            "table_profile": lambda: profiling.table_profile(sources.by_name()),
+            "event_tally": lambda: profiling.event_tally(events, by_month=True, weight=_WEIGHT),
+            "table_profile": lambda: profiling.table_profile(counted.by_name(), _WEIGHT),
         }
     ).values()
-    results = warehouse.publish_all(_analyses(base, book.events, as_of) | _descriptions(sources, book, tally, profile))
+    descriptions = _descriptions(sources, counted, book, tally, profile)
+    results = warehouse.publish_all(_analyses(base, book.events, as_of) | descriptions)
     warehouse.publish("timing_outcome_matrix", timing.timing_matrix(results["timing_outcomes"]))
     return _headline(results)
 

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from cohortflow.catalog import all_queries
+from cohortflow.operators import profiling
 from cohortflow.operators.lookup import possibly_among
-from cohortflow.plans import incremental
+from cohortflow.plans import incremental, study
 from cohortflow.plans.current_marts import newer_than_stored, open_current_table
+from cohortflow.sources.schemas import CONSUMER_EVENTS
 from cohortflow.sources.tables import Warehouse
 from tests.support.books import EXTRACT_DATES, moment, worked_example, write_book
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -77,3 +80,36 @@ def test_several_extracts_share_one_search_of_the_log(watched, tmp_path):
     assert_matches_sql(incremental.keep_marts_current(session, data_dir), incremental.keep_marts_current, data_dir)
     # First emails, consumer months and resent ids.
     assert scans_of("consumer_events.parquet", plans) == 3
+
+
+def test_the_reports_of_the_study_share_their_scans(watched, awkward_dir, tmp_path):
+    session, plans = watched
+    assert_matches_sql(study.signal_study_run(session, awkward_dir, str(tmp_path)), study.signal_study_run, awkward_dir)
+    readers = [
+        sum(scans_of(table, [plan]) > 0 for plan in plans)
+        for table in ("signal_base", "mortgages.parquet", "consumer_events.parquet")
+    ]
+    assert readers == [2, 4, 4]
+
+
+def test_an_empty_book_gives_the_same_study_from_its_counts(spark, tmp_path):
+    data_dir, output, queries = write_book(tmp_path / "book"), tmp_path / "study", all_queries()
+    assert_matches_sql(study.signal_study_run(spark, data_dir, str(output)), study.signal_study_run, data_dir)
+    for name in {table.name for table in output.iterdir()} - {"event_tally", "signal_base", "switch_drivers"}:
+        assert_matches_sql(Warehouse(spark, str(output)).read(name), queries[name], data_dir)
+
+
+@pytest.mark.parametrize("aliases", [1, 7])
+def test_a_condensed_log_has_the_same_profiles_and_preview(aliases, spark):
+    rows = [(n, n % 3 or None, n % 2 or None, f"kind-{n % aliases}", moment("2025-01-31")) for n in range(40, 0, -1)]
+    odd = [(None, 1, 1, None, None), *[(2, 2, None, f"kind-{2 % aliases}", moment("2025-01-31"))] * 2]
+    log = spark.createDataFrame(rows + odd, CONSUMER_EVENTS)
+    counted = profiling.condensed(log, "n", ["event_alias"])
+    tally = profiling.event_tally(counted, weight="n")
+    for short, full in [
+        (tally, profiling.event_tally(log)),
+        (profiling.table_profile({"log": counted}, "n"), profiling.table_profile({"log": log})),
+        (profiling.preview(profiling.leading_events(log, tally)), profiling.preview(log)),
+    ]:
+        assert_same_rows(rows_of(short), rows_of(full))
+    assert profiling.leading_events(log, tally).count() == (43 if aliases == 1 else 8)
